@@ -28,17 +28,10 @@ def url_of(file_name: Column, base_url: str) -> Column:
 def decode_base64(text: Column) -> Column:
     """The bytes that ``text`` encodes, or null if it is no base64.
 
-    Line breaks, URL-safe letters and missing padding are tolerated; wrong padding is not.
+    Line breaks, URL-safe letters and missing padding are tolerated; wrong padding is not. Most photos are
+    spelled the standard way, and only the others pay for being respelled.
     """
-
-    def decode(letters: Column) -> Column:
-        spare = F.octet_length(letters) % 4
-        complete = F.when(letters.endswith("="), spare == 0).otherwise(spare != 1)
-        return F.when(complete & letters.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z"), F.unbase64(letters))
-
-    for found, standard in (("\r", ""), ("\n", ""), ("-", "+"), ("_", "/")):
-        text = F.replace(text, F.lit(found), F.lit(standard))
-    return let(text, decode)
+    return let(text, lambda given: F.coalesce(_decode_standard(given), let(_respell(given), _decode_standard)))
 
 
 def size_of(content: Column) -> Column:
@@ -49,3 +42,23 @@ def size_of(content: Column) -> Column:
 def digest_of(content: Column) -> Column:
     """The SHA-256 of binary content or of UTF-8 text, in lower-case hex."""
     return F.sha2(content, 256)
+
+
+def _respell(text: Column) -> Column:
+    for found, standard in (("\r", ""), ("\n", ""), ("-", "+"), ("_", "/")):
+        text = F.replace(text, F.lit(found), F.lit(standard))
+
+    def pad(letters: Column) -> Column:
+        missing = F.when(letters.endswith("="), 0).otherwise(F.pmod(-F.octet_length(letters), 4))
+        return F.concat(letters, F.repeat(F.lit("="), missing))
+
+    return let(text, pad)
+
+
+def _decode_standard(letters: Column) -> Column:
+    """Decode padded standard base64. Spark skips white space, which shows as too short a result."""
+    padding = F.when(letters.endswith("=="), 2).when(letters.endswith("="), 1).otherwise(0)
+    return let(
+        F.try_to_binary(letters, F.lit("base64")),
+        lambda content: F.when((size_of(content) + padding) * 4 == size_of(letters) * 3, content),
+    )

@@ -7,7 +7,7 @@ may repeat rows; the extractors drop the copies once the rows have become narrow
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from phreatic.functions.envelopes import PHOTO_BODY, categories_of, typed_readin
 from phreatic.functions.json_values import as_string, is_truthy, let, member, parse_strictly
 from phreatic.functions.photos import decode_base64, size_of
 from phreatic.functions.topics import is_subscribed, kind_of, last_level
+from phreatic.operators.skew import spread
 from phreatic.session import configure
 
 HEADER = ("seq", "feed", "ts", "kind", "verdict")
@@ -46,15 +47,14 @@ def parse_payloads(routed: DataFrame, *details: str | Column) -> DataFrame:
     - ``categories`` and ``readings``: the raw and the typed readings of a well-formed envelope.
     """
     configure(routed.sparkSession)
-    for columns in _parsing_steps():
-        routed = routed.withColumns(columns)
-    return _computed_once(routed, *HEADER, *details)
+    parsed = reduce(DataFrame.withColumns, _parsing_steps(), spread(routed))
+    return _computed_once(parsed, *HEADER, *details)
 
 
 def parse_outbox(outbox: DataFrame) -> DataFrame:
     """Rewritten envelopes in the form of parsed messages, ready for :func:`explode_readings`."""
     configure(outbox.sparkSession)
-    parsed = outbox.withColumn("categories", categories_of(parse_strictly(F.col("payload"))))
+    parsed = spread(outbox).withColumn("categories", categories_of(parse_strictly(F.col("payload"))))
     return _computed_once(
         parsed,
         F.col("envelope_seq").alias("seq"),

@@ -23,6 +23,15 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row.
+
+    A large table has enough splits of its own and is left alone, so only little data is ever shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

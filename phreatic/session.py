@@ -17,6 +17,14 @@ _PREFERRED = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# These cut the cost of a micro-batch, by building plans faster and by reusing generated code from batch
+# to batch. They can only be set when a session starts.
+_AT_START = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all executors share this machine."""
@@ -38,15 +46,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Under spark-submit, leave ``master`` to the submission."""
-    builder = (
-        SparkSession.builder.appName("phreatic")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(options or {}))
-    )
+    builder = SparkSession.builder.appName("phreatic").config(map=_AT_START)
     if master:
         builder = builder.master(master).config("spark.ui.enabled", "false")
-    return configure(builder.getOrCreate())
+    return configure(builder.config(map=dict(options or {})).getOrCreate())
 
 
 def parallelism(spark: SparkSession) -> int:

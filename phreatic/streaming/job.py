@@ -72,15 +72,15 @@ def distinct_messages(parsed: DataFrame, lateness: timedelta, keep: Column) -> D
     return watermarked(parsed, "ts", lateness, keep).dropDuplicates(["seq", "event_time"])
 
 
-def with_heartbeats(messages: DataFrame) -> DataFrame:
-    """Add a message per second that bears the current time and that every job ignores.
+def with_heartbeats(stream: DataFrame, ts: str = "ts") -> DataFrame:
+    """Add a row per second that has only the current time and the heartbeat topic. Every job ignores it.
 
     Event time moves only when rows arrive, so a live stream needs these to flush when all feeds are idle.
-    Leave them out while catching up on old messages, which they would make late.
+    Leave them out while catching up on old rows, which they would make late.
     """
-    ticks = messages.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    beats = ticks.select(from_instant(F.col("timestamp")).alias("ts"), F.lit(HEARTBEAT_TOPIC).alias("topic"))
-    return messages.unionByName(beats, allowMissingColumns=True)
+    ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    beats = ticks.select(from_instant(F.col("timestamp")).alias(ts), F.lit(HEARTBEAT_TOPIC).alias("topic"))
+    return stream.unionByName(beats, allowMissingColumns=True)
 
 
 def _writer(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:

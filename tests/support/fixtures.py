@@ -1,0 +1,56 @@
+"""The session and the data folders that tests share."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from phreatic import Settings, build_session
+from phreatic.sources.tables import SCHEMAS
+from tests.support.odd_data import odd_tables
+from tests.support.tables import write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    home = tmp_path_factory.mktemp("spark")
+    options = {
+        "spark.checkpoint.dir": str(home / "checkpoints"),
+        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        # No result may depend on the session's zone, so the tests run in an awkward one.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = build_session("local[*]", options)
+    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setSystemProperty("derby.stream.error.file", str(home / "derby.log"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def settings(tmp_path):
+    """Default settings with an output folder that lasts for the test. Its name needs escaping."""
+    return Settings(output_dir=str(tmp_path / "out put"))

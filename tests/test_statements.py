@@ -1,0 +1,14 @@
+"""Every job that has a SQL statement returns what the statement does."""
+
+import pytest
+
+from phreatic.plans.index import batch_jobs
+from phreatic.plans.statements import statement_for, statement_path
+from tests.support.tables import assert_matches_sql
+
+JOBS = {name: job for name, job in batch_jobs().items() if statement_path(job).exists()}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_agrees_with_its_statement(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_for(JOBS[name]))
