@@ -15,6 +15,7 @@ from phreatic.functions.json_values import (
     as_integer,
     as_number,
     as_string,
+    as_text,
     is_truthy,
     json_type,
     let,
@@ -78,7 +79,7 @@ def typed_readings(categories: Column, payload: Column) -> Column:
                 let(fields[READING_ID], printed).alias("reading_id"),
                 let(fields[READING_CODE], _instrument_code).alias("cd_piezometro"),
                 as_number(fields[READING_VALUE]).alias("valor"),
-                _own_path(fields).try_cast("string").alias("own_path"),
+                let(_own_path(fields), as_text).alias("own_path"),
                 is_truthy(fields[DEVICE_PHOTO]).alias("has_foto"),
                 F.size(fields).alias("n_fields"),
             ),

@@ -125,18 +125,26 @@ def _rising_slope(days: np.ndarray, values: np.ndarray, rank: int) -> float:
     low, high = np.diff(levels).min() / (2 * np.ptp(days)), 2 * np.ptp(levels)
     n_low, n_high = -2, rank + 2
     while n_high - n_low > 1 and low < (guess := np.sqrt(low) * np.sqrt(high)) < high:
-        n_below = _inversions(values - guess * days)
+        n_below = _inversions(_tilted(days, values, guess))
         if n_below <= rank:
             low, n_low = guess, n_below
         else:
             high, n_high = guess, n_below
     # The wanted pair is the one whose two days change places between the bounds.
-    order = np.argsort(values - low * days, kind="stable")
-    swap = np.argmin(np.diff(_ranks(values - high * days)[order]))
+    order = np.argsort(_tilted(days, values, low), kind="stable")
+    swap = np.argmin(np.diff(_ranks(_tilted(days, values, high))[order]))
     one, other = order[swap], order[swap + 1]
     return (values[other] - values[one]) / (days[other] - days[one])
 
 
+def _tilted(days: np.ndarray, values: np.ndarray, slope: float) -> np.ndarray:
+    """``values - slope * days``, with what rounding loses as imaginary part, which breaks ties in sorting."""
+    tilt = -slope * days
+    total = values + tilt
+    absorbed = total - values
+    return total + 1j * ((values - (total - absorbed)) + (tilt - absorbed))
+
+
 def _ranks(sequence: np.ndarray) -> np.ndarray:
     return np.argsort(np.argsort(sequence, kind="stable"))
 

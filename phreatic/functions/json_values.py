@@ -91,6 +91,12 @@ def is_truthy(value: Column) -> Column:
     )
 
 
+def as_text(value: Column) -> Column:
+    """A string as it is, and any other value as JSON text."""
+    is_double = F.schema_of_variant(value) == "DOUBLE"
+    return F.when(is_double, let(value.try_cast("double"), _printed_double)).otherwise(value.try_cast("string"))
+
+
 def printed(value: Column) -> Column:
     """A value as JavaScript's ``String()`` prints it, except that long integers stay exact."""
     items = value.try_cast(ARRAY)

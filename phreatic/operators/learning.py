@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pandas as pd
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phreatic.operators.skew import lookup
+from phreatic.session import run_together
 
 _CELL_WIDTHS = (0.05, 0.1, 0.2, 0.4, 0.8, 1.6)
 _SHIFTS_PER_WIDTH = 2
@@ -84,16 +84,17 @@ def cluster(rows: DataFrame, vector: str, k: int, n_starts: int = 8) -> DataFram
     The best of several starts is kept, since one may end in a poor local optimum. Fewer than ``k`` distinct
     vectors give fewer clusters. The rows are read once per start, so stage them first.
     """
-    if rows.isEmpty():
-        return rows.selectExpr("*", "int(NULL) AS cluster_id", "double(NULL) AS distance")
+    few = sorted(row[vector] for row in rows.select(vector).distinct().take(k + 1))
+    if len(few) <= k:
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col(vector))
+        return rows.withColumns({"cluster_id": (place - 1).cast("int"), "distance": F.lit(0.0)})
     points = rows.withColumn("features", array_to_vector(F.col(vector)))
 
     def train(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, predictionCol="cluster_id", maxIter=500, tol=1e-7).fit(points)
+        return KMeans(k=k, seed=seed, predictionCol="cluster_id", initSteps=k + 1, maxIter=500, tol=1e-7).fit(points)
 
-    with ThreadPoolExecutor(n_starts) as pool:
-        starts = [pool.submit(inheritable_thread_target(rows.sparkSession)(train), seed) for seed in range(n_starts)]
-    best = min((start.result() for start in starts), key=lambda model: model.summary.trainingCost)
+    starts = run_together(rows.sparkSession, *(partial(train, seed) for seed in range(n_starts)))
+    best = min(starts, key=lambda model: model.summary.trainingCost)
     centre = F.lit([centre.tolist() for centre in best.clusterCenters()])[F.col("cluster_id")]
     squares = F.zip_with(vector, centre, lambda one, other: (one - other) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.operators.catalog import CODE
+from phreatic.session import run_together
 from phreatic.sources.relational import RelationalSource
 from phreatic.sources.tables import SCHEMAS, measurements
 from phreatic.storage.scratch import stage
-from phreatic.storage.tables import Snapshot, write_together
+from phreatic.storage.tables import Snapshot
 
 
 def load_relational(spark: SparkSession, source: RelationalSource, folder: str) -> DataFrame:
@@ -23,7 +24,7 @@ def load_relational(spark: SparkSession, source: RelationalSource, folder: str)
     instruments = Snapshot(spark, f"{folder}/instruments", SCHEMAS["instruments"])
     inspections = Snapshot(spark, f"{folder}/inspections", SCHEMAS["inspections"])
     uncoded = Snapshot(spark, f"{folder}/uncoded_inspections", SCHEMAS["inspections"])
-    write_together(
+    run_together(
         spark,
         lambda: instruments.replace(new_instruments),
         lambda: inspections.replace(new_inspections.where("cd_inspecao_piezometro IS NOT NULL")),

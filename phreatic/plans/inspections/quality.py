@@ -9,10 +9,11 @@ from phreatic.functions.json_values import finite
 from phreatic.operators.catalog import CODE, dated
 from phreatic.operators.series import DAY, VALUE, by_date
 from phreatic.operators.skew import lookup
+from phreatic.session import run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sources.tables import SCHEMAS, read_measurements, read_table
 from phreatic.storage.scratch import output_folder, stage
-from phreatic.storage.tables import Snapshot, write_together
+from phreatic.storage.tables import Snapshot
 
 
 def inspection_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,7 +41,7 @@ def inspection_quality(spark: SparkSession, data_dir: str, settings: Settings =
     folder, schema = output_folder(spark, settings), SCHEMAS["inspections"]
     clean = Snapshot(spark, f"{folder}/clean_inspections", schema)
     quarantine = Snapshot(spark, f"{folder}/quarantined_inspections", f"{schema}, verdict string, n_rows bigint")
-    write_together(
+    run_together(
         spark,
         lambda: clean.replace(judged.where("flaw IS NULL")),
         lambda: quarantine.replace(rejected.where("n_rows > 0")),

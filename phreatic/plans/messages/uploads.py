@@ -10,9 +10,10 @@ from phreatic.functions.text import utf8_length
 from phreatic.operators.messages import accepted, parse_payloads
 from phreatic.plans.inputs import read_routed
 from phreatic.plans.inspections.summaries import QUANTILE_ACCURACY, SKETCH_BITS
+from phreatic.session import run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.storage.scratch import output_folder, stage
-from phreatic.storage.tables import Ledger, write_together
+from phreatic.storage.tables import Ledger
 
 _UPLOAD_SCHEMA = "seq bigint, feed string, ts timestamp_ntz, file_name string"
 
@@ -30,7 +31,7 @@ def decode_photos(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     folder = output_folder(spark, settings)
     archive = Ledger(spark, f"{folder}/photo_archive", f"{_UPLOAD_SCHEMA}, content binary", ["seq"])
     quarantine = Ledger(spark, f"{folder}/unusable_photos", f"{_UPLOAD_SCHEMA}, payload string", ["seq"])
-    write_together(
+    run_together(
         spark,
         lambda: archive.append(uploads.where("defect IS NULL").dropDuplicates(["seq"])),
         lambda: quarantine.append(uploads.where("defect IS NOT NULL").dropDuplicates(["seq"])),

@@ -23,13 +23,13 @@ from phreatic.operators.messages import (
 )
 from phreatic.operators.sessions import debounce_sessions, delivered_envelopes, delivered_readings, rejects
 from phreatic.operators.skew import lookup
-from phreatic.session import configure
+from phreatic.session import configure, run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.audit import AuditTable, StoredAudit, audit_rows
 from phreatic.sinks.photo_store import PhotoStore
 from phreatic.sources.tables import SCHEMAS
 from phreatic.storage.scratch import stage
-from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot, write_together
+from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot
 
 # Takes the sessions that have not been flushed and adds the boolean ``is_due``. Those of a feed that
 # are due must all precede those that are not.
@@ -88,7 +88,7 @@ class Reconciler:
     def seed_waiting(self, pending_photos: DataFrame) -> None:
         """Let the usable rows of a ``pending_photos`` table wait from the start."""
         photos = decode_pending(pending_photos)
-        write_together(self.spark, lambda: self._held.seed(photos), lambda: self.waiting.seed(photos))
+        run_together(self.spark, lambda: self._held.seed(photos), lambda: self.waiting.seed(photos))
 
     def parse(self, messages: DataFrame, late_before: datetime = datetime.min) -> DataFrame:
         """Parse messages into a scratch table, the one time that their payloads are read.
@@ -181,7 +181,7 @@ class Reconciler:
             readings = matching.with_origin(matching.resolve_image_url(found, base_url))
             flat = readings.select("*", "photo.photo_source", "photo.photo_seq")
             envelopes = matching.renest_envelopes(delivered_envelopes(log, sessions), readings)
-            write_together(
+            run_together(
                 self.spark, lambda: self.outbox.append(envelopes, run), lambda: self.readings.append(flat, run)
             )
 
@@ -195,4 +195,4 @@ class Reconciler:
         ]
         if still_open is not None:
             writes.append(lambda: self.open_messages.replace(still_open.dropDuplicates(["seq"]), run))
-        write_together(self.spark, *writes)
+        run_together(self.spark, *writes)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Results depend on these. Devices repeat JSON keys, and the last one counts.
 _REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -55,3 +59,10 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a wide step should be spread."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions as concurrent Spark jobs. The first failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.envelopes import MISSING_IDS
-from phreatic.storage.tables import Ledger, Snapshot, write_together
+from phreatic.session import run_together
+from phreatic.storage.tables import Ledger, Snapshot
 
 _READING = "feed string, reading_id string, envelope_seq bigint, reading_no int, cd_piezometro bigint, valor double"
 
@@ -29,7 +30,7 @@ class CurrentReadings:
     def upsert(self, readings: DataFrame) -> None:
         """Merge in delivered readings. Those without a real id go to the quarantine."""
         lacks_id = F.col("reading_id").isin(*MISSING_IDS)
-        write_together(
+        run_together(
             readings.sparkSession,
             lambda: self.quarantine.append(readings.where(lacks_id)),
             lambda: self.versions.append(readings.where(~lacks_id)),

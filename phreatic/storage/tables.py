@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -111,11 +109,3 @@ class Snapshot(_RunTable):
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-
-
-def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
-    """Run independent writes as concurrent Spark jobs, and raise the first failure once all have ended."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from phreatic.functions.photos import digest_of
 from phreatic.functions.topics import subscription_of
+from phreatic.session import run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sources.json_lines import parse_lines
 from phreatic.sources.tables import SCHEMAS
 from phreatic.storage.scratch import stage
-from phreatic.storage.tables import Ledger, write_together
+from phreatic.storage.tables import Ledger
 from phreatic.streaming.job import StreamJob, for_each_run
 
 
@@ -34,7 +35,7 @@ def ingest_messages(lines: DataFrame, folder: str, settings: Settings = DEFAULTS
         known = log.read(before=run).where(F.col("seq").between(F.lit(lowest), F.lit(highest)))
         new = messages.dropDuplicates(["seq"]).join(known, "seq", "left_anti")
         unreadable = landed.where("line IS NOT NULL")
-        write_together(spark, lambda: log.append(new, run), lambda: quarantine.append(unreadable, run))
+        run_together(spark, lambda: log.append(new, run), lambda: quarantine.append(unreadable, run))
 
     def listing() -> DataFrame:
         digest = digest_of(F.col("payload")).alias("payload_sha256")

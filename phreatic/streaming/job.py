@@ -61,10 +61,11 @@ def for_each_run(
 def watermarked(rows: DataFrame, ts: str, lateness: timedelta, keep: Column | None = None) -> DataFrame:
     """Add ``event_time`` with a watermark that all rows move, and then ``keep`` only some of them.
 
-    The filter names the event time because Spark would otherwise push it below the watermark.
+    Spark pushes filters below a watermark, those that it infers from a join too, and heartbeats would be
+    dropped unseen. It moves no filter that is nondeterministic, nor any other past it, hence the extra term.
     """
     timed = rows.withColumn("event_time", as_instant(F.col(ts))).withWatermark("event_time", duration_text(lateness))
-    return timed if keep is None else timed.where(keep | F.isnull("event_time"))
+    return timed if keep is None else timed.where(keep | (F.spark_partition_id() < 0))
 
 
 def distinct_messages(parsed: DataFrame, lateness: timedelta, keep: Column) -> DataFrame:

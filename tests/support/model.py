@@ -25,6 +25,13 @@ def parse(payload: str | None) -> object:
         return INVALID
 
 
+def comparable(value: object) -> object:
+    """Parsed JSON in a form in which ``true`` does not equal 1."""
+    if isinstance(value, dict):
+        return {name: comparable(member) for name, member in value.items()}
+    return [comparable(item) for item in value] if isinstance(value, list) else (isinstance(value, bool), value)
+
+
 def is_truthy(value: object) -> bool:
     return isinstance(value, (list, dict)) or bool(value)
 
@@ -60,7 +67,7 @@ def own_path_of(reading: dict) -> str | None:
     path = reading.get("caminho_imagem")
     if not is_truthy(path):
         return None
-    return path if isinstance(path, str) else json.dumps(path, separators=(",", ":"))
+    return printed(path) if isinstance(path, (str, float)) else json.dumps(path, separators=(",", ":"))
 
 
 def decode(text: object) -> bytes | None:

@@ -1,0 +1,17 @@
+"""Every job copes with tables that have no rows, as on a site's first day."""
+
+import pytest
+
+from phreatic.plans.index import batch_jobs
+
+JOBS = batch_jobs()
+
+# The reports that always have the same rows, each with a label and then only counts.
+FIXED_ROWS = {"service_run": 7, "late_message_report": 6, "debounce_gap_sweep": 6}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_tables(spark, empty_dir, name):
+    rows = JOBS[name](spark, empty_dir).collect()
+    assert len(rows) == FIXED_ROWS.get(name, 0)
+    assert all(count == 0 for row in rows for count in row[1:])

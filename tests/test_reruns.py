@@ -1,0 +1,42 @@
+"""Jobs that keep tables give the same result when run again into the same folder."""
+
+import pytest
+
+from phreatic.plans.inspections.quality import inspection_quality
+from phreatic.plans.messages.uploads import decode_photos
+from phreatic.plans.photos.audit import audit_backfill, photo_audit_append
+from phreatic.plans.photos.store import late_photo_repair, photo_store_upsert
+from phreatic.plans.reconciliation.jobs import reconcile_rejects
+from phreatic.plans.statements import statement_for
+from phreatic.sinks.current_readings import CurrentReadings
+from tests.support.tables import assert_matches_sql, assert_rows, at, frame
+
+JOBS = (
+    inspection_quality,
+    decode_photos,
+    reconcile_rejects,
+    photo_store_upsert,
+    late_photo_repair,
+    photo_audit_append,
+    audit_backfill,
+)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_rerun_duplicates_nothing(spark, odd_dir, settings, job):
+    job(spark, odd_dir, settings)
+    assert_matches_sql(job(spark, odd_dir, settings), odd_dir, statement_for(job))
+
+
+def test_current_readings_ignore_the_order_and_overlap_of_loads(spark, settings):
+    schema = (
+        "feed string, reading_id string, envelope_seq bigint, reading_no int, cd_piezometro bigint, "
+        "valor double, ts timestamp_ntz"
+    )
+    older = [("a", "7", 9, 0, 1, 1.0, at(0)), ("a", "null", 9, 1, 1, 1.0, at(0))]
+    newer = [("a", "7", 2, 0, 1, 2.0, at(9)), ("a", "7", 2, 1, None, None, at(9))]
+    table = CurrentReadings(spark, settings.output_dir)
+    for load in (newer, older, older + newer):
+        table.upsert(frame(spark, schema, load))
+    assert_rows(table.read(), [("a", "7", 2, None, None, 3, at(0), at(9))])
+    assert_rows(table.quarantine.read().drop("run"), older[1:])
