@@ -93,8 +93,12 @@ def is_truthy(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A string as it is, and any other value as JSON text."""
-    is_double = F.schema_of_variant(value) == "DOUBLE"
-    return F.when(is_double, let(value.try_cast("double"), _printed_double)).otherwise(value.try_cast("string"))
+    is_spelled_right = let(
+        F.schema_of_variant(value),
+        lambda schema: (schema != "DOUBLE") & (~schema.startswith("DECIMAL") | schema.endswith(",0)")),
+    )
+    respelled = let(value.try_cast("double"), _printed_double)
+    return F.when(~is_spelled_right, respelled).otherwise(value.try_cast("string"))
 
 
 def printed(value: Column) -> Column:
@@ -120,15 +124,7 @@ def _leaves(array: Column) -> Column:
 
 
 def _printed_item(value: Column) -> Column:
-    return let(
-        F.schema_of_variant(value),
-        lambda schema: F.when(
-            schema.isin("BIGINT", "STRING", "BOOLEAN", "VOID") | schema.like("DECIMAL(%,0)"),
-            value.try_cast("string"),
-        )
-        .when(schema.startswith("OBJECT"), "[object Object]")
-        .otherwise(let(value.try_cast("double"), _printed_double)),
-    )
+    return F.when(value.try_cast(OBJECT).isNull(), as_text(value)).otherwise("[object Object]")
 
 
 def _printed_double(number: Column) -> Column:

@@ -63,8 +63,9 @@ def reconcile_on_the_clock(messages: DataFrame, reconciler: Reconciler, webhook:
         _send(reconciler, webhook, reconciler.advance(run, parsed, flush_unless_last_of_active_feed), run)
 
     def calls() -> DataFrame:
-        attempts = webhook.attempts.read().select("envelope_seq", "attempt_no", "http_status")
-        return reconciler.envelope_summary().join(attempts, "envelope_seq")
+        attempts = webhook.attempts.read().drop("feed")
+        envelopes = reconciler.envelope_summary()
+        return envelopes.join(attempts, "envelope_seq").select(*envelopes.columns, "attempt_no", "http_status")
 
     # A batch's timestamp is saved with its offsets, so a repeated batch sees the same clock.
     stamped = with_heartbeats(messages).withColumn("now", from_instant(F.current_timestamp()))
