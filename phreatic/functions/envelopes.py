@@ -16,6 +16,7 @@ from phreatic.functions.json_values import (
     as_number,
     as_string,
     as_text,
+    edit_losslessly,
     is_truthy,
     json_type,
     let,
@@ -41,6 +42,7 @@ READING = (
 MISSING_IDS = ("undefined", "null", "")
 
 _READINGS = f"array<{OBJECT}>"
+_LONG_INTEGER_KEY = rf'("(?:{READING_ID}|{IMAGE_PATH})"\s*:\s*)(-?[0-9]{{39,}}+)(?![.eE])'
 
 
 def categories_of(document: Column) -> Column:
@@ -64,28 +66,23 @@ def categories_of(document: Column) -> Column:
 def typed_readings(categories: Column, payload: Column) -> Column:
     """An envelope's readings as an array of :data:`READING`, in the order of the document.
 
-    A variant sorts its keys, so the order of the categories is taken from the text of the payload.
+    A variant sorts its keys, so the order of the categories is taken from the text of the payload. It also
+    rounds very long integers, so an envelope with one as id or path is read again with those in quotes.
     """
     as_written = F.array_distinct(F.map_keys(F.from_json(payload, f"{CATEGORIES} {OBJECT}")[CATEGORIES]))
     names = F.when(F.size(categories) > 1, as_written).otherwise(F.map_keys(categories))
+    reread = categories_of(F.try_parse_json(F.regexp_replace(payload, _LONG_INTEGER_KEY, '$1"$2"')))
+    exact = F.when(categories.isNotNull() & payload.rlike(_LONG_INTEGER_KEY), reread).otherwise(categories)
 
-    def readings_of(name: Column, category_pos: Column) -> Column:
+    def in_order(readings: Column) -> Column:
         return F.transform(
-            categories[name],
-            lambda fields, reading_pos: F.struct(
-                name.alias("category"),
-                category_pos.alias("category_pos"),
-                reading_pos.alias("reading_pos"),
-                let(fields[READING_ID], printed).alias("reading_id"),
-                let(fields[READING_CODE], _instrument_code).alias("cd_piezometro"),
-                as_number(fields[READING_VALUE]).alias("valor"),
-                let(_own_path(fields), as_text).alias("own_path"),
-                is_truthy(fields[DEVICE_PHOTO]).alias("has_foto"),
-                F.size(fields).alias("n_fields"),
+            names,
+            lambda name, category_pos: F.transform(
+                readings[name], lambda fields, pos: _typed_reading(fields, name, category_pos, pos)
             ),
         )
 
-    return F.flatten(F.transform(names, readings_of))
+    return F.flatten(let(exact, in_order))
 
 
 def field_types(categories: Column) -> Column:
@@ -119,7 +116,21 @@ def rewrite_envelope(payload: Column, links: Column) -> Column:
         rewritten = F.to_variant_object(F.transform_values(value.try_cast(OBJECT), rewrite_category))
         return F.when(name == CATEGORIES, rewritten).otherwise(value)
 
-    return F.to_json(F.transform_values(F.try_parse_json(payload).try_cast(OBJECT), rewrite_member))
+    return edit_losslessly(payload, lambda document: F.transform_values(document.try_cast(OBJECT), rewrite_member))
+
+
+def _typed_reading(fields: Column, category: Column, category_pos: Column, reading_pos: Column) -> Column:
+    return F.struct(
+        category.alias("category"),
+        category_pos.alias("category_pos"),
+        reading_pos.alias("reading_pos"),
+        let(fields[READING_ID], printed).alias("reading_id"),
+        let(fields[READING_CODE], _instrument_code).alias("cd_piezometro"),
+        as_number(fields[READING_VALUE]).alias("valor"),
+        let(_own_path(fields), as_text).alias("own_path"),
+        is_truthy(fields[DEVICE_PHOTO]).alias("has_foto"),
+        F.size(fields).alias("n_fields"),
+    )
 
 
 def _own_path(fields: Column) -> Column:

@@ -1,7 +1,7 @@
 """JSON of unknown shape, held as variants and read the way the JavaScript field app means it.
 
 Expressions here take a variant. A missing field is SQL null and JSON ``null`` is a variant null.
-Numbers of up to 38 digits are exact; longer ones and those with an exponent are doubles.
+A variant holds numbers of up to 38 digits exactly; longer ones and those with an exponent are doubles.
 """
 
 from __future__ import annotations
@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
 
+# The start of a number that a variant would round or turn into infinity.
+_OUTSIZED = r"[0-9]{39}|[0-9][0-9.]*+[eE]\+?0*[1-9][0-9]{2}"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BARE_WORD = r"[-+.\w]++"
+_NEXT_OUTSIZED = rf"\G((?:{_STRING}|[\s,:\[\]{{}}]|(?!-?(?:{_OUTSIZED})){_BARE_WORD})*+)({_BARE_WORD})"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
@@ -36,6 +42,23 @@ def parse_strictly(text: Column) -> Column:
     )
 
 
+def edit_losslessly(text: Column, edit: Callable[[Column], Column]) -> Column:
+    """Valid JSON ``text`` after ``edit`` has changed its variant.
+
+    Outsized numbers pass through the edit as strings that are tagged with the text's hash.
+    """
+    tag = F.concat(F.lit('"#'), F.xxhash64(text).cast("string"), F.lit("#"))
+    tagged = F.regexp_replace(text, F.lit(_NEXT_OUTSIZED), F.concat(F.lit("$1"), tag, F.lit('$2"')))
+    has_outsized = text.rlike(rf"[:,\[]\s*+-?(?:{_OUTSIZED})")
+    edited = F.to_json(edit(F.try_parse_json(F.when(has_outsized, tagged).otherwise(text))))
+    return let(
+        edited,
+        lambda result: F.when(
+            result.contains(tag), F.regexp_replace(result, F.concat(tag, F.lit('([^"]*)"')), F.lit("$1"))
+        ).otherwise(result),
+    )
+
+
 def member(value: Column, name: str) -> Column:
     """A field of an object; null if it is missing or the value is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")

@@ -95,6 +95,8 @@ def test_every_short_text_is_base64_or_not_as_the_rule_says(spark):
 def test_rewriting_changes_two_fields_and_nothing_else(spark, tmp_path):
     payloads = [_with_value_everywhere(value) for value in VALUES] + [
         '{"Campo":{}}',
+        *(_with_value_everywhere(value) for value in ("9" * 45, "-" + "9" * 400, "1e400", '"a, 1e400, \\" 1E+0999"')),
+        '{"a": [ -1.5E+0400 , 1e400,true, "\\\\",1e999 ], "Campo": {}, "b": "%s"}' % ("long \\n" * 50_000),
         '{"Campo":{"a":[],"b":null,"c":0,"d":"","e":false},"n":null}',
         '{"Campo":{"z":[{"id":8},{"id":7}],"a":[{"id":7,"x":{"foto":1,"n":null}},{"foto":1}],"n":null}}',
     ]
