@@ -14,7 +14,6 @@ from phreatic.functions.json_values import (
     OBJECT,
     as_integer,
     as_number,
-    as_string,
     as_text,
     edit_losslessly,
     is_truthy,
@@ -51,16 +50,18 @@ def categories_of(document: Column) -> Column:
     It is well-formed if each category is either falsy, and then has no readings, or an array of objects.
     """
 
+    def campo(value_type: str) -> Column:
+        return F.try_variant_get(document, f"$.{CATEGORIES}", f"map<string,{value_type}>")
+
+    def if_sound(categories: Column) -> Column:
+        readings = F.flatten(F.map_values(categories))
+        return F.when(F.forall(readings, lambda fields: fields.isNotNull()), categories)
+
     def readings_of(_name: Column, value: Column) -> Column:
         return F.coalesce(value.try_cast(_READINGS), F.when(~is_truthy(value), F.array()))
 
-    def is_sound(readings: Column) -> Column:
-        return readings.isNotNull() & F.forall(readings, lambda fields: fields.isNotNull())
-
-    return let(
-        F.transform_values(member(document, CATEGORIES).try_cast(OBJECT), readings_of),
-        lambda categories: F.when(F.forall(F.map_values(categories), is_sound), categories),
-    )
+    # The first form is cheaper, and will do unless a category is falsy.
+    return F.coalesce(let(campo(_READINGS), if_sound), let(F.transform_values(campo("variant"), readings_of), if_sound))
 
 
 def typed_readings(categories: Column, payload: Column) -> Column:
@@ -72,7 +73,7 @@ def typed_readings(categories: Column, payload: Column) -> Column:
     as_written = F.array_distinct(F.map_keys(F.from_json(payload, f"{CATEGORIES} {OBJECT}")[CATEGORIES]))
     names = F.when(F.size(categories) > 1, as_written).otherwise(F.map_keys(categories))
     reread = categories_of(F.try_parse_json(F.regexp_replace(payload, _LONG_INTEGER_KEY, '$1"$2"')))
-    exact = F.when(categories.isNotNull() & payload.rlike(_LONG_INTEGER_KEY), reread).otherwise(categories)
+    exact = F.when(categories.isNotNull() & payload.rlike("[0-9]{39}"), reread).otherwise(categories)
 
     def in_order(readings: Column) -> Column:
         return F.transform(
@@ -97,7 +98,7 @@ def field_types(categories: Column) -> Column:
 def rewrite_reading(fields: Column, url: Column) -> Column:
     """A reading without the device's photo field, and with ``url``, else its own path, as image path."""
     kept = F.map_filter(fields, lambda name, _: ~name.isin(DEVICE_PHOTO, IMAGE_PATH))
-    path = F.coalesce(url.cast("variant"), _own_path(fields))
+    path = F.coalesce(url.cast("variant"), F.when(is_truthy(fields[IMAGE_PATH]), fields[IMAGE_PATH]))
     return F.map_concat(kept, F.create_map(F.lit(IMAGE_PATH), path))
 
 
@@ -127,18 +128,14 @@ def _typed_reading(fields: Column, category: Column, category_pos: Column, readi
         let(fields[READING_ID], printed).alias("reading_id"),
         let(fields[READING_CODE], _instrument_code).alias("cd_piezometro"),
         as_number(fields[READING_VALUE]).alias("valor"),
-        let(_own_path(fields), as_text).alias("own_path"),
+        let(fields[IMAGE_PATH], lambda path: F.when(is_truthy(path), as_text(path))).alias("own_path"),
         is_truthy(fields[DEVICE_PHOTO]).alias("has_foto"),
         F.size(fields).alias("n_fields"),
     )
 
 
-def _own_path(fields: Column) -> Column:
-    return F.when(is_truthy(fields[IMAGE_PATH]), fields[IMAGE_PATH])
-
-
 def _instrument_code(value: Column) -> Column:
     """A whole number or a string of digits. Devices send 0 when they know no instrument."""
-    digits = F.regexp_extract(as_string(value), r"\A[0-9]+\z", 0)
-    code = F.coalesce(as_integer(value), digits.try_cast("bigint"))
-    return let(code, lambda number: F.when(number != 0, number))
+    text = value.try_cast("string")
+    code = let(text, lambda digits: F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint")))
+    return let(F.coalesce(code, as_integer(value)), lambda number: F.when(number != 0, number))

@@ -72,8 +72,14 @@ def forecast(days: np.ndarray, values: np.ndarray, target_day: int) -> tuple[flo
     expected = terms @ _least_absolute_fit(terms[:-1], values)
     offsets = values - expected[:-1]
     recent = np.median(np.lib.stride_tricks.sliding_window_view(offsets, 3), axis=1)
-    persistence = _least_absolute_fit(recent[:-1, None], offsets[3:])[0].clip(0, 1)
-    return ((expected[-1] + persistence * recent[-1]).clip(values.min(), values.max()),)
+    predicted = expected[-1] + _persistence(recent[:-1], offsets[3:]) * recent[-1]
+    return (predicted.clip(values.min(), values.max()),)
+
+
+def _persistence(before: np.ndarray, after: np.ndarray) -> float:
+    """The share of ``before``, from 0 to 1, that comes closest to ``after`` in absolute error."""
+    shares = np.linspace(0, 1, 11)
+    return shares[np.abs(after - shares[:, None] * before).sum(axis=1).argmin()]
 
 
 def _fences(sample: np.ndarray, reach: float) -> tuple[float, float]:

@@ -22,8 +22,11 @@ _NEXT_OUTSIZED = rf"\G((?:{_STRING}|[\s,:\[\]{{}}]|(?!-?(?:{_OUTSIZED})){_BARE_W
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)``, with ``value`` computed once however often the body uses it.
+
+    Spark shares no subexpressions inside lambdas. A fold over no elements binds its start value for free.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def parse_strictly(text: Column) -> Column:
@@ -89,7 +92,7 @@ def finite(number: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number that fits a double; null for everything else."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), finite(value.try_cast("double")))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), let(value.try_cast("double"), finite))
 
 
 def as_integer(value: Column) -> Column:
@@ -129,6 +132,7 @@ def printed(value: Column) -> Column:
     items = value.try_cast(ARRAY)
     return (
         F.when(value.isNull(), "undefined")
+        .when(F.schema_of_variant(value).isin("BIGINT", "STRING"), value.try_cast("string"))
         .when(F.is_variant_null(value), "null")
         .when(items.isNull(), _printed_item(value))
         .otherwise(F.array_join(F.transform(_leaves(value), _printed_item), ",", ""))

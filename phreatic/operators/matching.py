@@ -115,7 +115,7 @@ def join_first_uploads(readings: DataFrame, photos: DataFrame) -> DataFrame:
 def join_stored_attachments(readings: DataFrame, stored: DataFrame, by: Sequence[str] = PER_FEED) -> DataFrame:
     """Add ``has_file``: the reading's id has had an upload, or its file was in the store before.
 
-    Only the store's key columns are read.
+    Only the store's key columns are read. For few readings, narrow it with :func:`files_named_by` first.
     """
     keys = [*by, "file_name"]
     named = readings.withColumn("file_name", file_name_of(F.col("reading_id")))
@@ -123,6 +123,12 @@ def join_stored_attachments(readings: DataFrame, stored: DataFrame, by: Sequence
     return lookup(named, files, keys).withColumn("has_file", F.coalesce("has_file", "has_upload"))
 
 
+def files_named_by(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored files that the readings ask for. If those are few, the store is scanned but not shuffled."""
+    named = readings.select("feed", file_name_of(F.col("reading_id")).alias("file_name")).distinct()
+    return stored.join(named, named.columns, "left_semi")
+
+
 def resolve_image_url(readings: DataFrame, base_url: str) -> DataFrame:
     """Add ``caminho_imagem``: the file's URL if there is a file, else the reading's own path or null."""
     url = F.when(F.col("has_file"), url_of(F.col("file_name"), base_url))

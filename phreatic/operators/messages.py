@@ -108,8 +108,14 @@ def decode_pending(pending_photos: DataFrame) -> DataFrame:
 
 
 def attach_contents(photos: DataFrame, contents: DataFrame) -> DataFrame:
-    """Add the ``content`` to distinct photos. This is the only step that shuffles image bytes."""
-    return contents.dropDuplicates(list(PHOTO_KEY)).join(photos, list(PHOTO_KEY))
+    """Add the ``content`` to distinct photos.
+
+    This is the only step that shuffles image bytes. Its three operators share one shuffle, a short list of
+    photos filters the bytes before it, and the hint keeps them from ever being broadcast.
+    """
+    keys = list(PHOTO_KEY)
+    wanted = contents.join(photos.select(*keys), keys, "left_semi").dropDuplicates(keys)
+    return wanted.hint("merge").join(photos, keys)
 
 
 def _computed_once(rows: DataFrame, *columns: str | Column) -> DataFrame:

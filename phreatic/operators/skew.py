@@ -13,6 +13,9 @@ from phreatic.storage.scratch import stage
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
+# A table of up to this many rows, such as most micro-batches, has no key that is worth cutting.
+SMALL_TABLE_ROWS = 50_000
+
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``summary`` with one row per key.
@@ -55,8 +58,20 @@ def with_preceding(
     """
     aggregates = [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
     aggregates += [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
-    whole, cut = _slice(stage(rows, "ordered"), keys, order)
 
+    def over_earlier(group: Sequence[str]) -> dict[str, Column]:
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        columns = {name: total(value).over(earlier) for name, value, total, _ in aggregates}
+        return columns | {"is_last": F.lead(F.lit(0)).over(in_order).isNull()}
+
+    rows = stage(rows, "ordered")
+    n_rows = rows.count()
+    if keys and n_rows <= SMALL_TABLE_ROWS:
+        columns = over_earlier(keys)
+        return rows.withColumns(columns | {name: F.zeroifnull(columns[name]) for name in sums or ()})
+
+    whole, cut = _slice(rows, n_rows, keys, order)
     across = Window.partitionBy(*keys).orderBy("slice")
     earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -69,13 +84,9 @@ def with_preceding(
             *(total(name).over(earlier_slices).alias(name) for name, _, total, _ in aggregates),
         )
     )
-
-    within = Window.partitionBy(*keys, "slice").orderBy(*order)
-    earlier_rows = within.rowsBetween(Window.unboundedPreceding, -1)
-    columns = {
-        name: merge(F.col(name), total(value).over(earlier_rows)) for name, value, total, merge in aggregates
-    }
-    columns["is_last"] = F.coalesce(F.lead("slice").over(within), "next_slice").isNull()
+    within = over_earlier([*keys, "slice"])
+    columns = {name: merge(F.col(name), within[name]) for name, _, _, merge in aggregates}
+    columns["is_last"] = within["is_last"] & F.isnull("next_slice")
     joined = whole.join(F.broadcast(carried), [*keys, "slice"], "left")
     return joined.withColumns(columns).drop("slice", "next_slice")
 
@@ -93,14 +104,14 @@ def _add(left: Column, right: Column) -> Column:
     return F.zeroifnull(left) + F.zeroifnull(right)
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _slice(rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """All rows with the number of their ``slice``, and only those whose key is cut.
 
     A sample picks the cuts, as in a range partitioning; it decides where rows go, never what they give.
     It is drawn by hash, so that a recomputed task finds the same cuts.
     """
     n_slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
-    share = min(1.0, n_slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
+    share = min(1.0, n_slices * _SAMPLES_PER_SLICE / max(n_rows, 1))
     position = F.struct(*order)
     sampled = F.sort_array(F.collect_list(position))
     spaced = F.filter(sampled, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)

@@ -102,13 +102,16 @@ def audit_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def audit_url_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Point every URL in a copy of the audit table at the configured photo server, and report each change."""
     table = Snapshot(spark, f"{output_folder(spark, settings)}/migrated_audit", SCHEMAS["photo_audit"])
-    before = table.read() if table.runs() else read_table(spark, data_dir, "photo_audit")
-    old, new = F.col("caminho_completo"), url_of(F.col("nm_arquivo"), settings.photo_base_url)
-    table.replace(before.withColumn("caminho_completo", new))
-    return before.select(
+    table.seed(read_table(spark, data_dir, "photo_audit"))
+    url = url_of(F.col("nm_arquivo"), settings.photo_base_url)
+    run = table.replace(table.read().withColumn("caminho_completo", url))
+
+    before = table.read(before=run).selectExpr("audit_id", "caminho_completo AS old_url")
+    old, new = F.col("old_url"), F.col("caminho_completo")
+    return before.join(table.read_run(run), "audit_id").select(
         "audit_id",
         F.left(old, F.length(old) - F.length(last_level(old))).alias("old_base"),
-        new.alias("caminho_completo"),
+        new,
         F.when(old.isNull(), "filled").when(old == new, "unchanged").otherwise("rewritten").alias("action"),
     )
 

@@ -9,7 +9,7 @@ from phreatic.functions.fingerprints import fingerprints
 from phreatic.functions.photos import digest_of
 from phreatic.operators.catalog import CODE
 from phreatic.operators.components import groups_by_shared_keys
-from phreatic.operators.skew import lookup
+from phreatic.operators.skew import lookup, spread
 from phreatic.plans.inputs import read_audited_files
 from phreatic.sinks.photo_store import FILE_KEY
 from phreatic.sources.tables import read_table
@@ -55,7 +55,7 @@ def similar_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _digested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_photos").where("length(content) > 0")
-    return stored.withColumn("sha256", digest_of(F.col("content")))
+    return spread(stored).withColumn("sha256", digest_of(F.col("content")))
 
 
 def _in_groups(files: DataFrame, audit: DataFrame, group: str) -> DataFrame:

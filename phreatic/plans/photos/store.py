@@ -33,7 +33,7 @@ def photo_store_upsert(spark: SparkSession, data_dir: str, settings: Settings =
     store = PhotoStore(spark, f"{output_folder(spark, settings)}/photo_store")
     store.seed(read_table(spark, data_dir, "stored_photos"))
     log = stage_for_matching(spark, data_dir, settings, "content")
-    consumed = matching.consumed_photos(matching.photo_timeline(log, settings.gap))
+    consumed = stage(matching.consumed_photos(matching.photo_timeline(log, settings.gap)), "consumed")
     store.upsert(attach_contents(consumed, photo_contents(log)))
     action = "IF(n_writes = 0, 'kept', IF(was_seeded, 'replaced', 'created')) AS action"
     return store.inventory().selectExpr(*FILE_KEY, action, "n_writes", "photo_seq", "size_bytes", "sha256")

@@ -61,7 +61,7 @@ def unclaimed_photos(spark: SparkSession, data_dir: str, settings: Settings = DE
 def decoded_attachments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Describe the file that each consumed photo becomes."""
     log = stage_for_matching(spark, data_dir, settings, "content")
-    consumed = matching.consumed_photos(matching.photo_timeline(log, settings.gap))
+    consumed = stage(matching.consumed_photos(matching.photo_timeline(log, settings.gap)), "consumed")
     return attach_contents(consumed, photo_contents(log)).select(
         "photo_seq", "feed", "file_name", "flushed_at", "size_bytes", digest_of(F.col("content")).alias("sha256")
     )

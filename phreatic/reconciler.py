@@ -26,7 +26,7 @@ from phreatic.operators.skew import lookup
 from phreatic.session import configure, run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.audit import AuditTable, StoredAudit, audit_rows
-from phreatic.sinks.photo_store import PhotoStore
+from phreatic.sinks.photo_store import FILE_KEY, PhotoStore
 from phreatic.sources.tables import SCHEMAS
 from phreatic.storage.scratch import stage
 from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot
@@ -35,6 +35,10 @@ from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot
 # are due must all precede those that are not.
 FlushRule = Callable[[DataFrame], DataFrame]
 
+# Every so many runs, the names of all files and the bytes of all waiting photos are gathered anew. So a run
+# never opens the output of more earlier runs than this, however long a stream has been going.
+RUNS_PER_GATHERING = 100
+
 REJECT_SCHEMA = f"{SCHEMAS['messages']}, reject_reason string"
 _READING_SCHEMA = (
     "feed string, envelope_seq bigint, category string, reading_pos int, reading_id string, "
@@ -83,6 +87,7 @@ class Reconciler:
         self.waiting = Snapshot(spark, f"{folder}/waiting_photos", _WAITING_SCHEMA)
         self.open_messages = Snapshot(spark, f"{folder}/open_messages", _PARSED_SCHEMA)
         self._held = Ledger(spark, f"{folder}/waiting_contents", _HELD_SCHEMA, PHOTO_KEY)
+        self._file_names = Snapshot(spark, f"{folder}/file_names", "feed string, file_name string")
         self._horizon = Snapshot(spark, f"{folder}/horizon", "horizon timestamp_ntz")
 
     def seed_waiting(self, pending_photos: DataFrame) -> None:
@@ -164,7 +169,11 @@ class Reconciler:
     ) -> None:
         """Write all that flushing ``sessions`` brings about, and keep the messages that are ``still_open``."""
         start = SEED_RUN + 1 if run is None else run
+        recent = range(max((n for n in self._file_names.runs() if n < start), default=SEED_RUN), start)
+        gathers = len(recent) >= RUNS_PER_GATHERING
+        file_names = self._file_names.read(before=start).union(self.store.read(recent).select(*FILE_KEY))
         base_url = self.settings.photo_base_url
+
         closed = log if still_open is None else log.join(still_open.select("seq").distinct(), "seq", "left_anti")
         timeline = matching.join_readings_photos(
             delivered_readings(log, sessions), extract_photos(closed), self.waiting.read(before=start)
@@ -172,14 +181,18 @@ class Reconciler:
         timeline = stage(timeline, "timeline")
         consumed, waiting = matching.consumed_photos(timeline), matching.unmatched_photos(timeline)
 
-        def store_photos() -> None:
-            held = self._held.runs_holding(consumed.select(*PHOTO_KEY)).drop("run")
-            self.store.upsert(attach_contents(consumed, photo_contents(log).unionByName(held)), run)
+        def with_contents(photos: DataFrame) -> DataFrame:
+            held = self._held.runs_holding(photos.select(*PHOTO_KEY), recent).drop("run")
+            return attach_contents(photos, photo_contents(log).unionByName(held))
+
+        def hold_photos() -> None:
+            self._held.append(with_contents(waiting) if gathers else attach_contents(waiting, photo_contents(log)), run)
 
         def write_readings_and_envelopes() -> None:
-            found = matching.join_stored_attachments(matching.matched_readings(timeline), self.store.read(start))
-            readings = matching.with_origin(matching.resolve_image_url(found, base_url))
-            flat = readings.select("*", "photo.photo_source", "photo.photo_seq")
+            readings = matching.matched_readings(timeline)
+            stored = matching.files_named_by(readings.where("NOT has_upload"), file_names)
+            readings = matching.resolve_image_url(matching.join_stored_attachments(readings, stored), base_url)
+            flat = matching.with_origin(readings).select("*", "photo.photo_source", "photo.photo_seq")
             envelopes = matching.renest_envelopes(delivered_envelopes(log, sessions), readings)
             run_together(
                 self.spark, lambda: self.outbox.append(envelopes, run), lambda: self.readings.append(flat, run)
@@ -187,12 +200,14 @@ class Reconciler:
 
         writes = [
             write_readings_and_envelopes,
-            store_photos,
+            hold_photos,
+            lambda: self.store.upsert(with_contents(consumed), run),
             lambda: self.audit.append(audit_rows(consumed, base_url), run),
             lambda: self.rejects.append(rejects(closed, sessions), run),
-            lambda: self._held.append(attach_contents(waiting, photo_contents(log)), run),
             lambda: self.waiting.replace(waiting, run),
         ]
         if still_open is not None:
             writes.append(lambda: self.open_messages.replace(still_open.dropDuplicates(["seq"]), run))
+        if gathers:
+            writes.append(lambda: self._file_names.replace(file_names.distinct(), run))
         run_together(self.spark, *writes)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.operators.skew import spread
 from phreatic.session import configure
 from phreatic.sources.photo_folder import open_folder
 
@@ -22,7 +23,7 @@ def is_safe_name(name: Column) -> Column:
 def write_photo_folder(photos: DataFrame, folder: str) -> DataFrame:
     """Write distinct photos to ``<folder>/<feed>/<file_name>``, and return those with unsafe names.
 
-    Tasks write the rows they scan, without a shuffle. A repeated task writes the same bytes again.
+    Tasks write the rows that they scan. A repeated task writes the same bytes again.
     """
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,5 +40,6 @@ def write_photo_folder(photos: DataFrame, folder: str) -> DataFrame:
     target, path = open_folder(folder)
     target.create_dir(path)
     is_safe = is_safe_name(F.col("feed")) & is_safe_name(F.col("file_name"))
-    photos.where(is_safe).select("feed", "file_name", "content").mapInArrow(write_files, "n_files long").count()
+    safe = spread(photos.where(is_safe).select("feed", "file_name", "content"))
+    safe.mapInArrow(write_files, "n_files long").count()
     return photos.where(~is_safe)

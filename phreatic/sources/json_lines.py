@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.json_values import let, parse_strictly
+from phreatic.functions.json_values import let
 from phreatic.session import configure
 
 # Options with which Spark writes files that read back without loss.
@@ -18,9 +18,17 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(text: DataFrame, schema: str) -> DataFrame:
-    """Each ``line`` that is not blank with its ``row``, a struct that is null if the line does not fit."""
-    line = F.col("line")
-    parsed = F.from_json(line, f"{schema}, _unfit string", {"columnNameOfCorruptRecord": "_unfit"})
-    row = let(parsed, lambda found: F.when(found["_unfit"].isNull(), found.dropFields("_unfit")))
+    """Each ``line`` that is not blank with its ``row``, a struct that is null if the line does not fit.
+
+    Spark overlooks what follows the first JSON value, such as a second row after a lost line break. So the
+    line is parsed inside an object that must go on with the line's own hash.
+    """
+    seal = F.xxhash64("line")
+    parsed = F.from_json(
+        F.concat(F.lit('{"row":'), "line", F.lit(',"seal":'), seal.cast("string"), F.lit("}")),
+        f"row struct<{schema}>, seal bigint, unfit string",
+        {"columnNameOfCorruptRecord": "unfit"},
+    )
+    row = let(parsed, lambda found: F.when((found["seal"] == seal) & found["unfit"].isNull(), found["row"]))
     lines = text.where("trim(value) != ''").select(F.col("value").alias("line"))
-    return lines.withColumn("row", F.explode(F.array(F.when(parse_strictly(line).isNotNull(), row))))
+    return lines.withColumn("row", F.explode(F.array(row)))

@@ -31,12 +31,14 @@ class ExtractFiles:
     def scan(self, spark: SparkSession, name: str) -> DataFrame:
         """The extract's rows. Computing them fails on a line that is unreadable or lacks a column."""
         lines = parse_lines(configure(spark).read.text(f"{self.folder}/{name}"), SCHEMAS[name])
-        declared = F.array(*map(F.lit, StructType.fromDDL(SCHEMAS[name]).names))
-        missing = F.array_except(declared, F.json_object_keys("line"))
+        row, names = F.col("row"), StructType.fromDDL(SCHEMAS[name]).names
+        has_nulls = F.array_contains(F.array(*(row[column].isNull() for column in names)), True)
+        missing = F.array_except(F.lit(names), F.json_object_keys("line"))
+        lacking = F.concat_ws(" ", F.lit(f"extract {name} lacks"), missing)
         checked = (
-            F.when(F.col("row").isNull(), F.raise_error(F.lit(f"extract {name} has an unreadable line")))
-            .when(F.size(missing) > 0, F.raise_error(F.concat_ws(" ", F.lit(f"extract {name} lacks"), missing)))
-            .otherwise(F.col("row"))
+            F.when(row.isNull(), F.raise_error(F.lit(f"extract {name} has an unreadable line")))
+            .when(has_nulls & (F.size(missing) > 0), F.raise_error(lacking))
+            .otherwise(row)
         )
         return lines.select(F.inline(F.array(checked)))
 

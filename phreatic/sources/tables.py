@@ -37,23 +37,33 @@ SCHEMAS = {
     "retained_topics": "topic string, payload string, published_at timestamp_ntz",
 }
 
+_ALSO_READABLE_AS = {
+    "smallint": ("int", "bigint"),
+    "int": ("bigint",),
+    "float": ("double",),
+    "timestamp": ("timestamp_ntz",),
+}
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with exactly its declared columns.
+    """An input table, read with its declared schema.
 
     The stored schema is checked first, because Parquet would read a missing column as all null.
     """
-    stored = configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
-    declared = StructType.fromDDL(SCHEMAS[name])
-    found = {field.name.lower(): field.dataType for field in stored.schema}
-    wrong = [field.simpleString() for field in declared if found.get(field.name) != field.dataType]
-    if wrong:
-        raise SchemaError(f"table {name} lacks {', '.join(wrong)}")
-    return stored.to(declared)
+    path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])
+    stored = {
+        f"{column.lower()}:{readable}"
+        for column, kind in configure(spark).read.parquet(path).dtypes
+        for readable in (kind, *_ALSO_READABLE_AS.get(kind, ()))
+    }
+    missing = [field.simpleString() for field in declared if field.simpleString() not in stored]
+    if missing:
+        raise SchemaError(f"table {name} lacks {', '.join(missing)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,13 +21,24 @@ def escape_glob(path: str) -> str:
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``, sorted."""
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
-
-
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. An existing path is refused."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Joined on the JVM, since fetching the paths one by one costs a call each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+
+
+class TransientFolder:
+    """A new folder with a random name, which goes away on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/phreatic-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

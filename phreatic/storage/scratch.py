@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.session import runs_locally
 from phreatic.settings import Settings
-from phreatic.storage.files import make_transient_folder
+from phreatic.storage.files import TransientFolder
 
-_own_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TransientFolder] = {}
+_scoped_folder: ContextVar[TransientFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -24,15 +28,30 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path inside this application's own scratch folder, which is removed when it ends."""
+def _application_folder(spark: SparkSession) -> TransientFolder:
     shared = _checkpoint_dir(spark)
     owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _own_folders:
-        folder = f"{shared}/phreatic-{uuid.uuid4().hex}"
-        make_transient_folder(spark, folder)
-        _own_folders[owner] = folder
-    return f"{_own_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+    if owner not in _application_folders:
+        _application_folders[owner] = TransientFolder(spark, shared)
+    return _application_folders[owner]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path whose content lasts until the application, or the enclosing :func:`scratch_scope`, ends."""
+    home = _scoped_folder.get() or _application_folder(spark)
+    return f"{home.path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside the block when it ends, so that a stream does not pile it up."""
+    folder = TransientFolder(spark, _checkpoint_dir(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, settings: Settings) -> str:

@@ -41,16 +41,17 @@ class _RunTable:
 
     def read_run(self, run: int) -> DataFrame:
         """The rows that one run wrote."""
-        return self._scan(self._folders(run).values()).drop("run")
+        return self._scan(self._folders([run]).values()).drop("run")
 
-    def _folders(self, run: int | str = "*") -> dict[int, str]:
-        markers = glob(self.spark, self.path, f"run={run}/attempt=*/_SUCCESS")
+    def _folders(self, runs: Iterable[int] | None = None) -> dict[int, str]:
+        numbers = "*" if runs is None else "{" + ",".join(map(str, runs)) + "}"
+        markers = glob(self.spark, self.path, f"run={numbers}/attempt=*/_SUCCESS")
         return {int(match["run"]): match["folder"] for match in map(_COMMITTED.fullmatch, markers) if match}
 
     def _write(self, rows: DataFrame, run: int | None) -> int:
         if run is None:
             run = self.next_run()
-        elif self._folders(run):
+        elif self._folders([run]):
             return run
         folder = f"{self.path}/run={run}/attempt={uuid.uuid4()}"
         rows.to(StructType.fromDDL(self.schema)).write.parquet(folder)
@@ -81,15 +82,15 @@ class Ledger(_RunTable):
             rows = rows.join(self.read().select(*self.keys), self.keys, "left_anti")
         return self._write(rows, run)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those written before a run, each with the ``run`` that wrote it."""
-        return self._scan(folder for run, folder in self._folders().items() if before is None or run < before)
+    def read(self, runs: range | None = None) -> DataFrame:
+        """All rows, or those of some runs, each with the ``run`` that wrote it."""
+        return self._scan(self._folders(runs).values())
 
-    def runs_holding(self, wanted: DataFrame) -> DataFrame:
-        """The rows of just those runs that hold a key in ``wanted``, to spare reading wide columns."""
-        hits = self.read().join(wanted, wanted.columns, "left_semi").select("run").distinct().collect()
-        folders = self._folders()
-        return self._scan(folders[hit.run] for hit in hits)
+    def runs_holding(self, wanted: DataFrame, runs: range | None = None) -> DataFrame:
+        """Like :meth:`read`, but only runs that hold a key in ``wanted``, to spare reading wide columns."""
+        folders = self._folders(runs)
+        keys = self._scan(folders.values()).join(wanted, wanted.columns, "left_semi")
+        return self._scan(folders[hit.run] for hit in keys.select("run").distinct().collect())
 
 
 class Snapshot(_RunTable):
@@ -101,7 +102,7 @@ class Snapshot(_RunTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content that a given run started from."""
-        folders = self._folders()
+        folders = (before is not None and self._folders([before - 1])) or self._folders()
         visible = sorted(run for run in folders if before is None or run < before)
         return self._scan(folders[run] for run in visible[-1:]).drop("run")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from phreatic.functions.clock import as_instant, duration_text, from_instant
+from phreatic.storage.scratch import scratch_scope
 from phreatic.storage.tables import SEED_RUN
 
 HEARTBEAT_TOPIC = "$heartbeat"
@@ -53,7 +54,8 @@ def for_each_run(
     """A job that hands each micro-batch to ``process`` with a run number, the same one if it is repeated."""
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
-        process(batch, SEED_RUN + 1 + batch_id)
+        with scratch_scope(rows.sparkSession):
+            process(batch, SEED_RUN + 1 + batch_id)
 
     return StreamJob(_writer(rows, folder, name).foreachBatch(process_batch), result)
 

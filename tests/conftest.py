@@ -54,3 +54,9 @@ def data_dir(request):
 def settings(tmp_path):
     """Default settings with an output folder that lasts for the test. Its name needs escaping."""
     return Settings(output_dir=str(tmp_path / "out put"))
+
+
+@pytest.fixture
+def cut_hot_keys(monkeypatch):
+    """Treat small tables as large ones are treated."""
+    monkeypatch.setattr("phreatic.operators.skew.SMALL_TABLE_ROWS", 0)

@@ -32,7 +32,7 @@ def _largest_share(rows):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_running_aggregates_equal_a_scan_in_order(spark, keys):
+def test_running_aggregates_equal_a_scan_in_order(spark, cut_hot_keys, keys):
     random = Random(3)
     rows = [
         (random.choice((0, 0, 1, place)), place, random.choice((None, random.randint(-50, place))))
@@ -64,7 +64,7 @@ def test_lookup_splits_a_hot_key(uncoalesced):
     assert _largest_share(joined.where("top <=> NULL OR top >= id")) < 0.3
 
 
-def test_exact_median(spark):
+def test_exact_median(spark, cut_hot_keys):
     random = Random(5)
     groups = {0: [random.randint(0, 10**6) for _ in range(3000)], 1: [5], 2: [1, 2], 3: [1, 1, 9, 9], 4: [-3, 7, 7]}
     groups |= {key: [random.randint(0, 4) for _ in range(key)] for key in range(5, 30)}

@@ -1,6 +1,5 @@
 """Reconciliation in one go and in runs, held against the one-message-at-a-time model."""
 
-import json
 from dataclasses import replace
 from datetime import timedelta
 
@@ -81,7 +80,7 @@ def test_a_batch_run_writes_every_table_and_a_rerun_adds_nothing(spark, data_dir
     assert_rows(reconciler.rejects.read().drop("reject_reason", "run"), rejected)
 
 
-def test_runs_cut_inside_sessions_and_repeated_after_a_crash(spark, odd_dir, settings, monkeypatch):
+def test_runs_cut_inside_sessions_and_repeated_after_a_crash(spark, odd_dir, settings, cut_hot_keys, monkeypatch):
     rows, stored, pending = _tables(odd_dir, "messages", "stored_photos", "pending_photos")
     expected = model.reconcile(rows, stored, pending)
     inside = sorted(ts for seq, _, ts, _, _ in rows if expected.rejects.get(seq) == "superseded")
@@ -104,6 +103,21 @@ def test_runs_cut_inside_sessions_and_repeated_after_a_crash(spark, odd_dir, set
     assert_outcome(reconciler, expected)
 
 
+def test_files_and_waiting_photos_outlast_the_gathering_of_old_runs(spark, settings, monkeypatch):
+    monkeypatch.setattr("phreatic.reconciler.RUNS_PER_GATHERING", 2)
+    stored = [("a", "1.jpg", b"seeded", at(0))]
+    runs = [
+        [photo(1, 10, 2), photo(2, 10, 3, b"waits"), envelope(3, 10, 2)],
+        [photo(4, 20, 4), photo(5, 20, 5, b"waits too"), envelope(6, 20, 4)],
+        [envelope(7, 30, 1, 2, 3, 4, 5)],
+    ]
+    reconciler = Reconciler(spark, settings.output_dir)
+    reconciler.store.seed(frame(spark, "stored_photos", stored))
+    for run, messages in enumerate(runs, start=1):
+        reconciler.advance_to(run, frame(spark, "messages", messages), at(10 * run + 5))
+    assert_outcome(reconciler, model.reconcile(sum(runs, []), stored))
+
+
 def test_a_message_behind_the_horizon_is_quarantined_whole(spark, settings):
     reconciler, late = Reconciler(spark, settings.output_dir), photo(2, 9, 7)
     reconciler.advance_to(1, frame(spark, "messages", [envelope(1, 8, 7, 8)]), at(10))

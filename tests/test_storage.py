@@ -6,8 +6,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from phreatic.storage.files import make_transient_folder
-from phreatic.storage.scratch import stage
+from phreatic.session import run_together
+from phreatic.storage.scratch import scratch_scope, stage
 from phreatic.storage.tables import Ledger, Snapshot
 from tests.support.tables import assert_rows
 
@@ -19,7 +19,7 @@ def test_a_numbered_run_is_written_once(spark, tmp_path):
     ledger.append(spark.range(5), run=9)
     ledger.append(spark.range(1), run=10)
     assert_rows(ledger.read(), [(0, 9), (1, 9), (0, 10)])
-    assert_rows(ledger.read(before=10), [(0, 9), (1, 9)])
+    assert_rows(ledger.read(range(10)), [(0, 9), (1, 9)])
     assert_rows(ledger.runs_holding(spark.range(1, 2)), [(0, 9), (1, 9)])
 
 
@@ -50,6 +50,11 @@ def test_staged_rows_lie_in_the_checkpoint_folder(spark):
     assert files and all(Path(file.removeprefix("file://")).is_relative_to(shared) for file in files)
 
 
-def test_an_existing_folder_is_never_made_transient(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        make_transient_folder(spark, str(tmp_path))
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    outside = stage(spark.range(3), "test")
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: stage(spark.range(3), "test"))
+        files = [Path(file.removeprefix("file://")) for file in inside.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
