@@ -44,10 +44,13 @@ def parse_payloads(routed: DataFrame, *details: str | Column) -> DataFrame:
     - ``defect``: why the message is of no use, else null. It is a verdict that rejects, or for an
       accepted message ``bad_photo``, ``falsy_envelope`` or ``bad_envelope``.
     - ``content`` and ``size_bytes``: the decoded bytes of a usable photo.
-    - ``categories`` and ``readings``: the raw and the typed readings of a well-formed envelope.
+    - ``categories``: the raw readings of a well-formed envelope.
+    - ``readings``: its typed readings in document order. This one can only be asked for by name.
     """
     configure(routed.sparkSession)
     parsed = reduce(DataFrame.withColumns, _parsing_steps(), spread(routed))
+    if any(isinstance(detail, str) and detail == "readings" for detail in details):
+        parsed = parsed.withColumn("readings", _readings())
     return _computed_once(parsed, *HEADER, *details)
 
 
@@ -151,6 +154,5 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
                 F.when(is_truthy(document), "bad_envelope").otherwise("falsy_envelope"),
             ),
             "size_bytes": size_of(F.col("content")),
-            "readings": _readings(),
         },
     )

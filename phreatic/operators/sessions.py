@@ -105,11 +105,14 @@ def rejects(parsed: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def with_reject_reason(parsed: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add to distinct messages why they are dropped: ``superseded``, their defect, or null."""
-    winners = last_envelope_per_session(sessions).selectExpr("envelope_seq AS seq", "true AS wins")
-    lost = F.expr("kind = 'readings' AND verdict = 'accepted' AND wins IS NULL")
+    """Add to distinct messages why they are dropped: ``superseded``, their defect, or null.
+
+    An envelope that wins its session also gets the columns of :func:`last_envelope_per_session`.
+    """
+    winners = last_envelope_per_session(sessions).withColumnRenamed("envelope_seq", "seq")
+    lost = F.expr("kind = 'readings' AND verdict = 'accepted' AND flushed_at IS NULL")
     reason = F.when(lost, "superseded").otherwise(F.col("defect"))
-    return parsed.join(winners, "seq", "left").withColumn("reject_reason", reason).drop("wins")
+    return parsed.join(winners, "seq", "left").withColumn("reject_reason", reason)
 
 
 def _block(ts: Column, gap: Column) -> Column:

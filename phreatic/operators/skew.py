@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from phreatic.session import parallelism
 from phreatic.storage.scratch import stage
 
+# The size below which Spark does not split a file.
+_SPLIT_BYTES = 4 * 1024 * 1024
+
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
@@ -26,13 +29,15 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out input that is too small to give every core a split, ahead of costly work per row.
 
-    A large table has enough splits of its own and is left alone, so only little data is ever shuffled.
+    Anything larger is left alone, so only a few megabytes per core are ever shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores)
 
 
 def with_preceding(

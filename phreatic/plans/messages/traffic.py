@@ -14,6 +14,7 @@ from phreatic.operators.sessions import debounce_sessions, label_messages, numbe
 from phreatic.operators.skew import with_preceding
 from phreatic.plans.inputs import read_parsed, read_routed, stage_parsed
 from phreatic.settings import DEFAULTS, Settings
+from phreatic.storage.tables import one_row
 
 
 def message_triage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -84,4 +85,4 @@ def late_message_report(
             F.count_distinct("feed").alias("n_feeds"),
         )
     )
-    return spark.range(1, numPartitions=1).select(allowance).join(late, "allowance_s", "left").fillna(0)
+    return one_row(spark).select(allowance).join(late, "allowance_s", "left").fillna(0)

@@ -18,6 +18,7 @@ from phreatic.plans.inputs import read_catalog_instruments, stage_for_matching
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sources.tables import read_table
 from phreatic.storage.scratch import stage
+from phreatic.storage.tables import one_row
 
 
 def photo_fates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -110,5 +111,5 @@ def debounce_gap_sweep(
             F.expr("count_if(photo IS NOT NULL AND is_last) AS n_pending"),
         )
     )
-    gaps = spark.range(1, numPartitions=1).select(each_gap)
+    gaps = one_row(spark).select(each_gap)
     return gaps.join(flushes, "gap_ms", "left").join(matches, "gap_ms", "left").fillna(0)

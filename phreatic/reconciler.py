@@ -13,7 +13,6 @@ from phreatic.functions.envelopes import READING
 from phreatic.operators import matching
 from phreatic.operators.messages import (
     PHOTO_KEY,
-    accepted,
     attach_contents,
     decode_pending,
     extract_photos,
@@ -22,17 +21,15 @@ from phreatic.operators.messages import (
     route_messages,
 )
 from phreatic.operators.sessions import debounce_sessions, delivered_envelopes, delivered_readings, rejects
-from phreatic.operators.skew import lookup
 from phreatic.session import configure, run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.audit import AuditTable, StoredAudit, audit_rows
 from phreatic.sinks.photo_store import FILE_KEY, PhotoStore
 from phreatic.sources.tables import SCHEMAS
 from phreatic.storage.scratch import stage
-from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot
+from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot, one_row
 
-# Takes the sessions that have not been flushed and adds the boolean ``is_due``. Those of a feed that
-# are due must all precede those that are not.
+# Takes sessions and adds the boolean ``is_due``. Only the last session of a feed may be not due.
 FlushRule = Callable[[DataFrame], DataFrame]
 
 # Every so many runs, the names of all files and the bytes of all waiting photos are gathered anew. So a run
@@ -58,9 +55,9 @@ _PARSED_SCHEMA = (
 class Reconciler:
     """Matches photos to readings and writes the outcome to tables in one folder.
 
-    Feed a folder either with whole logs (:meth:`reconcile_log`) or in numbered runs (:meth:`advance`,
-    :meth:`advance_to`). A numbered run reads only what lower numbers wrote, so after a crash it can be
-    repeated with the same messages and completes just the tables that it had not written.
+    Feed a folder either with a whole log (:meth:`reconcile_log`) or, as the log grows, in numbered runs
+    (:meth:`advance_to`, :meth:`advance`). A numbered run reads only what lower numbers wrote, so after a crash
+    it can be repeated with the same messages and completes just the tables that it had not written.
 
     Attributes:
         readings: Every delivered reading with the origin and URL of its image.
@@ -68,9 +65,10 @@ class Reconciler:
         store: The consumed photos, decoded.
         audit: One row per consumed photo.
         rejects: The dropped messages, each with its reason.
-        waiting: The photos that no reading has claimed. Their bytes are written once, to a table apart, so
-            that carrying a backlog from run to run is cheap.
-        open_messages: The parsed messages of the sessions that have not been flushed.
+        waiting: The photos that no reading has claimed. Their bytes are in a table apart, so that carrying a
+            backlog from run to run is cheap.
+        open_sessions: The sessions not yet flushed. However long one lasts it is a single row: its last
+            envelope, if any, and when it last heard a message.
     """
 
     def __init__(
@@ -85,10 +83,11 @@ class Reconciler:
         self.audit = audit or StoredAudit(spark, f"{folder}/audit")
         self.rejects = Ledger(spark, f"{folder}/rejects", REJECT_SCHEMA, ["seq"])
         self.waiting = Snapshot(spark, f"{folder}/waiting_photos", _WAITING_SCHEMA)
-        self.open_messages = Snapshot(spark, f"{folder}/open_messages", _PARSED_SCHEMA)
+        self.open_sessions = Snapshot(spark, f"{folder}/open_sessions", f"{_PARSED_SCHEMA}, ended_at timestamp_ntz")
         self._held = Ledger(spark, f"{folder}/waiting_contents", _HELD_SCHEMA, PHOTO_KEY)
         self._file_names = Snapshot(spark, f"{folder}/file_names", "feed string, file_name string")
         self._horizon = Snapshot(spark, f"{folder}/horizon", "horizon timestamp_ntz")
+        self._beyond_horizon = Snapshot(spark, f"{folder}/beyond_horizon", _PARSED_SCHEMA)
 
     def seed_waiting(self, pending_photos: DataFrame) -> None:
         """Let the usable rows of a ``pending_photos`` table wait from the start."""
@@ -96,7 +95,7 @@ class Reconciler:
         run_together(self.spark, lambda: self._held.seed(photos), lambda: self.waiting.seed(photos))
 
     def parse(self, messages: DataFrame, late_before: datetime = datetime.min) -> DataFrame:
-        """Parse messages into a scratch table, the one time that their payloads are read.
+        """Parse messages into a scratch table, the one time that the log is read.
 
         Field traffic from before ``late_before`` is not looked into and gets the defect ``late``.
         """
@@ -113,33 +112,51 @@ class Reconciler:
     def reconcile_log(self, messages: DataFrame) -> None:
         """Reconcile a whole log, starting from the seeded state. Rows already written are not repeated."""
         log = self.parse(messages)
-        self._flush(log, stage(debounce_sessions(log, self.settings.gap), "sessions"), None)
+        sessions = debounce_sessions(log, self.settings.gap).withColumn("is_due", F.lit(True))
+        self._flush(log, stage(sessions, "sessions"), None)
 
     def advance_to(self, run: int, messages: DataFrame, horizon: datetime | None = None) -> DataFrame:
-        """Take in new messages, flush the sessions that end before ``horizon``, and return those.
+        """Take in new messages, flush the sessions that are over before ``horizon``, and return those.
 
         The horizon is the time before which no more messages are expected. By default it trails the newest
-        message by the configured lateness, and it never moves back. A message from before the previous
-        run's horizon is rejected as ``late``, since its session may be gone.
+        message by the configured lateness, and it never moves back. Messages beyond it are set aside for a
+        later run. One from before the previous run's horizon is rejected as ``late``.
         """
-        previous = max((row.horizon for row in self._horizon.read(before=run).collect()), default=datetime.min)
-        parsed = self.parse(messages, late_before=previous)
-        horizon = horizon or parsed.agg(F.max("ts") - interval(self.settings.lateness)).first()[0]
+        previous = max((row.horizon for row in self._horizon.read(before=run).take(1)), default=datetime.min)
+        log = self._beyond_horizon.read(before=run).unionByName(self.parse(messages, late_before=previous))
+        horizon = horizon or log.agg(F.max("ts") - interval(self.settings.lateness)).first()[0]
         reached = moment(max(previous, horizon or previous))
-        self._horizon.replace(self.spark.range(1, numPartitions=1).select(reached.alias("horizon")), run)
-        return self.advance(run, parsed, lambda found: found.withColumn("is_due", F.col("flushed_at") < reached))
+        ready, early = log.where(F.col("ts") < reached), log.where(F.col("ts") >= reached)
+
+        def flush_if_over(sessions: DataFrame) -> DataFrame:
+            return sessions.withColumn("is_due", F.col("flushed_at") < reached)
+
+        flushed, *_ = run_together(
+            self.spark,
+            lambda: self.advance(run, ready, flush_if_over),
+            lambda: self._beyond_horizon.replace(early, run),
+            lambda: self._horizon.replace(one_row(self.spark).select(reached.alias("horizon")), run),
+        )
+        return flushed
 
     def advance(self, run: int, parsed: DataFrame, rule: FlushRule) -> DataFrame:
         """Take in newly parsed messages, flush the sessions that ``rule`` finds due, and return those."""
         if run <= SEED_RUN:
             raise ValueError(f"runs are numbered from {SEED_RUN + 1}")
-        log = self.open_messages.read(before=run).unionByName(parsed)
-        sessions = stage(rule(debounce_sessions(log, self.settings.gap)), "sessions")
-        open_since = sessions.where("NOT is_due").groupBy("feed").agg(F.min("started_at").alias("open_since"))
-        still_open = lookup(accepted(log), open_since, ["feed"], "inner").where("ts >= open_since")
-        flushed = sessions.where("is_due").drop("is_due")
-        self._flush(log, flushed, run, still_open)
-        return flushed
+        log = self.open_sessions.read(before=run).unionByName(parsed, allowMissingColumns=True)
+        # An open session goes on exactly as if it were a single message at its end.
+        activity = log.withColumn("ts", F.coalesce("ended_at", "ts"))
+        sessions = stage(rule(debounce_sessions(activity, self.settings.gap)), "sessions")
+
+        unfinished = sessions.where("NOT is_due").selectExpr("envelope_seq AS seq", "feed", "ended_at")
+        envelopes = log.where("kind = 'readings'").join(unfinished, "seq", "left_semi").dropDuplicates(["seq"])
+        still_open = unfinished.join(envelopes.drop("feed", "ended_at"), "seq", "left")
+        run_together(
+            self.spark,
+            lambda: self._flush(log, sessions, run),
+            lambda: self.open_sessions.replace(still_open.withColumn("verdict", F.lit("accepted")), run),
+        )
+        return sessions.where("is_due").drop("is_due")
 
     def envelope_summary(self) -> DataFrame:
         """Per delivered envelope, how many of its readings have an image of each origin."""
@@ -164,50 +181,52 @@ class Reconciler:
         """The photos that wait for a reading, and since when."""
         return self.waiting.read().withColumnRenamed("ts", "waiting_since")
 
-    def _flush(
-        self, log: DataFrame, sessions: DataFrame, run: int | None, still_open: DataFrame | None = None
-    ) -> None:
-        """Write all that flushing ``sessions`` brings about, and keep the messages that are ``still_open``."""
+    def _flush(self, log: DataFrame, sessions: DataFrame, run: int | None) -> None:
+        """Take in the photos of ``log``, and write all that flushing its due sessions brings about."""
         start = SEED_RUN + 1 if run is None else run
         recent = range(max((n for n in self._file_names.runs() if n < start), default=SEED_RUN), start)
-        gathers = len(recent) >= RUNS_PER_GATHERING
-        file_names = self._file_names.read(before=start).union(self.store.read(recent).select(*FILE_KEY))
-        base_url = self.settings.photo_base_url
-
-        closed = log if still_open is None else log.join(still_open.select("seq").distinct(), "seq", "left_anti")
+        due = sessions.where("is_due").drop("is_due")
         timeline = matching.join_readings_photos(
-            delivered_readings(log, sessions), extract_photos(closed), self.waiting.read(before=start)
+            delivered_readings(log, due), extract_photos(log), self.waiting.read(before=start)
         )
         timeline = stage(timeline, "timeline")
+        run_together(
+            self.spark,
+            lambda: self._write_envelopes(delivered_envelopes(log, due), timeline, recent, run),
+            lambda: self._write_photos(photo_contents(log), timeline, recent, run),
+            lambda: self.rejects.append(rejects(log, sessions).where("is_due IS NOT FALSE"), run),
+        )
+
+    def _write_envelopes(self, envelopes: DataFrame, timeline: DataFrame, recent: range, run: int | None) -> None:
+        """Write the readings and the outbox. ``recent`` are the runs since the last gathering."""
+        stored = self._file_names.read_run(recent.start).union(self.store.read(recent).select(*FILE_KEY))
+        if len(recent) >= RUNS_PER_GATHERING:
+            self._file_names.replace(stored.distinct(), run)
+
+        readings = matching.matched_readings(timeline)
+        readings = matching.join_stored_attachments(readings, matching.files_named_by(readings, stored))
+        readings = matching.resolve_image_url(readings, self.settings.photo_base_url)
+        flat = matching.with_origin(readings).select("*", "photo.photo_source", "photo.photo_seq")
+        run_together(
+            self.spark,
+            lambda: self.outbox.append(matching.renest_envelopes(envelopes, readings), run),
+            lambda: self.readings.append(flat, run),
+        )
+
+    def _write_photos(self, new_contents: DataFrame, timeline: DataFrame, recent: range, run: int | None) -> None:
+        """Store and audit the consumed photos, and keep the others waiting."""
         consumed, waiting = matching.consumed_photos(timeline), matching.unmatched_photos(timeline)
 
-        def with_contents(photos: DataFrame) -> DataFrame:
+        def with_contents(photos: DataFrame, also_held: bool) -> DataFrame:
+            if not also_held:
+                return attach_contents(photos, new_contents)
             held = self._held.runs_holding(photos.select(*PHOTO_KEY), recent).drop("run")
-            return attach_contents(photos, photo_contents(log).unionByName(held))
-
-        def hold_photos() -> None:
-            self._held.append(with_contents(waiting) if gathers else attach_contents(waiting, photo_contents(log)), run)
-
-        def write_readings_and_envelopes() -> None:
-            readings = matching.matched_readings(timeline)
-            stored = matching.files_named_by(readings.where("NOT has_upload"), file_names)
-            readings = matching.resolve_image_url(matching.join_stored_attachments(readings, stored), base_url)
-            flat = matching.with_origin(readings).select("*", "photo.photo_source", "photo.photo_seq")
-            envelopes = matching.renest_envelopes(delivered_envelopes(log, sessions), readings)
-            run_together(
-                self.spark, lambda: self.outbox.append(envelopes, run), lambda: self.readings.append(flat, run)
-            )
+            return attach_contents(photos, new_contents.unionByName(held))
 
-        writes = [
-            write_readings_and_envelopes,
-            hold_photos,
-            lambda: self.store.upsert(with_contents(consumed), run),
-            lambda: self.audit.append(audit_rows(consumed, base_url), run),
-            lambda: self.rejects.append(rejects(closed, sessions), run),
+        run_together(
+            self.spark,
+            lambda: self.store.upsert(with_contents(consumed, also_held=True), run),
+            lambda: self.audit.append(audit_rows(consumed, self.settings.photo_base_url), run),
+            lambda: self._held.append(with_contents(waiting, also_held=len(recent) >= RUNS_PER_GATHERING), run),
             lambda: self.waiting.replace(waiting, run),
-        ]
-        if still_open is not None:
-            writes.append(lambda: self.open_messages.replace(still_open.dropDuplicates(["seq"]), run))
-        if gathers:
-            writes.append(lambda: self._file_names.replace(file_names.distinct(), run))
-        run_together(self.spark, *writes)
+        )

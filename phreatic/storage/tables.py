@@ -110,3 +110,8 @@ class Snapshot(_RunTable):
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which to select constants."""
+    return spark.range(1, numPartitions=1).drop("id")

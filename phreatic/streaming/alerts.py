@@ -47,8 +47,9 @@ def missing_photos(
     def only(kind: str) -> DataFrame:
         return routed.withColumn("kind", F.when(F.col("kind") == kind, kind).otherwise("other"))
 
-    envelopes = parse_payloads(only("readings"), F.expr("filter(readings, r -> r.has_foto) AS readings"))
-    readings = distinct_messages(envelopes, settings.lateness, F.size("readings") > 0).select(
+    envelopes = parse_payloads(only("readings"), "readings")
+    announcing = envelopes.withColumn("readings", F.filter("readings", lambda reading: reading["has_foto"]))
+    readings = distinct_messages(announcing, settings.lateness, F.size("readings") > 0).select(
         *("feed", "seq", "ts", "event_time"),
         time_cell(F.col("ts"), stretch).alias("stretch"),
         _lane_of("seq", lanes),

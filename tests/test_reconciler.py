@@ -93,16 +93,31 @@ def test_runs_cut_inside_sessions_and_repeated_after_a_crash(spark, odd_dir, set
     for run, (start, end) in enumerate(zip([at(-(10**8)), *cuts], cuts), start=1):
         period = messages.where((ts >= moment(start)) & (ts < moment(end)))
         if run == 2:
-            assert not reconciler.open_messages.read().isEmpty()
+            assert not reconciler.open_sessions.read().isEmpty()
             with monkeypatch.context() as broken, pytest.raises(TypeError):
                 broken.setattr(reconciler.outbox, "append", None)
                 broken.setattr(reconciler.audit, "append", None)
                 reconciler.advance_to(run, period, end)
         reconciler.advance_to(run, period, end)
-    assert reconciler.open_messages.read().isEmpty()
+    assert reconciler.open_sessions.read().isEmpty()
     assert_outcome(reconciler, expected)
 
 
+def test_a_feed_that_is_never_quiet_keeps_one_row_of_state(spark, settings):
+    runs = [
+        [raw_envelope(1, 0, "0"), *(photo(10 + second, second, second % 3) for second in range(1, 10))],
+        [photo(10 + second, second, second % 3) for second in range(11, 20, 2)] + [envelope(2, 12, 1)],
+        [photo(10 + second, second, 1) for second in (21, 23, 26)],
+    ]
+    reconciler = Reconciler(spark, settings.output_dir)
+    for run, messages in enumerate(runs, start=1):
+        reconciler.advance_to(run, frame(spark, "messages", messages), at(10 * run))
+        assert_rows(reconciler.open_sessions.read().select("seq"), [(run,)] if run < 3 else [])
+    assert_outcome(reconciler, model.reconcile(sum(runs, [])))
+    assert_rows(reconciler.rejects.read().select("ts"), [(at(0),)])
+    assert_rows(reconciler.outbox.read().select("flushed_at"), [(at(25),)])
+
+
 def test_files_and_waiting_photos_outlast_the_gathering_of_old_runs(spark, settings, monkeypatch):
     monkeypatch.setattr("phreatic.reconciler.RUNS_PER_GATHERING", 2)
     stored = [("a", "1.jpg", b"seeded", at(0))]

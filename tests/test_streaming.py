@@ -51,13 +51,13 @@ def heartbeat(seconds):
 
 def test_streamed_reconciliation_equals_the_model(spark, streams, odd_dir):
     messages = sorted(read_rows(odd_dir, "messages"), key=lambda message: message[2])
-    reconciler = Reconciler(spark, streams.output, Settings(lateness=messages[630][2] - messages[590][2]))
+    reconciler = Reconciler(spark, streams.output, Settings(lateness=messages[630][2] - messages[450][2]))
     reconciler.store.seed(read_table(spark, odd_dir, "stored_photos"))
     webhook = Webhook(spark, streams.output, dry_run)
     job = reconcile_stream(streams.open("messages"), reconciler, webhook)
     streams.feed(job, messages=messages[:600] + messages[600:630:2])
     assert not job.result().isEmpty()
-    streams.feed(job, messages=messages[590:])
+    streams.feed(job, messages=messages[450:])
     summary = streams.feed(job, messages=[heartbeat(10**8)])
 
     expected = model.reconcile(messages, read_rows(odd_dir, "stored_photos"))
