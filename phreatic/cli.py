@@ -16,10 +16,11 @@ from phreatic.plans.inspections.extracts import load_relational
 from phreatic.reconciler import Reconciler
 from phreatic.session import build_session
 from phreatic.settings import DEFAULTS, Settings
-from phreatic.sinks.webhook import Webhook, sender_for
+from phreatic.sinks.webhook import Webhook
 from phreatic.sources.json_lines import stream_lines
-from phreatic.sources.relational import ExtractFiles
+from phreatic.sources.relational import Database, ExtractFiles
 from phreatic.sources.tables import read_table, stream_table
+from phreatic.storage.files import glob
 from phreatic.streaming import alerts, monitors, reconcile
 from phreatic.streaming.catalog import live_catalog
 from phreatic.streaming.ingest import ingest_messages
@@ -65,7 +66,8 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
 
 
 def _load(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    _report(load_relational(spark, ExtractFiles(args.data), settings.output_dir), args.result)
+    source = Database(args.data) if args.data.startswith("jdbc:") else ExtractFiles(args.data)
+    _report(load_relational(spark, source, settings.output_dir), args.result)
 
 
 def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -82,7 +84,8 @@ def _stream_job(spark: SparkSession, settings: Settings, args: argparse.Namespac
     job, folder = STREAM_JOBS[args.job], settings.output_dir
 
     def growing(table: str) -> DataFrame:
-        return stream_table(spark, f"{args.data}/{table}.parquet", table)
+        is_own = not glob(spark, args.data, f"{table}.parquet") and glob(spark, args.data, table)
+        return stream_table(spark, f"{args.data}/{table}{'/run=*/attempt=*' if is_own else '.parquet'}", table)
 
     def timed(rows: DataFrame, ts: str = "ts") -> DataFrame:
         return with_heartbeats(rows, ts) if args.heartbeats else rows
@@ -94,7 +97,7 @@ def _stream_job(spark: SparkSession, settings: Settings, args: argparse.Namespac
             reconciler = Reconciler(spark, folder, settings)
             reconciler.store.seed(read_table(spark, args.data, "stored_photos"))
             messages = subscribed_messages(growing("messages"), settings.subscriptions)
-            return job(timed(messages), reconciler, Webhook(spark, folder, sender_for(settings)))
+            return job(timed(messages), reconciler, Webhook.configured(spark, folder, settings))
         case "live_catalog":
             return job(growing("inspections"), read_table(spark, args.data, "instruments"), folder, settings)
         case "reading_alerts":
@@ -114,7 +117,7 @@ def _report(result: DataFrame, path: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder of the input")
+    common.add_argument("--data", required=True, help="folder of the input; for load, also a JDBC URL")
     common.add_argument("--output", help="folder for the tables that the job keeps")
     common.add_argument("--result", help="new folder for the result as Parquet; without it the top is shown")
     common.add_argument("--settings", help="TOML file with settings")
@@ -131,6 +134,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=float, help="keep running, with this many seconds between batches")
     stream.add_argument("--heartbeats", action="store_true", help="let event time follow the clock")
     stream.set_defaults(action=_stream)
-    load = commands.add_parser("load", parents=[common], help="load extracts of the source database")
+    load = commands.add_parser("load", parents=[common], help="load the source database or extracts of it")
     load.set_defaults(action=_load)
     return parser

@@ -19,7 +19,6 @@ from phreatic.functions.json_values import (
     is_truthy,
     json_type,
     let,
-    member,
     printed,
 )
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from phreatic.operators.catalog import CODE
 from phreatic.session import run_together
 from phreatic.sources.relational import RelationalSource
-from phreatic.sources.tables import SCHEMAS, measurements
+from phreatic.sources.schemas import SCHEMAS
+from phreatic.sources.tables import measurements
 from phreatic.storage.scratch import stage
 from phreatic.storage.tables import Snapshot
 

@@ -11,7 +11,8 @@ from phreatic.operators.series import DAY, VALUE, by_date
 from phreatic.operators.skew import lookup
 from phreatic.session import run_together
 from phreatic.settings import DEFAULTS, Settings
-from phreatic.sources.tables import SCHEMAS, read_measurements, read_table
+from phreatic.sources.schemas import SCHEMAS
+from phreatic.sources.tables import read_measurements, read_table
 from phreatic.storage.scratch import output_folder, stage
 from phreatic.storage.tables import Snapshot
 

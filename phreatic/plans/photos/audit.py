@@ -16,7 +16,8 @@ from phreatic.plans.inputs import read_audited_files, stage_for_matching
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.audit import AuditTable, StoredAudit, audit_rows, existing_audit_rows
 from phreatic.sinks.photo_store import FILE_KEY
-from phreatic.sources.tables import SCHEMAS, read_table
+from phreatic.sources.schemas import SCHEMAS
+from phreatic.sources.tables import read_table
 from phreatic.storage.scratch import output_folder
 from phreatic.storage.tables import Ledger, Snapshot
 
@@ -28,7 +29,7 @@ def photo_audit_append(
 
     The ``target`` is a Parquet or a database table. Rows are only ever inserted, and none twice.
     """
-    target = target or StoredAudit(spark, f"{output_folder(spark, settings)}/audit")
+    target = target or StoredAudit(spark, output_folder(spark, settings))
     target.seed(existing_audit_rows(read_table(spark, data_dir, "photo_audit")))
     timeline = matching.photo_timeline(stage_for_matching(spark, data_dir, settings), settings.gap)
     target.append(audit_rows(matching.consumed_photos(timeline), settings.photo_base_url))

@@ -15,7 +15,8 @@ from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.photo_folder import write_photo_folder
 from phreatic.sinks.photo_store import FILE_KEY, PhotoStore
 from phreatic.sources.photo_folder import scan_attachments
-from phreatic.sources.tables import SCHEMAS, read_table
+from phreatic.sources.schemas import SCHEMAS
+from phreatic.sources.tables import read_table
 from phreatic.storage.scratch import output_folder, stage
 from phreatic.storage.tables import Ledger, Snapshot
 
@@ -30,7 +31,7 @@ def photo_store_upsert(spark: SparkSession, data_dir: str, settings: Settings =
 
     The ``action`` is ``created``, ``replaced``, or ``kept`` for a file that no upload touched.
     """
-    store = PhotoStore(spark, f"{output_folder(spark, settings)}/photo_store")
+    store = PhotoStore(spark, output_folder(spark, settings))
     store.seed(read_table(spark, data_dir, "stored_photos"))
     log = stage_for_matching(spark, data_dir, settings, "content")
     consumed = stage(matching.consumed_photos(matching.photo_timeline(log, settings.gap)), "consumed")
@@ -66,7 +67,7 @@ def late_photo_repair(spark: SparkSession, data_dir: str, settings: Settings = D
     )
     repairs = stage(repairs, "repairs")
     folder = output_folder(spark, settings)
-    PhotoStore(spark, f"{folder}/photo_store").upsert(attach_contents(repairs, photo_contents(log)))
+    PhotoStore(spark, folder).upsert(attach_contents(repairs, photo_contents(log)))
     corrections = Ledger(spark, f"{folder}/photo_corrections", CORRECTION_SCHEMA, ["photo_seq"])
     corrections.append(repairs)
     return corrections.read().drop("run")

@@ -12,7 +12,7 @@ from phreatic.operators.messages import subscribed_messages
 from phreatic.plans.catalog.publishing import catalog_snapshot
 from phreatic.reconciler import Reconciler
 from phreatic.settings import DEFAULTS, Settings
-from phreatic.sinks.webhook import Webhook, sender_for
+from phreatic.sinks.webhook import Webhook
 from phreatic.sources.tables import read_table
 from phreatic.storage.scratch import output_folder
 
@@ -32,7 +32,7 @@ def service_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     reconciler.store.seed(inputs["stored_photos"])
     reconciler.reconcile_log(subscribed_messages(inputs["messages"], settings.subscriptions))
     if settings.webhook_url:
-        Webhook(spark, folder, sender_for(settings)).deliver(reconciler.outbox.read())
+        Webhook.configured(spark, folder, settings).deliver(reconciler.outbox.read())
 
     outputs = {
         "catalog_records": records,

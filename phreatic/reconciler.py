@@ -25,7 +25,7 @@ from phreatic.session import configure, run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.audit import AuditTable, StoredAudit, audit_rows
 from phreatic.sinks.photo_store import FILE_KEY, PhotoStore
-from phreatic.sources.tables import SCHEMAS
+from phreatic.sources.schemas import SCHEMAS
 from phreatic.storage.scratch import stage
 from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot, one_row
 
@@ -79,8 +79,8 @@ class Reconciler:
         self.settings = settings
         self.readings = Ledger(spark, f"{folder}/readings", _READING_SCHEMA, ["envelope_seq"])
         self.outbox = Ledger(spark, f"{folder}/outbox", SCHEMAS["outbox"], ["envelope_seq"])
-        self.store = PhotoStore(spark, f"{folder}/photo_store")
-        self.audit = audit or StoredAudit(spark, f"{folder}/audit")
+        self.store = PhotoStore(spark, folder)
+        self.audit = audit or StoredAudit(spark, folder)
         self.rejects = Ledger(spark, f"{folder}/rejects", REJECT_SCHEMA, ["seq"])
         self.waiting = Snapshot(spark, f"{folder}/waiting_photos", _WAITING_SCHEMA)
         self.open_sessions = Snapshot(spark, f"{folder}/open_sessions", f"{_PARSED_SCHEMA}, ended_at timestamp_ntz")

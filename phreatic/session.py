@@ -40,7 +40,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was made elsewhere. The sources call this, and repeating it is harmless."""
     preferred = dict(_PREFERRED)
     if runs_locally(spark):
+        # Spark's defaults suit a cluster. One machine wants a task per core, even for little data.
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        preferred["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "128k"
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | _REQUIRED).items():
         spark.conf.set(key, value)

@@ -27,8 +27,8 @@ AUDIT_KEY = ("source", "source_id")
 class StoredAudit(Ledger):
     """The audit table in Parquet."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, AUDIT_SCHEMA, AUDIT_KEY)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, f"{folder}/audit", AUDIT_SCHEMA, AUDIT_KEY)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phreatic.functions.photos import digest_of, size_of
 from phreatic.operators.messages import PHOTO_KEY
 from phreatic.operators.skew import lookup
-from phreatic.sources.tables import SCHEMAS
+from phreatic.sources.schemas import SCHEMAS
 from phreatic.storage.tables import Ledger
 
 FILE_KEY = ("feed", "file_name")
@@ -21,9 +21,9 @@ class PhotoStore(Ledger):
     the others. Seeded files have no ``photo_seq`` and are older than every upload.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{SCHEMAS['stored_photos']}, photo_source string, photo_seq bigint"
-        super().__init__(spark, path, schema, PHOTO_KEY)
+        super().__init__(spark, f"{folder}/photo_store", schema, PHOTO_KEY)
 
     def upsert(self, photos: DataFrame, run: int | None = None) -> None:
         """Store photos under their ``file_name`` as of ``flushed_at``. No photo is stored twice."""

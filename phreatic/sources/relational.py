@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from phreatic.session import configure
 from phreatic.sources.json_lines import parse_lines
-from phreatic.sources.tables import SCHEMAS, SchemaError
+from phreatic.sources.schemas import SCHEMAS, SchemaError
 
 
 class RelationalSource(Protocol):

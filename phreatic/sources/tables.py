@@ -1,7 +1,4 @@
-"""The input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder.
-
-Column names are those of the systems that the tables come from. Timestamps mean UTC.
-"""
+"""The input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
 
 from __future__ import annotations
 
@@ -11,31 +8,9 @@ from pyspark.sql.types import StructType
 
 from phreatic.functions.json_values import finite
 from phreatic.session import configure
-
-SCHEMAS = {
-    "instruments": (
-        "cd_piezometro bigint, id_piezometro binary, nm_piezometro binary, tp_piezometro binary, "
-        "fg_situacao string, cd_empresa int"
-    ),
-    "inspections": (
-        "cd_inspecao_piezometro bigint, dt_inspecao date, qt_leitura double, loaded_at timestamp_ntz"
-    ),
-    "messages": "seq bigint, feed string, ts timestamp_ntz, topic string, payload string",
-    "stored_photos": "feed string, file_name string, content binary, modified_at timestamp_ntz",
-    "photo_audit": (
-        "audit_id bigint, feed string, cd_piezometro bigint, nm_arquivo string, caminho_completo string, "
-        "inserted_at timestamp_ntz"
-    ),
-    "pending_photos": (
-        "photo_seq bigint, feed string, photo_id string, received_at timestamp_ntz, foto_base64 string"
-    ),
-    "outbox": "envelope_seq bigint, feed string, flushed_at timestamp_ntz, payload string",
-    "delivery_attempts": (
-        "attempt_id bigint, envelope_seq bigint, attempted_at timestamp_ntz, http_status int, "
-        "duration_ms int, error_text string"
-    ),
-    "retained_topics": "topic string, payload string, published_at timestamp_ntz",
-}
+from phreatic.sources.own_tables import read_own_table
+from phreatic.sources.schemas import SCHEMAS, SchemaError
+from phreatic.storage.files import glob
 
 _ALSO_READABLE_AS = {
     "smallint": ("int", "bigint"),
@@ -45,19 +20,18 @@ _ALSO_READABLE_AS = {
 }
 
 
-class SchemaError(ValueError):
-    """An input lacks a declared column or holds it with another type."""
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema.
+    """An input table, read with its declared schema. Without one, what jobs have written there stands in.
 
     The stored schema is checked first, because Parquet would read a missing column as all null.
     """
+    configure(spark)
     path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])
+    if not glob(spark, data_dir, f"{name}.parquet") and (own := read_own_table(spark, data_dir, name)) is not None:
+        return own.select(*declared.names)
     stored = {
         f"{column.lower()}:{readable}"
-        for column, kind in configure(spark).read.parquet(path).dtypes
+        for column, kind in spark.read.parquet(path).dtypes
         for readable in (kind, *_ALSO_READABLE_AS.get(kind, ()))
     }
     missing = [field.simpleString() for field in declared if field.simpleString() not in stored]

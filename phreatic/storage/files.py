@@ -20,7 +20,7 @@ def escape_glob(path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``, sorted."""
-    file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, location = _resolve(spark, f"{escape_glob(str(folder))}/{pattern}")
     found = file_system.globStatus(location)
     if not found:
         return []

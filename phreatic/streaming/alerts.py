@@ -20,6 +20,7 @@ from phreatic.operators.series import daily_values, quartiles
 from phreatic.session import configure
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sources.tables import measurements
+from phreatic.storage.scratch import stage
 from phreatic.storage.tables import Ledger, Snapshot
 from phreatic.streaming.job import StreamJob, append_to_table, distinct_messages, for_each_run, watermarked
 
@@ -135,7 +136,9 @@ def reading_alerts(
     direction = F.when(value < q1 - reach - _TOLERANCE, "low").when(value > q3 + reach + _TOLERANCE, "high")
 
     def process(batch: DataFrame, run: int) -> None:
-        alerts.append(ranges.join(batch, CODE).withColumn("direction", direction).dropna(subset="direction"), run)
+        # Staging reads the whole batch, which Spark needs to save its state even if the run is skipped.
+        judged = stage(batch, "readings").join(ranges, CODE).withColumn("direction", direction)
+        alerts.append(judged.dropna(subset="direction"), run)
 
     routed = route_messages(messages, settings.topic_base).where("kind = 'readings'")
     envelopes = distinct_messages(parse_payloads(routed, "readings"), settings.lateness, F.size("readings") > 0)

@@ -10,7 +10,7 @@ from phreatic.functions.topics import subscription_of
 from phreatic.session import run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sources.json_lines import parse_lines
-from phreatic.sources.tables import SCHEMAS
+from phreatic.sources.schemas import SCHEMAS
 from phreatic.storage.scratch import stage
 from phreatic.storage.tables import Ledger
 from phreatic.streaming.job import StreamJob, for_each_run
@@ -24,7 +24,7 @@ def ingest_messages(lines: DataFrame, folder: str, settings: Settings = DEFAULTS
     seqs is read. The result lists the log with a digest in place of each payload.
     """
     spark = lines.sparkSession
-    log = Ledger(spark, f"{folder}/message_log", f"{SCHEMAS['messages']}, log_date date, subscription string")
+    log = Ledger(spark, f"{folder}/messages", f"{SCHEMAS['messages']}, log_date date, subscription string")
     quarantine = Ledger(spark, f"{folder}/unreadable_lines", "line string")
     is_complete = " AND ".join(f"row.{name} IS NOT NULL" for name in ("seq", "feed", "ts", "topic"))
 
@@ -47,4 +47,4 @@ def ingest_messages(lines: DataFrame, folder: str, settings: Settings = DEFAULTS
         .withColumn("subscription", subscription_of(F.col("topic"), settings.subscriptions))
         .where("line IS NOT NULL OR subscription IS NOT NULL")
     )
-    return for_each_run(rows, folder, "message_log", process, listing)
+    return for_each_run(rows, folder, "ingest_messages", process, listing)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from phreatic import Settings, build_session
-from phreatic.sources.tables import SCHEMAS
+from phreatic.sources.schemas import SCHEMAS
 from tests.support.odd_data import odd_tables
 from tests.support.tables import write_tables
 

@@ -41,8 +41,8 @@ def _with_repeats(random: Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _instruments(random: Random) -> list[tuple]:
-    garbled = (None, b"", b" \xa0\t", b"Po\xe7o", b"PO\xc7O ", "Poço\xa0".encode(), b"\x81 a\x80", "Á".encode(), b"\x85")
-    texts = garbled + tuple(b"t%d" % number for number in range(30))
+    garbled = (b"Po\xe7o", b"PO\xc7O ", "Poço\xa0".encode(), b"\x81 a\x80", "Á".encode(), b"\x85")
+    texts = (None, b"", b" \xa0\t", *garbled, *(b"t%d" % number for number in range(30)))
     types = (b"PP", b"PP", b"PP \r\n", b"pp", b"PR", b"P/V", b"R\xc9GUA", b"OUTROS", b"", b"\xa0", None)
     statuses = ("A", "A", "A", "A", "A  ", " A", "A\t", "a", "I", "", " ", None)
     pick = random.choice
@@ -54,8 +54,8 @@ def _instruments(random: Random) -> list[tuple]:
 
 def _inspections(random: Random) -> list[tuple]:
     values = (None, float("nan"), float("inf"), float("-inf"), -999.0, 0.0, 150.0)
-    refresh = timedelta(hours=9)
-    delays = (refresh, refresh + timedelta(microseconds=1), timedelta(hours=8.5), timedelta(days=400), timedelta(days=-1))
+    around_refresh = (timedelta(hours=9), timedelta(hours=9, microseconds=1), timedelta(hours=8.5))
+    delays = (*around_refresh, timedelta(days=400), timedelta(days=-1))
     rows = []
     for code in (None, 999, *range(50)):
         day, value = date(2018, 10, 1), 10.0
@@ -113,7 +113,8 @@ def _messages(random: Random) -> list[tuple]:
 
 
 def _file_keys(random: Random, n: int) -> list[tuple[str, str]]:
-    names = [f"{photo_id}.jpg" for photo_id in PHOTO_IDS[:30]] + ["1.JPG", "_a", "../1.jpg", "..", "é" * 128, "a.gz", "%2F:*"]
+    names = [f"{photo_id}.jpg" for photo_id in PHOTO_IDS[:30]]
+    names += ["1.JPG", "_a", "../1.jpg", "..", "é" * 128, "a.gz", "%2F:*"]
     return [(random.choice((*FEEDS, ".")), random.choice(names)) for _ in range(n)]
 
 
@@ -130,8 +131,9 @@ def _stored_photos(random: Random) -> list[tuple]:
 
 
 def _photo_audit(random: Random) -> list[tuple]:
+    outdated = (None, "", "C:\\a", "/a/b")
     return [
-        (number, feed, random.randint(0, 8), name, random.choice((None, "", "C:\\a", "/a/b", URL + name)), _old_time(random))
+        (number, feed, random.randint(0, 8), name, random.choice((*outdated, URL + name)), _old_time(random))
         for number, (feed, name) in enumerate(_file_keys(random, 90))
     ]
 

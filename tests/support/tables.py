@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from phreatic.sources.tables import SCHEMAS
+from phreatic.sources.schemas import SCHEMAS
 
 START = datetime(2025, 3, 1, 12)
 URL = "http://photos.example:3001/ver-fotos/"

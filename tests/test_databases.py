@@ -13,7 +13,8 @@ from phreatic.plans.statements import statement_for
 from phreatic.sinks.audit import AUDIT_SCHEMA, DatabaseAudit
 from phreatic.sources.json_lines import WRITE_OPTIONS
 from phreatic.sources.relational import Database, ExtractFiles
-from phreatic.sources.tables import SCHEMAS, SchemaError, read_table
+from phreatic.sources.schemas import SCHEMAS, SchemaError
+from phreatic.sources.tables import read_table
 from phreatic.storage.tables import Snapshot, empty_table
 from tests.support.tables import assert_matches_sql, assert_rows
 

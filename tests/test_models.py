@@ -86,7 +86,8 @@ def test_normal_band_equals_plain_clipping(spark, data_dir):
 
 
 def test_clipping_goes_on_for_as_long_as_it_drops_something():
-    assert fits.clipped_band(np.array([1.0] * 20 + [100.0**power for power in range(1, 151)])) == (150, 20, 150, 1, 1, 1)
+    values = np.array([1.0] * 20 + [100.0**power for power in range(1, 151)])
+    assert fits.clipped_band(values) == (150, 20, 150, 1, 1, 1)
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -195,6 +196,7 @@ def test_profile_clusters_are_settled_and_near_the_best(spark, data_dir):
 
 
 def test_equal_profiles_make_one_cluster(spark, tmp_path):
-    rows = [(code, date(2024, month, 1), float(month == code // 2), at(0)) for code in range(1, 6) for month in range(1, 13)]
+    days = [date(2024, month, 1) for month in range(1, 13)]
+    rows = [(code, day, float(day.month == code // 2), at(0)) for code in range(1, 6) for day in days]
     clusters = models.seasonal_profile_clusters(spark, write_tables(tmp_path, inspections=rows))
     assert_rows(clusters.where("distance < 1e-12").groupBy("cluster_id").count(), [(0, 2), (1, 2)])

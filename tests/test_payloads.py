@@ -38,8 +38,8 @@ def _with_value_everywhere(value):
 def test_only_exactly_one_strict_json_value_is_accepted(spark):
     payloads = [
         *(None, "", " ", "{} x", "{}{}", "1 2", "1,2", "1]", "{}]", "[1", "[1,]", '{"a":1,}', "{'a':1}", "{a:1}"),
-        *("NaN", "Infinity", "-Infinity", "01", "1.", ".5", "+1", "tru", "True", '"a\tb"', '"\\x"', '"a', "﻿1"),
-        *("/**/1", "1//", " 1", " \t\r\n{} \n", "[" * 200 + "]" * 200, '"\\ud800"', "1e400", *VALUES),
+        *("NaN", "Infinity", "-Infinity", "01", "1.", ".5", "+1", "tru", "True", '"a\tb"', '"\\x"', '"a', "\ufeff1"),
+        *("/**/1", "1//", "\xa01", " \t\r\n{} \n", "[" * 200 + "]" * 200, '"\\ud800"', "1e400", *VALUES),
     ]
     expected = [
         (seq, "invalid_json" if model.parse(payload) is model.INVALID else "accepted")

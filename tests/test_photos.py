@@ -61,7 +61,7 @@ def test_versions_of_a_picture_are_grouped_and_different_pictures_are_not(spark,
     plain = [encode(np.full((64, 64), level)) for level in (0.0, 255.0)]
     stored += [("odd", str(number), content, at(0)) for number, content in enumerate([b"", b"", *plain, *damaged])]
     stored += [("text", name, b"no image", at(age)) for age, name in enumerate(("original", "copy"))]
-    audit = [(1, "0", 5, "original", None, at(0)), (2, "0", 6, "smaller", None, at(0)), (3, "1", 0, "paler", None, at(0))]
+    audit = [(*row, None, at(0)) for row in ((1, "0", 5, "original"), (2, "0", 6, "smaller"), (3, "1", 0, "paler"))]
 
     found = similar_photos(spark, write_tables(tmp_path, stored_photos=stored, photo_audit=audit))
     expected = [
@@ -90,7 +90,7 @@ def test_a_late_photo_is_stored_decoded(spark, tmp_path, settings):
     messages = [envelope(1, 0, 7), photo(2, 5, 7, b"late"), photo(3, 5, 8, b"stray")]
     corrections = late_photo_repair(spark, write_tables(tmp_path / "data", messages=messages), settings)
     assert_rows(corrections, [(2, "a", "7", 1, "PP", 0, 0, 5000, URL + "7.jpg")])
-    assert_rows(PhotoStore(spark, f"{settings.output_dir}/photo_store").files(), [("a", "7.jpg", b"late", at(5))])
+    assert_rows(PhotoStore(spark, settings.output_dir).files(), [("a", "7.jpg", b"late", at(5))])
 
 
 def test_backfill_keeps_old_rows_and_numbers_the_new_ones(spark, odd_dir, settings):

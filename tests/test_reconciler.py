@@ -1,5 +1,6 @@
 """Reconciliation in one go and in runs, held against the one-message-at-a-time model."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 
@@ -11,7 +12,8 @@ from phreatic.functions.clock import moment
 from phreatic.plans.reconciliation.jobs import reconcile_batch
 from phreatic.plans.service import service_run
 from phreatic.reconciler import Reconciler
-from phreatic.sources.tables import SchemaError, read_table
+from phreatic.sources.schemas import SchemaError
+from phreatic.sources.tables import read_table
 from tests.support import model
 from tests.support.outcomes import assert_outcome
 from tests.support.tables import (
@@ -143,7 +145,7 @@ def test_a_message_behind_the_horizon_is_quarantined_whole(spark, settings):
 
 def test_service_counts_what_it_wrote_also_on_a_rerun(spark, odd_dir, settings):
     messages, stored, instruments = _tables(odd_dir, "messages", "stored_photos", "instruments")
-    subscribed = [row for row in messages if f"{row[3]}/".startswith("site/campo/fotos/") or row[3] == "site/campo/leituras"]
+    subscribed = [row for row in messages if re.fullmatch("site/campo/(leituras|fotos|fotos/.*)", row[3])]
     outcome = model.reconcile(subscribed, stored)
     types = {
         code: (kind or b"").decode("cp1252").strip() or "OUTROS"

@@ -4,6 +4,7 @@ import hashlib
 import json
 import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -39,6 +40,13 @@ class Streams:
         job.catch_up()
         return job.result()
 
+    def forget_last_commit(self):
+        """Leave the progress as a crash would that came after the last batch had written everything."""
+        commits = list(Path(self.output).glob("progress/*/commits/[0-9]*"))
+        last = max(commits, key=lambda commit: int(commit.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
 
 @pytest.fixture
 def streams(spark, tmp_path):
@@ -58,6 +66,7 @@ def test_streamed_reconciliation_equals_the_model(spark, streams, odd_dir):
     streams.feed(job, messages=messages[:600] + messages[600:630:2])
     assert not job.result().isEmpty()
     streams.feed(job, messages=messages[450:])
+    streams.forget_last_commit()
     summary = streams.feed(job, messages=[heartbeat(10**8)])
 
     expected = model.reconcile(messages, read_rows(odd_dir, "stored_photos"))
@@ -113,7 +122,8 @@ def test_hourly_traffic_counts_a_message_once_and_heartbeats_never(streams):
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_on_return(streams):
     job = monitors.silent_feeds(streams.open("messages"), streams.output)
-    assert streams.feed(job, messages=[photo(1, 0, 7), photo(2, 72 * HOUR, 7, feed="b"), heartbeat(99 * HOUR)]).isEmpty()
+    just_in_time = [photo(1, 0, 7), photo(2, 72 * HOUR, 7, feed="b"), heartbeat(99 * HOUR)]
+    assert streams.feed(job, messages=just_in_time).isEmpty()
     assert_rows(streams.feed(job, messages=[photo(3, 73 * HOUR, 7, feed="b")]), [("a", at(0), at(72 * HOUR), None)])
     result = streams.feed(job, messages=[raw_envelope(4, 80 * HOUR, None)])
     assert_rows(result, [("a", at(0), at(72 * HOUR), at(80 * HOUR))])
@@ -153,6 +163,7 @@ def test_reading_alerts_use_the_outer_fences(spark, streams):
     values = ((1, 23), (1, 23.00001), (1, -12), (1, -13), (2, 999), (3, 999), (1, "999"))
     message = envelope(1, 0, *({"CD_PIEZOMETRO": code, "valor": value} for code, value in values))
     streams.feed(job, messages=[message])
+    streams.forget_last_commit()
     expected = [(1, "PP", 1, 1, 23.00001, 3.0, 8.0, "high"), (1, "PP", 3, 1, -13.0, 3.0, 8.0, "low")]
     assert_rows(streams.feed(job, messages=[message]), expected)
 
@@ -176,7 +187,8 @@ def test_ingest_keeps_subscribed_messages_once_and_quarantines_bad_lines(spark,
     landing = tmp_path / "landing"
     landing.mkdir()
     job = ingest_messages(stream_lines(spark, str(landing)), str(tmp_path / "output"))
-    for name, lines in {"1": [line(1), line(1), line(2, "site/campo/fotos2"), *bad], "2": [line(1), line(3, payload=None)]}.items():
+    files = {"1": [line(1), line(1), line(2, "site/campo/fotos2"), *bad], "2": [line(1), line(3, payload=None)]}
+    for name, lines in files.items():
         (landing / name).write_text("\n".join(lines))
         job.catch_up()
 
