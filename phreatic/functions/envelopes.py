@@ -15,11 +15,12 @@ from phreatic.functions.json_values import (
     as_integer,
     as_number,
     as_text,
-    edit_losslessly,
+    edit_json,
     is_truthy,
     json_type,
     let,
     printed,
+    well_formed_unicode,
 )
 
 # The field names of the field app's wire format.
@@ -49,7 +50,7 @@ def categories_of(document: Column) -> Column:
     It is well-formed if each category is either falsy, and then has no readings, or an array of objects.
     """
 
-    def campo(value_type: str) -> Column:
+    def members_as(value_type: str) -> Column:
         return F.try_variant_get(document, f"$.{CATEGORIES}", f"map<string,{value_type}>")
 
     def if_sound(categories: Column) -> Column:
@@ -60,7 +61,8 @@ def categories_of(document: Column) -> Column:
         return F.coalesce(value.try_cast(_READINGS), F.when(~is_truthy(value), F.array()))
 
     # The first form is cheaper, and will do unless a category is falsy.
-    return F.coalesce(let(campo(_READINGS), if_sound), let(F.transform_values(campo("variant"), readings_of), if_sound))
+    forms = members_as(_READINGS), F.transform_values(members_as("variant"), readings_of)
+    return F.coalesce(*(let(form, if_sound) for form in forms))
 
 
 def typed_readings(categories: Column, payload: Column) -> Column:
@@ -69,9 +71,10 @@ def typed_readings(categories: Column, payload: Column) -> Column:
     A variant sorts its keys, so the order of the categories is taken from the text of the payload. It also
     rounds very long integers, so an envelope with one as id or path is read again with those in quotes.
     """
-    as_written = F.array_distinct(F.map_keys(F.from_json(payload, f"{CATEGORIES} {OBJECT}")[CATEGORIES]))
+    text = well_formed_unicode(payload)
+    as_written = F.array_distinct(F.map_keys(F.from_json(text, f"{CATEGORIES} {OBJECT}")[CATEGORIES]))
     names = F.when(F.size(categories) > 1, as_written).otherwise(F.map_keys(categories))
-    reread = categories_of(F.try_parse_json(F.regexp_replace(payload, _LONG_INTEGER_KEY, '$1"$2"')))
+    reread = categories_of(F.try_parse_json(F.regexp_replace(text, _LONG_INTEGER_KEY, '$1"$2"')))
     exact = F.when(categories.isNotNull() & payload.rlike("[0-9]{39}"), reread).otherwise(categories)
 
     def in_order(readings: Column) -> Column:
@@ -116,7 +119,7 @@ def rewrite_envelope(payload: Column, links: Column) -> Column:
         rewritten = F.to_variant_object(F.transform_values(value.try_cast(OBJECT), rewrite_category))
         return F.when(name == CATEGORIES, rewritten).otherwise(value)
 
-    return edit_losslessly(payload, lambda document: F.transform_values(document.try_cast(OBJECT), rewrite_member))
+    return edit_json(payload, lambda document: F.transform_values(document.try_cast(OBJECT), rewrite_member))
 
 
 def _typed_reading(fields: Column, category: Column, category_pos: Column, reading_pos: Column) -> Column:

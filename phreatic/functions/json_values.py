@@ -18,8 +18,13 @@ ARRAY = "array<variant>"
 _OUTSIZED = r"[0-9]{39}|[0-9][0-9.]*+[eE]\+?0*[1-9][0-9]{2}"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BARE_WORD = r"[-+.\w]++"
+# Everything up to the next such number outside a string, and that number.
 _NEXT_OUTSIZED = rf"\G((?:{_STRING}|[\s,:\[\]{{}}]|(?!-?(?:{_OUTSIZED})){_BARE_WORD})*+)({_BARE_WORD})"
 
+# Everything up to the next escape of half a surrogate pair, which UTF-8 cannot hold.
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]"
+_NEXT_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!u[dD][89a-fA-F]).)*+)\\u[0-9a-fA-F]{{4}}"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it.
@@ -36,7 +41,7 @@ def parse_strictly(text: Column) -> Column:
     first element of an array whose second element must be the text's own hash.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_parse_json(F.concat(F.lit("["), well_formed_unicode(text), F.lit(","), seal, F.lit("]")))
     return let(
         sealed,
         lambda pair: F.when(
@@ -45,15 +50,21 @@ def parse_strictly(text: Column) -> Column:
     )
 
 
-def edit_losslessly(text: Column, edit: Callable[[Column], Column]) -> Column:
+def well_formed_unicode(text: Column) -> Column:
+    """JSON text with U+FFFD for each lone surrogate. Left in keys, those can make Spark fail on the variant."""
+    mended = F.regexp_replace(text, _NEXT_LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
+    return F.when(text.contains("\\u"), mended).otherwise(text)
+
+
+def edit_json(text: Column, edit: Callable[[Column], Column]) -> Column:
     """Valid JSON ``text`` after ``edit`` has changed its variant.
 
-    Outsized numbers pass through the edit as strings that are tagged with the text's hash.
+    Outsized numbers survive: they pass through the edit as strings that are tagged with the text's hash.
     """
     tag = F.concat(F.lit('"#'), F.xxhash64(text).cast("string"), F.lit("#"))
     tagged = F.regexp_replace(text, F.lit(_NEXT_OUTSIZED), F.concat(F.lit("$1"), tag, F.lit('$2"')))
     has_outsized = text.rlike(rf"[:,\[]\s*+-?(?:{_OUTSIZED})")
-    edited = F.to_json(edit(F.try_parse_json(F.when(has_outsized, tagged).otherwise(text))))
+    edited = F.to_json(edit(F.try_parse_json(well_formed_unicode(F.when(has_outsized, tagged).otherwise(text)))))
     return let(
         edited,
         lambda result: F.when(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from phreatic.functions.clock import interval, time_cell
 from phreatic.operators.messages import accepted, explode_readings
-from phreatic.operators.skew import lookup, with_preceding
+from phreatic.operators.skew import with_preceding
 
 PER_FEED = ("feed",)
 BLOCK_BITS = 16
@@ -70,7 +70,7 @@ def label_messages(messages: DataFrame, sessions: DataFrame, gap: timedelta) ->
     """Add to accepted messages the columns of their session, by an equi-join on the time cell.
 
     A session has a message in every cell that it spans, so listing its cells multiplies nothing. They are
-    listed block by block, as a session has no greatest length.
+    listed block by block and never broadcast, as a session has no greatest length.
     """
     first, last = time_cell(F.col("started_at"), gap), time_cell(F.col("ended_at"), gap)
     blocks = F.sequence(F.shiftright(first, BLOCK_BITS), F.shiftright(last, BLOCK_BITS))
@@ -78,7 +78,7 @@ def label_messages(messages: DataFrame, sessions: DataFrame, gap: timedelta) ->
     cells = F.sequence(F.greatest(first, block_start), F.least(last, block_start + (2**BLOCK_BITS - 1)))
     by_cell = sessions.withColumn("block", F.explode(blocks)).withColumn("cell", F.explode(cells))
     located = messages.withColumn("cell", time_cell(F.col("ts"), gap))
-    return lookup(located, by_cell, ["feed", "cell"]).drop("block", "cell")
+    return located.join(by_cell.hint("merge"), ["feed", "cell"], "left").drop("block", "cell")
 
 
 def last_envelope_per_session(sessions: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.clock import micros_between
+from phreatic.functions.clock import micros_between, millis_between
+from phreatic.functions.photos import digest_of
 from phreatic.functions.text import utf8_length
 from phreatic.operators.messages import accepted
 from phreatic.operators.sessions import debounce_sessions, label_messages, number_sessions, with_reject_reason
-from phreatic.operators.skew import with_preceding
+from phreatic.operators.skew import lookup, with_preceding
 from phreatic.plans.inputs import read_parsed, read_routed, stage_parsed
 from phreatic.settings import DEFAULTS, Settings
+from phreatic.storage.scratch import stage
 from phreatic.storage.tables import one_row
 
 
@@ -60,6 +62,25 @@ def feed_daily_health(spark: SparkSession, data_dir: str, settings: Settings = D
     )
 
 
+def resent_messages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the envelopes and photos that a device sent again unchanged, as after a lost acknowledgement.
+
+    Each is listed with the first message of its feed that has the same topic and payload. A resend in a later
+    session reaches the webhook, or the audit table, a second time.
+    """
+    fingerprint = digest_of(F.concat(digest_of(F.col("topic")), "payload")).alias("fingerprint")
+    log = read_parsed(spark, data_dir, settings, "defect", fingerprint)
+    sound = stage(accepted(log).where("defect IS NULL").distinct(), "messages")
+    same = ["feed", "fingerprint"]
+    firsts = sound.groupBy(*same).agg(F.min(F.struct("ts", "seq")).alias("first"), F.count("*").alias("n_sends"))
+    return (
+        lookup(sound, firsts.where("n_sends > 1"), same, "inner")
+        .where("seq != first.seq")
+        .withColumn("delay_ms", millis_between(F.col("first.ts"), F.col("ts")))
+        .selectExpr("seq", "feed", "kind", "first.seq AS first_seq", "delay_ms", "n_sends")
+    )
+
+
 def late_message_report(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phreatic.functions.clock import interval, millis_between
+from phreatic.functions.clock import interval, micros_between, millis_between, moment
 from phreatic.operators import matching
 from phreatic.operators.catalog import CODE
 from phreatic.operators.messages import accepted, extract_photos
@@ -52,6 +52,34 @@ def pending_backlog(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+def photo_expiry_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    lifetimes_s: Sequence[int] = (60, 600, 3600, 86400, 604800, 2592000),
+) -> DataFrame:
+    """Weigh several lifetimes for waiting photos, which otherwise pile up for ever.
+
+    ``n_lost`` counts the consumed photos that waited for longer than the lifetime. ``n_freed`` and
+    ``freed_bytes`` are the photos that have done so in vain by the time of the log's last message.
+    """
+    log = stage_for_matching(spark, data_dir, settings)
+    until = F.coalesce("settled_at", moment(log.agg(F.max("ts")).first()[0]))
+    each_lifetime = F.explode(F.lit(sorted(set(lifetimes_s)))).alias("lifetime_s")
+    expired = (
+        matching.photo_fates(matching.photo_timeline(log, settings.gap))
+        .select("fate", "size_bytes", micros_between(F.col("ts"), until).alias("wait_us"), each_lifetime)
+        .where("wait_us > lifetime_s * 1000000L")
+        .groupBy("lifetime_s")
+        .agg(
+            F.expr("count_if(fate = 'consumed') AS n_lost"),
+            F.expr("count_if(fate = 'pending') AS n_freed"),
+            F.expr("sum(size_bytes) FILTER (WHERE fate = 'pending') AS freed_bytes"),
+        )
+    )
+    return one_row(spark).select(each_lifetime).join(expired, "lifetime_s", "left").fillna(0)
+
+
 def photo_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure per catalog instrument how many delivered readings came with photo evidence.
 

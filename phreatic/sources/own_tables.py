@@ -9,27 +9,33 @@ from phreatic.sinks.audit import StoredAudit
 from phreatic.sinks.photo_store import PhotoStore
 from phreatic.sinks.topics import RetainedTopics
 from phreatic.sources.schemas import SCHEMAS
-from phreatic.storage.tables import Ledger, Snapshot
+from phreatic.storage.files import glob
+from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot, empty_table
 
 
 def read_own_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """What jobs have written to ``folder`` that stands for the named input table, or None."""
+    """What jobs have written to ``folder`` in place of the named input table, or None.
+
+    It takes that place if the folder has no such input, or if it was seeded and so carries the input on.
+    """
+
+    def takes_over(table: Ledger | Snapshot) -> bool:
+        runs = table.runs()
+        return bool(runs) and (SEED_RUN in runs or not glob(spark, folder, f"{name}.parquet"))
+
+    path, schema = f"{folder}/{name}", SCHEMAS[name]
     match name:
-        case "instruments" | "inspections":
-            table = Snapshot(spark, f"{folder}/{name}", SCHEMAS[name])
-        case "messages" | "outbox":
-            table = Ledger(spark, f"{folder}/{name}", SCHEMAS[name])
-        case "delivery_attempts" if read_own_table(spark, folder, "outbox") is not None:
-            return Ledger(spark, f"{folder}/{name}", SCHEMAS[name]).read()
-        case "retained_topics":
-            table = RetainedTopics(spark, f"{folder}/topics")
-        case "stored_photos":
-            store = PhotoStore(spark, folder)
-            return store.files() if store.runs() else None
-        case "photo_audit":
-            audit = StoredAudit(spark, folder)
+        case "instruments" | "inspections" if takes_over(loaded := Snapshot(spark, path, schema)):
+            return loaded.read()
+        case "messages" | "outbox" | "delivery_attempts" if takes_over(log := Ledger(spark, path, schema)):
+            return log.read()
+        case "delivery_attempts" if takes_over(Ledger(spark, f"{folder}/outbox", SCHEMAS["outbox"])):
+            return empty_table(spark, schema)
+        case "retained_topics" if takes_over(topics := RetainedTopics(spark, f"{folder}/topics")):
+            return topics.read()
+        case "stored_photos" if takes_over(store := PhotoStore(spark, folder)):
+            return store.files()
+        case "photo_audit" if takes_over(audit := StoredAudit(spark, folder)):
             audit_id = F.expr("IF(source = 'existing', source_id, xxhash64(source, source_id))")
-            return audit.read().withColumn("audit_id", audit_id) if audit.runs() else None
-        case _:
-            return None
-    return table.read() if table.runs() else None
+            return audit.read().withColumn("audit_id", audit_id)
+    return None

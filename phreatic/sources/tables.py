@@ -10,7 +10,6 @@ from phreatic.functions.json_values import finite
 from phreatic.session import configure
 from phreatic.sources.own_tables import read_own_table
 from phreatic.sources.schemas import SCHEMAS, SchemaError
-from phreatic.storage.files import glob
 
 _ALSO_READABLE_AS = {
     "smallint": ("int", "bigint"),
@@ -21,13 +20,13 @@ _ALSO_READABLE_AS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema. Without one, what jobs have written there stands in.
+    """An input table, read with its declared schema, or the library's own table that has taken its place.
 
     The stored schema is checked first, because Parquet would read a missing column as all null.
     """
     configure(spark)
     path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])
-    if not glob(spark, data_dir, f"{name}.parquet") and (own := read_own_table(spark, data_dir, name)) is not None:
+    if (own := read_own_table(spark, data_dir, name)) is not None:
         return own.select(*declared.names)
     stored = {
         f"{column.lower()}:{readable}"

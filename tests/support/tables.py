@@ -58,8 +58,7 @@ def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows as a DataFrame. ``schema`` is a DDL text or the name of an input table."""
-    table = arrow_table(schema, rows)
-    return spark.createDataFrame([tuple(row.values()) for row in table.to_pylist()], SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:

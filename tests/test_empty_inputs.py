@@ -7,7 +7,7 @@ from phreatic.plans.index import batch_jobs
 JOBS = batch_jobs()
 
 # The reports that always have the same rows, each with a label and then only counts.
-FIXED_ROWS = {"service_run": 7, "late_message_report": 6, "debounce_gap_sweep": 6}
+FIXED_ROWS = {"service_run": 7, "late_message_report": 6, "debounce_gap_sweep": 6, "photo_expiry_sweep": 6}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -14,7 +14,7 @@ from phreatic.functions.topics import matches
 from phreatic.operators.messages import explode_readings, parse_payloads, route_messages
 from phreatic.plans.reconciliation.steps import rewritten_envelopes, rewritten_readings
 from tests.support import model
-from tests.support.tables import assert_rows, frame, photo, raw_envelope, read_rows, write_tables
+from tests.support.tables import URL, assert_rows, frame, photo, raw_envelope, read_rows, write_tables
 
 VALUES = r"""
     null true false 0 -0 0.0 -0.0 0e5 -0e1 1e-400 7 7.0 0.7E1 70e-1 -7 1e3 1.50 0.1 -2.5e-3 0.000001 0.0000001
@@ -107,6 +107,16 @@ def test_rewriting_changes_two_fields_and_nothing_else(spark, tmp_path):
     }
 
 
+def test_lone_surrogates_become_replacement_characters(spark, tmp_path):
+    high, low, lost = chr(0xD800), chr(0xDC00), "\N{REPLACEMENT CHARACTER}"
+    kept = ["\N{DROPLET}", json.dumps(high)]
+    payload = json.dumps({"Campo": {high: 0, "a": 0, low: [{"id": f"{low}{high}", high: 1, low: 2, "?": kept}]}})
+    messages = [raw_envelope(1, 0, payload), photo(2, 0, 2 * lost)]
+    (row,) = rewritten_envelopes(spark, write_tables(tmp_path, messages=messages, stored_photos=[])).collect()
+    reading = {"id": 2 * lost, lost: 2, "?": kept, "caminho_imagem": f"{URL}{2 * lost}.jpg"}
+    assert json.loads(row.payload) == {"Campo": {"a": 0, lost: [reading]}}
+
+
 def test_rewritten_readings_are_those_of_the_bodies(spark, odd_dir):
     bodies = model.reconcile(read_rows(odd_dir, "messages"), read_rows(odd_dir, "stored_photos")).bodies
     found = rewritten_readings(spark, odd_dir).collect()

@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,20 @@ def test_a_batch_run_writes_every_table_and_a_rerun_adds_nothing(spark, data_dir
     assert_rows(reconciler.rejects.read().drop("reject_reason", "run"), rejected)
 
 
+def test_randomly_damaged_payloads_fail_nothing(spark, odd_dir, settings):
+    # The damage is made up for the test.
+    random, splinters = Random(1), ("", "null", "e5", *'"\\,:{}[]0e.-1 \n\0é=A')
+    intact = [message for message in read_rows(odd_dir, "messages") if message[4]]
+    messages = []
+    for seq, (_, feed, _, topic, payload) in enumerate(random.choices(intact, k=6000)):
+        cut = random.randrange(len(payload) + 1)
+        damaged = payload[:cut] + random.choice(splinters) + payload[cut + random.randint(0, 2) :]
+        messages.append((seq, feed, at(seq), topic, damaged))
+    reconciler = Reconciler(spark, settings.output_dir)
+    reconciler.reconcile_log(frame(spark, "messages", messages))
+    assert_outcome(reconciler, model.reconcile(messages))
+
+
 def test_runs_cut_inside_sessions_and_repeated_after_a_crash(spark, odd_dir, settings, cut_hot_keys, monkeypatch):
     rows, stored, pending = _tables(odd_dir, "messages", "stored_photos", "pending_photos")
     expected = model.reconcile(rows, stored, pending)
