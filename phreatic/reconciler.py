@@ -115,26 +115,33 @@ class Reconciler:
         sessions = debounce_sessions(log, self.settings.gap).withColumn("is_due", F.lit(True))
         self._flush(log, stage(sessions, "sessions"), None)
 
-    def advance_to(self, run: int, messages: DataFrame, horizon: datetime | None = None) -> DataFrame:
+    def advance_to(self, run: int, messages: DataFrame, horizon: datetime | None = None) -> DataFrame | None:
         """Take in new messages, flush the sessions that are over before ``horizon``, and return those.
 
         The horizon is the time before which no more messages are expected. By default it trails the newest
         message by the configured lateness, and it never moves back. Messages beyond it are set aside for a
-        later run. One from before the previous run's horizon is rejected as ``late``.
+        later run. One from before the previous run's horizon is rejected as ``late``. If there is nothing
+        to do but move the horizon, no other table is written and the result is None.
         """
         previous = max((row.horizon for row in self._horizon.read(before=run).take(1)), default=datetime.min)
         log = self._beyond_horizon.read(before=run).unionByName(self.parse(messages, late_before=previous))
-        horizon = horizon or log.agg(F.max("ts") - interval(self.settings.lateness)).first()[0]
-        reached = moment(max(previous, horizon or previous))
-        ready, early = log.where(F.col("ts") < reached), log.where(F.col("ts") >= reached)
+        chores = log.selectExpr("ts", "IF(kind IN ('echo', 'other'), NULL, ts) AS due_at").union(
+            self.open_sessions.read(before=run).select("ts", F.col("ended_at") + interval(self.settings.gap))
+        )
+        trailing, first_due = chores.agg(F.max("ts") - interval(self.settings.lateness), F.min("due_at")).first()
+        horizon = max(previous, horizon or trailing or previous)
+        reached = moment(horizon)
 
-        def flush_if_over(sessions: DataFrame) -> DataFrame:
-            return sessions.withColumn("is_due", F.col("flushed_at") < reached)
+        def flush() -> DataFrame | None:
+            if first_due is None or first_due >= horizon:
+                return None
+            ready, is_over = log.where(F.col("ts") < reached), F.col("flushed_at") < reached
+            return self.advance(run, ready, lambda sessions: sessions.withColumn("is_due", is_over))
 
         flushed, *_ = run_together(
             self.spark,
-            lambda: self.advance(run, ready, flush_if_over),
-            lambda: self._beyond_horizon.replace(early, run),
+            flush,
+            lambda: self._beyond_horizon.replace(log.where(F.col("ts") >= reached), run),
             lambda: self._horizon.replace(one_row(self.spark).select(reached.alias("horizon")), run),
         )
         return flushed

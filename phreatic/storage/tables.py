@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from phreatic.storage.files import escape_glob, glob
 
 SEED_RUN = 0
+_MOST_RUNS_BY_NAME = 200
 _COMMITTED = re.compile(r"(?P<folder>.*/run=(?P<run>\d+)/attempt=[^/]+)/_SUCCESS")
 
 
@@ -43,10 +44,12 @@ class _RunTable:
         """The rows that one run wrote."""
         return self._scan(self._folders([run]).values()).drop("run")
 
-    def _folders(self, runs: Iterable[int] | None = None) -> dict[int, str]:
-        numbers = "*" if runs is None else "{" + ",".join(map(str, runs)) + "}"
+    def _folders(self, runs: Collection[int] | None = None) -> dict[int, str]:
+        is_few = runs is not None and len(runs) <= _MOST_RUNS_BY_NAME
+        numbers = "{" + ",".join(map(str, runs)) + "}" if is_few else "*"
         markers = glob(self.spark, self.path, f"run={numbers}/attempt=*/_SUCCESS")
-        return {int(match["run"]): match["folder"] for match in map(_COMMITTED.fullmatch, markers) if match}
+        found = {int(match["run"]): match["folder"] for match in map(_COMMITTED.fullmatch, markers) if match}
+        return {run: folder for run, folder in found.items() if runs is None or run in runs}
 
     def _write(self, rows: DataFrame, run: int | None) -> int:
         if run is None:

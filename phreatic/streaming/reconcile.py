@@ -29,7 +29,7 @@ def reconcile_stream(messages: DataFrame, reconciler: Reconciler, webhook: Webho
 
     def process(batch: DataFrame, run: int) -> None:
         flushed = reconciler.advance_to(run, batch)
-        if webhook:
+        if webhook and flushed is not None:
             _send(reconciler, webhook, flushed, run)
 
     return for_each_run(messages, reconciler.folder, "reconcile", process, reconciler.envelope_summary)

@@ -153,7 +153,8 @@ def test_files_and_waiting_photos_outlast_the_gathering_of_old_runs(spark, setti
 def test_a_message_behind_the_horizon_is_quarantined_whole(spark, settings):
     reconciler, late = Reconciler(spark, settings.output_dir), photo(2, 9, 7)
     reconciler.advance_to(1, frame(spark, "messages", [envelope(1, 8, 7, 8)]), at(10))
-    reconciler.advance_to(2, frame(spark, "messages", [late, photo(3, 10, 8)]), at(99))
+    assert reconciler.advance_to(2, frame(spark, "messages", [photo(3, 10, 8)]), at(10)) is None
+    reconciler.advance_to(900, frame(spark, "messages", [late]), at(99))
     assert_rows(reconciler.rejects.read().drop("run"), [(*late, "late")])
     assert_rows(reconciler.readings.read().select("reading_id", "caminho_imagem"), [("7", None), ("8", URL + "8.jpg")])
 
