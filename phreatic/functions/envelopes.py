@@ -30,7 +30,6 @@ READING_CODE = "CD_PIEZOMETRO"
 READING_VALUE = "valor"
 DEVICE_PHOTO = "foto"
 IMAGE_PATH = "caminho_imagem"
-PHOTO_BODY = "fotoBase64"
 
 READING = (
     "struct<category string, category_pos int, reading_pos int, reading_id string, cd_piezometro bigint, "

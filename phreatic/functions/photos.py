@@ -9,6 +9,9 @@ from phreatic.functions.json_values import let
 
 EXTENSION = ".jpg"
 
+# The field of a photo message that holds the image.
+PHOTO_BODY = "fotoBase64"
+
 
 def file_name_of(photo_id: Column) -> Column:
     """The name under which the photo of a reading is stored. It is a key, never opened as a path."""
@@ -34,6 +37,18 @@ def decode_base64(text: Column) -> Column:
     return let(text, lambda given: F.coalesce(_decode_standard(given), let(_respell(given), _decode_standard)))
 
 
+def decode_plain_payload(payload: Column) -> Column:
+    """The image in a payload that is exactly ``{"fotoBase64":"<standard base64>"}``, or else null.
+
+    Most bytes of a log are such payloads. They need no JSON parser, because base64 has no room for a quote.
+    """
+    opening, closing = f'{{"{PHOTO_BODY}":"', '"}'
+    length = F.octet_length(payload) - len(opening + closing)
+    inside = F.substring(payload.cast("binary"), len(opening) + 1, length).cast("string")
+    is_plain = payload.startswith(opening) & payload.endswith(closing) & (length >= 0)
+    return F.when(is_plain, let(inside, _decode_standard))
+
+
 def size_of(content: Column) -> Column:
     """The length of binary content."""
     return F.octet_length(content).cast("bigint")

@@ -12,9 +12,9 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.functions.envelopes import PHOTO_BODY, categories_of, typed_readings
+from phreatic.functions.envelopes import categories_of, typed_readings
 from phreatic.functions.json_values import as_string, is_truthy, let, member, parse_strictly
-from phreatic.functions.photos import decode_base64, size_of
+from phreatic.functions.photos import PHOTO_BODY, decode_base64, decode_plain_payload, size_of
 from phreatic.functions.topics import is_subscribed, kind_of, last_level
 from phreatic.operators.skew import spread
 from phreatic.session import configure
@@ -93,7 +93,8 @@ def extract_photos(parsed: DataFrame) -> DataFrame:
 def photo_contents(parsed: DataFrame) -> DataFrame:
     """The ``content`` of each usable photo under its :data:`PHOTO_KEY`. Repeated rows remain."""
     usable = parsed.where("size_bytes IS NOT NULL")
-    return usable.selectExpr("'messages' AS photo_source", "seq AS photo_seq", "content")
+    # As a plain constant the source would be folded out of some keys, and the bytes shuffled twice.
+    return usable.selectExpr("IF(content IS NULL, NULL, 'messages') AS photo_source", "seq AS photo_seq", "content")
 
 
 def decode_pending(pending_photos: DataFrame) -> DataFrame:
@@ -135,15 +136,17 @@ def _readings() -> Column:
 def _parsing_steps() -> tuple[dict[str, Column], ...]:
     """Layers of columns, each using the ones before. They are large, so they are built only once."""
     is_envelope, is_photo = F.col("kind") == "readings", F.col("kind") == "photo"
-    document, verdict = F.col("document"), F.col("verdict")
+    plain, document, verdict = F.col("plain_content"), F.col("document"), F.col("verdict")
+    in_document = decode_base64(let(member(document, PHOTO_BODY), as_string))
     return (
-        {"document": F.when(is_envelope | is_photo, parse_strictly(F.col("payload")))},
+        {"plain_content": F.when(is_photo, decode_plain_payload(F.col("payload")))},
+        {"document": F.when(is_envelope | (is_photo & plain.isNull()), parse_strictly(F.col("payload")))},
         {
             "verdict": F.when(~(is_envelope | is_photo), "ignored")
-            .when(document.isNull(), "invalid_json")
+            .when(plain.isNull() & document.isNull(), "invalid_json")
             .when(is_photo & F.is_variant_null(document), "null_photo")
             .otherwise("accepted"),
-            "content": F.when(is_photo, decode_base64(let(member(document, PHOTO_BODY), as_string))),
+            "content": F.when(is_photo, F.coalesce(plain, in_document)),
             "categories": F.when(is_envelope, categories_of(document)),
         },
         {

@@ -92,6 +92,19 @@ def test_every_short_text_is_base64_or_not_as_the_rule_says(spark):
     assert_rows(decoded, [(text, model.decode(text)) for text in texts])
 
 
+def test_photo_payloads_that_only_look_plain(spark):
+    insides = ("", "QUJD", "QU\nJD", "QU\\nJD", "\\/9j\\/", "QQ  ", 'QUJD","a":"QUJD', 'x","fotoBase64":"QQ', "QUJ\\")
+    payloads = ['{"fotoBase64":"}', *('{"fotoBase64":"%s"}' % inside for inside in insides)]
+    routed = route_messages(frame(spark, "messages", [(*photo(0, 0, 7)[:4], payload) for payload in payloads]), "x")
+    expected = [
+        (payload, "invalid_json", None)
+        if model.parse(payload) is model.INVALID
+        else (payload, "accepted", model.decode(json.loads(payload)["fotoBase64"]))
+        for payload in payloads
+    ]
+    assert_rows(parse_payloads(routed, "payload", "content").select("payload", "verdict", "content"), expected)
+
+
 def test_rewriting_changes_two_fields_and_nothing_else(spark, tmp_path):
     payloads = [_with_value_everywhere(value) for value in VALUES] + [
         '{"Campo":{}}',

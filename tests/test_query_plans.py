@@ -4,7 +4,7 @@ import pytest
 
 from phreatic.plans.catalog.publishing import catalog_records
 from phreatic.plans.index import batch_jobs
-from phreatic.plans.reconciliation.steps import reading_files, received_messages, routed_messages
+from phreatic.plans.reconciliation.steps import decoded_attachments, reading_files, received_messages, routed_messages
 
 
 @pytest.fixture
@@ -35,6 +35,11 @@ def test_bytes_are_not_read_where_names_will_do(plan_of):
     assert "content" not in _scans(plan_of(reading_files))
 
 
+def test_image_bytes_are_shuffled_once(plan_of):
+    operators = plan_of(decoded_attachments).split("\n\n")
+    assert sum(") Exchange" in operator and "content" in operator for operator in operators) <= 1
+
+
 @pytest.mark.parametrize("name", ["message_triage", "last_photo_per_id", "payload_defects", "winning_envelopes"])
 def test_a_payload_is_parsed_once(plan_of, name):
     assert plan_of(batch_jobs()[name]).count("parseJson") == 1
