@@ -126,24 +126,21 @@ def _slice(rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[st
         .agg(spaced.alias("cuts"))
         .where("size(cuts) > 0")
     )
-    number = _cuts_passed(F.col("cuts"), position, 2 * n_slices)
+    if not keys:
+        numbered = _with_slice(rows.withColumn("cuts", cuts.scalar()), order, 2 * n_slices)
+        return numbered, numbered
+    whole, cut = (rows.join(F.broadcast(cuts), list(keys), how) for how in ("left", "inner"))
+    return _with_slice(whole, order, 2 * n_slices), _with_slice(cut, order, 2 * n_slices)
 
-    def numbered(how: str) -> DataFrame:
-        if keys:
-            with_cuts = rows.join(F.broadcast(cuts), list(keys), how)
-        else:
-            with_cuts = rows.withColumn("cuts", cuts.scalar())
-        return with_cuts.withColumn("slice", number).drop("cuts")
 
-    return numbered("left"), numbered("inner")
+def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Replace the sorted ``cuts`` by ``slice``, the number of them that a row has passed.
 
-
-def _cuts_passed(cuts: Column, position: Column, most_cuts: int) -> Column:
-    """How many of the sorted ``cuts`` are at or before ``position``, by binary search."""
-    strides = F.array(*(F.lit(1 << power) for power in reversed(range(most_cuts.bit_length()))))
-    passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda n, stride: F.when(F.get(cuts, n + stride - 1) <= position, n + stride).otherwise(n),
-    )
-    return F.when(cuts.isNull(), 0).otherwise(passed)
+    The binary search is unrolled, not a lambda, so that it stays in generated code with the join. At the
+    edge of generated code the array would be copied into every row.
+    """
+    rows = rows.withColumn("slice", F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
+        passed = f"get(cuts, slice + {2**power - 1}) <= struct({', '.join(order)})"
+        rows = rows.withColumn("slice", F.expr(f"slice + IF({passed}, {2**power}, 0)"))
+    return rows.drop("cuts")

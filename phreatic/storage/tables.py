@@ -4,6 +4,8 @@ A write goes to a new folder ``run=<n>/attempt=<random>`` and counts once Spark
 ``_SUCCESS`` marker there. Nothing is renamed, overwritten or deleted, so a crash leaves readers with
 the earlier runs, on object stores too. Writing a run that already counts does nothing, which makes a
 repeated micro-batch harmless. A table has one writer at a time.
+
+Rows are fitted to the table's schema by name: other columns are left out, and missing ones are null.
 """
 
 from __future__ import annotations
@@ -57,7 +59,8 @@ class _RunTable:
         elif self._folders([run]):
             return run
         folder = f"{self.path}/run={run}/attempt={uuid.uuid4()}"
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(folder)
+        writer = rows.to(StructType.fromDDL(self.schema)).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return run
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
@@ -112,7 +115,7 @@ class Snapshot(_RunTable):
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) WHERE false")
 
 
 def one_row(spark: SparkSession) -> DataFrame:
