@@ -11,6 +11,7 @@ import struct
 from bisect import bisect_right
 from itertools import accumulate
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,22 @@ _FREQUENCIES = 8
 DOUBTFUL_BITS = 6
 
 
+class _Code(NamedTuple):
+    """A Huffman code: per symbol its length, and where its range of 16-bit prefixes ends."""
+
+    symbols: bytes
+    lengths: list[int]
+    limits: list[int]
+
+
+class _Block(NamedTuple):
+    """One block of the unit that repeats through a scan. A progressive file's first scan has no details."""
+
+    is_brightness: bool
+    mean_code: _Code
+    detail_code: _Code | None
+
+
 def fingerprints(content: Column) -> Column:
     """The 63-bit fingerprints that a photo may have, the likeliest first.
 
@@ -68,61 +85,68 @@ def _cosines(extent: float) -> np.ndarray:
     return np.diff(edges * np.sinc(np.outer(np.arange(_FREQUENCIES), edges)))
 
 
-def _block_means(data: bytes) -> tuple[np.ndarray, float, float]:
-    """The brightness of each block up to a common factor, and the picture's height and width in blocks."""
-    tables, headers, scan_start = {}, {}, 0
-    for marker, body, scan_start in jpeg_segments(data if data.startswith(JPEG_START) else b""):
-        headers["frame" if marker in FRAME_MARKERS else marker] = body
+def _headers(data: bytes) -> tuple[dict[int, bytes], dict[int, _Code], bytes]:
+    """The segment bodies by marker, with any frame under the first kind; the codes by id; and the scan."""
+    bodies, codes, end = {}, {}, 0
+    for marker, body, end in jpeg_segments(data if data.startswith(JPEG_START) else b""):
+        bodies[FRAME_MARKERS[0] if marker in FRAME_MARKERS else marker] = body
         while marker == HUFFMAN_MARKER and body:
             lengths = [length for length, count in enumerate(body[1:17], 1) for _ in range(count)]
             limits = list(accumulate(1 << (16 - length) for length in lengths))
-            tables[body[0]] = (limits, lengths, body[17 : 17 + len(lengths)])
+            codes[body[0]] = _Code(body[17 : 17 + len(lengths)], lengths, limits)
             body = body[17 + len(lengths) :]
+    return bodies, codes, data[end:]
+
+
+def _block_means(data: bytes) -> tuple[np.ndarray, float, float]:
+    """The brightness of each block up to a common factor, and the picture's height and width in blocks."""
+    bodies, codes, scan = _headers(data)
+    frame, selection = bodies[FRAME_MARKERS[0]], bodies[SCAN_MARKER]
+    rows, columns = (pixels / 8 for pixels in struct.unpack_from(">HH", frame, 1))
+    n_components, has_details = selection[0], selection[-2] > 0
+    sampling = {frame[at]: divmod(frame[at + 1], 16) if n_components > 1 else (1, 1) for at in range(6, len(frame), 3)}
 
-    frame, scan = headers["frame"], headers[SCAN_MARKER]
-    height, width = struct.unpack_from(">HH", frame, 1)
-    sampling = {frame[at]: divmod(frame[at + 1], 16) for at in range(6, len(frame), 3)}
     unit = []
-    for at in range(1, 2 * scan[0], 2):
-        wide, high = sampling[scan[at]] if scan[0] > 1 else (1, 1)
-        detail_table = tables[16 + scan[at + 1] % 16] if scan[-2] else None
-        unit += [(at == 1, tables[scan[at + 1] // 16], detail_table)] * (wide * high)
-
-    wide, high = sampling[scan[1]] if scan[0] > 1 else (1, 1)
-    across, down = ceil(width / 8 / wide), ceil(height / 8 / high)
-    per_restart = int.from_bytes(headers.get(RESTART_INTERVAL_MARKER, b"")) or across * down
-    stretches = re.split(rb"\xff[\xd0-\xd7]", data[scan_start:])
+    for at in range(1, 2 * n_components, 2):
+        (wide, high), (mean_id, detail_id) = sampling[selection[at]], divmod(selection[at + 1], 16)
+        unit += [_Block(at == 1, codes[mean_id], codes[16 + detail_id] if has_details else None)] * (wide * high)
+
+    wide, high = sampling[selection[1]]
+    across, down = ceil(columns / wide), ceil(rows / high)
+    per_restart = int.from_bytes(bodies.get(RESTART_INTERVAL_MARKER, b"")) or across * down
     means = []
-    for done, coded in zip(range(0, across * down, per_restart), stretches):
+    for done, coded in zip(range(0, across * down, per_restart), re.split(rb"\xff[\xd0-\xd7]", scan)):
         means += _decode_means(coded.replace(b"\xff\x00", b"\xff"), unit, min(per_restart, across * down - done))
     grid = np.array(means, float).reshape(down, across, high, wide).swapaxes(1, 2).reshape(down * high, -1)
-    return grid[: ceil(height / 8), : ceil(width / 8)], height / 8, width / 8
+    return grid[: ceil(rows), : ceil(columns)], rows, columns
 
 
-def _decode_means(coded: bytes, unit: list[tuple], n_units: int) -> list[int]:
-    """The first coefficient of each brightness block in a stretch of Huffman-coded blocks."""
+def _decode_means(coded: bytes, unit: list[_Block], n_units: int) -> list[int]:
+    """The first coefficient of each brightness block in the part of a scan between two restart markers."""
     padded, position = coded + bytes(5), 0
 
-    def read(table: tuple) -> tuple[int, int]:
+    def read(code: _Code) -> tuple[int, int]:
+        """The next symbol, and the signed number that follows it."""
         nonlocal position
         if position >= 8 * len(coded):
             raise ValueError("the scan is cut off")
-        limits, lengths, symbols = table
-        ahead = int.from_bytes(padded[position // 8 : position // 8 + 5]) >> (8 - position % 8) & 0xFFFFFFFF
-        index = bisect_right(limits, ahead >> 16)
-        size = symbols[index] % 16
-        position += lengths[index] + size
-        bits = ahead >> (32 - lengths[index] - size) & (1 << size) - 1
-        return symbols[index], bits if 2 * bits >= 1 << size else bits + 1 - (1 << size)
+        ahead = (int.from_bytes(padded[position // 8 : position // 8 + 5]) >> (8 - position % 8)) & 0xFFFFFFFF
+        index = bisect_right(code.limits, ahead >> 16)
+        symbol, length = code.symbols[index], code.lengths[index]
+        size = symbol % 16
+        position += length + size
+        span = 1 << size
+        bits = (ahead >> (32 - length - size)) % span
+        return symbol, bits if 2 * bits >= span else bits + 1 - span
 
     means, level = [], 0
     for _ in range(n_units):
-        for is_brightness, mean_table, detail_table in unit:
-            step = read(mean_table)[1]
-            if is_brightness:
+        for block in unit:
+            step = read(block.mean_code)[1]
+            if block.is_brightness:
                 level += step
                 means.append(level)
             n_read = 1
-            while detail_table and n_read < 64 and (symbol := read(detail_table)[0]):
+            while block.detail_code and n_read < 64 and (symbol := read(block.detail_code)[0]):
                 n_read += symbol // 16 + 1
     return means

@@ -68,7 +68,8 @@ def forecast(days: np.ndarray, values: np.ndarray, target_day: int) -> tuple[flo
     The trend stops where the bulk of the days ends, so a mistyped year neither bends nor stretches it.
     """
     terms = _seasonal_terms(np.append(days, target_day))
-    terms[:, 1] = terms[:, 1].clip(*_fences(terms[:-1, 1], 1.0))
+    early, late = np.quantile(terms[:-1, 1], [0.25, 0.75])
+    terms[:, 1] = terms[:, 1].clip(2 * early - late, 2 * late - early)
     expected = terms @ _least_absolute_fit(terms[:-1], values)
     offsets = values - expected[:-1]
     recent = np.median(np.lib.stride_tricks.sliding_window_view(offsets, 3), axis=1)
@@ -82,11 +83,6 @@ def _persistence(before: np.ndarray, after: np.ndarray) -> float:
     return shares[np.abs(after - shares[:, None] * before).sum(axis=1).argmin()]
 
 
-def _fences(sample: np.ndarray, reach: float) -> tuple[float, float]:
-    low, high = np.quantile(sample, [0.25, 0.75])
-    return low - reach * (high - low), high + reach * (high - low)
-
-
 def _seasonal_terms(days: np.ndarray) -> np.ndarray:
     years = (days - MODEL_EPOCH) / DAYS_PER_YEAR
     return np.column_stack([np.ones(len(days)), years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)])
@@ -129,7 +125,7 @@ def _rising_slope(days: np.ndarray, values: np.ndarray, rank: int) -> float:
     """The slope with the given 0-based rank, which is known to be positive."""
     levels = np.unique(values)
     low, high = np.diff(levels).min() / (2 * np.ptp(days)), 2 * np.ptp(levels)
-    n_low, n_high = -2, rank + 2
+    n_low, n_high = -np.inf, np.inf
     while n_high - n_low > 1 and low < (guess := np.sqrt(low) * np.sqrt(high)) < high:
         n_below = _inversions(_tilted(days, values, guess))
         if n_below <= rank:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.functions.sketches import distinct_sketch, quantiles
 from phreatic.operators.catalog import CODE, dated
 from phreatic.operators.series import DAY, VALUE
 from phreatic.operators.skew import lookup
@@ -14,12 +15,6 @@ from phreatic.sources.tables import read_measurements
 from phreatic.storage.scratch import output_folder
 from phreatic.storage.tables import Snapshot
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
-SKETCH_BITS = 14
-
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
-
 
 def monthly_reading_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum up the daily values of instruments in service by company and type: per month, year and in total."""
@@ -55,7 +50,7 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("type_group", F.year(DAY).alias("reading_year"))
         .agg(
             F.count("*").alias("n_readings"),
-            F.percentile_approx(VALUE, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("p"),
+            quantiles(F.col(VALUE), 0.05, 0.5, 0.95).alias("p"),
         )
         .selectExpr("type_group", "reading_year", "n_readings", "p[0] AS p05", "p[1] AS p50", "p[2] AS p95")
     )
@@ -73,7 +68,7 @@ def approx_inspected_instruments(spark: SparkSession, data_dir: str, settings: S
     months.replace(
         dated(read_measurements(spark, data_dir))
         .groupBy(F.trunc(DAY, "month").alias("month"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(CODE, SKETCH_BITS).alias("codes"))
+        .agg(F.count("*").alias("n_rows"), distinct_sketch(F.col(CODE)).alias("codes"))
     )
     return (
         _at_each_grain(months.read())

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.photos import digest_of, file_name_of, size_of
+from phreatic.functions.sketches import distinct_sketch, quantiles
 from phreatic.functions.text import utf8_length
 from phreatic.operators.messages import accepted, parse_payloads
 from phreatic.plans.inputs import read_routed
-from phreatic.plans.inspections.summaries import QUANTILE_ACCURACY, SKETCH_BITS
 from phreatic.session import run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.storage.scratch import output_folder, stage
@@ -86,8 +86,8 @@ def approx_photo_volume(spark: SparkSession, data_dir: str, settings: Settings =
         .agg(
             F.count("*").alias("n_messages"),
             F.sum("n_bytes").alias("payload_bytes"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(photo, SKETCH_BITS)).alias("approx_photos"),
-            F.percentile_approx("n_bytes", [0.5, 0.99], QUANTILE_ACCURACY).alias("p"),
+            F.hll_sketch_estimate(distinct_sketch(photo)).alias("approx_photos"),
+            quantiles(F.col("n_bytes"), 0.5, 0.99).alias("p"),
         )
         .selectExpr("* EXCEPT (p)", "p[0] AS p50_bytes", "p[1] AS p99_bytes")
     )

@@ -47,13 +47,12 @@ def late_photo_repair(spark: SparkSession, data_dir: str, settings: Settings = D
     with its id, so that the receiver can be told the URL.
     """
     log = stage_for_matching(spark, data_dir, settings, "content")
-    last_reading = "reading.ts, reading.reading_no, reading"
     repairs = (
         matching.photo_timeline(log, settings.gap)
         .groupBy("feed", F.coalesce("photo.photo_id", "reading.reading_id"))
         .agg(
             F.expr("max(IF(is_last, photo, NULL)) AS photo"),
-            F.expr(f"max(struct({last_reading})).reading AS reading"),
+            F.expr("max(struct(reading.ts, reading.reading_no, reading)).reading AS reading"),
         )
         .where("photo IS NOT NULL AND reading IS NOT NULL")
         .select(
