@@ -1,4 +1,4 @@
-"""Connected components of things that share keys.
+"""Connected components of linked things.
 
 This uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). In practice the number of passes grows with the logarithm of the longest
@@ -24,7 +24,15 @@ def groups_by_shared_keys(rows: DataFrame, node: str, keys: Sequence[str]) -> Da
     """
     smallest = rows.groupBy(*keys).agg(F.min(node).alias("low"), F.max(node).alias("top")).where("low < top")
     links = lookup(rows, smallest, keys, "inner").select(F.col(node).alias("high"), "low")
-    edges = stage(links.where("high != low").distinct(), "edges")
+    return connected_roots(links.where("high != low"), node)
+
+
+def connected_roots(links: DataFrame, node: str) -> DataFrame:
+    """For each ``node`` that ``links`` connect to a smaller one, the smallest such: its ``root``.
+
+    A link is a row of two nodes, ``high`` greater than ``low``.
+    """
+    edges = stage(links.select("high", "low").distinct(), "edges")
     while not _are_stars(edges):
         edges = stage(_small_star(stage(_large_star(edges), "edges")), "edges")
     return edges.select(F.col("high").alias(node), F.col("low").alias("root"))

@@ -16,8 +16,10 @@ Result = TypeVar("Result")
 # Results depend on these. Devices repeat JSON keys, and the last one counts.
 _REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-# Only speed depends on these, so a value that the user has set stands. Both relieve hot keys.
+# No result depends on these, so a value that the user has set stands. The first keeps Python workers small,
+# and the others relieve hot keys.
 _PREFERRED = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

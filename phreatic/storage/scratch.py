@@ -14,6 +14,8 @@ from phreatic.session import runs_locally
 from phreatic.settings import Settings
 from phreatic.storage.files import TransientFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], TransientFolder] = {}
 _scoped_folder: ContextVar[TransientFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -54,6 +56,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def output_folder(spark: SparkSession, settings: Settings) -> str:
     """Where a job writes its tables: the configured folder, or else a new scratch folder."""
     return settings.output_dir or scratch_folder(spark, "output")
