@@ -3,8 +3,8 @@
 Equal fingerprints are merged first, so a group of copies costs one entry. The 64 bits are then cut into blocks,
 as in Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007). Two fingerprints within the radius agree
 on all but ``radius`` blocks, so they share a shard: one value of one choice of the other blocks. Executors build
-a BK-tree per shard, or several of bounded size for a crowded one, and the shard's fingerprints search these
-trees. The trees are broadcast while their counted size allows, and shuffled beyond that. No link is missed.
+a BK-tree for each shard of two or more, or several of bounded size for a crowded one, and the shard's fingerprints
+search these trees. They are broadcast while their counted size allows, and shuffled beyond that. No link is missed.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ HASH_SEED = 42
 TREE_SIZE = 256
 MOST_BROADCAST_NODES = 250_000
 
+_FEWEST_SHARDS_PER_MASK = 2**24
 _MOST_SHARDS_PER_FINGERPRINT = 64
 _LINKS_PER_TASK = 500_000
 _LINKS = "high long, low long"
@@ -114,11 +115,11 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
     """Signed bit masks, under one of which any two fingerprints within ``radius`` are equal.
 
-    A larger corpus gets more and longer masks, so that few unrelated fingerprints share a shard.
+    The masks are long enough for few unrelated fingerprints to share a shard, so a larger corpus gets more.
     """
     n_blocks = radius + 1
     while (
-        2 ** (64 * (n_blocks - radius) / n_blocks) < n_fingerprints
+        2 ** (64 * (n_blocks - radius) / n_blocks) < max(n_fingerprints, _FEWEST_SHARDS_PER_MASK)
         and math.comb(n_blocks + 1, radius) <= _MOST_SHARDS_PER_FINGERPRINT
     ):
         n_blocks += 1
