@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phreatic.llm.columns import free_name, valid_text, with_fields
+from phreatic.llm.columns import free_name, quoted, valid_text, with_fields
 from phreatic.llm.encoding import shared_encoder
 from phreatic.llm.packing_plan import Batch, plan_packing
 from phreatic.session import parallelism
@@ -90,7 +90,8 @@ def _with_rank_in_length(pieces: DataFrame, rank: str) -> DataFrame:
     place = free_name(pieces, "place")
     placed = laned.withColumn(place, F.struct(F.xxhash64("_metadata.file_name"), "_metadata.row_index"))
     in_lane = F.row_number().over(Window.partitionBy("length", lane).orderBy("doc_id", "piece", place)) - 1
-    return placed.join(first_ranks, ["length", lane]).withColumn(rank, F.col(rank) + in_lane).drop(lane, place)
+    ranked = placed.join(first_ranks, ["length", lane]).withColumn(rank, F.col(rank) + in_lane)
+    return ranked.select(*map(quoted, pieces.columns), rank)
 
 
 def _slot(plan: list[Batch], length: Column, rank: Column) -> Column:
