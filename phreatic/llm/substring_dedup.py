@@ -3,7 +3,7 @@
 Every window of consecutive words gets a Rabin-Karp hash. Each batch of texts first settles its own repeats,
 so a window that is everywhere costs one entry per batch. Spark shuffles the rest to buckets of bounded size,
 where the holders of each hash are counted. Entries travel in arrays, at about ten bytes each, because a row
-per window would cost several times that. Only the repeated hashes go back to the documents.
+per window would cost several times that. Only the repeated hashes go back, the same way, to their documents.
 
 A second, independent hash chooses the bucket. A window can thus be confused only with the million or so in its
 bucket, with a chance of about 1e-13 however large the corpus is.
@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from phreatic.llm.columns import free_name, text_bytes, with_fields
@@ -33,7 +33,7 @@ _KEY_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD6E8FEB86659FD93
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
-_ENTRIES = "bucket long, settled boolean, doc_ids array<long>, run_lengths array<int>, hashes array<long>"
+_ENTRIES = "bucket int, settled boolean, doc_ids array<long>, run_lengths array<int>, hashes array<long>"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 _CUT_TYPE = pa.struct(
     {
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
     with releasing_shuffles(docs.sparkSession):
         repeats = stage(repeated_windows(docs, width), "repeats")
     repeated = free_name(docs, "repeated")
-    per_document = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias(repeated))
+    per_document = repeats.withColumnRenamed("hashes", repeated)
 
     def cut(texts: pa.Array, hashes: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), hashes.to_numpy(zero_copy_only=False))
@@ -73,13 +73,18 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
 
 
 def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """Rows of a ``doc_id`` and some ``hashes`` of its windows that a smaller id has too, each hash once."""
+    """Each ``doc_id`` that shares windows with a smaller one, with the sorted distinct ``hashes`` of those."""
     spark = configure(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_buckets = max(parallelism(spark), math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
     entries = texts.mapInArrow(partial(_deal_out, width=width, n_buckets=n_buckets), _ENTRIES)
-    return entries.groupBy("bucket").applyInArrow(_count_bucket, "doc_id long, hashes array<long>")
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+    repeats = by_bucket(entries).applyInArrow(lambda rows: _count_holders(rows, n_buckets), _ENTRIES)
+    return by_bucket(repeats).applyInArrow(_gather_by_document, "doc_id long, hashes array<long>")
 
 
 def _deal_out(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -87,11 +92,14 @@ def _deal_out(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) ->
     for batch in batches:
         windows = Windows.of(batch.column(1).to_pylist(), width)
         hashes = windows.rolling_hashes(_KEY_BASE).view(np.int64)
-        buckets = ((windows.rolling_hashes(_BUCKET_BASE) >> 24) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        buckets = _bucket_of(windows.rolling_hashes(_BUCKET_BASE), n_buckets)
         doc_ids = batch.column(0).to_numpy()[windows.rows]
         for settled, chosen in zip((False, True), _first_and_later(hashes, doc_ids)):
-            order = chosen[np.argsort(buckets[chosen], kind="stable")]
-            yield _pack(buckets[order], settled, doc_ids[order], hashes[order])
+            yield _pack(buckets, doc_ids, hashes, chosen, settled)
+
+
+def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((hashes >> 24) % n_buckets).astype(np.min_scalar_type(n_buckets))
 
 
 def _first_and_later(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,12 +115,17 @@ def _first_and_later(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarra
     return np.flatnonzero(is_first), np.sort(holders[~is_first[holders]])
 
 
-def _pack(buckets: np.ndarray, settled: bool, doc_ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _pack(
+    buckets: np.ndarray, doc_ids: np.ndarray, hashes: np.ndarray, chosen: np.ndarray, settled: bool
+) -> pa.RecordBatch:
+    """The ``chosen`` entries as a row per bucket, with each run of one holder written once."""
+    order = chosen[np.argsort(buckets[chosen], kind="stable")]
+    buckets, doc_ids, hashes = buckets[order], doc_ids[order], hashes[order]
     bucket_starts, holder_starts = run_starts(buckets), run_starts(buckets, doc_ids)
     first_holders = np.searchsorted(holder_starts, bucket_starts)
     return pa.record_batch(
         {
-            "bucket": buckets[bucket_starts].astype(np.int64),
+            "bucket": buckets[bucket_starts].astype(np.int32),
             "settled": np.full(len(bucket_starts), settled),
             "doc_ids": as_lists(doc_ids[holder_starts], first_holders),
             "run_lengths": as_lists(np.diff(holder_starts, append=len(hashes)).astype(np.int32), first_holders),
@@ -129,11 +142,18 @@ def _unpack(entries: pa.Table, settled: bool) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.repeat(doc_ids, run_lengths)
 
 
-def _count_bucket(entries: pa.Table) -> pa.Table:
+def _count_holders(entries: pa.Table, n_buckets: int) -> pa.Table:
+    """All later holders of a bucket's hashes, dealt out anew by document."""
     hashes, doc_ids = _unpack(entries, settled=False)
     _, later = _first_and_later(hashes, doc_ids)
     settled_hashes, settled_ids = _unpack(entries, settled=True)
     hashes, doc_ids = np.append(hashes[later], settled_hashes), np.append(doc_ids[later], settled_ids)
+    homes = _bucket_of(doc_ids.view(np.uint64) * np.uint64(_BUCKET_BASE), n_buckets)
+    return pa.Table.from_batches([_pack(homes, doc_ids, hashes, np.argsort(doc_ids), settled=True)])
+
+
+def _gather_by_document(entries: pa.Table) -> pa.Table:
+    hashes, doc_ids = _unpack(entries, settled=True)
     order = np.lexsort((hashes, doc_ids))
     order = order[run_starts(hashes[order], doc_ids[order])]
     starts = run_starts(doc_ids[order])
@@ -146,7 +166,6 @@ def _cut(text: bytes | None, repeated: np.ndarray | None, width: int) -> tuple:
     n_words, removed = len(text.split()), []
     if repeated is not None:
         hashes = Windows.of([text], width).rolling_hashes(_KEY_BASE).view(np.int64)
-        repeated = np.sort(repeated)
         starts = np.flatnonzero(repeated.take(np.searchsorted(repeated, hashes), mode="clip") == hashes)
         removed = list(zip(*merge_intervals(starts, starts + width)))
     if removed:
