@@ -1,9 +1,9 @@
 """A generative model of how voters behave given a hidden binary label.
 
 Voters that look at the same evidence err together, and counting them as independent would make their agreement
-seem certain. So each voter depends on the label and on one other voter. The dependencies form the tree with the
-most mutual information given the label (Chow and Liu, 1968), and expectation-maximization fits the tree and its
-tables together. The input is the count of each pattern of votes, which does not grow with the corpus.
+seem certain. So each voter depends on the label and may depend on one other voter. The dependencies are the forest
+of the strongest correlations given the label (after Chow and Liu, 1968), and expectation-maximization fits the forest
+and its tables together. The input is the count of each pattern of votes, which does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 30
+_ITERATIONS = 100
+
+# With weaker dependencies admitted, the model could explain the votes without the label.
+_LEAST_CORRELATION = 0.1
 
 # Before any data, a voter is taken to speak at these rates when it would be wrong and right. That belief weighs
 # as much as a few documents of each class.
@@ -26,10 +29,10 @@ class LabelModel:
 
     Attributes:
         balance: The chance of each label.
-        parents: For each voter, the one it depends on; the first has none and names itself.
+        parents: For each voter, the one it depends on; itself if it has none.
         tables: The chance of a voter's state, by label, voter, state of its parent and own state.
         accuracies: For each voter, the chance that it is right when it speaks.
-        correlations: For each two voters, their mutual information given the label.
+        correlations: For each two voters, their mutual information given the label, as a share of the most it could be.
     """
 
     balance: np.ndarray
@@ -76,10 +79,13 @@ class LabelModel:
         pairs += _PRIOR_DOCUMENTS * np.einsum("yia,yjb->yijab", prior, prior)
 
         independent = np.einsum("yia,yjb,y->yijab", singles, singles, 1 / totals)
-        correlations = (pairs * np.log(pairs / independent)).sum(axis=(0, 3, 4)) / totals.sum()
-        parents = _strongest_tree(correlations)
+        alone = singles / totals[:, None, None]
+        entropies = -(singles * np.log(alone)).sum(axis=(0, 2))
+        information = (pairs * np.log(pairs / independent)).sum(axis=(0, 3, 4))
+        correlations = information / np.minimum.outer(entropies, entropies)
+        parents = _strongest_forest(correlations)
         tables = pairs[:, parents, voters] / singles[:, parents, :, None]
-        tables[:, 0] = (singles[:, 0] / totals[:, None])[:, None]
+        tables[:, parents == voters] = alone[:, parents == voters, None]
         accuracies = singles[sides, voters, 1] / singles[:, :, 1].sum(axis=0)
         return cls(totals / totals.sum(), parents, tables, accuracies, correlations)
 
@@ -89,12 +95,13 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _strongest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree from node 0, by Prim's method."""
+def _strongest_forest(weights: np.ndarray) -> np.ndarray:
+    """Each node's parent in a maximum spanning tree, by Prim's method, less the edges that are too weak."""
     parents = np.zeros(len(weights), int)
     in_tree = np.arange(len(weights)) == 0
     while not in_tree.all():
         crossing = np.where(np.outer(in_tree, ~in_tree), weights, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], in_tree[child] = parent, True
+        parents[child] = parent if weights[parent, child] >= _LEAST_CORRELATION else child
+        in_tree[child] = True
     return parents

@@ -18,13 +18,13 @@ from phreatic.storage.scratch import stage
 
 MOST_TERMS = 20_000
 
-_LEAST_PRECISION = 0.8
+_LEAST_PRECISION = 0.7
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _FAMILY_BASE = 0x9E3779B97F4A7C15
 
 
 def mine_lexicons(examples: DataFrame) -> MinedLexicons:
-    """The words and stems that occur almost only where ``examples``, rows of ``text`` and ``toxic``, are toxic.
+    """The words and stems that occur mostly where ``examples``, rows of ``text`` and ``toxic``, are toxic.
 
     A term is taken if its likelihood ratio exceeds the number of distinct words, so that few qualify by chance.
     The strongest ``MOST_TERMS`` make the lexicons. Near copies count as one example, or else every rare word of a
@@ -71,13 +71,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _useful_stems(stems: list[Row]) -> tuple[str, ...]:
-    """Leave out a stem that only looks abusive because of the longer stems that start with it."""
-    useful, covered_toxic, covered = [], Counter(), Counter()
+    """Leave out a stem that has only one continuation, or whose words apart from longer stems are mostly harmless."""
+    unbranched = {(stem.term[:-1], stem.n) for stem in stems}
+    useful, covered_toxic, covered = set(), Counter(), Counter()
     for stem in sorted(stems, key=lambda stem: -len(stem.term)):
         n_toxic, n = stem.n_toxic - covered_toxic[stem.term], stem.n - covered[stem.term]
-        if n and n_toxic >= _LEAST_PRECISION * n:
-            useful.append(stem.term)
+        if (stem.term, stem.n) not in unbranched and 2 * n_toxic >= n:
+            useful.add(stem.term)
             for size in range(_SHORTEST_STEM, len(stem.term)):
                 covered_toxic[stem.term[:size]] += n_toxic
                 covered[stem.term[:size]] += n
-    return tuple(sorted(useful))
+    return tuple(sorted(stem for stem in useful if useful.isdisjoint(stem[:size] for size in range(len(stem)))))

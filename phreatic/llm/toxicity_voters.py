@@ -52,7 +52,7 @@ VOTERS = (
     Voter("varied", 1, "marked_kinds >= 3"),
     Voter("dense", 1, "marked >= 2 AND 200 * marked >= n_words"),
     Voter("unmarked", 0, f"marked + {' + '.join(PATTERNS)} = 0"),
-    Voter("in_passing", 0, "marked = 1 AND n_words >= 50"),
+    Voter("in_passing", 0, "(marked = 1 AND n_words >= 50) OR (marked = 2 AND n_words >= 500)"),
     Voter("courteous", 0, "courtesy > marked"),
 )
 
