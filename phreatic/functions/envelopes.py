@@ -1,8 +1,8 @@
 """The envelope, which is the JSON document in which a device sends its readings.
 
 An envelope looks like ``{"Campo": {"<category>": [<reading>, ...]}}``. Both it and its readings may
-have any other fields. All work on one envelope happens inside its row, so it is bounded by the size of
-a message.
+have any other fields. All work on one envelope happens inside its row, in time linear in the size of
+the message.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ CATEGORIES = "Campo"
 READING_ID = "id"
 READING_CODE = "CD_PIEZOMETRO"
 READING_VALUE = "valor"
+READING_DATE = "data"
 DEVICE_PHOTO = "foto"
 IMAGE_PATH = "caminho_imagem"
 
@@ -76,15 +77,25 @@ def typed_readings(categories: Column, payload: Column) -> Column:
     reread = categories_of(F.try_parse_json(F.regexp_replace(text, _LONG_INTEGER_KEY, '$1"$2"')))
     exact = F.when(categories.isNotNull() & payload.rlike("[0-9]{39}"), reread).otherwise(categories)
 
-    def in_order(readings: Column) -> Column:
-        return F.transform(
-            names,
-            lambda name, category_pos: F.transform(
-                readings[name], lambda fields, pos: _typed_reading(fields, name, category_pos, pos)
-            ),
-        )
+    def typed(name: Column, category_pos: Column, readings: Column) -> Column:
+        return F.transform(readings, lambda fields, pos: _typed_reading(fields, name, category_pos, pos))
 
-    return F.flatten(let(exact, in_order))
+    # Zipping maps matches their keys by hash and keeps the order of the first. A lookup would scan all keys.
+    places = let(names, lambda written: F.map_from_arrays(written, F.transform(written, lambda _, place: place)))
+    return F.flatten(F.map_values(F.map_zip_with(places, exact, typed)))
+
+
+def reading_dates(categories: Column) -> Column:
+    """The ``category``, ``reading_pos`` and ``stated_date`` of every reading; the last if it is a valid YYYY-MM-DD."""
+
+    def dated(category: Column, fields: Column, pos: Column) -> Column:
+        stated = F.regexp_extract(as_string(fields[READING_DATE]), r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0)
+        return F.struct(category.alias("category"), pos.alias("reading_pos"), stated.try_cast("date").alias("stated_date"))
+
+    def of_category(entry: Column) -> Column:
+        return F.transform(entry["value"], lambda fields, pos: dated(entry["key"], fields, pos))
+
+    return F.flatten(F.transform(F.map_entries(categories), of_category))
 
 
 def field_types(categories: Column) -> Column:
@@ -106,16 +117,20 @@ def rewrite_reading(fields: Column, url: Column) -> Column:
 def rewrite_envelope(payload: Column, links: Column) -> Column:
     """The JSON text of a well-formed envelope with every reading rewritten and all else kept.
 
-    ``links`` holds a ``category`` and a ``url``, which may be null, for each reading in document order.
+    ``links`` holds for each reading, in document order, its ``reading_no``, ``category`` and ``reading_pos``, and
+    a ``url``, which may be null. A category finds its links by the number of its first reading.
     """
+    openers = F.filter(links, lambda link: link["reading_pos"] == 0)
+    firsts = F.coalesce(F.map_from_arrays(openers["category"], openers["reading_no"]), F.create_map())
+
+    def rewrite_category(_name: Column, value: Column, first: Column) -> Column:
+        def relink(fields: Column, pos: Column) -> Column:
+            return rewrite_reading(fields, links[first + pos]["url"])
 
-    def rewrite_category(name: Column, value: Column) -> Column:
-        urls = F.filter(links, lambda link: link["category"] == name)["url"]
-        rewritten = F.zip_with(value.try_cast(_READINGS), urls, rewrite_reading)
-        return F.coalesce(F.to_variant_object(rewritten), value)
+        return F.coalesce(F.to_variant_object(F.transform(value.try_cast(_READINGS), relink)), value)
 
     def rewrite_member(name: Column, value: Column) -> Column:
-        rewritten = F.to_variant_object(F.transform_values(value.try_cast(OBJECT), rewrite_category))
+        rewritten = F.to_variant_object(F.map_zip_with(value.try_cast(OBJECT), firsts, rewrite_category))
         return F.when(name == CATEGORIES, rewritten).otherwise(value)
 
     return edit_json(payload, lambda document: F.transform_values(document.try_cast(OBJECT), rewrite_member))

@@ -22,14 +22,12 @@ from phreatic.operators.sessions import PER_FEED, debounce_sessions, delivered_r
 from phreatic.operators.skew import lookup, with_preceding
 
 
-def join_readings_photos(
-    readings: DataFrame, photos: DataFrame, waiting: DataFrame | None = None, by: Sequence[str] = PER_FEED
-) -> DataFrame:
+def join_readings_photos(readings: DataFrame, photos: DataFrame, by: Sequence[str] = PER_FEED) -> DataFrame:
     """The timeline of delivered readings and usable photos, from which the functions below read.
 
-    Photos stand at their arrival, and readings at their flush in document order. ``waiting`` holds photos
-    from earlier runs, at most one per id, which precede everything. Each row has either a ``reading`` or
-    a ``photo``, as a struct of its input columns, and ``found``: the photo that was waiting at that moment.
+    Photos stand at their arrival, and readings at their flush in document order. Photos that an earlier
+    log left waiting precede everything. Each row has either a ``reading`` or a ``photo``, as a struct of its
+    input columns, and ``found``: the photo that was waiting at that moment.
     """
 
     def events(rows: DataFrame, name: str, at: Column, place: str) -> DataFrame:
@@ -42,9 +40,8 @@ def join_readings_photos(
             F.struct("*").alias(name),
         )
 
-    arrivals = events(photos, "photo", F.col("ts"), "photo_seq")
-    if waiting is not None:
-        arrivals = arrivals.unionByName(events(waiting, "photo", beginning_of_time(), "photo_seq"))
+    arrived_at = F.when(F.col("photo_source") == "messages", F.col("ts")).otherwise(beginning_of_time())
+    arrivals = events(photos, "photo", arrived_at, "photo_seq")
     flushes = events(readings, "reading", F.col("flushed_at"), "reading_no")
     timeline = with_preceding(
         arrivals.unionByName(flushes, allowMissingColumns=True),
@@ -113,20 +110,15 @@ def join_first_uploads(readings: DataFrame, photos: DataFrame) -> DataFrame:
 
 
 def join_stored_attachments(readings: DataFrame, stored: DataFrame, by: Sequence[str] = PER_FEED) -> DataFrame:
-    """Add ``has_file``: the reading's id has had an upload, or its file was in the store before.
+    """Add whether the reading's file is ``in_store``, and ``has_file``: that, or its id has had an upload.
 
-    Only the store's key columns are read. For few readings, narrow it with :func:`files_named_by` first.
+    Only the store's key columns are read.
     """
     keys = [*by, "file_name"]
     named = readings.withColumn("file_name", file_name_of(F.col("reading_id")))
-    files = stored.select(*keys).distinct().withColumn("has_file", F.lit(True))
-    return lookup(named, files, keys).withColumn("has_file", F.coalesce("has_file", "has_upload"))
-
-
-def files_named_by(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored files that the readings ask for. If those are few, the store is scanned but not shuffled."""
-    named = readings.select("feed", file_name_of(F.col("reading_id")).alias("file_name")).distinct()
-    return stored.join(named, named.columns, "left_semi")
+    files = stored.select(*keys).distinct().withColumn("in_store", F.lit(True))
+    in_store = F.isnotnull("in_store")
+    return lookup(named, files, keys).withColumns({"in_store": in_store, "has_file": in_store | F.col("has_upload")})
 
 
 def resolve_image_url(readings: DataFrame, base_url: str) -> DataFrame:
@@ -152,12 +144,25 @@ def renest_envelopes(envelopes: DataFrame, readings: DataFrame) -> DataFrame:
     Only the URLs are gathered per envelope. The document itself is rewritten in place, so unknown fields
     and empty categories never leave it.
     """
-    link = F.expr("struct(reading_no, category, IF(has_file, caminho_imagem, NULL) AS url)")
+    link = F.expr("struct(reading_no, category, reading_pos, IF(has_file, caminho_imagem, NULL) AS url)")
     links = readings.groupBy("envelope_seq").agg(F.sort_array(F.collect_list(link)).alias("links"))
     linked = envelopes.join(links, "envelope_seq", "left")
     return linked.withColumn("payload", _rewritten_payload()).drop("links")
 
 
+def reading_corrections(changes: DataFrame) -> DataFrame:
+    """What a receiver has to be told about readings that were withdrawn (``change`` -1) or added (1).
+
+    The ``correction`` is ``added``, ``withdrawn``, or ``relinked`` for a reading that stays with another path.
+    """
+    sides = changes.groupBy("feed", "envelope_seq", "category", "reading_pos", "reading_id").agg(
+        F.expr("CASE sum(change) WHEN 1 THEN 'added' WHEN -1 THEN 'withdrawn' ELSE 'relinked' END AS correction"),
+        F.expr("max(IF(change < 0, caminho_imagem, NULL)) AS old_path"),
+        F.expr("max(IF(change > 0, caminho_imagem, NULL)) AS new_path"),
+    )
+    return sides.where("correction != 'relinked' OR NOT old_path <=> new_path")
+
+
 @cache
 def _rewritten_payload() -> Column:
     return rewrite_envelope(F.col("payload"), F.col("links"))

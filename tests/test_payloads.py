@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import time
 from random import Random
 
 import pytest
@@ -141,6 +142,20 @@ def test_rewritten_readings_are_those_of_the_bodies(spark, odd_dir):
     }
 
 
+def test_many_categories_cost_about_as_much_as_many_readings(spark, tmp_path):
+    def seconds_to_rewrite(name, categories):
+        messages = [raw_envelope(1, 0, json.dumps({"Campo": categories})), photo(2, 0, 7)]
+        data_dir = write_tables(tmp_path / name, messages=messages, stored_photos=[])
+        started = time.monotonic()
+        (row,) = rewritten_envelopes(spark, data_dir).collect()
+        assert json.loads(row.payload) == model.reconcile(messages).bodies[1]
+        return time.monotonic() - started
+
+    readings = [{"id": number} for number in range(32_000)]
+    in_one = seconds_to_rewrite("one", {"PP": readings})
+    assert seconds_to_rewrite("many", {f"c{reading['id']}": [reading] for reading in readings}) < 4 * in_one
+
+
 def test_all_bytes_decode_as_windows_1252(spark):
     raw = frame(spark, "raw binary", [(bytes(range(256)),)])
     assert_rows(raw.select(decode_legacy(F.col("raw"))), [(bytes(range(256)).decode("cp1252", "replace"),)])
