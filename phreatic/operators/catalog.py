@@ -13,6 +13,11 @@ from phreatic.operators.skew import lookup
 CODE = "cd_piezometro"
 LEGACY_COLUMNS = ("id_piezometro", "nm_piezometro", "tp_piezometro")
 
+CODES_PER_FRAGMENT = 4096
+
+# About the most that the JVM lets one value hold.
+MOST_PAYLOAD_BYTES = 2_000_000_000
+
 # The group of instruments that have no type.
 UNTYPED = "OUTROS"
 
@@ -114,31 +119,41 @@ def with_topic(register: DataFrame, topic_base: str, *levels: str) -> DataFrame:
     return register.withColumn("topic", F.concat_ws("/", F.lit(topic_base), *levels, "type_group"))
 
 
-def group_by_type(catalog: DataFrame, max_bytes: int) -> DataFrame:
-    """One JSON array of records per topic, ordered by code, as ``topic``, ``part`` and ``payload``.
+def group_by_type(catalog: DataFrame) -> DataFrame:
+    """One JSON array of records per topic, ordered by code, as rows of ``topic``, ``fragment`` and ``text``.
 
-    An array has to fit in one message and in one task. So each topic is measured first, and one above
-    ``max_bytes`` is dealt out by code to as many arrays of about that size as it needs. Any other topic
-    has just part 0. The catalog is read twice, so stage one that is costly to compute.
+    A topic's texts, joined in order of ``fragment``, are the array. Each covers a range of
+    ``CODES_PER_FRAGMENT`` codes, so tasks write a topic of any size side by side. The catalog is read twice,
+    so stage one that is costly to compute.
     """
     fields = {name: F.col(name.lower()) for name in RECORD_FIELDS}
     fields["DT_INSPECAO"] = F.concat(F.col("dt_inspecao").cast("string"), F.lit("T00:00:00.000Z"))
-    record = F.struct(*(value.alias(name) for name, value in fields.items()))
-    records = catalog.select("topic", CODE, F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
-    sizes = records.groupBy("topic").agg(F.sum(F.octet_length("json") + 1).alias("n_bytes"))
-    part = F.pmod(F.xxhash64(CODE), F.ceil(F.col("n_bytes") / max_bytes)).cast("int")
-    items = F.array_join(F.sort_array(F.collect_list(F.struct(CODE, "json")))["json"], ",")
+    record = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
+    ends = catalog.groupBy("topic").agg(F.min(CODE).alias("first_code"), F.max(CODE).alias("last_code"))
+    item = F.concat(F.expr(f"IF({CODE} = first_code, '[', ',')"), record, F.expr(f"IF({CODE} = last_code, ']', '')"))
+    in_order = F.sort_array(F.collect_list(F.struct(CODE, item.alias("item"))))
     return (
-        lookup(records, sizes, ["topic"], "inner")
-        .groupBy("topic", part.alias("part"))
-        .agg(F.concat(F.lit("["), items, F.lit("]")).alias("payload"))
+        lookup(catalog, ends, ["topic"], "inner")
+        .groupBy("topic", F.expr(f"{CODE} div {CODES_PER_FRAGMENT} AS fragment"))
+        .agg(F.array_join(in_order["item"], "").alias("text"))
     )
 
 
-def ungroup_records(topics: DataFrame) -> DataFrame:
-    """The inverse of :func:`group_by_type`: one row per record, with its ``topic``."""
+def join_fragments(fragments: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``topic`` with its whole ``payload``. Computing it fails for a topic that no row can hold."""
+    sizes = fragments.groupBy("topic").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
+    complaint = F.format_string("topic %s has %d bytes, too many for one row; read its fragments", "topic", "n_bytes")
+    text = F.when(F.col("n_bytes") > MOST_PAYLOAD_BYTES, F.raise_error(complaint)).otherwise(F.col("text"))
+    checked = lookup(fragments, sizes, ["topic"], "inner").withColumn("text", text)
+    in_order = F.sort_array(F.collect_list(F.struct("fragment", "text")))
+    return checked.groupBy("topic", *carried).agg(F.array_join(in_order["text"], "").alias("payload"))
+
+
+def ungroup_records(fragments: DataFrame) -> DataFrame:
+    """The inverse of :func:`group_by_type`: one row per record, with its ``topic``. No topic is gathered."""
     record = ", ".join(f"{name} {json_type}" for name, json_type in RECORD_FIELDS.items())
-    records = topics.select("topic", F.inline(F.from_json("payload", f"array<struct<{record}>>")))
+    items = F.concat(F.lit("["), F.btrim("text", F.lit("[,]")), F.lit("]"))
+    records = fragments.select("topic", F.inline(F.from_json(items, f"array<struct<{record}>>")))
     return records.toDF(*(name.lower() for name in records.columns)).withColumn(
         "dt_inspecao", F.substring_index("dt_inspecao", "T", 1).try_cast("date")
     )

@@ -16,9 +16,6 @@ _SPLIT_BYTES = 4 * 1024 * 1024
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
-# A table of up to this many rows, such as most micro-batches, has no key that is worth cutting.
-SMALL_TABLE_ROWS = 50_000
-
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``summary`` with one row per key.
@@ -64,19 +61,8 @@ def with_preceding(
     aggregates = [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
     aggregates += [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
 
-    def over_earlier(group: Sequence[str]) -> dict[str, Column]:
-        in_order = Window.partitionBy(*group).orderBy(*order)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        columns = {name: total(value).over(earlier) for name, value, total, _ in aggregates}
-        return columns | {"is_last": F.lead(F.lit(0)).over(in_order).isNull()}
-
     rows = stage(rows, "ordered")
-    n_rows = rows.count()
-    if keys and n_rows <= SMALL_TABLE_ROWS:
-        columns = over_earlier(keys)
-        return rows.withColumns(columns | {name: F.zeroifnull(columns[name]) for name in sums or ()})
-
-    whole, cut = _slice(rows, n_rows, keys, order)
+    whole, cut = _slice(rows, rows.count(), keys, order)
     across = Window.partitionBy(*keys).orderBy("slice")
     earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -89,9 +75,10 @@ def with_preceding(
             *(total(name).over(earlier_slices).alias(name) for name, _, total, _ in aggregates),
         )
     )
-    within = over_earlier([*keys, "slice"])
-    columns = {name: merge(F.col(name), within[name]) for name, _, _, merge in aggregates}
-    columns["is_last"] = within["is_last"] & F.isnull("next_slice")
+    within = Window.partitionBy(*keys, "slice").orderBy(*order)
+    earlier_rows = within.rowsBetween(Window.unboundedPreceding, -1)
+    columns = {name: merge(F.col(name), total(value).over(earlier_rows)) for name, value, total, merge in aggregates}
+    columns["is_last"] = F.lead(F.lit(0)).over(within).isNull() & F.isnull("next_slice")
     joined = whole.join(F.broadcast(carried), [*keys, "slice"], "left")
     return joined.withColumns(columns).drop("slice", "next_slice")
 

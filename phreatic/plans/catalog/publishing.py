@@ -35,7 +35,7 @@ def catalog_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DE
     If an input cannot be read, the job fails and the topics stay as they were.
     """
     target = RetainedTopics(spark, f"{output_folder(spark, settings)}/topics")
-    return ungroup_records(_publish(catalog_records(spark, data_dir, settings), target, settings))
+    return ungroup_records(publish_catalog(catalog_records(spark, data_dir, settings), target))
 
 
 def catalog_all_companies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,7 +43,7 @@ def catalog_all_companies(spark: SparkSession, data_dir: str, settings: Settings
     instruments = read_active(spark, data_dir, settings).where("cd_empresa IS NOT NULL")
     catalog = latest_reading(instruments, read_measurements(spark, data_dir))
     target = RetainedTopics(spark, f"{output_folder(spark, settings)}/company_topics")
-    written = _publish(with_topic(catalog, settings.topic_base, "cd_empresa"), target, settings)
+    written = publish_catalog(with_topic(catalog, settings.topic_base, "cd_empresa"), target)
     return (
         ungroup_records(written)
         .groupBy("cd_empresa", "topic")
@@ -62,15 +62,15 @@ def catalog_republish(spark: SparkSession, data_dir: str, settings: Settings = D
     """Refresh the catalog on top of what the broker retains, and return every topic afterwards.
 
     The ``action`` is ``created``, ``replaced``, or ``kept`` for the topic of a type that has vanished. The
-    counts are null for a payload that is no JSON array. An oversized topic has one row per part.
+    counts are null for a payload that is no JSON array.
     """
-    catalog = stage(catalog_records(spark, data_dir, settings), "catalog")
-    target = RetainedTopics(spark, f"{output_folder(spark, settings)}/topics")
-    target.seed(read_table(spark, data_dir, "retained_topics"))
-    run = target.publish(group_by_type(catalog, settings.max_topic_bytes))
+    catalog, folder = stage(catalog_records(spark, data_dir, settings), "catalog"), output_folder(spark, settings)
+    target, on_broker = RetainedTopics(spark, f"{folder}/topics"), read_table(spark, data_dir, "retained_topics")
+    earlier = target.read().select("topic").union(on_broker.select("topic"))
+    target.publish(group_by_type(catalog), on_broker)
     return (
-        target.read_run(run)
-        .join(target.read(before=run).selectExpr("topic", "true AS existed").distinct(), "topic", "left")
+        target.payloads()
+        .join(earlier.selectExpr("topic", "true AS existed").distinct(), "topic", "left")
         .join(catalog.selectExpr("topic", "true AS refreshed").distinct(), "topic", "left")
         .withColumn("records", _retained_records())
         .select(
@@ -116,10 +116,10 @@ def catalog_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     )
 
 
-def _publish(catalog: DataFrame, target: RetainedTopics, settings: Settings) -> DataFrame:
-    """Publish a catalog, and return its topics as they were written."""
+def publish_catalog(catalog: DataFrame, target: RetainedTopics) -> DataFrame:
+    """Publish a catalog, and return the fragments of its topics as they were written."""
     catalog = stage(catalog, "catalog")
-    run = target.publish(group_by_type(catalog, settings.max_topic_bytes))
+    run = target.publish(group_by_type(catalog))
     return target.read_run(run).join(catalog.select("topic").distinct(), "topic", "left_semi")
 
 

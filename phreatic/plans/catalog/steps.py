@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phreatic.operators.catalog import group_by_type, latest_inspection_date
+from phreatic.operators.catalog import group_by_type, join_fragments, latest_inspection_date
 from phreatic.plans.catalog.publishing import catalog_records
 from phreatic.plans.inputs import read_catalog_instruments
 from phreatic.settings import DEFAULTS, Settings
@@ -24,4 +24,4 @@ def last_inspection_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_payloads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the JSON array that a refresh would publish under each topic."""
-    return group_by_type(stage(catalog_records(spark, data_dir, settings), "catalog"), settings.max_topic_bytes)
+    return join_fragments(group_by_type(stage(catalog_records(spark, data_dir, settings), "catalog")))

@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.clock import from_instant
+from phreatic.operators.catalog import join_fragments
 from phreatic.storage.tables import Snapshot
 
 
 class RetainedTopics(Snapshot):
-    """Payloads by ``topic`` and ``part``. A refresh shows whole or not at all."""
+    """A topic's one payload is its ``text`` rows joined in order of ``fragment``. A refresh shows whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "topic string, part int, payload string, published_at timestamp_ntz")
-
-    def seed(self, rows: DataFrame) -> None:
-        """Start from what the broker already holds."""
-        super().seed(rows.withColumn("part", F.lit(0)))
-
-    def publish(self, topics: DataFrame) -> int:
-        """Replace the given topics, and return the run. As on a broker, all others stay as they are."""
-        kept = self.read().join(topics.select("topic"), "topic", "left_anti")
-        return self.replace(kept.unionByName(topics.withColumn("published_at", from_instant(F.now()))))
+        super().__init__(spark, path, "topic string, fragment bigint, text string, published_at timestamp_ntz")
+
+    def publish(self, fragments: DataFrame, on_broker: DataFrame | None = None) -> int:
+        """Replace the topics of ``fragments``, and return the run. As on a broker, all others stay as they are.
+
+        ``on_broker`` is a ``retained_topics`` table, whose topics are taken over if this one lacks them.
+        """
+        held = self.read()
+        if on_broker is not None:
+            whole = on_broker.selectExpr("topic", "0L AS fragment", "payload AS text", "published_at")
+            held = held.unionByName(whole.join(held.select("topic"), "topic", "left_anti"))
+        kept = held.join(fragments.select("topic").distinct(), "topic", "left_anti")
+        return self.replace(kept.unionByName(fragments.withColumn("published_at", from_instant(F.now()))))
+
+    def payloads(self) -> DataFrame:
+        """One row per topic, in the form of the ``retained_topics`` table."""
+        return join_fragments(self.read(), "published_at")

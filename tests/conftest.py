@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -57,9 +59,3 @@ def data_dir(request):
 def settings(tmp_path):
     """Default settings with an output folder that lasts for the test. Its name needs escaping."""
     return Settings(output_dir=str(tmp_path / "out put"))
-
-
-@pytest.fixture
-def cut_hot_keys(monkeypatch):
-    """Treat small tables as large ones are treated."""
-    monkeypatch.setattr("phreatic.operators.skew.SMALL_TABLE_ROWS", 0)
