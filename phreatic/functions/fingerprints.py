@@ -1,77 +1,44 @@
-"""Perceptual fingerprints of JPEG photos, which survive resizing and recompression.
+"""Perceptual fingerprints of pictures, which survive resizing and recompression.
 
-A JPEG stores the mean brightness of every 8 by 8 block. Those means are a thumbnail, and the signs of
-its lowest cosine frequencies are the fingerprint, so no pixel has to be reconstructed.
+A fingerprint is the signs of the lowest cosine frequencies of the picture's brightness.
 """
 
 from __future__ import annotations
 
-import re
-import struct
-from bisect import bisect_right
-from itertools import accumulate
-from math import ceil
-from typing import NamedTuple
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from phreatic.functions.images import (
-    FRAME_MARKERS,
-    HUFFMAN_MARKER,
-    JPEG_START,
-    RESTART_INTERVAL_MARKER,
-    SCAN_MARKER,
-    jpeg_segments,
-)
-
 _FREQUENCIES = 8
 DOUBTFUL_BITS = 6
 
+# The shares of blue, green and red in brightness, from ITU-R BT.601.
+_LUMA = np.array([0.114, 0.587, 0.299], np.float32)
 
-class _Code(NamedTuple):
-    """A Huffman code: per symbol its length, and where its range of 16-bit prefixes ends."""
-
-    symbols: bytes
-    lengths: list[int]
-    limits: list[int]
-
-
-class _Block(NamedTuple):
-    """One block of the unit that repeats through a scan. A progressive file's first scan has no details."""
 
-    is_brightness: bool
-    mean_code: _Code
-    detail_code: _Code | None
-
-
-def fingerprints(content: Column) -> Column:
-    """The 63-bit fingerprints that a photo may have, the likeliest first.
+def fingerprints(image: Column) -> Column:
+    """The 63-bit fingerprints that a decoded image of Spark's image source may have, the likeliest first.
 
     Editing flips the bits whose frequencies are weakest, so the array holds every setting of the
     :data:`DOUBTFUL_BITS` weakest. Versions of one picture then share an element. The array is empty for a
-    file that is no readable JPEG, and for a picture that is too small or too plain to recognize.
+    picture that is too plain to recognize.
     """
 
-    @F.pandas_udf("array<bigint>")
-    def variants(files: pd.Series) -> pd.Series:
-        return pd.Series([_variants(data) for data in files], dtype=object)
+    def variants(heights: pa.Array, widths: pa.Array, contents: pa.Array) -> pa.Array:
+        images = zip(heights.to_pylist(), widths.to_pylist(), contents)
+        pictures = (np.frombuffer(data.as_buffer(), np.uint8).reshape(height, width, -1) for height, width, data in images)
+        return pa.array(list(map(_variants, pictures)), pa.list_(pa.int64()))
 
-    return variants(content)
+    return F.arrow_udf(variants, "array<bigint>")(image["height"], image["width"], image["data"])
 
 
-def _variants(data: bytes) -> list[int]:
-    try:
-        means, rows, columns = _block_means(data)
-    except (LookupError, ValueError, ZeroDivisionError, struct.error):
-        return []
-    if min(means.shape) < _FREQUENCIES:
-        return []
-    spectrum = (_cosines(rows) @ (means - means.mean()) @ _cosines(columns).T).ravel()[1:]
+def _variants(pixels: np.ndarray) -> list[int]:
+    height, width, n_channels = pixels.shape
+    brightness = pixels[:, :, 0] if n_channels == 1 else np.einsum("yxc,c->yx", pixels[:, :, :3], _LUMA)
+    spectrum = (_cosines(height) @ brightness @ _cosines(width).T).ravel()[1:]
     strength = np.abs(spectrum)
-    if np.median(strength) <= 1e-6 * strength.max():
+    if np.median(strength) <= 1e-6:
         return []
     found = [sum(1 << int(bit) for bit in np.flatnonzero(spectrum > 0))]
     for bit in np.argsort(strength, kind="stable")[:DOUBTFUL_BITS]:
@@ -79,74 +46,7 @@ def _variants(data: bytes) -> list[int]:
     return found
 
 
-def _cosines(extent: float) -> np.ndarray:
-    """Each low cosine integrated over each block of an axis whose last block may be partial."""
-    edges = np.minimum(np.arange(ceil(extent) + 1) / extent, 1)
+def _cosines(n_pixels: int) -> np.ndarray:
+    """Each low cosine integrated over each pixel of an axis, so that the picture's size does not matter."""
+    edges = np.linspace(0, 1, n_pixels + 1)
     return np.diff(edges * np.sinc(np.outer(np.arange(_FREQUENCIES), edges)))
-
-
-def _headers(data: bytes) -> tuple[dict[int, bytes], dict[int, _Code], bytes]:
-    """The segment bodies by marker, with any frame under the first kind; the codes by id; and the scan."""
-    bodies, codes, end = {}, {}, 0
-    for marker, body, end in jpeg_segments(data if data.startswith(JPEG_START) else b""):
-        bodies[FRAME_MARKERS[0] if marker in FRAME_MARKERS else marker] = body
-        while marker == HUFFMAN_MARKER and body:
-            lengths = [length for length, count in enumerate(body[1:17], 1) for _ in range(count)]
-            limits = list(accumulate(1 << (16 - length) for length in lengths))
-            codes[body[0]] = _Code(body[17 : 17 + len(lengths)], lengths, limits)
-            body = body[17 + len(lengths) :]
-    return bodies, codes, data[end:]
-
-
-def _block_means(data: bytes) -> tuple[np.ndarray, float, float]:
-    """The brightness of each block up to a common factor, and the picture's height and width in blocks."""
-    bodies, codes, scan = _headers(data)
-    frame, selection = bodies[FRAME_MARKERS[0]], bodies[SCAN_MARKER]
-    rows, columns = (pixels / 8 for pixels in struct.unpack_from(">HH", frame, 1))
-    n_components, has_details = selection[0], selection[-2] > 0
-    sampling = {frame[at]: divmod(frame[at + 1], 16) if n_components > 1 else (1, 1) for at in range(6, len(frame), 3)}
-
-    unit = []
-    for at in range(1, 2 * n_components, 2):
-        (wide, high), (mean_id, detail_id) = sampling[selection[at]], divmod(selection[at + 1], 16)
-        unit += [_Block(at == 1, codes[mean_id], codes[16 + detail_id] if has_details else None)] * (wide * high)
-
-    wide, high = sampling[selection[1]]
-    across, down = ceil(columns / wide), ceil(rows / high)
-    per_restart = int.from_bytes(bodies.get(RESTART_INTERVAL_MARKER, b"")) or across * down
-    means = []
-    for done, coded in zip(range(0, across * down, per_restart), re.split(rb"\xff[\xd0-\xd7]", scan)):
-        means += _decode_means(coded.replace(b"\xff\x00", b"\xff"), unit, min(per_restart, across * down - done))
-    grid = np.array(means, float).reshape(down, across, high, wide).swapaxes(1, 2).reshape(down * high, -1)
-    return grid[: ceil(rows), : ceil(columns)], rows, columns
-
-
-def _decode_means(coded: bytes, unit: list[_Block], n_units: int) -> list[int]:
-    """The first coefficient of each brightness block in the part of a scan between two restart markers."""
-    padded, position = coded + bytes(5), 0
-
-    def read(code: _Code) -> tuple[int, int]:
-        """The next symbol, and the signed number that follows it."""
-        nonlocal position
-        if position >= 8 * len(coded):
-            raise ValueError("the scan is cut off")
-        ahead = (int.from_bytes(padded[position // 8 : position // 8 + 5]) >> (8 - position % 8)) & 0xFFFFFFFF
-        index = bisect_right(code.limits, ahead >> 16)
-        symbol, length = code.symbols[index], code.lengths[index]
-        size = symbol % 16
-        position += length + size
-        span = 1 << size
-        bits = (ahead >> (32 - length - size)) % span
-        return symbol, bits if 2 * bits >= span else bits + 1 - span
-
-    means, level = [], 0
-    for _ in range(n_units):
-        for block in unit:
-            step = read(block.mean_code)[1]
-            if block.is_brightness:
-                level += step
-                means.append(level)
-            n_read = 1
-            while block.detail_code and n_read < 64 and (symbol := read(block.detail_code)[0]):
-                n_read += symbol // 16 + 1
-    return means

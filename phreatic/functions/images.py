@@ -16,9 +16,10 @@ PNG_START = bytes.fromhex("89 50 4E 47 0D 0A 1A 0A")
 
 # JPEG markers, from ITU-T T.81.
 FRAME_MARKERS = (0xC0, 0xC1, 0xC2)
-HUFFMAN_MARKER = 0xC4
 SCAN_MARKER = 0xDA
-RESTART_INTERVAL_MARKER = 0xDD
+
+# Spark's image decoder fails the job on a picture that takes a gigabyte, at up to four bytes per pixel.
+MOST_PIXELS = 250_000_000 - 1
 
 
 def image_format(content: Column) -> Column:
@@ -32,6 +33,14 @@ def image_format(content: Column) -> Column:
     )
 
 
+def decoding_obstacle(content: Column) -> Column:
+    """Why a file cannot go to the decoder: ``too_large``, or an :func:`image_format` that is no whole picture."""
+    kind, frame = image_format(content), jpeg_dimensions(content)
+    png_width, png_height = (F.conv(F.hex(F.substring(content, at, 4)), 16, 10).try_cast("double") for at in (17, 21))
+    n_pixels = F.when(kind == "png", png_width * png_height).otherwise(frame["width"].cast("double") * frame["height"])
+    return F.when(~kind.isin("jpeg", "png"), kind).when(n_pixels > MOST_PIXELS, "too_large")
+
+
 def jpeg_dimensions(content: Column) -> Column:
     """A struct of the ``width`` and ``height`` in a JPEG's own frame header, both null without one."""
 
@@ -42,8 +51,8 @@ def jpeg_dimensions(content: Column) -> Column:
     return dimensions(F.when(_starts_as_jpeg(content), content))
 
 
-def jpeg_segments(data: bytes) -> Iterator[tuple[int, bytes, int]]:
-    """The marker, body and end offset of each segment, up to the first scan or a break in the chain."""
+def _segments(data: bytes) -> Iterator[tuple[int, bytes]]:
+    """The marker and body of each segment of a JPEG, up to the first scan or a break in the chain."""
     at = 2
     while at + 4 <= len(data) and data[at] == 0xFF:
         marker, length = struct.unpack_from(">BH", data, at + 1)
@@ -52,7 +61,7 @@ def jpeg_segments(data: bytes) -> Iterator[tuple[int, bytes, int]]:
             continue
         if length < 2:
             return
-        yield marker, data[at + 4 : at + 2 + length], at + 2 + length
+        yield marker, data[at + 4 : at + 2 + length]
         if marker == SCAN_MARKER:
             return
         at += 2 + length
@@ -63,7 +72,7 @@ def _starts_as_jpeg(content: Column) -> Column:
 
 
 def _dimensions(data: bytes) -> tuple[int | None, int | None]:
-    frame = next((body for marker, body, _ in jpeg_segments(data) if marker in FRAME_MARKERS), b"")
+    frame = next((body for marker, body in _segments(data) if marker in FRAME_MARKERS), b"")
     if len(frame) < 5:
         return None, None
     height, width = struct.unpack_from(">HH", frame, 1)

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.fingerprints import fingerprints
+from phreatic.functions.images import decoding_obstacle
 from phreatic.functions.photos import digest_of
 from phreatic.operators.catalog import CODE
 from phreatic.operators.components import groups_by_shared_keys
 from phreatic.operators.skew import lookup, spread
 from phreatic.plans.inputs import read_audited_files
+from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.photo_store import FILE_KEY
+from phreatic.sources.images import describe_images
 from phreatic.sources.tables import read_table
-from phreatic.storage.scratch import stage
+from phreatic.storage.scratch import output_folder, stage
+from phreatic.storage.tables import Snapshot
 
 
 def duplicate_photos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,28 +25,40 @@ def duplicate_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The oldest copy ``is_original``. More than one of ``n_instruments`` means reused evidence.
     """
-    files = stage(_digested_files(spark, data_dir).drop("content"), "digests")
+    stored = spread(read_table(spark, data_dir, "stored_photos").where("length(content) > 0"))
+    files = stage(stored.withColumn("sha256", digest_of(F.col("content"))).drop("content"), "digests")
     return _in_groups(files, read_audited_files(spark, data_dir), "sha256").selectExpr(
         *FILE_KEY, "sha256", "n_files AS n_copies", "is_original", "n_instruments"
     )
 
 
-def similar_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files that show the same picture as another, even if resized or recompressed.
+def similar_photos(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the files that show the same picture as another, even if resized, recompressed or converted.
 
-    Contents that share a fingerprint are linked, and a picture is all that links connect, so no pair of
-    photos is ever compared. A file without fingerprints is grouped with its exact copies only. Each row
-    names the picture's oldest file and the ``distance`` from it in bits, and counts the picture's files,
-    its distinct contents and the instruments for which it was audited.
+    Each distinct content is decoded once, on the JVM. Contents that share a fingerprint are linked, and a picture
+    is all that links connect, so no pair of photos is ever compared. Each row names the picture's oldest file
+    and the ``distance`` from it in bits, and counts the picture's files, its distinct contents and the
+    instruments for which it was audited. A file without a fingerprint is grouped with its exact copies only,
+    and listed with the reason in the table ``unrecognized_photos``.
     """
-    files = _digested_files(spark, data_dir).withColumn("fingerprints", fingerprints(F.col("content")))
-    files = stage(files.drop("content"), "fingerprints")
-    candidates = files.select("sha256", F.explode("fingerprints").alias("fingerprint"))
-    linked = lookup(
-        files.withColumn("fingerprint", F.get("fingerprints", 0)).drop("fingerprints"),
-        groups_by_shared_keys(candidates, "sha256", ["fingerprint"]),
-        ["sha256"],
+    stored = spread(read_table(spark, data_dir, "stored_photos"))
+    content = F.col("content")
+    stored = stored.withColumns({"sha256": digest_of(content), "obstacle": decoding_obstacle(content)})
+    files = stage(stored.drop("content"), "digests")
+    decodable = stored.where("obstacle IS NULL").select("sha256", "content")
+    decoded = describe_images(decodable, fingerprints(F.col("image")).alias("fingerprints"))
+
+    likeliest = decoded.selectExpr("sha256", "get(fingerprints, 0) AS fingerprint", "true AS is_decoded")
+    files = lookup(files, likeliest, ["sha256"])
+    reason = F.expr("coalesce(obstacle, IF(is_decoded, 'featureless', 'undecodable'))")
+    unrecognized = f"{output_folder(spark, settings)}/unrecognized_photos"
+    Snapshot(spark, unrecognized, "feed string, file_name string, reason string").replace(
+        files.where("fingerprint IS NULL").withColumn("reason", reason)
     )
+
+    candidates = decoded.select("sha256", F.explode("fingerprints").alias("fingerprint"))
+    roots = groups_by_shared_keys(candidates, "sha256", ["fingerprint"])
+    linked = lookup(files.where("NOT obstacle <=> 'empty'").drop("obstacle", "is_decoded"), roots, ["sha256"])
     pictures = stage(linked.withColumn("picture", F.coalesce("root", "sha256")), "pictures")
     return _in_groups(pictures, read_audited_files(spark, data_dir), "picture").selectExpr(
         *FILE_KEY,
@@ -53,11 +69,6 @@ def similar_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _digested_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = read_table(spark, data_dir, "stored_photos").where("length(content) > 0")
-    return spread(stored).withColumn("sha256", digest_of(F.col("content")))
-
-
 def _in_groups(files: DataFrame, audit: DataFrame, group: str) -> DataFrame:
     """The files that are not alone in their group, with the group's figures and its ``original``."""
     by_age = ["modified_at", *FILE_KEY]

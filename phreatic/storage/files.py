@@ -4,13 +4,35 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import cache
+from types import SimpleNamespace
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _gateway(context: SparkContext) -> SimpleNamespace:
+    """The Hadoop calls that PySpark does not wrap. Finding one takes several round trips, so it is done once."""
+    jvm = context._jvm
+    return SimpleNamespace(
+        configuration=context._jsc.hadoopConfiguration(),
+        path=jvm.org.apache.hadoop.fs.Path,
+        paths_of=jvm.org.apache.hadoop.fs.FileUtil.stat2Paths,
+        wrap=jvm.scala.Predef.genericWrapArray,
+    )
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    hadoop = _gateway(spark.sparkContext)
+    location = hadoop.path(path)
+    return location.getFileSystem(hadoop.configuration), location
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme and authority that Spark would give it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def escape_glob(path: str) -> str:
@@ -25,8 +47,8 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     if not found:
         return []
     # Joined on the JVM, since fetching the paths one by one costs a call each.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+    hadoop = _gateway(spark.sparkContext)
+    return sorted(hadoop.wrap(hadoop.paths_of(found)).mkString("\0").split("\0"))
 
 
 class TransientFolder:
@@ -34,6 +56,7 @@ class TransientFolder:
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.path = f"{parent}/phreatic-{uuid.uuid4().hex}"
+        self.uri = qualify(spark, self.path)
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

@@ -1,8 +1,9 @@
-"""A minimal JPEG writer and made-up pictures, for testing code that reads JPEG files."""
+"""Minimal JPEG and PNG writers and made-up pictures, for testing code that reads image files."""
 
 from __future__ import annotations
 
 import struct
+import zlib
 
 import numpy as np
 
@@ -63,6 +64,17 @@ def encode(
     )
 
 
+def encode_png(pixels: np.ndarray) -> bytes:
+    """A grey picture as a PNG file."""
+
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return len(body).to_bytes(4) + kind + body + zlib.crc32(kind + body).to_bytes(4)
+
+    header = struct.pack(">IIBBBBB", *pixels.shape[::-1], 8, 0, 0, 0, 0)
+    lines = np.insert(pixels.astype(np.uint8), 0, 0, axis=1).tobytes()
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(lines)) + chunk(b"IEND", b"")
+
+
 def _block_bits(coefficients: list[int], mean_only: bool) -> str:
     bits, run = _coded(_MEAN_SYMBOLS, 0, coefficients[0]), 0
     for value in [] if mean_only else coefficients[1:]:

@@ -10,7 +10,7 @@ from phreatic.plans.photos.audit import audit_backfill, audit_url_migration
 from phreatic.plans.photos.reuse import duplicate_photos, similar_photos
 from phreatic.plans.photos.store import late_photo_repair, photo_folder_scan, photo_format_check
 from phreatic.sinks.photo_store import PhotoStore
-from tests.support.jpeg import encode, picture, segment
+from tests.support.jpeg import encode, encode_png, picture, segment
 from tests.support.tables import URL, assert_rows, at, envelope, photo, read_rows, write_tables
 
 
@@ -72,6 +72,27 @@ def test_versions_of_a_picture_are_grouped_and_different_pictures_are_not(spark,
     assert_rows(found.where("distance <= 8").drop("distance"), expected)
 
 
+def test_a_png_and_a_thumbnail_join_their_original_and_unreadable_files_are_listed(spark, tmp_path, settings):
+    versions = {
+        "original": encode(picture(3, 320, 240)),
+        "converted": encode_png(picture(3, 200, 150)),
+        "thumbnail": encode(picture(3, 48, 36), colour=True),
+    }
+    unrecognized = {
+        "empty": b"",
+        "other": b"no image",
+        "cut_jpeg": versions["original"][:-40],
+        "undecodable": versions["converted"][:60],
+        "featureless": encode_png(np.full((9, 9), 200)),
+        "too_large": versions["converted"][:16] + struct.pack(">II", 10**5, 10**5),
+    }
+    stored = [("a", name, content, at(age)) for age, (name, content) in enumerate((versions | unrecognized).items())]
+    found = similar_photos(spark, write_tables(tmp_path / "data", stored_photos=stored, photo_audit=[]), settings)
+    assert_rows(found.select("file_name", "original_file_name"), [(name, "original") for name in versions])
+    listed = spark.read.parquet(f"{settings.output_dir}/unrecognized_photos")
+    assert_rows(listed.select("file_name", "reason"), [(reason, reason) for reason in unrecognized])
+
+
 def test_exact_copies_are_among_the_similar_photos(spark, sample_dir):
     keys = ["feed", "file_name"]
     assert duplicate_photos(spark, sample_dir).join(similar_photos(spark, sample_dir), keys, "left_anti").isEmpty()
