@@ -18,7 +18,7 @@ from phreatic.session import build_session
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.webhook import Webhook
 from phreatic.sources.json_lines import stream_lines
-from phreatic.sources.relational import Database, ExtractFiles
+from phreatic.sources.relational import ExtractFiles
 from phreatic.sources.tables import read_table, stream_table
 from phreatic.storage.files import glob
 from phreatic.streaming import alerts, monitors, reconcile
@@ -56,6 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = replace(settings, output_dir=args.output or settings.output_dir)
     if args.command != "run" and not settings.output_dir:
         raise SystemExit(f"{args.command} needs --output, or output_dir in the settings")
+    if not args.data and not (args.command == "load" and settings.source_database):
+        raise SystemExit(f"{args.command} needs --data")
     args.action(build_session(args.master), settings, args)
 
 
@@ -66,7 +68,7 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
 
 
 def _load(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    source = Database(args.data) if args.data.startswith("jdbc:") else ExtractFiles(args.data)
+    source = ExtractFiles(args.data) if args.data else settings.source_database
     _report(load_relational(spark, source, settings.output_dir), args.result)
 
 
@@ -94,8 +96,7 @@ def _stream_job(spark: SparkSession, settings: Settings, args: argparse.Namespac
         case "ingest_messages":
             return job(stream_lines(spark, args.data), folder, settings)
         case "reconcile_stream" | "reconcile_on_the_clock":
-            reconciler = Reconciler(spark, folder, settings)
-            reconciler.store.seed(read_table(spark, args.data, "stored_photos"))
+            reconciler = Reconciler.for_site(spark, args.data, settings)
             messages = subscribed_messages(growing("messages"), settings.subscriptions)
             return job(timed(messages), reconciler, Webhook.configured(spark, folder, settings))
         case "live_catalog":
@@ -117,7 +118,7 @@ def _report(result: DataFrame, path: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder of the input; for load, also a JDBC URL")
+    common.add_argument("--data", help="folder of the input; without it, load reads the settings' source_database")
     common.add_argument("--output", help="folder for the tables that the job keeps")
     common.add_argument("--result", help="new folder for the result as Parquet; without it the top is shown")
     common.add_argument("--settings", help="TOML file with settings")

@@ -22,7 +22,7 @@ def beginning_of_time() -> Column:
 
 
 def duration_text(duration: timedelta) -> str:
-    """A duration as watermarks and windows take it."""
+    """A duration as triggers and interval literals take it."""
     return f"{duration // _MICROSECOND} microseconds"
 
 
@@ -47,11 +47,6 @@ def millis_between(start: Column, end: Column) -> Column:
     return F.call_function("div", micros - F.pmod(micros, 1000), F.lit(1000))
 
 
-def as_instant(ts: Column) -> Column:
-    """The same moment as a zoned timestamp, the only type that watermarks accept."""
-    return F.timestamp_micros(micros_between(moment(_UNIX_EPOCH), ts))
-
-
 def from_instant(instant: Column) -> Column:
-    """The inverse of :func:`as_instant`."""
+    """A zoned timestamp as the same moment in UTC."""
     return moment(_UNIX_EPOCH) + F.unix_micros(instant) * interval(_MICROSECOND)

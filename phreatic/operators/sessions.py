@@ -8,7 +8,7 @@ per feed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,9 @@ from phreatic.operators.skew import with_preceding
 PER_FEED = ("feed",)
 BLOCK_BITS = 16
 
+# By name, a value of each message and the aggregate that combines such values, and their totals too.
+Measures = Mapping[str, tuple[Column, Callable[[Column | str], Column]]]
+
 
 def debounce_sessions(parsed: DataFrame, gap: timedelta | Column, by: Sequence[str] = PER_FEED) -> DataFrame:
     """One row per session of accepted messages. A pause of exactly ``gap`` does not end a session.
@@ -28,21 +31,22 @@ def debounce_sessions(parsed: DataFrame, gap: timedelta | Column, by: Sequence[s
     The columns are ``by``, ``started_at``, ``ended_at``, ``flushed_at`` and ``envelope_seq``. That is the
     session's last envelope, which replaces the earlier ones whatever its shape, or null without one.
     """
-    gap = interval(gap)
-    envelope = F.when(F.col("kind") == "readings", F.struct("ts", "seq"))
-    cells = (
-        accepted(parsed)
-        .groupBy(*by, time_cell(F.col("ts"), gap))
-        .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.max(envelope).alias("last"))
-    )
-    last = F.max("last").alias("last")
-    started_at, ended_at = F.col("started_at"), F.col("ended_at")
-    pieces = merge_spans(cells.withColumn("block", _block(started_at, gap)), [*by, "block"], gap, last)
-    is_complete = _block(started_at - gap, gap) == _block(ended_at + gap, gap)
-    apart = pieces.withColumn("apart", F.when(is_complete, started_at))
-    return merge_spans(apart, [*by, "apart"], gap, last).select(
-        *by, started_at, ended_at, (ended_at + gap).alias("flushed_at"), F.col("last.seq").alias("envelope_seq")
-    )
+    measures = {"last": (F.when(F.col("kind") == "readings", F.struct("ts", "seq")), F.max)}
+    return _merge_blocks(_cells(parsed, interval(gap), by, measures), interval(gap), by, measures).drop("last")
+
+
+def extend_sessions(sessions: DataFrame, parsed: DataFrame, gap: timedelta, measures: Measures) -> DataFrame:
+    """Like :func:`debounce_sessions`, for earlier ``sessions`` together with further messages of any time.
+
+    Sessions have a column for each of the ``measures``, among which ``last`` must be their last envelope.
+    """
+    width = interval(gap)
+    first_block = _block(F.col("started_at"), width)
+    # A session takes part in every block that it spans, but its measures count in the first only.
+    spans = sessions.withColumn("block", F.explode(F.sequence(first_block, _block(F.col("ended_at"), width))))
+    spans = spans.withColumns({name: F.when(F.col("block") == first_block, F.col(name)) for name in measures})
+    cells = _cells(parsed, width, PER_FEED, measures)
+    return _merge_blocks(cells.union(spans.select(*cells.columns)), width, PER_FEED, measures)
 
 
 def merge_spans(
@@ -115,5 +119,22 @@ def with_reject_reason(parsed: DataFrame, sessions: DataFrame) -> DataFrame:
     return parsed.join(winners, "seq", "left").withColumn("reject_reason", reason)
 
 
+def _cells(parsed: DataFrame, gap: Column, by: Sequence[str], measures: Measures) -> DataFrame:
+    totals = (total(value).alias(name) for name, (value, total) in measures.items())
+    cells = accepted(parsed).groupBy(*by, time_cell(F.col("ts"), gap).alias("cell"))
+    spans = cells.agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), *totals)
+    return spans.withColumn("block", F.shiftright("cell", BLOCK_BITS)).drop("cell")
+
+
+def _merge_blocks(spans: DataFrame, gap: Column, by: Sequence[str], measures: Measures) -> DataFrame:
+    totals = [total(name).alias(name) for name, (_, total) in measures.items()]
+    started_at, ended_at = F.col("started_at"), F.col("ended_at")
+    pieces = merge_spans(spans, [*by, "block"], gap, *totals)
+    is_complete = _block(started_at - gap, gap) == _block(ended_at + gap, gap)
+    apart = pieces.withColumn("apart", F.when(is_complete, started_at))
+    flush = ((ended_at + gap).alias("flushed_at"), F.col("last.seq").alias("envelope_seq"))
+    return merge_spans(apart, [*by, "apart"], gap, *totals).select(*by, started_at, ended_at, *flush, *measures)
+
+
 def _block(ts: Column, gap: Column) -> Column:
     return F.shiftright(time_cell(ts, gap), BLOCK_BITS)

@@ -87,7 +87,7 @@ def late_message_report(
     settings: Settings = DEFAULTS,
     allowances_s: Sequence[int] = (0, 2, 60, 3600, 86400, 604800),
 ) -> DataFrame:
-    """Count the messages that a live run would miss under each allowance for lateness, to choose one.
+    """Count the messages that come after each allowance for lateness, and so risk a correction, to choose one.
 
     A message is late by as much as it trails the newest one that was logged before it.
     """

@@ -14,12 +14,12 @@ from phreatic.operators.skew import with_preceding
 from phreatic.plans.catalog.publishing import catalog_records
 from phreatic.plans.inputs import read_audited_files, stage_for_matching
 from phreatic.settings import DEFAULTS, Settings
-from phreatic.sinks.audit import AuditTable, StoredAudit, audit_rows, existing_audit_rows
+from phreatic.sinks.audit import AuditTable, DatabaseAudit, StoredAudit, audit_rows, existing_audit_rows
 from phreatic.sinks.photo_store import FILE_KEY
 from phreatic.sources.schemas import SCHEMAS
-from phreatic.sources.tables import read_table
+from phreatic.sources.tables import read_base, read_table
 from phreatic.storage.scratch import output_folder
-from phreatic.storage.tables import Ledger, Snapshot
+from phreatic.storage.tables import Snapshot
 
 
 def photo_audit_append(
@@ -27,10 +27,12 @@ def photo_audit_append(
 ) -> DataFrame:
     """Add one row per consumed photo to the existing audit rows, and return the whole table.
 
-    The ``target`` is a Parquet or a database table. Rows are only ever inserted, and none twice.
+    The ``target`` is by default the configured audit database, or else a Parquet table. Rows are only ever
+    inserted, and none twice.
     """
-    target = target or StoredAudit(spark, output_folder(spark, settings))
-    target.seed(existing_audit_rows(read_table(spark, data_dir, "photo_audit")))
+    folder, database = output_folder(spark, settings), settings.audit_database
+    target = target or (DatabaseAudit(spark, database) if database else StoredAudit(spark, folder))
+    target.append(existing_audit_rows(read_base(spark, data_dir, "photo_audit", folder)))
     timeline = matching.photo_timeline(stage_for_matching(spark, data_dir, settings), settings.gap)
     target.append(audit_rows(matching.consumed_photos(timeline), settings.photo_base_url))
     return target.read().selectExpr(
@@ -75,8 +77,8 @@ def audit_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     are numbered on from the greatest ``audit_id``.
     """
     schema = f"{SCHEMAS['photo_audit']}, envelope_seq bigint"
-    table = Ledger(spark, f"{output_folder(spark, settings)}/backfilled_audit", schema)
-    table.seed(read_table(spark, data_dir, "photo_audit"))
+    table = Snapshot(spark, f"{output_folder(spark, settings)}/backfilled_audit", schema)
+    existing = read_table(spark, data_dir, "photo_audit")
     keys = ["feed", "nm_arquivo"]
     first_readings = (
         explode_readings(parse_outbox(read_table(spark, data_dir, "outbox")))
@@ -86,16 +88,17 @@ def audit_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     lost = (
         read_table(spark, data_dir, "stored_photos")
         .selectExpr("feed", "file_name AS nm_arquivo", "modified_at AS inserted_at")
-        .join(table.read().select(*keys).distinct(), keys, "left_anti")
+        .join(existing.select(*keys).distinct(), keys, "left_anti")
         .join(first_readings, keys)
         .select(*keys, "inserted_at", "first.envelope_seq", F.zeroifnull(f"first.{CODE}").alias(CODE))
     )
-    next_id = (table.read().agg(F.max("audit_id")).first()[0] or 0) + 1
-    table.append(
+    next_id = (existing.agg(F.max("audit_id")).first()[0] or 0) + 1
+    numbered = (
         with_preceding(lost, [], keys, sums={"n_before": F.lit(1)})
         .withColumn("audit_id", F.col("n_before") + next_id)
         .withColumn("caminho_completo", url_of(F.col("nm_arquivo"), settings.photo_base_url))
     )
+    table.replace(existing.unionByName(numbered, allowMissingColumns=True))
     restored = table.read().where("envelope_seq IS NOT NULL")
     return restored.select(*keys, "envelope_seq", CODE, "caminho_completo", "inserted_at")
 
@@ -103,11 +106,11 @@ def audit_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def audit_url_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Point every URL in a copy of the audit table at the configured photo server, and report each change."""
     table = Snapshot(spark, f"{output_folder(spark, settings)}/migrated_audit", SCHEMAS["photo_audit"])
-    table.seed(read_table(spark, data_dir, "photo_audit"))
-    url = url_of(F.col("nm_arquivo"), settings.photo_base_url)
-    run = table.replace(table.read().withColumn("caminho_completo", url))
+    copied = table.read()
+    rows = copied.unionByName(read_table(spark, data_dir, "photo_audit").join(copied, "audit_id", "left_anti"))
+    run = table.replace(rows.withColumn("caminho_completo", url_of(F.col("nm_arquivo"), settings.photo_base_url)))
 
-    before = table.read(before=run).selectExpr("audit_id", "caminho_completo AS old_url")
+    before = rows.selectExpr("audit_id", "caminho_completo AS old_url")
     old, new = F.col("old_url"), F.col("caminho_completo")
     return before.join(table.read_run(run), "audit_id").select(
         "audit_id",

@@ -9,14 +9,14 @@ from phreatic.functions.clock import millis_between
 from phreatic.functions.images import image_format, jpeg_dimensions
 from phreatic.functions.photos import digest_of, file_name_of, photo_id_of, size_of, url_of
 from phreatic.operators import matching
-from phreatic.operators.messages import attach_contents, photo_contents
+from phreatic.operators.messages import photo_contents
 from phreatic.plans.inputs import stage_for_matching
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.photo_folder import write_photo_folder
 from phreatic.sinks.photo_store import FILE_KEY, PhotoStore
 from phreatic.sources.photo_folder import scan_attachments
 from phreatic.sources.schemas import SCHEMAS
-from phreatic.sources.tables import read_table
+from phreatic.sources.tables import read_base, read_table
 from phreatic.storage.scratch import output_folder, stage
 from phreatic.storage.tables import Ledger, Snapshot
 
@@ -31,12 +31,12 @@ def photo_store_upsert(spark: SparkSession, data_dir: str, settings: Settings =
 
     The ``action`` is ``created``, ``replaced``, or ``kept`` for a file that no upload touched.
     """
-    store = PhotoStore(spark, output_folder(spark, settings))
-    store.seed(read_table(spark, data_dir, "stored_photos"))
+    folder = output_folder(spark, settings)
+    store = PhotoStore(spark, folder, read_base(spark, data_dir, "stored_photos", folder))
     log = stage_for_matching(spark, data_dir, settings, "content")
     consumed = stage(matching.consumed_photos(matching.photo_timeline(log, settings.gap)), "consumed")
-    store.upsert(attach_contents(consumed, photo_contents(log)))
-    action = "IF(n_writes = 0, 'kept', IF(was_seeded, 'replaced', 'created')) AS action"
+    store.upsert(consumed, photo_contents(log))
+    action = "IF(n_writes = 0, 'kept', IF(in_base, 'replaced', 'created')) AS action"
     return store.inventory().selectExpr(*FILE_KEY, action, "n_writes", "photo_seq", "size_bytes", "sha256")
 
 
@@ -66,7 +66,7 @@ def late_photo_repair(spark: SparkSession, data_dir: str, settings: Settings = D
     )
     repairs = stage(repairs, "repairs")
     folder = output_folder(spark, settings)
-    PhotoStore(spark, folder).upsert(attach_contents(repairs, photo_contents(log)))
+    PhotoStore(spark, folder).upsert(repairs, photo_contents(log))
     corrections = Ledger(spark, f"{folder}/photo_corrections", CORRECTION_SCHEMA, ["photo_seq"])
     corrections.append(repairs)
     return corrections.read().drop("run")

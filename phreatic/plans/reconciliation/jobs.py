@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.functions.clock import moment
 from phreatic.operators import matching
 from phreatic.operators.messages import extract_photos
 from phreatic.operators.sessions import debounce_sessions, delivered_readings, rejects
 from phreatic.plans.inputs import split_by_time, stage_for_matching, stage_parsed
-from phreatic.reconciler import REJECT_SCHEMA, Reconciler
+from phreatic.reconciler import Reconciler
 from phreatic.settings import DEFAULTS, Settings
+from phreatic.sinks.reconciled import ReconciledTables
+from phreatic.sinks.sessions import flush_before
 from phreatic.sources.tables import read_table
 from phreatic.storage.scratch import output_folder
-from phreatic.storage.tables import Ledger
+from phreatic.storage.tables import everything
 
 _READING = ("feed", "envelope_seq", "category", "reading_pos", "reading_id", "origin")
 
@@ -21,12 +24,12 @@ _READING = ("feed", "envelope_seq", "category", "reading_pos", "reading_id", "or
 def reconcile_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the whole log, and return each delivered reading with the origin and URL of its image.
 
-    This writes the photo store, the audit table, the outbox, the waiting photos and the rejects. Running
-    it again into the same folder duplicates nothing.
+    This writes the photo store, the audit table, the outbox, the waiting photos and the rejects. A rerun into
+    the same folder brings them up to date with the log and the stored photos as they are then, and records what
+    that changes about earlier deliveries in the table ``corrections``. On unchanged input it writes nothing.
     """
-    messages, stored = read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "stored_photos")
-    reconciler = Reconciler(spark, output_folder(spark, settings), settings)
-    reconciler.store.seed(stored)
+    messages = read_table(spark, data_dir, "messages")
+    reconciler = Reconciler.for_site(spark, data_dir, settings)
     reconciler.reconcile_log(messages)
     return reconciler.readings.read().select(*_READING, "photo_seq", "caminho_imagem")
 
@@ -34,17 +37,17 @@ def reconcile_batch(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def reconcile_incremental(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, n_runs: int = 3
 ) -> DataFrame:
-    """Reconcile the log in successive runs, as a scheduler would, starting from the photos left waiting.
+    """Reconcile what is new in the log, in successive runs, starting from the photos left waiting.
 
-    A run reads only its own period and the state saved by the run before, which includes the sessions that
-    span the cut. The last run flushes everything, and the cuts have no effect on the result.
+    The messages that no earlier call has taken are cut into ``n_runs`` periods. A run parses only its own period,
+    and resumes the sessions that span the cut. The last run flushes everything. Neither the cuts nor the moments
+    of the calls have any effect on the result.
     """
-    reconciler = Reconciler(spark, output_folder(spark, settings), settings)
-    reconciler.store.seed(read_table(spark, data_dir, "stored_photos"))
-    reconciler.seed_waiting(read_table(spark, data_dir, "pending_photos"))
-    periods = split_by_time(read_table(spark, data_dir, "messages"), "ts", n_runs)
-    for run, (messages, end) in enumerate(periods, start=1):
-        reconciler.advance_to(run, messages, end + settings.gap if run == n_runs else end)
+    messages = read_table(spark, data_dir, "messages")
+    reconciler = Reconciler.for_site(spark, data_dir, settings, read_table(spark, data_dir, "pending_photos"))
+    for _, end in split_by_time(reconciler.unseen(messages), "ts", n_runs)[:-1]:
+        reconciler.advance(messages.where(F.col("ts") < moment(end)), flush_before(end))
+    reconciler.reconcile_log(messages)
     return reconciler.readings.read().select(*_READING, "photo_source", "photo_seq")
 
 
@@ -65,6 +68,6 @@ def reconcile_rejects(spark: SparkSession, data_dir: str, settings: Settings = D
     """Quarantine every field message that reconciliation drops, with its payload and the reason."""
     payload = F.expr("IF(kind = 'readings' OR defect IS NOT NULL, payload, NULL) AS payload")
     log = stage_parsed(spark, data_dir, settings, "topic", "defect", payload)
-    quarantine = Ledger(spark, f"{output_folder(spark, settings)}/rejects", REJECT_SCHEMA, ["seq"])
-    quarantine.append(rejects(log, debounce_sessions(log, settings.gap)))
+    quarantine = ReconciledTables(spark, output_folder(spark, settings)).rejects
+    quarantine.replace(everything, rejects(log, debounce_sessions(log, settings.gap)))
     return quarantine.read().select("seq", "feed", "ts", "topic", "reject_reason")

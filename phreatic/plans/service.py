@@ -25,21 +25,20 @@ def service_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """
     names = ("instruments", "inspections", "messages", "stored_photos")
     inputs = {name: read_table(spark, data_dir, name) for name in names}
-    folder = output_folder(spark, settings)
+    settings = replace(settings, output_dir=output_folder(spark, settings))
 
-    records = catalog_snapshot(spark, data_dir, replace(settings, output_dir=folder))
-    reconciler = Reconciler(spark, folder, settings)
-    reconciler.store.seed(inputs["stored_photos"])
+    records = catalog_snapshot(spark, data_dir, settings)
+    reconciler = Reconciler.for_site(spark, data_dir, settings)
     reconciler.reconcile_log(subscribed_messages(inputs["messages"], settings.subscriptions))
     if settings.webhook_url:
-        Webhook.configured(spark, folder, settings).deliver(reconciler.outbox.read())
+        Webhook.configured(spark, reconciler.folder, settings).deliver(reconciler.outbox.read())
 
     outputs = {
         "catalog_records": records,
         "catalog_topics": records.select("topic").distinct(),
         "envelopes": reconciler.outbox.read(),
         "audit_rows": reconciler.audit.read(),
-        "photo_files": reconciler.store.read().select("feed", "file_name").distinct(),
+        "photo_files": reconciler.store.file_names(),
         "pending_photos": reconciler.waiting.read(),
         "rejects": reconciler.rejects.read(),
     }

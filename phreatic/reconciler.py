@@ -1,239 +1,274 @@
-"""Reconciliation and the tables it keeps. Batch, scheduled and streaming jobs all go through here."""
+"""Reconciliation of a log that grows in any order of time. Batch, scheduled and streaming jobs all go through here.
 
-from __future__ import annotations
+No message is too late. A run first records what it receives. It then recomputes the sessions near those messages,
+and the timeline of each ``(feed, id)`` that these sessions or new photos touch, and writes only the rows that
+differ. So the tables always equal those of a single run over everything received.
+"""
 
-from collections.abc import Callable
-from datetime import datetime
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.clock import interval, moment
-from phreatic.functions.envelopes import READING
+from phreatic.functions.clock import moment
+from phreatic.functions.photos import file_name_of
 from phreatic.operators import matching
-from phreatic.operators.messages import (
-    PHOTO_KEY,
-    attach_contents,
-    decode_pending,
-    extract_photos,
-    parse_payloads,
-    photo_contents,
-    route_messages,
-)
-from phreatic.operators.sessions import debounce_sessions, delivered_envelopes, delivered_readings, rejects
-from phreatic.session import configure, run_together
+from phreatic.operators.messages import PHOTO_KEY, decode_pending, parse_payloads, route_messages
+from phreatic.operators.sessions import delivered_envelopes, delivered_readings, rejects
+from phreatic.operators.skew import lookup
+from phreatic.session import run_together
 from phreatic.settings import DEFAULTS, Settings
-from phreatic.sinks.audit import AuditTable, StoredAudit, audit_rows
-from phreatic.sinks.photo_store import FILE_KEY, PhotoStore
-from phreatic.sources.schemas import SCHEMAS
-from phreatic.storage.scratch import stage
-from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot, one_row
-
-# Takes sessions and adds the boolean ``is_due``. Only the last session of a feed may be not due.
-FlushRule = Callable[[DataFrame], DataFrame]
-
-# Every so many runs, the names of all files and the bytes of all waiting photos are gathered anew. So a run
-# never opens the output of more earlier runs than this, however long a stream has been going.
-RUNS_PER_GATHERING = 100
-
-REJECT_SCHEMA = f"{SCHEMAS['messages']}, reject_reason string"
-_READING_SCHEMA = (
-    "feed string, envelope_seq bigint, category string, reading_pos int, reading_id string, "
-    "cd_piezometro bigint, valor double, origin string, photo_source string, photo_seq bigint, "
-    "caminho_imagem string"
-)
-_WAITING_SCHEMA = (
-    "feed string, photo_id string, photo_source string, photo_seq bigint, ts timestamp_ntz, size_bytes bigint"
-)
-_HELD_SCHEMA = "photo_source string, photo_seq bigint, content binary"
-_PARSED_SCHEMA = (
-    f"{SCHEMAS['messages']}, kind string, verdict string, defect string, photo_id string, "
-    f"size_bytes bigint, content binary, readings array<{READING}>"
-)
+from phreatic.sinks.audit import AUDIT_KEY, DatabaseAudit, audit_rows
+from phreatic.sinks.photo_folder import export_stored_photos, has_safe_path, is_safe_name, write_photo_folder
+from phreatic.sinks.photo_store import FILE_KEY, as_uploads, last_uploads
+from phreatic.sinks.reconciled import ReconciledTables
+from phreatic.sinks.sessions import FlushRule, flush_all, flush_before
+from phreatic.sources.photo_folder import existing_files
+from phreatic.sources.tables import read_base
+from phreatic.storage.scratch import output_folder, stage
+from phreatic.storage.tables import Selection, among, everything
 
+_ID = ("feed", "reading_id")
+_DELIVERED = (
+    *_ID,
+    *("envelope_seq", "category", "reading_pos", "reading_no", "ts", "flushed_at"),
+    *("cd_piezometro", "valor", "own_path"),
+)
 
-class Reconciler:
-    """Matches photos to readings and writes the outcome to tables in one folder.
 
-    Feed a folder either with a whole log (:meth:`reconcile_log`) or, as the log grows, in numbered runs
-    (:meth:`advance_to`, :meth:`advance`). A numbered run reads only what lower numbers wrote, so after a crash
-    it can be repeated with the same messages and completes just the tables that it had not written.
+class Reconciler(ReconciledTables):
+    """Matches photos to readings, and keeps the outcome in the tables of one folder.
 
-    Attributes:
-        readings: Every delivered reading with the origin and URL of its image.
-        outbox: The rewritten envelopes.
-        store: The consumed photos, decoded.
-        audit: One row per consumed photo.
-        rejects: The dropped messages, each with its reason.
-        waiting: The photos that no reading has claimed. Their bytes are in a table apart, so that carrying a
-            backlog from run to run is cheap.
-        open_sessions: The sessions not yet flushed. However long one lasts it is a single row: its last
-            envelope, if any, and when it last heard a message.
+    Args:
+        stored: The files that exist apart from this folder's uploads. Only their names are read. With a
+            ``photo_folder`` in the settings, that folder is asked instead, and gets the consumed photos.
+        pending: A ``pending_photos`` table, whose usable rows wait from before every message.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, audit: AuditTable | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        stored: DataFrame | None = None,
+        pending: DataFrame | None = None,
     ) -> None:
-        self.spark = configure(spark)
-        self.folder = folder
-        self.settings = settings
-        self.readings = Ledger(spark, f"{folder}/readings", _READING_SCHEMA, ["envelope_seq"])
-        self.outbox = Ledger(spark, f"{folder}/outbox", SCHEMAS["outbox"], ["envelope_seq"])
-        self.store = PhotoStore(spark, folder)
-        self.audit = audit or StoredAudit(spark, folder)
-        self.rejects = Ledger(spark, f"{folder}/rejects", REJECT_SCHEMA, ["seq"])
-        self.waiting = Snapshot(spark, f"{folder}/waiting_photos", _WAITING_SCHEMA)
-        self.open_sessions = Snapshot(spark, f"{folder}/open_sessions", f"{_PARSED_SCHEMA}, ended_at timestamp_ntz")
-        self._held = Ledger(spark, f"{folder}/waiting_contents", _HELD_SCHEMA, PHOTO_KEY)
-        self._file_names = Snapshot(spark, f"{folder}/file_names", "feed string, file_name string")
-        self._horizon = Snapshot(spark, f"{folder}/horizon", "horizon timestamp_ntz")
-        self._beyond_horizon = Snapshot(spark, f"{folder}/beyond_horizon", _PARSED_SCHEMA)
-
-    def seed_waiting(self, pending_photos: DataFrame) -> None:
-        """Let the usable rows of a ``pending_photos`` table wait from the start."""
-        photos = decode_pending(pending_photos)
-        run_together(self.spark, lambda: self._held.seed(photos), lambda: self.waiting.seed(photos))
-
-    def parse(self, messages: DataFrame, late_before: datetime = datetime.min) -> DataFrame:
-        """Parse messages into a scratch table, the one time that the log is read.
-
-        Field traffic from before ``late_before`` is not looked into and gets the defect ``late``.
-        """
-        is_late = F.col("kind").isin("readings", "photo") & (F.col("ts") < moment(late_before))
-        routed = route_messages(messages, self.settings.topic_base)
-        parsed = parse_payloads(
-            routed.withColumn("kind", F.when(is_late, "late").otherwise(F.col("kind"))),
-            *("topic", "photo_id", "size_bytes", "content", "readings"),
-            F.expr("IF(kind = 'late', 'late', defect) AS defect"),
-            F.expr("IF(kind IN ('echo', 'other') OR content IS NOT NULL, NULL, payload) AS payload"),
-        )
-        return stage(parsed, "parsed")
+        super().__init__(spark, folder, settings, stored)
+        self._pending = pending
+
+    @classmethod
+    def for_site(
+        cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, pending: DataFrame | None = None
+    ) -> Reconciler:
+        """The reconciler of the configured output folder, on top of a data folder's stored photos."""
+        folder = output_folder(spark, settings)
+        stored = read_base(spark, data_dir, "stored_photos", folder)
+        if settings.photo_folder:
+            export_stored_photos(stored, settings.photo_folder, folder)
+        return cls(spark, folder, settings, stored, pending)
 
     def reconcile_log(self, messages: DataFrame) -> None:
-        """Reconcile a whole log, starting from the seeded state. Rows already written are not repeated."""
-        log = self.parse(messages)
-        sessions = debounce_sessions(log, self.settings.gap).withColumn("is_due", F.lit(True))
-        self._flush(log, stage(sessions, "sessions"), None)
-
-    def advance_to(self, run: int, messages: DataFrame, horizon: datetime | None = None) -> DataFrame | None:
-        """Take in new messages, flush the sessions that are over before ``horizon``, and return those.
-
-        The horizon is the time before which no more messages are expected. By default it trails the newest
-        message by the configured lateness, and it never moves back. Messages beyond it are set aside for a
-        later run. One from before the previous run's horizon is rejected as ``late``. If there is nothing
-        to do but move the horizon, no other table is written and the result is None.
+        """Take in what is new in a log, flush every session, and hold all links against the store as it is now."""
+        self.advance(messages, flush_all, check_links=True)
+
+    def advance(self, messages: DataFrame, rule: FlushRule, check_links: bool = False) -> None:
+        """Take in the messages not seen before, and flush the sessions that ``rule`` finds over.
+
+        A run that crashed is completed first. If there is nothing to do, no table is written.
         """
-        previous = max((row.horizon for row in self._horizon.read(before=run).take(1)), default=datetime.min)
-        log = self._beyond_horizon.read(before=run).unionByName(self.parse(messages, late_before=previous))
-        chores = log.selectExpr("ts", "IF(kind IN ('echo', 'other'), NULL, ts) AS due_at").union(
-            self.open_sessions.read(before=run).select("ts", F.col("ended_at") + interval(self.settings.gap))
+        if (last := self.received.last_run()) and not self.corrections.has_run(last):
+            _Run(self, last).complete(flush_before(None))
+        arrivals = self._arrivals(messages)
+        stale = self._stale_ids() if check_links and last else None
+        if arrivals is not None or stale is not None or self.sessions.has_due(rule):
+            run = self.received.append(self.received.read(0) if arrivals is None else arrivals, self.next_run())
+            _Run(self, run).complete(rule, stale)
+        self._pending = None
+
+    def unseen(self, messages: DataFrame) -> DataFrame:
+        """The ``seq`` and ``ts`` of the field messages that have not been received."""
+        return self.received.unseen(self._field_traffic(messages).select("seq", "ts"), ["seq"])
+
+    def files_apart_from_uploads(self, ids: DataFrame, before: int | None = None) -> DataFrame:
+        """The files that some reading ids name and that exist without any help from the runs before a given one."""
+        names = _with_file_name(ids).select(*FILE_KEY).distinct()
+        if not self.settings.photo_folder:
+            return among(names)(self.store.base.select(*FILE_KEY))
+        created_here = (
+            _with_file_name(among(ids)(self.readings.history(before)))
+            .groupBy(*FILE_KEY)
+            .agg(F.expr("bool_or(origin = 'fresh') AND NOT bool_or(in_store) AS is_ours"))
+            .where("is_ours")
         )
-        trailing, first_due = chores.agg(F.max("ts") - interval(self.settings.lateness), F.min("due_at")).first()
-        horizon = max(previous, horizon or trailing or previous)
-        reached = moment(horizon)
-
-        def flush() -> DataFrame | None:
-            if first_due is None or first_due >= horizon:
-                return None
-            ready, is_over = log.where(F.col("ts") < reached), F.col("flushed_at") < reached
-            return self.advance(run, ready, lambda sessions: sessions.withColumn("is_due", is_over))
-
-        flushed, *_ = run_together(
-            self.spark,
-            flush,
-            lambda: self._beyond_horizon.replace(log.where(F.col("ts") >= reached), run),
-            lambda: self._horizon.replace(one_row(self.spark).select(reached.alias("horizon")), run),
+        others = names.where(has_safe_path()).join(created_here, list(FILE_KEY), "left_anti")
+        return existing_files(others, self.settings.photo_folder)
+
+    def _field_traffic(self, messages: DataFrame) -> DataFrame:
+        return route_messages(messages, self.settings.topic_base).where("kind IN ('readings', 'photo')")
+
+    def _arrivals(self, messages: DataFrame) -> DataFrame | None:
+        """The rows to add to ``received``, if any. Payloads are read only in the range of the unseen messages."""
+        unseen, arrivals = self.unseen(messages), None
+        lowest, highest, earliest, latest = unseen.selectExpr("min(seq)", "max(seq)", "min(ts)", "max(ts)").first()
+        if lowest is not None:
+            in_range = F.col("seq").between(lowest, highest) & F.col("ts").between(moment(earliest), moment(latest))
+            parsed = parse_payloads(
+                self._field_traffic(messages).where(in_range),
+                *("topic", "defect", "readings", "photo_id", "size_bytes", "content"),
+                F.when(F.isnull("content") | ~self._may_store(), F.col("payload")).alias("payload"),
+            )
+            known = self.received.read().where(in_range).select("seq")
+            arrivals = parsed.join(known, "seq", "left_anti").selectExpr("*", "'messages' photo_source", "seq photo_seq")
+        if self._pending is not None:
+            known = self.received.read().where("seq IS NULL").select(*PHOTO_KEY)
+            pending = decode_pending(self._pending).where(self._may_store()).join(known, list(PHOTO_KEY), "left_anti")
+            if arrivals is not None:
+                arrivals = arrivals.unionByName(pending, allowMissingColumns=True)
+            elif not pending.isEmpty():
+                return pending
+        if arrivals is None:
+            return None
+        is_photo = F.isnotnull("content")
+        return arrivals.withColumns(
+            {
+                "photo_seq": F.when(is_photo & self._may_store(), F.col("photo_seq")),
+                "defect": F.when(is_photo & ~self._may_store(), "unsafe_name").otherwise(F.col("defect")),
+            }
         )
-        return flushed
-
-    def advance(self, run: int, parsed: DataFrame, rule: FlushRule) -> DataFrame:
-        """Take in newly parsed messages, flush the sessions that ``rule`` finds due, and return those."""
-        if run <= SEED_RUN:
-            raise ValueError(f"runs are numbered from {SEED_RUN + 1}")
-        log = self.open_sessions.read(before=run).unionByName(parsed, allowMissingColumns=True)
-        # An open session goes on exactly as if it were a single message at its end.
-        activity = log.withColumn("ts", F.coalesce("ended_at", "ts"))
-        sessions = stage(rule(debounce_sessions(activity, self.settings.gap)), "sessions")
-
-        unfinished = sessions.where("NOT is_due").selectExpr("envelope_seq AS seq", "feed", "ended_at")
-        envelopes = log.where("kind = 'readings'").join(unfinished, "seq", "left_semi").dropDuplicates(["seq"])
-        still_open = unfinished.join(envelopes.drop("feed", "ended_at"), "seq", "left")
+
+    def _may_store(self) -> Column:
+        """Whether a photo can be stored. In a table any name will do, but not in a folder."""
+        if not self.settings.photo_folder:
+            return F.lit(True)
+        return is_safe_name(F.col("feed")) & is_safe_name(file_name_of(F.col("photo_id")))
+
+    def _stale_ids(self) -> DataFrame | None:
+        """The reading ids, if any, whose link rests on a file that has since come or gone."""
+        resting = self.readings.read(lambda rows: rows.where("NOT has_upload"))
+        assumed = resting.selectExpr(*_ID, "has_upload", "in_store AS assumed").distinct()
+        checked = matching.join_stored_attachments(assumed, self.files_apart_from_uploads(assumed.select(*_ID)))
+        stale = stage(checked.where("in_store != assumed").select(*_ID), "stale")
+        return None if stale.isEmpty() else stale
+
+
+class _Run:
+    """Brings the derived tables up to date with one run of ``received``.
+
+    Each step reads only lower runs and what earlier steps have written, and a table that has the run is left
+    alone. So after a crash the same steps complete the run.
+    """
+
+    def __init__(self, tables: Reconciler, number: int) -> None:
+        self.tables, self.settings, self.number = tables, tables.settings, number
+        self.new = tables.received.read_run(number)
+        self.is_first = tables.received.last_run(before=number) is None
+
+    def complete(self, rule: FlushRule, stale_ids: DataFrame | None = None) -> None:
+        """Write every table that lacks the run."""
+        tables = self.tables
+        tables.sessions.take_in(self.new, rule, self.number)
+        sessions = tables.sessions.read_run(self.number)
+        log = self._new_and(sessions)
         run_together(
-            self.spark,
-            lambda: self._flush(log, sessions, run),
-            lambda: self.open_sessions.replace(still_open.withColumn("verdict", F.lit("accepted")), run),
+            tables.spark,
+            lambda: self._revise_rejects(log, sessions),
+            lambda: self._revise_matches(log, sessions.where("is_flushed"), stale_ids),
         )
-        return sessions.where("is_due").drop("is_due")
-
-    def envelope_summary(self) -> DataFrame:
-        """Per delivered envelope, how many of its readings have an image of each origin."""
-        origins = ("fresh", "stored", "carried", "none")
-        counts = (
-            self.readings.read()
-            .groupBy("envelope_seq")
-            .agg(
-                F.count("*").alias("n_readings"),
-                *(F.count_if(F.col("origin") == origin).alias(f"n_{origin}") for origin in origins),
-            )
+        readings = tables.readings.read_run(self.number)
+        uploads = _with_file_name(readings.where("origin = 'fresh'"))
+        run_together(
+            tables.spark,
+            lambda: self._revise_outbox(sessions.where("is_flushed"), readings),
+            lambda: self._revise_audit(uploads),
+            lambda: tables.store.uploads.revise(*_old_and_new(as_uploads(uploads)), self.number),
         )
-        envelopes = self.outbox.read().join(counts, "envelope_seq", "left").fillna(0, counts.columns)
-        return envelopes.select("feed", "envelope_seq", "flushed_at", *counts.columns[1:])
-
-    def audited_photos(self) -> DataFrame:
-        """The audit row of each consumed photo, with the envelope that consumed it."""
-        columns = ("feed", "envelope_seq", "cd_piezometro", "nm_arquivo", "caminho_completo")
-        return self.audit.read().where("source != 'existing'").selectExpr("source_id AS photo_seq", *columns)
-
-    def waiting_photos(self) -> DataFrame:
-        """The photos that wait for a reading, and since when."""
-        return self.waiting.read().withColumnRenamed("ts", "waiting_since")
-
-    def _flush(self, log: DataFrame, sessions: DataFrame, run: int | None) -> None:
-        """Take in the photos of ``log``, and write all that flushing its due sessions brings about."""
-        start = SEED_RUN + 1 if run is None else run
-        recent = range(max((n for n in self._file_names.runs() if n < start), default=SEED_RUN), start)
-        due = sessions.where("is_due").drop("is_due")
+        if self.settings.photo_folder:
+            self._write_files(readings)
+        self._write_corrections(readings)
+
+    def _among(self, keys: DataFrame) -> Selection:
+        """A first run touches everything, and is spared the joins that pick what is touched."""
+        return everything if self.is_first else among(keys)
+
+    def _new_and(self, envelopes: DataFrame) -> DataFrame:
+        """The new messages, and the earlier ones whose ``envelope_seq`` is in ``envelopes``."""
+        seqs = envelopes.selectExpr("envelope_seq AS seq")
+        return self.new.unionByName(among(seqs)(self.tables.received.around(seqs, "seq", self.number)).drop("run"))
+
+    def _revise_rejects(self, log: DataFrame, sessions: DataFrame) -> None:
+        winners = sessions.where("change > 0").select("envelope_seq", "flushed_at", "is_flushed")
+        rejected = rejects(log, winners).where("is_flushed IS NOT FALSE")
+        self.tables.rejects.replace(self._among(log.select("seq")), rejected, self.number)
+
+    def _revise_matches(self, log: DataFrame, flushes: DataFrame, stale_ids: DataFrame | None) -> None:
+        """Recompute the timelines of the touched ids, and with them the readings and the waiting photos."""
+        tables, number = self.tables, self.number
+        ids = log.selectExpr("feed", "explode(IF(photo_seq IS NULL, readings.reading_id, array(photo_id))) reading_id")
+        if not self.is_first:
+            ids = stage((ids if stale_ids is None else ids.union(stale_ids)).distinct(), "ids")
+        photo_ids = among(ids.withColumnRenamed("reading_id", "photo_id"))
+
+        withdrawn, flushed = (side.select("envelope_seq", "flushed_at") for side in _old_and_new(flushes))
+        old = tables.readings.read(among(ids), number)
+        standing = old.join(withdrawn, "envelope_seq", "left_anti").select(*_DELIVERED)
+        photos = self.new.unionByName(photo_ids(tables.received.read(number)).drop("run"))
         timeline = matching.join_readings_photos(
-            delivered_readings(log, due), extract_photos(log), self.waiting.read(before=start)
+            standing.union(delivered_readings(log, flushed).select(*_DELIVERED)),
+            photos.where("photo_seq IS NOT NULL").select("feed", "photo_id", *PHOTO_KEY, "ts", "size_bytes").distinct(),
         )
         timeline = stage(timeline, "timeline")
-        run_together(
-            self.spark,
-            lambda: self._write_envelopes(delivered_envelopes(log, due), timeline, recent, run),
-            lambda: self._write_photos(photo_contents(log), timeline, recent, run),
-            lambda: self.rejects.append(rejects(log, sessions).where("is_due IS NOT FALSE"), run),
-        )
-
-    def _write_envelopes(self, envelopes: DataFrame, timeline: DataFrame, recent: range, run: int | None) -> None:
-        """Write the readings and the outbox. ``recent`` are the runs since the last gathering."""
-        stored = self._file_names.read_run(recent.start).union(self.store.read(recent).select(*FILE_KEY))
-        if len(recent) >= RUNS_PER_GATHERING:
-            self._file_names.replace(stored.distinct(), run)
 
         readings = matching.matched_readings(timeline)
-        readings = matching.join_stored_attachments(readings, matching.files_named_by(readings, stored))
-        readings = matching.resolve_image_url(readings, self.settings.photo_base_url)
-        flat = matching.with_origin(readings).select("*", "photo.photo_source", "photo.photo_seq")
+        files = tables.files_apart_from_uploads(readings.select(*_ID), number)
+        linked = matching.resolve_image_url(
+            matching.join_stored_attachments(readings, files), self.settings.photo_base_url
+        )
+        new = matching.with_origin(linked).select("*", "photo.photo_source", "photo.photo_seq")
         run_together(
-            self.spark,
-            lambda: self.outbox.append(matching.renest_envelopes(envelopes, readings), run),
-            lambda: self.readings.append(flat, run),
+            tables.spark,
+            lambda: tables.readings.revise(old, new, number),
+            lambda: tables.waiting.replace(photo_ids, matching.unmatched_photos(timeline), number),
         )
 
-    def _write_photos(self, new_contents: DataFrame, timeline: DataFrame, recent: range, run: int | None) -> None:
-        """Store and audit the consumed photos, and keep the others waiting."""
-        consumed, waiting = matching.consumed_photos(timeline), matching.unmatched_photos(timeline)
+    def _revise_outbox(self, flushes: DataFrame, readings: DataFrame) -> None:
+        columns = ("envelope_seq", "flushed_at", "change")
+        changed = flushes.select(*columns)
+        if not self.is_first:
+            changed = changed.union(readings.select(*columns)).distinct()
+        touched = self._among(changed.select("envelope_seq"))
+        winners = changed.where("change > 0").drop("change")
+        links = self.tables.readings.read(touched).withColumn("has_file", F.expr("in_store OR has_upload"))
+        envelopes = matching.renest_envelopes(delivered_envelopes(self._new_and(winners), winners), links)
+        self.tables.outbox.replace(touched, envelopes, self.number)
 
-        def with_contents(photos: DataFrame, also_held: bool) -> DataFrame:
-            if not also_held:
-                return attach_contents(photos, new_contents)
-            held = self._held.runs_holding(photos.select(*PHOTO_KEY), recent).drop("run")
-            return attach_contents(photos, new_contents.unionByName(held))
+    def _revise_audit(self, uploads: DataFrame) -> None:
+        """A database table is insert-only, so it keeps the row of a photo whose use is withdrawn."""
+        base_url = self.settings.photo_base_url
+        new = audit_rows(uploads.where("change > 0"), base_url)
+        self.tables.audit.replace(among(audit_rows(uploads, base_url).select(*AUDIT_KEY)), new, self.number)
+        if self.settings.audit_database:
+            DatabaseAudit(self.tables.spark, self.settings.audit_database).append(new)
 
-        run_together(
-            self.spark,
-            lambda: self.store.upsert(with_contents(consumed, also_held=True), run),
-            lambda: self.audit.append(audit_rows(consumed, self.settings.photo_base_url), run),
-            lambda: self._held.append(with_contents(waiting, also_held=len(recent) >= RUNS_PER_GATHERING), run),
-            lambda: self.waiting.replace(waiting, run),
-        )
+    def _write_files(self, readings: DataFrame) -> None:
+        """Write the files whose upload has changed, and those that a new link needs but someone has removed."""
+        store, folder = self.tables.store, self.settings.photo_folder
+        linked = _with_file_name(readings.where("has_upload")).groupBy(*FILE_KEY)
+        names = linked.agg(F.expr("bool_or(origin = 'fresh') AS is_replaced"))
+        intact = existing_files(names.where("NOT is_replaced"), folder)
+        wanted = names.join(intact, list(FILE_KEY), "left_anti").select(*FILE_KEY)
+        write_photo_folder(store.with_contents(stage(last_uploads(store.uploads.read(among(wanted))), "files")), folder)
+
+    def _write_corrections(self, readings: DataFrame) -> None:
+        """A new reading is a correction only if its feed had been flushed beyond its time."""
+        flushed = among(readings.select("feed"))(self.tables.sessions.history(self.number).where("is_flushed"))
+        reached = flushed.groupBy("feed").agg(F.max("ended_at").alias("flushed_until"))
+        behind = lookup(readings, reached, ["feed"], "inner").where("ts <= flushed_until")
+        self.tables.corrections.append(matching.reading_corrections(behind), self.number)
+
+
+def _old_and_new(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return changes.where("change < 0"), changes.where("change > 0")
+
+
+def _with_file_name(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("file_name", file_name_of(F.col("reading_id")))

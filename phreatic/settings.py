@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 
+from phreatic.sources.relational import Database
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -18,21 +20,24 @@ class Settings:
         company: The company whose instruments make up the catalog.
         active_status: The register status of an instrument in service.
         topic_base: Catalog topics are published below this; messages under it are our own echo.
-        max_topic_bytes: Size above which a topic's array is published in several parts.
         refresh_hour: Local hour of the daily catalog refresh.
         refresh_zone: Time zone of that hour.
         subscriptions: MQTT topic filters of the field traffic.
         gap: The silence after which a feed is flushed.
-        lateness: How far a streamed message may trail the newest one and still be in time.
+        lateness: How long a stream waits for stragglers before it flushes a session or raises an alert.
+            A message that is later still is not lost, but leads to a correction.
         photo_base_url: What precedes a file name in a photo's URL, final slash included.
         webhook_url: Where rewritten envelopes are posted. Without one, sending is a dry run.
+        photo_folder: The web server's folder, laid out as ``<feed>/<file name>``. With one, reconciliation looks
+            there for stored files, and puts each consumed photo there before its URL can be sent.
+        source_database: Where ``load`` finds the register and the inspections.
+        audit_database: A database whose table ``photo_audit`` also gets reconciliation's audit rows.
     """
 
     output_dir: str | None = None
     company: int = 18
     active_status: str = "A"
     topic_base: str = "site/lista"
-    max_topic_bytes: int = 64 * 1024 * 1024
     refresh_hour: int = 6
     refresh_zone: str = "America/Sao_Paulo"
     subscriptions: tuple[str, ...] = ("site/campo/leituras", "site/campo/fotos/#")
@@ -40,14 +45,15 @@ class Settings:
     lateness: timedelta = timedelta(minutes=1)
     photo_base_url: str = "http://photos.example:3001/ver-fotos/"
     webhook_url: str | None = None
+    photo_folder: str | None = None
+    source_database: Database | None = None
+    audit_database: Database | None = None
 
     def __post_init__(self) -> None:
         if self.gap <= timedelta(0):
             raise ValueError("gap must be positive")
         if self.lateness < timedelta(0):
             raise ValueError("lateness must not be negative")
-        if self.max_topic_bytes <= 0:
-            raise ValueError("max_topic_bytes must be positive")
         if not self.subscriptions:
             raise ValueError("at least one subscription is needed")
 
@@ -57,6 +63,8 @@ class Settings:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         for duration in values.keys() & {"gap", "lateness"}:
             values[duration] = timedelta(seconds=values[duration])
+        for database in values.keys() & {"source_database", "audit_database"}:
+            values[database] = Database(**values[database])
         if "subscriptions" in values:
             values["subscriptions"] = tuple(values["subscriptions"])
         return cls(**values)

@@ -1,4 +1,4 @@
-"""The insert-only audit table, with one row per photo written, in Parquet or in a database.
+"""The audit table, with one row per photo written, in Parquet or in a database.
 
 A row is known by ``source`` and ``source_id``: the photo's source and seq, or ``existing`` and the
 ``audit_id`` for a row taken over from the ``photo_audit`` table.
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from phreatic.functions.photos import url_of
 from phreatic.sources.relational import Database
 from phreatic.storage.scratch import stage
-from phreatic.storage.tables import Ledger
+from phreatic.storage.tables import Revisable
 
 AUDIT_SCHEMA = (
     "source string, source_id bigint, feed string, envelope_seq bigint, cd_piezometro bigint, "
@@ -24,11 +24,15 @@ AUDIT_SCHEMA = (
 AUDIT_KEY = ("source", "source_id")
 
 
-class StoredAudit(Ledger):
-    """The audit table in Parquet."""
+class StoredAudit(Revisable):
+    """The audit table in Parquet. Only reconciliation withdraws a row, if a late message undoes a photo's use."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, f"{folder}/audit", AUDIT_SCHEMA, AUDIT_KEY)
+        super().__init__(spark, f"{folder}/audit", AUDIT_SCHEMA)
+
+    def append(self, rows: DataFrame) -> None:
+        """Insert the rows that the table lacks."""
+        self.revise(rows.limit(0), rows.join(self.read().select(*AUDIT_KEY), list(AUDIT_KEY), "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -47,14 +51,13 @@ class DatabaseAudit:
         """All rows."""
         return self.database.read(self.spark, self.name, StructType.fromDDL(AUDIT_SCHEMA), "source_id")
 
-    def append(self, rows: DataFrame, run: int | None = None) -> None:
-        """Insert the rows that the table lacks. Keys make a repeat harmless, so ``run`` plays no part."""
-        new = rows.join(self.read().select(*AUDIT_KEY), list(AUDIT_KEY), "left_anti")
-        self.database.insert(stage(new.to(StructType.fromDDL(AUDIT_SCHEMA)), "audit"), self.name)
-
-    def seed(self, rows: DataFrame) -> None:
-        """Import what the table held before."""
-        self.append(rows)
+    def append(self, rows: DataFrame) -> None:
+        """Insert the rows that the table lacks. The database is asked only for their range of ids."""
+        lowest, highest = rows.agg(F.min("source_id"), F.max("source_id")).first()
+        if lowest is not None:
+            known = self.read().where(F.col("source_id").between(lowest, highest)).select(*AUDIT_KEY)
+            new = rows.join(known, list(AUDIT_KEY), "left_anti")
+            self.database.insert(stage(new.to(StructType.fromDDL(AUDIT_SCHEMA)), "audit"), self.name)
 
 
 AuditTable = StoredAudit | DatabaseAudit

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from phreatic.operators.skew import spread
 from phreatic.session import configure
-from phreatic.sources.photo_folder import open_folder
+from phreatic.sources.schemas import SCHEMAS
+from phreatic.storage.folders import SharedFolder
+from phreatic.storage.scratch import stage
+from phreatic.storage.tables import Ledger, among
 
 MAX_NAME_BYTES = 255
 
@@ -20,26 +23,55 @@ def is_safe_name(name: Column) -> Column:
     return ~name.isin("", ".", "..") & (F.octet_length(name) <= MAX_NAME_BYTES) & ~name.rlike(r"[/\x00]")
 
 
-def write_photo_folder(photos: DataFrame, folder: str) -> DataFrame:
+def has_safe_path() -> Column:
+    """Whether a row's ``feed`` and ``file_name`` are both safe."""
+    return is_safe_name(F.col("feed")) & is_safe_name(F.col("file_name"))
+
+
+def write_photo_folder(photos: DataFrame, folder: str, overwrite: bool = True) -> DataFrame:
     """Write distinct photos to ``<folder>/<feed>/<file_name>``, and return those with unsafe names.
 
-    Tasks write the rows that they scan. A repeated task writes the same bytes again.
+    Tasks write the rows that they scan. A repeated task writes the same bytes again. Without ``overwrite`` an
+    existing file stays, unless it is only the beginning of the photo, as a lost task leaves it.
     """
+    shared = SharedFolder.at(configure(photos.sparkSession), folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = open_folder(folder)
+        files, root = shared.open()
+
+        def holds_another(path: str, content: bytes) -> bool:
+            if not files.get_file_info(path).is_file:
+                return False
+            with files.open_input_file(path) as file:
+                return not content.startswith(file.read())
+
         for batch in batches:
             for feed in batch["feed"].unique().to_pylist():
                 files.create_dir(f"{root}/{feed}")
-            for feed, name, content in zip(*batch.columns):
-                with files.open_output_stream(f"{root}/{feed}/{name}", compression=None) as file:
-                    file.write(content.as_buffer())
+            for feed, name, content in zip(*batch.to_pydict().values()):
+                path = f"{root}/{feed}/{name}"
+                if overwrite or not holds_another(path, content):
+                    with files.open_output_stream(path, compression=None) as file:
+                        file.write(content)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    configure(photos.sparkSession)
-    target, path = open_folder(folder)
-    target.create_dir(path)
-    is_safe = is_safe_name(F.col("feed")) & is_safe_name(F.col("file_name"))
-    safe = spread(photos.where(is_safe).select("feed", "file_name", "content"))
+    target, top = shared.open()
+    target.create_dir(top)
+    safe = spread(photos.where(has_safe_path()).select("feed", "file_name", "content"))
     safe.mapInArrow(write_files, "n_files long").count()
-    return photos.where(~is_safe)
+    return photos.where(~has_safe_path())
+
+
+def export_stored_photos(stored: DataFrame, folder: str, tables: str) -> None:
+    """Add to a photo folder the ``stored`` files that no earlier call has dealt with.
+
+    So what has since been replaced or removed in the folder stays that way. The names dealt with, and the
+    photos whose names are unsafe, are recorded under ``tables``.
+    """
+    spark, keys = stored.sparkSession, ["feed", "file_name"]
+    exported = Ledger(spark, f"{tables}/exported_photos", "feed string, file_name string")
+    names = stage(exported.unseen(stored.select(*keys), keys), "names")
+    if not names.isEmpty():
+        unsafe = write_photo_folder(among(names)(stored) if exported.last_run() else stored, folder, overwrite=False)
+        Ledger(spark, f"{tables}/unexported_photos", SCHEMAS["stored_photos"], keys).append(unsafe)
+        exported.append(names)

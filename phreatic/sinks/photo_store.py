@@ -2,59 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.photos import digest_of, size_of
-from phreatic.operators.messages import PHOTO_KEY
-from phreatic.operators.skew import lookup
+from phreatic.operators.messages import PHOTO_KEY, attach_contents
 from phreatic.sources.schemas import SCHEMAS
-from phreatic.storage.tables import Ledger
+from phreatic.storage.tables import Ledger, Revisable, among, empty_table
 
 FILE_KEY = ("feed", "file_name")
 
+_CONTENT_SCHEMA = "photo_source string, photo_seq bigint, content binary"
+_UPLOAD_SCHEMA = "feed string, file_name string, modified_at timestamp_ntz, photo_source string, photo_seq bigint"
 
-class PhotoStore(Ledger):
-    """Files by feed and name.
 
-    An upload is appended and hides the earlier versions of its name, so storing a photo never rewrites
-    the others. Seeded files have no ``photo_seq`` and are older than every upload.
+class PhotoStore:
+    """Files by feed and name: uploads on top of a ``base``, a ``stored_photos`` table that is read in place.
+
+    A photo is decoded and written once, when it is received or upserted, and its bytes never move. The narrow
+    table ``uploads`` says which photos have become which files. The last upload of a name hides all before it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"{SCHEMAS['stored_photos']}, photo_source string, photo_seq bigint"
-        super().__init__(spark, f"{folder}/photo_store", schema, PHOTO_KEY)
+    def __init__(self, spark: SparkSession, folder: str, base: DataFrame | None = None) -> None:
+        self.base = empty_table(spark, SCHEMAS["stored_photos"]) if base is None else base
+        self.uploads = Revisable(spark, f"{folder}/photo_store", _UPLOAD_SCHEMA)
+        self._upserted = Ledger(spark, f"{folder}/photo_contents", _CONTENT_SCHEMA)
+        self._received = Ledger(spark, f"{folder}/received", _CONTENT_SCHEMA)
 
-    def upsert(self, photos: DataFrame, run: int | None = None) -> None:
+    def upsert(self, photos: DataFrame, contents: DataFrame) -> None:
         """Store photos under their ``file_name`` as of ``flushed_at``. No photo is stored twice."""
-        self.append(photos.withColumnRenamed("flushed_at", "modified_at"), run)
+        self._upserted.append(attach_contents(self._upserted.unseen(photos, PHOTO_KEY), contents))
+        self.uploads.replace(among(photos.select(*PHOTO_KEY)), as_uploads(photos))
+
+    def with_contents(self, photos: DataFrame) -> DataFrame:
+        """Add the ``content`` to distinct photos that were received or upserted."""
+        received, upserted = (table.around(photos, "photo_seq") for table in (self._received, self._upserted))
+        return attach_contents(photos, received.union(upserted).drop("run"))
+
+    def file_names(self) -> DataFrame:
+        """The feed and name of every file, found without reading any bytes."""
+        return self.base.select(*FILE_KEY).union(self.uploads.read().select(*FILE_KEY)).distinct()
 
     def files(self) -> DataFrame:
         """The current version of every file, in the form of the ``stored_photos`` table."""
-        versions = self.read().withColumn("version", _version())
-        current = versions.groupBy(*FILE_KEY).agg(F.max("version").alias("version"))
-        return lookup(versions, current, [*FILE_KEY, "version"], "left_semi").select(
-            *FILE_KEY, "content", "modified_at"
-        )
+        current = last_uploads(self.uploads.read())
+        columns = (*FILE_KEY, "content", "modified_at")
+        kept = self.base.join(current, list(FILE_KEY), "left_anti")
+        return kept.select(*columns).union(self.with_contents(current).select(*columns))
 
     def inventory(self) -> DataFrame:
-        """Per file: whether it ``was_seeded``, its ``n_writes``, and the current version's origin and digest."""
+        """Per file: whether it is ``in_base``, its ``n_writes``, and the current version's origin and digest."""
         content = F.col("content")
-        described = F.struct(
-            _version(), "photo_seq", size_of(content).alias("size_bytes"), digest_of(content).alias("sha256")
-        )
+        described = F.struct(size_of(content).alias("size_bytes"), digest_of(content).alias("sha256"))
+        old = self.base.select(*FILE_KEY, described.alias("old"))
+        new = self.with_contents(last_uploads(self.uploads.read())).withColumn("new", described).drop("content")
         return (
-            self.read()
-            .select(*FILE_KEY, "photo_seq", F.explode(F.array(described)).alias("version"))
-            .groupBy(*FILE_KEY)
-            .agg(
-                F.expr("bool_or(photo_seq IS NULL) AS was_seeded"),
-                F.count("photo_seq").alias("n_writes"),
-                F.max("version").alias("now"),
-            )
-            .select(*FILE_KEY, "was_seeded", "n_writes", "now.photo_seq", "now.size_bytes", "now.sha256")
+            old.join(new, list(FILE_KEY), "full")
+            .withColumn("now", F.coalesce("new", "old"))
+            .selectExpr(*FILE_KEY, "old IS NOT NULL AS in_base", "zeroifnull(n_writes) AS n_writes", "photo_seq", "now.*")
         )
 
 
-def _version() -> Column:
-    return F.expr("struct(photo_seq IS NOT NULL AS uploaded, modified_at, run)")
+def as_uploads(consumed: DataFrame) -> DataFrame:
+    """Consumed photos as rows of :attr:`PhotoStore.uploads`."""
+    return consumed.withColumnRenamed("flushed_at", "modified_at")
+
+
+def last_uploads(uploads: DataFrame) -> DataFrame:
+    """The last upload of each file, with the file's ``n_writes``."""
+    last = F.max(F.struct("modified_at", *PHOTO_KEY)).alias("last")
+    return uploads.groupBy(*FILE_KEY).agg(last, F.count("*").alias("n_writes")).select(*FILE_KEY, "last.*", "n_writes")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,32 +12,41 @@ from phreatic.sinks.photo_store import PhotoStore
 from phreatic.sinks.topics import RetainedTopics
 from phreatic.sources.schemas import SCHEMAS
 from phreatic.storage.files import glob
-from phreatic.storage.tables import SEED_RUN, Ledger, Snapshot, empty_table
+from phreatic.storage.tables import Ledger, Revisable, Snapshot, empty_table
 
 
-def read_own_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """What jobs have written to ``folder`` in place of the named input table, or None.
+def read_own_table(spark: SparkSession, folder: str, name: str, read_input: Callable[[], DataFrame]) -> DataFrame | None:
+    """What jobs have written to ``folder`` for the named input table, or None.
 
-    It takes that place if the folder has no such input, or if it was seeded and so carries the input on.
+    Photos, audit rows, topics and attempts carry on the folder's input of that name, if it has one. Any other
+    table stands in only where there is no such input.
     """
 
-    def takes_over(table: Ledger | Snapshot) -> bool:
-        runs = table.runs()
-        return bool(runs) and (SEED_RUN in runs or not glob(spark, folder, f"{name}.parquet"))
+    def has_input(table: str) -> bool:
+        return bool(glob(spark, folder, f"{table}.parquet"))
+
+    def base() -> DataFrame:
+        return read_input() if has_input(name) else empty_table(spark, SCHEMAS[name])
+
+    def on_top(own: DataFrame, key: str) -> DataFrame:
+        return base().join(own.select(key), key, "left_anti").unionByName(own, allowMissingColumns=True)
 
     path, schema = f"{folder}/{name}", SCHEMAS[name]
+    outbox = Revisable(spark, f"{folder}/outbox", SCHEMAS["outbox"])
     match name:
-        case "instruments" | "inspections" if takes_over(loaded := Snapshot(spark, path, schema)):
-            return loaded.read()
-        case "messages" | "outbox" | "delivery_attempts" if takes_over(log := Ledger(spark, path, schema)):
+        case "instruments" | "inspections" if not has_input(name) and Snapshot(spark, path, schema).last_run():
+            return Snapshot(spark, path, schema).read()
+        case "messages" if not has_input(name) and (log := Ledger(spark, path, schema)).last_run():
             return log.read()
-        case "delivery_attempts" if takes_over(Ledger(spark, f"{folder}/outbox", SCHEMAS["outbox"])):
-            return empty_table(spark, schema)
-        case "retained_topics" if takes_over(topics := RetainedTopics(spark, f"{folder}/topics")):
-            return topics.read()
-        case "stored_photos" if takes_over(store := PhotoStore(spark, folder)):
-            return store.files()
-        case "photo_audit" if takes_over(audit := StoredAudit(spark, folder)):
+        case "outbox" if not has_input(name) and outbox.last_run():
+            return outbox.read()
+        case "delivery_attempts" if (attempts := Ledger(spark, path, schema)).last_run() or outbox.last_run():
+            return base().unionByName(attempts.read(), allowMissingColumns=True)
+        case "retained_topics" if (topics := RetainedTopics(spark, f"{folder}/topics")).last_run():
+            return on_top(topics.payloads(), "topic")
+        case "stored_photos" if PhotoStore(spark, folder).uploads.last_run():
+            return PhotoStore(spark, folder, base()).files()
+        case "photo_audit" if (audit := StoredAudit(spark, folder)).last_run():
             audit_id = F.expr("IF(source = 'existing', source_id, xxhash64(source, source_id))")
-            return audit.read().withColumn("audit_id", audit_id)
+            return on_top(audit.read().withColumn("audit_id", audit_id), "audit_id")
     return None

@@ -8,7 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from phreatic.session import configure
 from phreatic.sources.json_lines import parse_lines
@@ -72,6 +72,10 @@ class Database:
         missing = set(declared.names) - {column.lower() for column in whole.columns}
         if missing:
             raise SchemaError(f"table {name} lacks {', '.join(sorted(missing))}")
+        kinds = {column.lower(): kind for column, kind in whole.dtypes}
+        raw = [column.name for column in declared if column.dataType == BinaryType()]
+        if decoded := [column for column in raw if kinds[column] != "binary"]:
+            raise SchemaError(f"table {name} gives {', '.join(decoded)} as text; name a query that fetches the octets")
         bounds = spark.read.format("jdbc").options(url=self.url, **properties)
         query = f"SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {table}"
         lowest, highest = (int(bound or 0) for bound in bounds.option("query", query).load().first())

@@ -10,6 +10,7 @@ from phreatic.functions.json_values import finite
 from phreatic.session import configure
 from phreatic.sources.own_tables import read_own_table
 from phreatic.sources.schemas import SCHEMAS, SchemaError
+from phreatic.storage.files import qualify
 
 _ALSO_READABLE_AS = {
     "smallint": ("int", "bigint"),
@@ -20,14 +21,20 @@ _ALSO_READABLE_AS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema, or the library's own table that has taken its place.
+    """A table with its declared schema: the input, with whatever jobs have added to it in the same folder."""
+    own = read_own_table(configure(spark), data_dir, name, lambda: _read_input(spark, data_dir, name))
+    return _read_input(spark, data_dir, name) if own is None else own.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
-    The stored schema is checked first, because Parquet would read a missing column as all null.
-    """
-    configure(spark)
+
+def read_base(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
+    """:func:`read_table` for a job that carries the table on in ``output``, and must not meet its own rows."""
+    is_same = qualify(spark, data_dir) == qualify(spark, output)
+    return (_read_input if is_same else read_table)(configure(spark), data_dir, name)
+
+
+def _read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored schema is checked first, because Parquet would read a missing column as all null."""
     path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])
-    if (own := read_own_table(spark, data_dir, name)) is not None:
-        return own.select(*declared.names)
     stored = {
         f"{column.lower()}:{readable}"
         for column, kind in spark.read.parquet(path).dtypes

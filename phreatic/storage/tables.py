@@ -12,16 +12,32 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phreatic.storage.files import escape_glob, glob
 
-SEED_RUN = 0
-_MOST_RUNS_BY_NAME = 200
-_COMMITTED = re.compile(r"(?P<folder>.*/run=(?P<run>\d+)/attempt=[^/]+)/_SUCCESS")
+PARTS_PER_MERGE = 16
+
+_RUN = re.compile(r".*/run=(\d+)")
+_MERGED = re.compile(r"(?P<folder>.*/level=(?P<level>\d+)/last=(?P<last>\d+)/attempt=[^/]+)/_SUCCESS")
+
+# Picks some rows of a table by their values.
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def everything(rows: DataFrame) -> DataFrame:
+    """The selection of all rows."""
+    return rows
+
+
+def among(keys: DataFrame) -> Selection:
+    """The selection of the rows that agree with a row of ``keys``. If those are few, nothing is shuffled."""
+    return lambda rows: rows.join(keys, keys.columns, "left_semi")
 
 
 class _RunTable:
@@ -30,39 +46,41 @@ class _RunTable:
         self.path = path
         self.schema = schema
 
-    def runs(self) -> list[int]:
-        """The numbers of the complete runs, ascending."""
-        return sorted(self._folders())
+    def has_run(self, run: int) -> bool:
+        """Whether a run is complete."""
+        return bool(self._folders([run]))
+
+    def last_run(self, before: int | None = None) -> int | None:
+        """The number of the last complete run, of all or of those before a given one."""
+        begun = [run for run in self._begun() if before is None or run < before]
+        return next(filter(self.has_run, reversed(begun)), None)
 
     def next_run(self) -> int:
         """The number that follows all complete runs."""
-        return max(self._folders(), default=SEED_RUN) + 1
-
-    def seed(self, rows: DataFrame) -> None:
-        """Import what the table held before its first run. Only the first call has an effect."""
-        self._write(rows, SEED_RUN)
+        return (self.last_run() or 0) + 1
 
     def read_run(self, run: int) -> DataFrame:
         """The rows that one run wrote."""
         return self._scan(self._folders([run]).values()).drop("run")
 
-    def _folders(self, runs: Collection[int] | None = None) -> dict[int, str]:
-        is_few = runs is not None and len(runs) <= _MOST_RUNS_BY_NAME
-        numbers = "{" + ",".join(map(str, runs)) + "}" if is_few else "*"
-        markers = glob(self.spark, self.path, f"run={numbers}/attempt=*/_SUCCESS")
-        found = {int(match["run"]): match["folder"] for match in map(_COMMITTED.fullmatch, markers) if match}
-        return {run: folder for run, folder in found.items() if runs is None or run in runs}
+    def _begun(self) -> list[int]:
+        return sorted(int(match[1]) for match in map(_RUN.fullmatch, glob(self.spark, self.path, "run=*")) if match)
+
+    def _folders(self, runs: Iterable[int]) -> dict[int, str]:
+        markers = {run: glob(self.spark, self.path, f"run={run}/attempt=*/_SUCCESS") for run in runs}
+        return {run: found[0].removesuffix("/_SUCCESS") for run, found in markers.items() if found}
 
     def _write(self, rows: DataFrame, run: int | None) -> int:
-        if run is None:
-            run = self.next_run()
-        elif self._folders([run]):
-            return run
-        folder = f"{self.path}/run={run}/attempt={uuid.uuid4()}"
-        writer = rows.to(StructType.fromDDL(self.schema)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        run = self.next_run() if run is None else run
+        if not self.has_run(run):
+            self._write_attempt(rows.to(StructType.fromDDL(self.schema)), f"run={run}")
         return run
 
+    def _write_attempt(self, rows: DataFrame, place: str) -> str:
+        folder = f"{self.path}/{place}/attempt={uuid.uuid4()}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        return folder
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [escape_glob(folder) for folder in folders]
         if not paths:
@@ -71,7 +89,66 @@ class _RunTable:
         return reader.option("basePath", self.path).parquet(*paths).drop("attempt")
 
 
-class Ledger(_RunTable):
+class Snapshot(_RunTable):
+    """A table that is replaced whole: its content is the last run. Older runs may be expired freely."""
+
+    def replace(self, rows: DataFrame, run: int | None = None) -> int:
+        """Make ``rows``, which may derive from this table, its content, and return the run's number."""
+        return self._write(rows, run)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current content, or the content that a given run started from."""
+        run = self.last_run(before)
+        return empty_table(self.spark, self.schema) if run is None else self.read_run(run)
+
+
+class _Part(NamedTuple):
+    """A folder with the runs up to ``last`` that no earlier part has. Level 0 is a single run."""
+
+    level: int
+    last: int
+    folder: str
+
+
+class _Accumulating(_RunTable):
+    """A table whose runs all count.
+
+    Whenever ``PARTS_PER_MERGE`` folders of one level have piled up they are copied into one of the next, under
+    ``_merged``. A reader thus opens a few dozen folders however long a stream has run. The folders that a merged
+    one covers may be expired.
+    """
+
+    def history(self, before: int | None = None) -> DataFrame:
+        """The rows of all runs, or of those before a given one, each with the ``run`` that wrote it."""
+        parts = [part for part in self._parts() if before is None or part.level or part.last < before]
+        rows = self._scan_parts(parts)
+        return rows if before is None else rows.where(f"run < {before}")
+
+    def _add(self, rows: DataFrame, run: int | None) -> int:
+        parts = self._parts()
+        while len(same := [part for part in parts if part.level == parts[-1].level]) >= PARTS_PER_MERGE:
+            level, last = same[-1].level + 1, same[-1].last
+            folder = self._write_attempt(self._scan_parts(same), f"_merged/level={level}/last={last}")
+            parts[-len(same) :] = [_Part(level, last, folder)]
+        return self._write(rows, run)
+
+    def _parts(self) -> list[_Part]:
+        markers = glob(self.spark, self.path, "_merged/level=*/last=*/attempt=*/_SUCCESS")
+        merged = [_Part(int(each["level"]), int(each["last"]), each["folder"]) for each in map(_MERGED.match, markers)]
+        parts: list[_Part] = []
+        for part in sorted(merged, key=lambda part: (-part.level, part.last)):
+            if not parts or part.last > parts[-1].last:
+                parts.append(part)
+        later = self._folders(run for run in self._begun() if not parts or run > parts[-1].last)
+        return parts + [_Part(0, run, folder) for run, folder in later.items()]
+
+    def _scan_parts(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._scan(part.folder for part in parts if not part.level)
+        merged = [escape_glob(part.folder) for part in parts if part.level]
+        return rows.union(self.spark.read.schema(rows.schema).parquet(*merged)) if merged else rows
+
+
+class Ledger(_Accumulating):
     """An insert-only table: its content is the rows of all runs."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> None:
@@ -79,38 +156,64 @@ class Ledger(_RunTable):
         self.keys = list(keys)
 
     def append(self, rows: DataFrame, run: int | None = None) -> int:
-        """Add ``rows`` and return the number of the run that holds them.
+        """Add ``rows``, less those whose ``keys`` the table holds, and return the number of their run."""
+        return self._add(self.unseen(rows, self.keys, run) if self.keys else rows, run)
 
-        A numbered run is written once, without a look at the other runs. Without a number the rows make
-        the next run, less those whose ``keys`` the table already holds.
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those from before a given run, each with the ``run`` that wrote it."""
+        return self.history(before)
+
+    def around(self, rows: DataFrame, column: str, before: int | None = None) -> DataFrame:
+        """The part of the table within the range that ``rows`` have in a column.
+
+        For a column that grows with time, such as a seq, the files' statistics spare reading the rest.
         """
-        if run is None and self.keys:
-            rows = rows.join(self.read().select(*self.keys), self.keys, "left_anti")
-        return self._write(rows, run)
+        if self.last_run(before) is None:
+            return self._scan([])
+        lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+        return self.read(before).where(F.col(column).between(F.lit(lowest), F.lit(highest)))
 
-    def read(self, runs: range | None = None) -> DataFrame:
-        """All rows, or those of some runs, each with the ``run`` that wrote it."""
-        return self._scan(self._folders(runs).values())
+    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """The ``rows`` whose keys the table does not hold. Only the range of the last key is searched."""
+        return rows.join(self.around(rows, keys[-1], before).select(*keys), list(keys), "left_anti")
 
-    def runs_holding(self, wanted: DataFrame, runs: range | None = None) -> DataFrame:
-        """Like :meth:`read`, but only runs that hold a key in ``wanted``, to spare reading wide columns."""
-        folders = self._folders(runs)
-        keys = self._scan(folders.values()).join(wanted, wanted.columns, "left_semi")
-        return self._scan(folders[hit.run] for hit in keys.select("run").distinct().collect())
 
+class Revisable(_Accumulating):
+    """A set of rows that runs add to and withdraw from, so that a revision costs only what it changes.
 
-class Snapshot(_RunTable):
-    """A table that is replaced whole: its content is the last run. Older runs may be expired freely."""
+    The files hold each added row with ``change`` 1, and each withdrawn one again with -1.
+    """
 
-    def replace(self, rows: DataFrame, run: int | None = None) -> int:
-        """Make ``rows``, which may derive from this table, its content, and return the run's number."""
-        return self._write(rows, run)
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, f"{schema}, change bigint")
+        self._row_schema = schema
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current content, or the content that a given run started from."""
-        folders = (before is not None and self._folders([before - 1])) or self._folders()
-        visible = sorted(run for run in folders if before is None or run < before)
-        return self._scan(folders[run] for run in visible[-1:]).drop("run")
+    def read(self, only: Selection = everything, before: int | None = None) -> DataFrame:
+        """A selection of the rows that stand now, or that stood when a given run began."""
+        rows = only(self.history(before)).drop("run")
+        if sum(before is None or run < before for run in self._begun()) > 1 or glob(self.spark, self.path, "_merged"):
+            rows = _net(rows)
+        return rows.where("change > 0").to(StructType.fromDDL(self._row_schema))
+
+    def revise(self, old: DataFrame, new: DataFrame, run: int | None = None) -> int:
+        """Put the distinct rows ``new`` in place of ``old``, which stand, and return the run that does so.
+
+        Rows that are in both are not written.
+        """
+        row_type = StructType.fromDDL(self._row_schema)
+        changes = new.to(row_type).withColumn("change", F.lit(1))
+        if self.last_run(run) is not None:
+            changes = _net(changes.union(old.to(row_type).withColumn("change", F.lit(-1))))
+        return self._add(changes, run)
+
+    def replace(self, only: Selection, new: DataFrame, run: int | None = None) -> int:
+        """:meth:`revise` a selection of the table."""
+        return self.revise(self.read(only, run), new, run)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    values = [name for name in changes.columns if name != "change"]
+    return changes.groupBy(*values).agg(F.sum("change").alias("change")).where("change != 0")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,28 +1,24 @@
-"""Alerts, each written once.
-
-Spark does not split a hot key in a join of two streams. So there, the side that may be hot is dealt out
-over a number of ``lanes`` and the small side is copied into each. That number is part of the state and
-cannot change once a job has run.
-"""
+"""Alerts, each written once, on rows that may arrive in any order."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.functions.clock import duration_text, interval, time_cell
+from phreatic.functions.clock import interval, time_cell
 from phreatic.operators.catalog import CODE
 from phreatic.operators.delivery import is_success
-from phreatic.operators.messages import parse_payloads, route_messages
+from phreatic.operators.messages import explode_readings, parse_payloads, route_messages
 from phreatic.operators.series import daily_values, quartiles
+from phreatic.operators.skew import lookup
 from phreatic.session import configure
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sources.tables import measurements
 from phreatic.storage.scratch import stage
-from phreatic.storage.tables import Ledger, Snapshot
-from phreatic.streaming.job import StreamJob, append_to_table, distinct_messages, for_each_run, watermarked
+from phreatic.storage.tables import Ledger, Snapshot, among
+from phreatic.streaming.job import StreamJob, Watchlist, for_each_run, settled_time
 
 # Tukey's outer fences, in interquartile ranges, and by how much a value must pass them.
 _FENCE_REACH = 3
@@ -30,53 +26,58 @@ _TOLERANCE = 1e-6
 
 
 def missing_photos(
-    messages: DataFrame,
-    folder: str,
-    settings: Settings = DEFAULTS,
-    patience: timedelta = timedelta(minutes=10),
-    lanes: int = 4,
+    messages: DataFrame, folder: str, settings: Settings = DEFAULTS, patience: timedelta = timedelta(minutes=10)
 ) -> StreamJob:
     """Alert on a reading that announces a photo if none with its id comes within ``patience`` of it.
 
-    Photos are first reduced to the first and last time per id and period of that length. If any photo of a
-    period is near enough to a reading then so is one of those two, so a reading meets at most three rows
-    however often its photo is resent.
+    Photos are reduced to the first and last time per id and period of that length. If any photo of a period is
+    near enough to a reading then so is one of those two, so a reading meets at most three rows however often
+    its photo is resent.
     """
-    routed, reach = route_messages(messages, settings.topic_base), interval(patience)
-    stretch = 100 * patience
-
-    def only(kind: str) -> DataFrame:
-        return routed.withColumn("kind", F.when(F.col("kind") == kind, kind).otherwise("other"))
-
-    envelopes = parse_payloads(only("readings"), "readings")
-    announcing = envelopes.withColumn("readings", F.filter("readings", lambda reading: reading["has_foto"]))
-    readings = distinct_messages(announcing, settings.lateness, F.size("readings") > 0).select(
-        *("feed", "seq", "ts", "event_time"),
-        time_cell(F.col("ts"), stretch).alias("stretch"),
-        _lane_of("seq", lanes),
-        F.inline("readings"),
-    )
-    uploads = parse_payloads(only("photo"), "photo_id", "size_bytes")
-    covered = F.sequence(time_cell(F.col("since"), stretch), time_cell(F.col("until"), stretch))
-    photos = (
-        watermarked(uploads, "ts", settings.lateness, F.isnotnull("size_bytes"))
-        .groupBy(F.window("event_time", duration_text(patience)), "feed", "photo_id")
-        .agg((F.min("ts") - reach).alias("since"), (F.max("ts") + reach).alias("until"))
-        .select("feed", "photo_id", "since", "until", F.window_time("window").alias("period_end"))
-        .withColumn("stretch", F.explode(covered))
-        .select("*", _every_lane(lanes))
-    )
-    is_near = F.expr("r.ts BETWEEN p.since AND p.until") & F.col("period_end").between(
-        F.col("event_time") - reach, F.col("event_time") + interval(2 * patience)
+    spark, reach, ids = messages.sparkSession, interval(patience), ["feed", "reading_id"]
+    place = ("feed", "envelope_seq", "category", "reading_pos", "reading_id")
+    watched = Watchlist(
+        spark,
+        f"{folder}/missing_photos",
+        "feed string, envelope_seq bigint, category string, reading_pos int, reading_id string",
     )
-    same_id = F.expr("r.feed = p.feed AND reading_id = photo_id AND r.stretch = p.stretch AND r.lane = p.lane")
-    alerts = (
-        readings.alias("r")
-        .join(photos.alias("p"), same_id & is_near, "left")
-        .where("photo_id IS NULL")
-        .selectExpr("r.feed", "seq AS envelope_seq", "category", "reading_pos", "reading_id", "ts")
+    photo_times = Ledger(
+        spark,
+        f"{folder}/photo_times",
+        "feed string, reading_id string, period bigint, first_ts timestamp_ntz, last_ts timestamp_ntz",
     )
-    return append_to_table(alerts.withColumn("alert_at", F.col("ts") + reach).drop("ts"), folder, "missing_photos")
+
+    def per_period(times: DataFrame) -> DataFrame:
+        return times.groupBy(*ids, "period").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+    def process(batch: DataFrame, run: int) -> None:
+        now = settled_time(batch, settings)
+        routed = route_messages(batch, settings.topic_base).where("kind IN ('readings', 'photo')")
+        if routed.isEmpty() and not watched.has_due(now, run):
+            return
+        parsed = stage(parse_payloads(routed, "readings", "photo_id", "size_bytes"), "parsed")
+        photos = parsed.where("size_bytes IS NOT NULL").withColumn("period", time_cell(F.col("ts"), patience))
+        photos = photos.selectExpr("feed", "photo_id AS reading_id", "period", "ts AS first_ts", "ts AS last_ts")
+        photo_times.append(per_period(photos), run)
+
+        announced = explode_readings(parsed).where("has_foto")
+        new = announced.select(*place, (F.col("ts") + reach).alias("deadline"), F.lit(False).alias("is_raised"))
+        reviewed = watched.to_review(among(new.select(*ids).union(photos.select(*ids))), now, run)
+        cases = reviewed.unionByName(new).groupBy(*place, "deadline").agg(F.max("is_raised").alias("is_raised"))
+        cases = stage(cases.withColumn("period", time_cell(F.col("deadline") - reach, patience)), "cases")
+        nearby = (
+            per_period(among(cases.select(*ids))(photo_times.read()))
+            .withColumn("period", F.explode(F.expr("sequence(period - 1, period + 1)")))
+            .groupBy(*ids, "period")
+            .agg(F.collect_list(F.struct("first_ts", (F.col("last_ts") + reach + reach).alias("until"))).alias("spans"))
+        )
+        is_met = F.exists("spans", lambda span: F.col("deadline").between(span["first_ts"], span["until"]))
+        watched.update(reviewed, lookup(cases, nearby, [*ids, "period"]).where(~is_met.eqNullSafe(True)), now, run)
+
+    def alerts() -> DataFrame:
+        return watched.alerts().withColumnRenamed("deadline", "alert_at")
+
+    return for_each_run(messages, folder, "missing_photos", process, alerts)
 
 
 def overdue_deliveries(
@@ -85,34 +86,44 @@ def overdue_deliveries(
     folder: str,
     settings: Settings = DEFAULTS,
     patience: timedelta = timedelta(minutes=5),
-    lanes: int = 4,
 ) -> StreamJob:
     """Alert on an envelope that the webhook does not acknowledge within ``patience`` of its flush.
 
-    An envelope is judged once both streams have passed its deadline. In either stream, a row without an
-    ``envelope_seq`` is a heartbeat that only moves time on.
+    An envelope is judged once an attempt or a heartbeat is past its deadline by more than the lateness. In
+    either stream, a row without an ``envelope_seq`` is a heartbeat.
     """
-    configure(outbox.sparkSession)
-    is_real, reach = F.isnotnull("envelope_seq"), interval(patience)
-    envelopes = watermarked(outbox, "flushed_at", settings.lateness, is_real).select(
-        "envelope_seq", "feed", "event_time", (F.col("flushed_at") + reach).alias("deadline"), _every_lane(lanes)
-    )
-    calls = (
-        watermarked(attempts, "attempted_at", settings.lateness, is_real)
-        .dropDuplicates(["attempt_id", "event_time"])
-        .select("envelope_seq", "event_time", is_success().alias("ok"), _lane_of("attempt_id", lanes))
-    )
-    in_time = F.col("c.event_time").between(F.col("e.event_time"), F.col("e.event_time") + reach)
-    alerts = (
-        envelopes.alias("e")
-        .join(calls.alias("c"), F.expr("e.envelope_seq = c.envelope_seq AND e.lane = c.lane") & in_time, "left")
-        .select("e.*", "c.ok")
-        .groupBy("envelope_seq", "feed", "deadline", "event_time")
-        .agg(F.count_if("ok").alias("n_successes"), F.count("ok").alias("n_failures"))
-        .where("n_successes = 0")
-        .drop("event_time", "n_successes")
-    )
-    return append_to_table(alerts, folder, "overdue_deliveries")
+    spark, reach = configure(outbox.sparkSession), interval(patience)
+    watched = Watchlist(spark, f"{folder}/overdue_deliveries", "envelope_seq bigint, feed string, n_failures bigint")
+    calls = Ledger(spark, f"{folder}/call_times", "attempt_id bigint, envelope_seq bigint, at timestamp_ntz, ok boolean")
+
+    def process(batch: DataFrame, run: int) -> None:
+        newest = F.expr("max(at) FILTER (WHERE attempt_id IS NOT NULL OR envelope_seq IS NULL)")
+        now, n_events = batch.agg(newest - interval(settings.lateness), F.count("envelope_seq")).first()
+        if not n_events and not watched.has_due(now, run):
+            return
+        events = stage(batch.where("envelope_seq IS NOT NULL"), "events")
+        calls.append(events.where("attempt_id IS NOT NULL"), run)
+
+        new = events.where("attempt_id IS NULL").select("envelope_seq", "feed", (F.col("at") + reach).alias("deadline"))
+        reviewed = watched.to_review(among(events.select("envelope_seq")), now, run)
+        cases = reviewed.unionByName(new, allowMissingColumns=True).groupBy("envelope_seq", "feed")
+        cases = stage(cases.agg(F.min("deadline").alias("deadline"), F.count_if("is_raised").alias("raised")), "cases")
+        in_time = (
+            lookup(calls.around(cases, "envelope_seq").drop("run"), cases, ["envelope_seq"], "inner")
+            .where(F.col("at").between(F.col("deadline") - reach, F.col("deadline")))
+            .groupBy("envelope_seq")
+            .agg(F.bool_or("ok").alias("ok"), F.count_distinct("attempt_id").alias("n_failures"))
+        )
+        unmet = cases.join(in_time, "envelope_seq", "left").where("ok IS NOT TRUE").fillna(0, "n_failures")
+        watched.update(reviewed, unmet.withColumn("is_raised", F.col("raised") > 0), now, run)
+
+    def alerts() -> DataFrame:
+        return watched.alerts().select("envelope_seq", "feed", "deadline", "n_failures")
+
+    flushes = outbox.selectExpr("envelope_seq", "feed", "flushed_at AS at")
+    answers = attempts.select("envelope_seq", "attempt_id", F.col("attempted_at").alias("at"), is_success().alias("ok"))
+    both = flushes.unionByName(answers, allowMissingColumns=True)
+    return for_each_run(both, folder, "overdue_deliveries", process, alerts)
 
 
 def reading_alerts(
@@ -120,7 +131,8 @@ def reading_alerts(
 ) -> StreamJob:
     """Alert on a reading far outside the quartiles of its instrument's daily values, as soon as it arrives.
 
-    The quartiles are computed from the static ``inspections`` now, and stored for all batches to join.
+    The quartiles are computed from the static ``inspections`` now, and stored for all batches to join. A repeated
+    message is recognized by the alerts themselves, however late it comes.
     """
     spark = messages.sparkSession
     limits = Snapshot(spark, f"{folder}/reading_quartiles", "cd_piezometro bigint, q1 double, q3 double")
@@ -130,25 +142,17 @@ def reading_alerts(
         f"{folder}/reading_alerts",
         "envelope_seq bigint, category string, reading_pos int, cd_piezometro bigint, valor double, "
         "q1 double, q3 double, direction string",
+        ["envelope_seq"],
     )
     value, q1, q3 = F.col("valor"), F.col("q1"), F.col("q3")
     reach = _FENCE_REACH * (q3 - q1)
     direction = F.when(value < q1 - reach - _TOLERANCE, "low").when(value > q3 + reach + _TOLERANCE, "high")
 
     def process(batch: DataFrame, run: int) -> None:
-        # Staging reads the whole batch, which Spark needs to save its state even if the run is skipped.
-        judged = stage(batch, "readings").join(ranges, CODE).withColumn("direction", direction)
-        alerts.append(judged.dropna(subset="direction"), run)
-
-    routed = route_messages(messages, settings.topic_base).where("kind = 'readings'")
-    envelopes = distinct_messages(parse_payloads(routed, "readings"), settings.lateness, F.size("readings") > 0)
-    readings = envelopes.selectExpr("seq AS envelope_seq", "inline(readings)")
-    return for_each_run(readings, folder, "reading_alerts", process, lambda: alerts.read().drop("run"))
-
-
-def _lane_of(column: str, lanes: int) -> Column:
-    return F.pmod(F.xxhash64(column), lanes).cast("int").alias("lane")
-
+        judged = explode_readings(parse_payloads(batch, "readings")).join(ranges, CODE)
+        found = stage(judged.withColumn("direction", direction).dropna(subset="direction"), "alerts")
+        if not found.isEmpty():
+            alerts.append(found, run)
 
-def _every_lane(lanes: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
+    envelopes = route_messages(messages, settings.topic_base).where("kind = 'readings'")
+    return for_each_run(envelopes, folder, "reading_alerts", process, lambda: alerts.read().drop("run"))

@@ -23,7 +23,7 @@ def live_catalog(
     """
     catalog = Snapshot(instruments.sparkSession, f"{folder}/live_catalog", _CATALOG_SCHEMA)
     register = clean_register(filter_active(instruments, settings.active_status, settings.company))
-    catalog.seed(with_topic(register, settings.topic_base))
+    catalog.replace(with_topic(register, settings.topic_base), run=0)
 
     def process(batch: DataFrame, run: int) -> None:
         catalog.replace(merge_latest(catalog.read(before=run), batch, "left"), run)

@@ -30,10 +30,7 @@ def ingest_messages(lines: DataFrame, folder: str, settings: Settings = DEFAULTS
 
     def process(batch: DataFrame, run: int) -> None:
         landed = stage(batch, "landed")
-        messages = landed.where("line IS NULL")
-        lowest, highest = messages.agg(F.min("seq"), F.max("seq")).first()
-        known = log.read().where(F.col("seq").between(F.lit(lowest), F.lit(highest)))
-        new = messages.dropDuplicates(["seq"]).join(known, "seq", "left_anti")
+        new = log.unseen(landed.where("line IS NULL"), ["seq"], run).dropDuplicates(["seq"])
         unreadable = landed.where("line IS NOT NULL")
         run_together(spark, lambda: log.append(new, run), lambda: quarantine.append(unreadable, run))
 

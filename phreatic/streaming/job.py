@@ -1,18 +1,24 @@
-"""What the streaming jobs have in common."""
+"""What the streaming jobs have in common.
+
+Rows may be logged days late, and no bound is known. A watermark would drop such rows, so these jobs use none.
+Each keeps its state in tables, recomputes the keys that a micro-batch touches, and writes what differs.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from phreatic.functions.clock import as_instant, duration_text, from_instant
+from phreatic.functions.clock import duration_text, from_instant, interval, moment
+from phreatic.functions.topics import kind_of
+from phreatic.settings import Settings
 from phreatic.storage.scratch import scratch_scope
-from phreatic.storage.tables import SEED_RUN
+from phreatic.storage.tables import Revisable, Selection
 
 HEARTBEAT_TOPIC = "$heartbeat"
 
@@ -37,11 +43,35 @@ class StreamJob:
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_to_table(rows: DataFrame, folder: str, name: str) -> StreamJob:
-    """A job that appends each row exactly once to the Parquet table ``<folder>/<name>``."""
-    path = f"{folder}/{name}"
-    writer = _writer(rows, folder, name).format("parquet").option("path", path)
-    return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+class Watchlist(Revisable):
+    """Cases that wait for something to happen by their ``deadline``. One that outlasts it ``is_raised`` as an alert.
+
+    An alert is written once, and withdrawn only if a late row shows that the thing did happen in time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, f"{schema}, deadline timestamp_ntz, is_raised boolean")
+
+    def alerts(self) -> DataFrame:
+        """The cases that are raised."""
+        return self.read(lambda rows: rows.where("is_raised")).drop("is_raised")
+
+    def has_due(self, now: datetime | None, run: int) -> bool:
+        """Whether a run at the time ``now`` has any case to raise."""
+        return not self.read(lambda rows: rows.where(self._falls_due(now)), run).isEmpty()
+
+    def to_review(self, touched: Selection, now: datetime | None, run: int) -> DataFrame:
+        """The cases that a run touches or has to raise."""
+        falls_due = self._falls_due(now)
+        return self.read(lambda rows: rows.where(falls_due).unionByName(touched(rows.where(~falls_due))), run)
+
+    def update(self, reviewed: DataFrame, unmet: DataFrame, now: datetime | None, run: int) -> None:
+        """Put the cases that are still ``unmet`` in place of those ``reviewed``, and raise the overdue ones."""
+        self.revise(reviewed, unmet.withColumn("is_raised", F.col("is_raised") | self._falls_due(now)), run)
+
+    @staticmethod
+    def _falls_due(now: datetime | None) -> Column:
+        return F.lit(False) if now is None else ~F.col("is_raised") & (F.col("deadline") < moment(now))
 
 
 def for_each_run(
@@ -51,40 +81,33 @@ def for_each_run(
     process: Callable[[DataFrame, int], object],
     result: Callable[[], DataFrame],
 ) -> StreamJob:
-    """A job that hands each micro-batch to ``process`` with a run number, the same one if it is repeated."""
+    """A job that hands each micro-batch to ``process`` with a run number from 1, the same one if it is repeated."""
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(rows.sparkSession):
-            process(batch, SEED_RUN + 1 + batch_id)
+            process(batch, batch_id + 1)
 
-    return StreamJob(_writer(rows, folder, name).foreachBatch(process_batch), result)
+    writer = rows.writeStream.option("checkpointLocation", f"{folder}/progress/{name}")
+    return StreamJob(writer.foreachBatch(process_batch), result)
 
 
-def watermarked(rows: DataFrame, ts: str, lateness: timedelta, keep: Column | None = None) -> DataFrame:
-    """Add ``event_time`` with a watermark that all rows move, and then ``keep`` only some of them.
+def settled_time(messages: DataFrame, settings: Settings) -> datetime | None:
+    """The time before which a batch of messages suggests that little more is to come.
 
-    Spark pushes filters below a watermark, those that it infers from a join too, and heartbeats would be
-    dropped unseen. It moves no filter that is nondeterministic, nor any other past it, hence the extra term.
+    It trails the batch's newest field message or heartbeat by the lateness. It only decides when a result is
+    first given out, and is not remembered, so a wrongly dated message has no hold on later batches.
     """
-    timed = rows.withColumn("event_time", as_instant(F.col(ts))).withWatermark("event_time", duration_text(lateness))
-    return timed if keep is None else timed.where(keep | (F.spark_partition_id() < 0))
-
-
-def distinct_messages(parsed: DataFrame, lateness: timedelta, keep: Column) -> DataFrame:
-    """:func:`watermarked` messages, each once. A seq is remembered until the watermark has passed it."""
-    return watermarked(parsed, "ts", lateness, keep).dropDuplicates(["seq", "event_time"])
+    topic = F.col("topic")
+    telling = kind_of(topic, settings.topic_base).isin("readings", "photo") | (topic == HEARTBEAT_TOPIC)
+    return messages.where(telling).agg(F.max("ts") - interval(settings.lateness)).first()[0]
 
 
 def with_heartbeats(stream: DataFrame, ts: str = "ts") -> DataFrame:
-    """Add a row per second that has only the current time and the heartbeat topic. Every job ignores it.
+    """Add a row per second that has only the current time and the heartbeat topic.
 
-    Event time moves only when rows arrive, so a live stream needs these to flush when all feeds are idle.
-    Leave them out while catching up on old rows, which they would make late.
+    Time moves only when rows arrive, so a live stream needs these to flush when all feeds are idle. Leave them
+    out while catching up on old rows, or sessions that span two batches are flushed early and then corrected.
     """
     ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
     beats = ticks.select(from_instant(F.col("timestamp")).alias(ts), F.lit(HEARTBEAT_TOPIC).alias("topic"))
     return stream.unionByName(beats, allowMissingColumns=True)
-
-
-def _writer(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{folder}/progress/{name}")

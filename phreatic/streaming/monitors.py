@@ -4,57 +4,70 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.functions.clock import duration_text, from_instant, interval, time_cell
+from phreatic.functions.clock import interval, time_cell
 from phreatic.functions.text import utf8_length
 from phreatic.operators.messages import parse_payloads, route_messages
 from phreatic.operators.sessions import merge_spans
 from phreatic.settings import DEFAULTS, Settings
-from phreatic.storage.tables import Snapshot
-from phreatic.streaming.job import HEARTBEAT_TOPIC, StreamJob, append_to_table, distinct_messages, for_each_run
+from phreatic.sinks.sessions import SessionTable, flush_before
+from phreatic.storage.tables import Ledger, Revisable, Snapshot, among
+from phreatic.streaming.job import StreamJob, for_each_run, settled_time
+
+_HEADER_SCHEMA = "seq bigint, feed string, ts timestamp_ntz, kind string, verdict string"
 
 
 def session_log(messages: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Write each session once it has ended, with its counts and the envelope that wins it.
 
-    ``envelope_seq`` is null if the session has no envelope or its last one is falsy. Tasks merge their own
-    rows into sessions before the shuffle by feed.
+    ``envelope_seq`` is null if the session has no envelope or its last one is falsy. A session is written again
+    only if a late message changes it.
     """
-    parsed = parse_payloads(route_messages(messages, settings.topic_base), "defect")
-    envelope = "struct(ts, seq, IF(defect <=> 'falsy_envelope', NULL, seq) AS winner)"
-    sessions = (
-        distinct_messages(parsed, settings.lateness, F.col("verdict") == "accepted")
-        .groupBy("feed", F.session_window("event_time", duration_text(settings.gap)))
-        .agg(
-            F.expr("min(struct(ts, seq)).seq AS first_seq"),
-            F.min("ts").alias("started_at"),
-            (F.max("ts") + interval(settings.gap)).alias("flushed_at"),
-            F.expr("count_if(kind = 'readings') AS n_envelopes"),
-            F.expr("count_if(kind = 'photo') AS n_photos"),
-            F.expr(f"max(IF(kind = 'readings', {envelope}, NULL)).winner AS envelope_seq"),
+    seen = Ledger(messages.sparkSession, f"{folder}/sessioned_messages", f"{_HEADER_SCHEMA}, defect string")
+    sessions = SessionTable(messages.sparkSession, f"{folder}/sessions", settings.gap)
+
+    def process(batch: DataFrame, run: int) -> None:
+        rule = flush_before(settled_time(batch, settings))
+        routed = route_messages(batch, settings.topic_base).where("kind IN ('readings', 'photo')")
+        if not routed.isEmpty() or sessions.has_due(rule, run):
+            sessions.take_in(_first_sightings(seen, routed, F.col("defect"), run), rule, run)
+
+    def ended() -> DataFrame:
+        return sessions.read(lambda rows: rows.where("is_flushed")).selectExpr(
+            *("feed", "first.seq AS first_seq", "started_at", "flushed_at", "n_envelopes", "n_photos"),
+            "IF(last.defect <=> 'falsy_envelope', NULL, envelope_seq) AS envelope_seq",
         )
-    )
-    return append_to_table(sessions.drop("session_window"), folder, "sessions")
+
+    return for_each_run(messages, folder, "sessions", process, ended)
 
 
 def hourly_traffic(messages: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
-    """Write the volume, the bytes and the unreadable payloads of each kind of message once an hour is over."""
-    size = utf8_length(F.col("payload")).alias("n_bytes")
-    parsed = parse_payloads(route_messages(messages, settings.topic_base), "topic", size)
-    hours = (
-        distinct_messages(parsed, settings.lateness, F.col("topic") != HEARTBEAT_TOPIC)
-        .groupBy(F.window("event_time", "1 hour"), "kind")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.expr("count_if(verdict NOT IN ('accepted', 'ignored')) AS n_rejected"),
-            F.sum("n_bytes").alias("payload_bytes"),
-            F.max("n_bytes").alias("max_payload_bytes"),
-        )
+    """Keep the volume, the bytes and the unreadable payloads of each hour and kind of message up to date."""
+    seen = Ledger(messages.sparkSession, f"{folder}/counted_messages", f"{_HEADER_SCHEMA}, n_bytes bigint")
+    hours = Revisable(
+        messages.sparkSession,
+        f"{folder}/hourly_traffic",
+        "hour_start timestamp_ntz, kind string, n_messages bigint, n_rejected bigint, payload_bytes bigint, "
+        "max_payload_bytes bigint",
     )
-    hour_start = from_instant(F.col("window.start")).alias("hour_start")
-    return append_to_table(hours.select(hour_start, *hours.columns[1:]), folder, "hourly_traffic")
+    totals = {"n_messages": F.sum, "n_rejected": F.sum, "payload_bytes": F.sum, "max_payload_bytes": F.max}
+
+    def process(batch: DataFrame, run: int) -> None:
+        if batch.isEmpty():
+            return
+        new = _first_sightings(seen, batch, utf8_length(F.col("payload")).alias("n_bytes"), run).selectExpr(
+            "make_timestamp_ntz(year(ts), month(ts), day(ts), hour(ts), 0, 0) AS hour_start",
+            *("kind", "1 AS n_messages", "int(verdict NOT IN ('accepted', 'ignored')) AS n_rejected"),
+            *("n_bytes AS payload_bytes", "n_bytes AS max_payload_bytes"),
+        )
+        old = hours.read(among(new.select("hour_start", "kind").distinct()), run)
+        grouped = old.unionByName(new).groupBy("hour_start", "kind")
+        hours.revise(old, grouped.agg(*(total(name).alias(name) for name, total in totals.items())), run)
+
+    without_heartbeats = route_messages(messages, settings.topic_base).where("seq IS NOT NULL")
+    return for_each_run(without_heartbeats, folder, "hourly_traffic", process, hours.read)
 
 
 def silent_feeds(
@@ -91,3 +104,10 @@ def silent_feeds(
 
     signs_of_life = route_messages(messages, settings.topic_base).where("kind IN ('readings', 'photo')")
     return for_each_run(signs_of_life.select("feed", "ts"), folder, "silent_feeds", process, alerts.read)
+
+
+def _first_sightings(seen: Ledger, routed: DataFrame, detail: Column, run: int) -> DataFrame:
+    """Parse a batch, and record and return the messages that ``seen`` did not hold, each once."""
+    known = seen.around(routed, "seq", run).select("seq")
+    seen.append(parse_payloads(routed, detail).distinct().join(known, "seq", "left_anti"), run)
+    return seen.read_run(run)

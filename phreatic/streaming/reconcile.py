@@ -1,7 +1,7 @@
 """Reconciling the live message stream.
 
-Each micro-batch is a numbered run of the :class:`Reconciler`. Open sessions and waiting photos are kept
-in its tables and not in Spark's state store, which would put a whole feed, photos included, in one task.
+Each micro-batch goes to the :class:`Reconciler`. Sessions and waiting photos are kept in its tables and not in
+Spark's state store, which would put a whole feed in one task and refuse rows behind its watermark.
 """
 
 from __future__ import annotations
@@ -11,26 +11,28 @@ from pyspark.sql import functions as F
 
 from phreatic.functions.clock import from_instant, interval, moment
 from phreatic.operators.delivery import is_success
-from phreatic.operators.messages import accepted
+from phreatic.operators.messages import accepted, parse_payloads, route_messages
 from phreatic.operators.skew import lookup
 from phreatic.reconciler import Reconciler
+from phreatic.sinks.sessions import flush_before
 from phreatic.sinks.webhook import Webhook
+from phreatic.sources.schemas import SCHEMAS
 from phreatic.storage.tables import Snapshot
-from phreatic.streaming.job import HEARTBEAT_TOPIC, StreamJob, for_each_run, with_heartbeats
+from phreatic.streaming.job import HEARTBEAT_TOPIC, StreamJob, for_each_run, settled_time, with_heartbeats
 
 
 def reconcile_stream(messages: DataFrame, reconciler: Reconciler, webhook: Webhook | None = None) -> StreamJob:
-    """Reconcile by event time, with the same outcome as a batch run over the messages that are in time.
+    """Reconcile by event time, with the same outcome as a batch run, whatever the order of arrival.
 
-    A session is flushed once any message, of whatever feed or topic, is newer than its end by more than the
-    gap plus the allowed lateness. Without a ``webhook``, envelopes only go to the outbox. The result is
-    :meth:`Reconciler.envelope_summary`.
+    A session is flushed once a field message or heartbeat is newer than its end by more than the gap plus the
+    lateness. What comes later still leads to corrections. Without a ``webhook``, envelopes only go to the outbox.
+    The result is :meth:`Reconciler.envelope_summary`.
     """
 
-    def process(batch: DataFrame, run: int) -> None:
-        flushed = reconciler.advance_to(run, batch)
-        if webhook and flushed is not None:
-            _send(reconciler, webhook, flushed, run)
+    def process(batch: DataFrame, _run: int) -> None:
+        reconciler.advance(batch, flush_before(settled_time(batch, reconciler.settings)))
+        if webhook:
+            _send(reconciler, webhook)
 
     return for_each_run(messages, reconciler.folder, "reconcile", process, reconciler.envelope_summary)
 
@@ -38,8 +40,7 @@ def reconcile_stream(messages: DataFrame, reconciler: Reconciler, webhook: Webho
 def reconcile_on_the_clock(messages: DataFrame, reconciler: Reconciler, webhook: Webhook) -> StreamJob:
     """Reconcile by the wall clock: flush a feed once nothing of it has arrived for the length of the gap.
 
-    Nothing is rejected as late, so the outcome depends on when messages arrive. Those that arrive together,
-    as after downtime, are still told apart by their broker time, lest a backlog count as one burst and lose
+    Sessions are still told apart by their broker time, lest a backlog after downtime count as one burst and lose
     all envelopes but the last. The result has one row per call of the webhook, with the envelope's summary.
     """
     spark, gap = reconciler.spark, interval(reconciler.settings.gap)
@@ -50,7 +51,7 @@ def reconcile_on_the_clock(messages: DataFrame, reconciler: Reconciler, webhook:
         is_silent = F.col("heard_at") + gap < moment(clock)
         if not n_arrived and heard.read(before=run).where(is_silent).isEmpty():
             return
-        parsed = reconciler.parse(batch)
+        parsed = parse_payloads(route_messages(batch, reconciler.settings.topic_base))
         arrived = accepted(parsed).select("feed", moment(clock).alias("heard_at"))
         latest = heard.read(before=run).union(arrived).groupBy("feed").agg(F.max("heard_at").alias("heard_at"))
         heard.replace(latest.where(~is_silent), run)
@@ -58,9 +59,10 @@ def reconcile_on_the_clock(messages: DataFrame, reconciler: Reconciler, webhook:
         def flush_unless_last_of_active_feed(sessions: DataFrame) -> DataFrame:
             last = sessions.groupBy("feed").agg(F.max("started_at").alias("open_since"))
             marked = lookup(sessions, last.join(heard.read_run(run), "feed", "left_semi"), ["feed"])
-            return marked.selectExpr("* EXCEPT (open_since)", "NOT started_at <=> open_since AS is_due")
+            return marked.selectExpr("* EXCEPT (open_since)", "NOT started_at <=> open_since AS is_over")
 
-        _send(reconciler, webhook, reconciler.advance(run, parsed, flush_unless_last_of_active_feed), run)
+        reconciler.advance(batch, flush_unless_last_of_active_feed)
+        _send(reconciler, webhook)
 
     def calls() -> DataFrame:
         attempts = webhook.attempts.read().drop("feed")
@@ -72,26 +74,28 @@ def reconcile_on_the_clock(messages: DataFrame, reconciler: Reconciler, webhook:
     return for_each_run(stamped, reconciler.folder, "reconcile_on_the_clock", process, calls)
 
 
-def _send(reconciler: Reconciler, webhook: Webhook, flushed: DataFrame, run: int) -> None:
-    """Send a run's envelopes, and keep each feed's newest for as long as it has only failed.
+def _send(reconciler: Reconciler, webhook: Webhook) -> None:
+    """Send the envelopes of the runs since the last call, and keep each feed's newest while it has only failed.
 
     A kept envelope is sent again when its feed next flushes, unless that flush brings a newer one.
     """
-    failed = Snapshot(
-        reconciler.spark,
-        f"{reconciler.folder}/failed_envelopes",
-        "envelope_seq bigint, feed string, payload string, n_attempts bigint",
-    )
-    feeds = flushed.groupBy("feed").agg(
+    failed = Snapshot(reconciler.spark, f"{webhook.folder}/failed_envelopes", SCHEMAS["outbox"])
+    sent, latest = failed.last_run() or 0, reconciler.corrections.last_run() or 0
+    if sent == latest:
+        return
+
+    def unsent(changes: DataFrame) -> DataFrame:
+        return changes.where(F.col("run") > sent)
+
+    feeds = unsent(reconciler.sessions.history()).where("is_flushed AND change > 0").groupBy("feed").agg(
         F.expr("min_by(envelope_seq, started_at) IS NULL AS resends"),
-        F.expr("max_by(envelope_seq, started_at) FILTER (WHERE envelope_seq IS NOT NULL) AS newest_seq"),
+        F.expr("max(flushed_at) FILTER (WHERE envelope_seq IS NOT NULL) AS newest_at"),
+    )
+    new, kept = reconciler.outbox.read(unsent), failed.read()
+    run = webhook.deliver(new.unionByName(kept.join(feeds.where("resends"), "feed", "left_semi")))
+
+    answers = webhook.attempts.read_run(run).select("envelope_seq", is_success().alias("ok"))
+    failing = new.join(answers.where("NOT ok"), "envelope_seq", "left_semi").unionByName(
+        kept.join(answers.where("ok"), "envelope_seq", "left_anti").join(new, "envelope_seq", "left_anti")
     )
-    kept = failed.read(before=run)
-    new = reconciler.outbox.read_run(run).selectExpr("envelope_seq", "feed", "payload", "0L AS n_attempts")
-    webhook.post(new.unionByName(kept.join(feeds.where("resends"), "feed", "left_semi")), run)
-
-    answers = webhook.attempts.read_run(run).select("envelope_seq", "attempt_no", is_success().alias("ok"))
-    newest = new.join(feeds.selectExpr("newest_seq AS envelope_seq"), "envelope_seq", "left_semi")
-    unreplaced = kept.join(feeds.where("newest_seq IS NOT NULL"), "feed", "left_anti")
-    still_failed = newest.unionByName(unreplaced).join(answers, "envelope_seq", "left").where("ok IS NOT TRUE")
-    failed.replace(still_failed.withColumn("n_attempts", F.coalesce("attempt_no", "n_attempts")), run)
+    failed.replace(failing.join(feeds, "feed", "left").where("newest_at IS NULL OR flushed_at >= newest_at"), latest)

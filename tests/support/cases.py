@@ -8,6 +8,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 
+def side_by_side(*checks: Callable[[], object]) -> None:
+    """Run independent checks at once, and raise the first failure."""
+    with ThreadPoolExecutor(5) as pool:
+        for outcome in [pool.submit(check) for check in checks]:
+            outcome.result()
+
+
 def start_cases(request: pytest.FixtureRequest, run_case: Callable[..., None]) -> Iterator[dict[str, Future]]:
     """Start every selected test that uses the requesting fixture, and yield the outcomes by test name."""
     selected = [

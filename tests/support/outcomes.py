@@ -10,8 +10,9 @@ from tests.support.tables import assert_rows
 
 
 def assert_outcome(reconciler: Reconciler, expected: Outcome) -> None:
-    assert_rows(reconciler.readings.read().drop("feed", "cd_piezometro", "valor", "run"), expected.readings)
-    assert_rows(reconciler.audit.read().drop("inserted_at", "run"), expected.audit)
+    place, image = ("envelope_seq", "category", "reading_pos"), ("photo_source", "photo_seq", "caminho_imagem")
+    assert_rows(reconciler.readings.read().select(*place, "reading_id", "origin", *image), expected.readings)
+    assert_rows(reconciler.audit.read().drop("inserted_at"), expected.audit)
     assert_rows(reconciler.rejects.read().select("seq", "reject_reason"), expected.rejects.items())
     assert_rows(
         reconciler.store.files().drop("modified_at"), [(*key, content) for key, content in expected.files.items()]

@@ -72,6 +72,11 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def files_under(folder: str | Path) -> set[Path]:
+    """The data files of all tables in an output folder."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def read_rows(data_dir: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
@@ -79,9 +84,8 @@ def read_rows(data_dir: str, name: str) -> list[tuple]:
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

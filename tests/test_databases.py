@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from phreatic.cli import main
 from phreatic.plans.inspections.extracts import load_relational
 from phreatic.plans.photos.audit import photo_audit_append
 from phreatic.plans.statements import statement_for
@@ -16,7 +17,7 @@ from phreatic.sources.relational import Database, ExtractFiles
 from phreatic.sources.schemas import SCHEMAS, SchemaError
 from phreatic.sources.tables import read_table
 from phreatic.storage.tables import Snapshot, empty_table
-from tests.support.tables import assert_matches_sql, assert_rows
+from tests.support.tables import assert_matches_sql, assert_rows, envelope, frame, photo, write_tables
 
 TABLES = ("instruments", "inspections")
 
@@ -86,6 +87,33 @@ def test_a_database_is_read_whole_and_in_parallel(spark, odd_dir, url, settings)
         Database(url, {"instruments": "inspections"}).scan(spark, "instruments")
 
 
+def test_legacy_text_that_the_database_has_decoded_is_refused(spark, url):
+    register = frame(spark, "instruments", [(1, b"P-1", None, b"PP", "A", 18)]).withColumn("nm_piezometro", F.lit("Poço"))
+    _create(register, url, "instruments", createTableColumnTypes="NM_PIEZOMETRO VARCHAR(50)")
+    with pytest.raises(SchemaError, match="gives nm_piezometro as text"):
+        Database(url).scan(spark, "instruments")
+
+
+def test_the_settings_name_the_source_queries_and_the_audit_database(spark, tmp_path, url):
+    register = [(3, b"P-3", b"Po\xe7o", b"PP", "A", 18)]
+    _create(frame(spark, "instruments", register), url, "register")
+    _create(frame(spark, "inspections", []), url, "inspections")
+    _create(empty_table(spark, AUDIT_SCHEMA), url, "photos", createTableColumnTypes="SOURCE VARCHAR(20)")
+    site = write_tables(tmp_path / "site", messages=[envelope(1, 0, 7), photo(2, 1, 7)], stored_photos=[])
+    (tmp_path / "site.toml").write_text(
+        f"""
+        source_database = {{ url = "{url}", tables.instruments = "(SELECT * FROM register) r" }}
+        audit_database = {{ url = "{url}", tables.photo_audit = "photos", connections = 1 }}
+        """
+    )
+    options = ["--settings", str(tmp_path / "site.toml"), "--output", site]
+    main(["load", *options])
+    assert_rows(_stored(spark, site, "instruments"), register)
+    for _ in range(2):
+        main(["run", "reconcile_batch", "--data", site, *options])
+    assert_rows(spark.read.jdbc(url, "photos").select("source_id", "nm_arquivo"), [(2, "7.jpg")])
+
+
 def test_audit_rows_go_to_a_database_once(spark, odd_dir, url):
     _create(empty_table(spark, AUDIT_SCHEMA), url, "photo_audit", createTableColumnTypes="SOURCE VARCHAR(20)")
     target = DatabaseAudit(spark, Database(url, connections=1))

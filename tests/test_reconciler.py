@@ -5,14 +5,16 @@ from dataclasses import replace
 from datetime import timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from phreatic import Settings
 from phreatic.functions.clock import moment
-from phreatic.plans.reconciliation.jobs import reconcile_batch
+from phreatic.plans.reconciliation.jobs import reconcile_batch, reconcile_incremental
 from phreatic.plans.service import service_run
 from phreatic.reconciler import Reconciler
+from phreatic.sinks.sessions import flush_all, flush_before
 from phreatic.sources.schemas import SchemaError
 from phreatic.sources.tables import read_table
 from tests.support import model
@@ -22,6 +24,7 @@ from tests.support.tables import (
     assert_rows,
     at,
     envelope,
+    files_under,
     frame,
     photo,
     raw_envelope,
@@ -77,10 +80,10 @@ def test_a_batch_run_writes_every_table_and_a_rerun_adds_nothing(spark, data_dir
     for _ in range(2):
         reconcile_batch(spark, data_dir, settings)
     expected = model.reconcile(*_tables(data_dir, "messages", "stored_photos"))
-    reconciler = Reconciler(spark, settings.output_dir)
+    reconciler = Reconciler.for_site(spark, data_dir, settings)
     assert_outcome(reconciler, expected)
     rejected = [message for message in set(read_rows(data_dir, "messages")) if message[0] in expected.rejects]
-    assert_rows(reconciler.rejects.read().drop("reject_reason", "run"), rejected)
+    assert_rows(reconciler.rejects.read().drop("reject_reason"), rejected)
 
 
 def test_randomly_damaged_payloads_fail_nothing(spark, odd_dir, settings):
@@ -97,26 +100,25 @@ def test_randomly_damaged_payloads_fail_nothing(spark, odd_dir, settings):
     assert_outcome(reconciler, model.reconcile(messages))
 
 
-def test_runs_cut_inside_sessions_and_repeated_after_a_crash(spark, odd_dir, settings, cut_hot_keys, monkeypatch):
-    rows, stored, pending = _tables(odd_dir, "messages", "stored_photos", "pending_photos")
-    expected = model.reconcile(rows, stored, pending)
+def test_runs_cut_inside_sessions_and_repeated_after_a_crash(spark, odd_dir, settings, monkeypatch):
+    names = ("messages", "stored_photos", "pending_photos")
+    rows, *state = _tables(odd_dir, *names)
+    expected = model.reconcile(rows, *state)
     inside = sorted(ts for seq, _, ts, _, _ in rows if expected.rejects.get(seq) == "superseded")
     cuts = [inside[2] + timedelta(microseconds=1), inside[-2] + timedelta(microseconds=1), at(10**8)]
 
-    reconciler = Reconciler(spark, settings.output_dir)
-    reconciler.store.seed(read_table(spark, odd_dir, "stored_photos"))
-    reconciler.seed_waiting(read_table(spark, odd_dir, "pending_photos"))
-    messages, ts = read_table(spark, odd_dir, "messages"), F.col("ts")
+    messages, stored, pending = (read_table(spark, odd_dir, name) for name in names)
+    reconciler = Reconciler(spark, settings.output_dir, stored=stored, pending=pending)
     for run, (start, end) in enumerate(zip([at(-(10**8)), *cuts], cuts), start=1):
-        period = messages.where((ts >= moment(start)) & (ts < moment(end)))
+        period = messages.where((F.col("ts") >= moment(start)) & (F.col("ts") < moment(end)))
         if run == 2:
-            assert not reconciler.open_sessions.read().isEmpty()
+            assert not reconciler.sessions.still_open().isEmpty()
             with monkeypatch.context() as broken, pytest.raises(TypeError):
-                broken.setattr(reconciler.outbox, "append", None)
-                broken.setattr(reconciler.audit, "append", None)
-                reconciler.advance_to(run, period, end)
-        reconciler.advance_to(run, period, end)
-    assert reconciler.open_sessions.read().isEmpty()
+                broken.setattr(reconciler.outbox, "revise", None)
+                broken.setattr(reconciler.audit, "revise", None)
+                reconciler.advance(period, flush_before(end))
+        reconciler.advance(period, flush_before(end))
+    assert reconciler.sessions.still_open().isEmpty()
     assert_outcome(reconciler, expected)
 
 
@@ -128,35 +130,67 @@ def test_a_feed_that_is_never_quiet_keeps_one_row_of_state(spark, settings):
     ]
     reconciler = Reconciler(spark, settings.output_dir)
     for run, messages in enumerate(runs, start=1):
-        reconciler.advance_to(run, frame(spark, "messages", messages), at(10 * run))
-        assert_rows(reconciler.open_sessions.read().select("seq"), [(run,)] if run < 3 else [])
+        reconciler.advance(frame(spark, "messages", messages), flush_before(at(10 * run)))
+        assert_rows(reconciler.sessions.still_open().select("envelope_seq"), [(run,)] if run < 3 else [])
     assert_outcome(reconciler, model.reconcile(sum(runs, [])))
     assert_rows(reconciler.rejects.read().select("ts"), [(at(0),)])
     assert_rows(reconciler.outbox.read().select("flushed_at"), [(at(25),)])
+    assert reconciler.corrections.read().isEmpty()
 
 
-def test_files_and_waiting_photos_outlast_the_gathering_of_old_runs(spark, settings, monkeypatch):
-    monkeypatch.setattr("phreatic.reconciler.RUNS_PER_GATHERING", 2)
-    stored = [("a", "1.jpg", b"seeded", at(0))]
-    runs = [
-        [photo(1, 10, 2), photo(2, 10, 3, b"waits"), envelope(3, 10, 2)],
-        [photo(4, 20, 4), photo(5, 20, 5, b"waits too"), envelope(6, 20, 4)],
-        [envelope(7, 30, 1, 2, 3, 4, 5)],
+def test_scheduled_calls_resume_on_a_growing_log_also_after_old_runs_are_merged(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr("phreatic.storage.tables.PARTS_PER_MERGE", 2)
+    stored, pending = [("a", "1.jpg", b"stored", at(0))], [(1, "a", "6", at(0), "AQID")]
+    loads = [
+        [photo(1, 10, 2), photo(2, 10, 3, b"waits"), envelope(3, 10, 2), envelope(4, 19, 3)],
+        [photo(5, 20, 4), photo(6, 20, 5, b"waits too"), envelope(7, 20, 4)],
+        [envelope(8, 30, 1, 2, 3, 4, 5, 6)],
     ]
-    reconciler = Reconciler(spark, settings.output_dir)
-    reconciler.store.seed(frame(spark, "stored_photos", stored))
-    for run, messages in enumerate(runs, start=1):
-        reconciler.advance_to(run, frame(spark, "messages", messages), at(10 * run + 5))
-    assert_outcome(reconciler, model.reconcile(sum(runs, []), stored))
-
-
-def test_a_message_behind_the_horizon_is_quarantined_whole(spark, settings):
-    reconciler, late = Reconciler(spark, settings.output_dir), photo(2, 9, 7)
-    reconciler.advance_to(1, frame(spark, "messages", [envelope(1, 8, 7, 8)]), at(10))
-    assert reconciler.advance_to(2, frame(spark, "messages", [photo(3, 10, 8)]), at(10)) is None
-    reconciler.advance_to(900, frame(spark, "messages", [late]), at(99))
-    assert_rows(reconciler.rejects.read().drop("run"), [(*late, "late")])
-    assert_rows(reconciler.readings.read().select("reading_id", "caminho_imagem"), [("7", None), ("8", URL + "8.jpg")])
+    data_dir = write_tables(tmp_path / "data", stored_photos=stored, pending_photos=pending)
+    for messages in loads:
+        reconcile_incremental(spark, write_tables(tmp_path / "data", messages=messages), settings, n_runs=1)
+    assert_outcome(Reconciler.for_site(spark, data_dir, settings), model.reconcile(sum(loads, []), stored, pending))
+    written = files_under(settings.output_dir)
+    assert reconcile_incremental(spark, data_dir, settings).count() == 8
+    assert files_under(settings.output_dir) == written
+
+
+def test_a_rerun_on_grown_input_agrees_with_one_run_and_lists_its_corrections(spark, tmp_path, settings):
+    early = [photo(1, 0, 7), envelope(2, 0, 7), envelope(3, 4, 8), envelope(4, 60, 5, 6, 3), envelope(5, 600, 9)]
+    late = [photo(6, 2, 8), photo(7, 61, 5), envelope(8, 300, 7), envelope(9, 900, 1), photo(10, -2 * 10**9, 9)]
+    stored = [("a", "6.jpg", b"found", at(0))]
+    reconcile_batch(spark, write_tables(tmp_path / "data", messages=early, stored_photos=[]), settings)
+    data_dir = write_tables(tmp_path / "data", messages=late, stored_photos=stored)
+    reconcile_batch(spark, data_dir, settings)
+
+    reconciler = Reconciler.for_site(spark, data_dir, settings)
+    assert_outcome(reconciler, model.reconcile(early + late, stored))
+    relinked = [(seq, name, "relinked", None, f"{URL}{name}.jpg") for seq, name in zip((3, 4, 4, 5), "8569")]
+    assert_rows(
+        reconciler.corrections.read().select("envelope_seq", "reading_id", "correction", "old_path", "new_path"),
+        [(2, "7", "withdrawn", URL + "7.jpg", None), (8, "7", "added", None, URL + "7.jpg"), *relinked],
+    )
+
+
+def test_the_bytes_of_stored_photos_are_never_read(spark, settings):
+    stored = spark.range(9).selectExpr("'a' AS feed", "id || '.jpg' AS file_name", "raise_error('read') AS content")
+    reconciler = Reconciler(spark, settings.output_dir, stored=stored)
+    for _ in range(2):
+        reconciler.reconcile_log(frame(spark, "messages", [envelope(1, 0, 7)]))
+    assert_rows(reconciler.readings.read().select("origin"), [("stored",)])
+
+
+def test_a_small_batch_writes_only_what_it_touches_of_a_large_backlog(spark, settings):
+    backlog = spark.range(300_000).selectExpr(
+        "id AS photo_seq", "'a' AS feed", "string(id) AS photo_id", "localtimestamp() AS received_at", "'' AS foto_base64"
+    )
+    reconciler = Reconciler(spark, settings.output_dir, pending=backlog)
+    reconciler.advance(frame(spark, "messages", []), flush_all)
+    before = files_under(settings.output_dir)
+    batch = [envelope(1, 0, 7, 8), *(photo(seq, 1, f"new {seq}") for seq in range(2, 11))]
+    reconciler.advance(frame(spark, "messages", batch), flush_all)
+    assert sum(pq.read_metadata(file).num_rows for file in files_under(settings.output_dir) - before) < 40
+    assert reconciler.waiting.read().count() == 300_000 - 2 + 9
 
 
 def test_service_counts_what_it_wrote_also_on_a_rerun(spark, odd_dir, settings):

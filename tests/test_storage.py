@@ -7,8 +7,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from phreatic.session import run_together
+from phreatic.storage.folders import SharedFolder
 from phreatic.storage.scratch import scratch_scope, stage
-from phreatic.storage.tables import Ledger, Snapshot
+from phreatic.storage.tables import Ledger, Revisable, Snapshot, among
 from tests.support.tables import assert_rows
 
 
@@ -19,8 +20,8 @@ def test_a_numbered_run_is_written_once(spark, tmp_path):
     ledger.append(spark.range(5), run=9)
     ledger.append(spark.range(1), run=10)
     assert_rows(ledger.read(), [(0, 9), (1, 9), (0, 10)])
-    assert_rows(ledger.read(range(10)), [(0, 9), (1, 9)])
-    assert_rows(ledger.runs_holding(spark.range(1, 2)), [(0, 9), (1, 9)])
+    assert_rows(ledger.read(before=10), [(0, 9), (1, 9)])
+    assert_rows(ledger.around(spark.range(1, 2), "id"), [(1, 9)])
 
 
 def test_an_unnumbered_run_adds_only_new_keys(spark, tmp_path):
@@ -30,6 +31,39 @@ def test_an_unnumbered_run_adds_only_new_keys(spark, tmp_path):
     assert_rows(ledger.read(), [(0, 1), (1, 1), (2, 2)])
 
 
+def test_a_revision_writes_only_what_differs(spark, tmp_path):
+    table = Revisable(spark, str(tmp_path), "id bigint")
+    table.revise(table.read(), spark.range(5))
+    run = table.replace(among(spark.range(3)), spark.range(1, 3).union(spark.range(9, 10)))
+    assert_rows(table.read_run(run), [(0, -1), (9, 1)])
+    assert_rows(table.read(), [(1,), (2,), (3,), (4,), (9,)])
+    assert_rows(table.read(among(spark.range(2)), before=run), [(0,), (1,)])
+
+
+def test_many_runs_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("phreatic.storage.tables.PARTS_PER_MERGE", 3)
+    ledger = Ledger(spark, str(tmp_path), "id bigint")
+    for number in range(13):
+        ledger.append(spark.range(number, number + 1, numPartitions=1), run=2 * number + 1)
+    assert_rows(ledger.read(), [(number, 2 * number + 1) for number in range(13)])
+    assert_rows(ledger.read(before=4), [(0, 1), (1, 3)])
+    assert len({Path(file).parent for file in ledger.read().inputFiles()}) == 3
+
+
+def test_a_shared_folder_is_where_spark_would_look(spark, tmp_path, monkeypatch):
+    assert SharedFolder.at(spark, str(tmp_path / "a b")).address == str(tmp_path / "a b")
+    assert Path(SharedFolder.at(spark, "relative/photos").address).is_absolute()
+    assert SharedFolder.at(spark, "s3a://bucket/photos").address == "s3://bucket/photos"
+    assert SharedFolder.at(spark, "hdfs://node:8020/photos").address == "hdfs://node:8020/photos"
+
+    monkeypatch.setattr("phreatic.storage.folders.runs_locally", lambda _: False)
+    assert SharedFolder.at(spark, "file:///mnt/photos").address == "/mnt/photos"
+    with pytest.raises(ValueError, match="own disk"):
+        SharedFolder.at(spark, "/out")
+    monkeypatch.setattr("phreatic.storage.folders.qualify", lambda _, path: f"hdfs://node:8020{path}")
+    assert SharedFolder.at(spark, "/out").address == "hdfs://node:8020/out"
+
+
 def test_failed_and_unfinished_writes_are_invisible(spark, tmp_path):
     snapshot = Snapshot(spark, str(tmp_path), "id bigint")
     snapshot.replace(spark.range(1))

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pytest
 
-from phreatic import Settings
 from phreatic.reconciler import Reconciler
 from phreatic.sinks.webhook import Webhook, dry_run
 from phreatic.sources.json_lines import stream_lines
@@ -20,7 +19,17 @@ from phreatic.streaming.job import HEARTBEAT_TOPIC
 from phreatic.streaming.reconcile import reconcile_on_the_clock, reconcile_stream
 from tests.support import model
 from tests.support.outcomes import assert_outcome
-from tests.support.tables import assert_rows, at, envelope, frame, photo, raw_envelope, read_rows, write_tables
+from tests.support.tables import (
+    assert_rows,
+    at,
+    envelope,
+    files_under,
+    frame,
+    photo,
+    raw_envelope,
+    read_rows,
+    write_tables,
+)
 
 HOUR = 3600
 
@@ -57,27 +66,41 @@ def heartbeat(seconds):
     return None, None, at(seconds), HEARTBEAT_TOPIC, None
 
 
-def test_streamed_reconciliation_equals_the_model(spark, streams, odd_dir):
-    messages = sorted(read_rows(odd_dir, "messages"), key=lambda message: message[2])
-    reconciler = Reconciler(spark, streams.output, Settings(lateness=messages[630][2] - messages[450][2]))
-    reconciler.store.seed(read_table(spark, odd_dir, "stored_photos"))
+def test_reconciliation_streamed_in_log_order_equals_the_model(spark, streams, odd_dir):
+    messages = sorted(read_rows(odd_dir, "messages"), key=lambda message: message[0])
+    reconciler = Reconciler(spark, streams.output, stored=read_table(spark, odd_dir, "stored_photos"))
     webhook = Webhook(spark, streams.output, dry_run)
     job = reconcile_stream(streams.open("messages"), reconciler, webhook)
-    streams.feed(job, messages=messages[:600] + messages[600:630:2])
+    streams.feed(job, messages=messages[:300:2] + messages[300:600] + messages[600:630:2])
     assert not job.result().isEmpty()
-    streams.feed(job, messages=messages[450:])
+    streams.feed(job, messages=messages[1:300:2] + messages[450:])
     streams.forget_last_commit()
     summary = streams.feed(job, messages=[heartbeat(10**8)])
 
     expected = model.reconcile(messages, read_rows(odd_dir, "stored_photos"))
     assert_outcome(reconciler, expected)
-    assert_rows(webhook.attempts.read().select("envelope_seq", "http_status"), [(seq, 200) for seq in expected.bodies])
+    ever_flushed = {row.envelope_seq for row in reconciler.outbox.history().collect()}
+    assert ever_flushed > set(expected.bodies)
+    assert_rows(webhook.attempts.read().select("envelope_seq", "http_status"), [(seq, 200) for seq in ever_flushed])
     assert_rows(summary.groupBy().sum("n_readings", "n_fresh"), [(len(expected.readings), len(expected.audit))])
 
 
+def test_no_date_of_any_message_makes_another_late_and_an_idle_batch_writes_nothing(spark, streams):
+    reconciler = Reconciler(spark, streams.output)
+    job = reconcile_stream(streams.open("messages"), reconciler, Webhook(spark, streams.output, dry_run))
+    assert streams.feed(job, messages=[envelope(1, 0, 7, 8), (2, "b", at(10**9), "ping", None)]).isEmpty()
+    from_1969 = photo(4, -1_750_000_000, 8)
+    summary = streams.feed(job, messages=[photo(3, 1, 7), from_1969, heartbeat(HOUR)])
+    assert_rows(summary, [("a", 1, at(3), 2, 2, 0, 0, 0)])
+    assert reconciler.rejects.read().isEmpty() and reconciler.corrections.read().isEmpty()
+    written = files_under(streams.output)
+    streams.feed(job, messages=[from_1969, heartbeat(2 * HOUR)])
+    assert files_under(streams.output) == written
+
+
 def test_the_clock_flushes_silent_feeds_and_failures_are_resent_at_the_next_flush(spark, streams, tmp_path):
     recovered = tmp_path / "recovered"
-    webhook = Webhook(spark, streams.output, lambda _seq, _body: 200 if recovered.exists() else 503)
+    webhook = Webhook(spark, streams.output, lambda _: 200 if recovered.exists() else 503)
     job = reconcile_on_the_clock(streams.open("messages"), Reconciler(spark, streams.output), webhook)
     query = job.start()
 
@@ -112,12 +135,23 @@ def test_a_session_is_written_once_it_has_ended(streams):
     )
 
 
+def test_a_late_message_joins_sessions_that_were_already_written(streams):
+    job = monitors.session_log(streams.open("messages"), streams.output)
+    assert streams.feed(job, messages=[envelope(1, 0, 7), photo(2, 4, 7), heartbeat(99 * HOUR)]).count() == 2
+    streams.forget_last_commit()
+    assert_rows(streams.feed(job, messages=[photo(3, 2, 8), photo(2, 4, 7)]), [("a", 1, at(0), at(6), 1, 2, 1)])
+
+
 def test_hourly_traffic_counts_a_message_once_and_heartbeats_never(streams):
     job = monitors.hourly_traffic(streams.open("messages"), streams.output)
     first = [raw_envelope(1, 0, '"é"'), raw_envelope(2, HOUR - 0.000001, None), (3, "a", at(HOUR), "ping", "x")]
     streams.feed(job, messages=first)
     result = streams.feed(job, messages=[*first[1:], heartbeat(HOUR + 5), heartbeat(9 * HOUR)])
     assert_rows(result, [(at(0), "readings", 2, 1, 4, 4), (at(HOUR), "other", 1, 0, 1, 1)])
+    in_1969 = -486_000 * HOUR
+    result = streams.feed(job, messages=[first[0], raw_envelope(4, 1, "12345"), raw_envelope(5, in_1969 + 1, "1")])
+    expected = [(at(in_1969), "readings", 1, 0, 1, 1), (at(0), "readings", 3, 1, 9, 5)]
+    assert_rows(result.where("kind = 'readings'"), expected)
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_on_return(streams):
@@ -137,6 +171,8 @@ def test_missing_photos_are_judged_with_both_ends_included(streams):
     streams.feed(job, messages=[announced, photo(5, 600, "c"), photo(6, 600.000001, "d"), *resent, heartbeat(700)])
     result = streams.feed(job, messages=[heartbeat(9 * HOUR)])
     assert_rows(result, [("a", 1, "PP", position, "abcdef"[position], at(600)) for position in (1, 3, 4)])
+    late = [announced, photo(7, 5, "b"), envelope(8, 9, {"id": "a", "foto": "x"}), heartbeat(9 * HOUR)]
+    assert_rows(streams.feed(job, messages=late).select("envelope_seq", "reading_id"), [(1, "d"), (1, "e"), (8, "a")])
 
 
 def test_overdue_deliveries_count_only_calls_in_time(streams):
@@ -155,6 +191,8 @@ def test_overdue_deliveries_count_only_calls_in_time(streams):
         job, outbox=[(None, None, at(HOUR), None)], delivery_attempts=[*later, call(None, None, HOUR, None)]
     )
     assert_rows(result, [(2, "a", at(300), 2), (3, "a", at(300), 0), (4, "a", at(300), 0)])
+    result = streams.feed(job, delivery_attempts=[call(8, 3, 7, 200), call(9, 4, 7, 500), call(7, 2, 9, 500)])
+    assert_rows(result, [(2, "a", at(300), 2), (4, "a", at(300), 1)])
 
 
 def test_reading_alerts_use_the_outer_fences(spark, streams):
@@ -165,7 +203,8 @@ def test_reading_alerts_use_the_outer_fences(spark, streams):
     streams.feed(job, messages=[message])
     streams.forget_last_commit()
     expected = [(1, "PP", 1, 1, 23.00001, 3.0, 8.0, "high"), (1, "PP", 3, 1, -13.0, 3.0, 8.0, "low")]
-    assert_rows(streams.feed(job, messages=[message]), expected)
+    days_late = envelope(2, -99 * HOUR, {"CD_PIEZOMETRO": 1, "valor": 50})
+    assert_rows(streams.feed(job, messages=[message, days_late]), [*expected, (2, "PP", 0, 1, 50.0, 3.0, 8.0, "high")])
 
 
 def test_the_live_catalog_takes_the_latest_date_whenever_it_arrives(spark, streams):
