@@ -2,8 +2,8 @@
 
 Every window of consecutive words gets a Rabin-Karp hash. Each batch of texts first settles its own repeats,
 so a window that is everywhere costs one entry per batch. Spark shuffles the rest to buckets of bounded size,
-where the holders of each hash are counted. Entries travel in arrays, at about ten bytes each, because a row
-per window would cost several times that. Only the repeated hashes go back, the same way, to their documents.
+where the holders of each hash are counted. Only the repeated hashes go back to their documents, where the
+windows merge into maximal intervals.
 
 A second, independent hash chooses the bucket. A window can thus be confused only with the million or so in its
 bucket, with a chance of about 1e-13 however large the corpus is.
@@ -18,10 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.llm.columns import free_name, text_bytes, with_fields
+from phreatic.llm.hash_exchange import ENTRY_ROWS, Entries, HashExchange
 from phreatic.llm.words import Windows, as_lists, merge_intervals, run_starts
 from phreatic.session import configure, parallelism
 from phreatic.storage.scratch import releasing_shuffles, stage
@@ -33,7 +34,6 @@ _KEY_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD6E8FEB86659FD93
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
-_ENTRIES = "bucket int, settled boolean, doc_ids array<long>, run_lengths array<int>, hashes array<long>"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 _CUT_TYPE = pa.struct(
     {
@@ -77,87 +77,51 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     spark = configure(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_buckets = max(parallelism(spark), math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
-    entries = texts.mapInArrow(partial(_deal_out, width=width, n_buckets=n_buckets), _ENTRIES)
+    exchange = HashExchange.to(max(parallelism(spark), math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET)))
+    entries = texts.mapInArrow(partial(_deal_out, width=width, exchange=exchange), ENTRY_ROWS)
+    repeats = exchange.by_bucket(entries).applyInArrow(lambda rows: _count_holders(rows, exchange), ENTRY_ROWS)
+    return exchange.by_bucket(repeats).applyInArrow(_gather_by_document, "doc_id long, hashes array<long>")
 
-    def by_bucket(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
 
-    repeats = by_bucket(entries).applyInArrow(lambda rows: _count_holders(rows, n_buckets), _ENTRIES)
-    return by_bucket(repeats).applyInArrow(_gather_by_document, "doc_id long, hashes array<long>")
-
-
-def _deal_out(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Per batch and bucket, the first holder of each hash, and the later holders, which are ``settled``."""
+def _deal_out(batches: Iterator[pa.RecordBatch], width: int, exchange: HashExchange) -> Iterator[pa.RecordBatch]:
+    """Per batch, the first holder of each hash, and the later holders, which are flagged as repeats already."""
     for batch in batches:
         windows = Windows.of(batch.column(1).to_pylist(), width)
-        hashes = windows.rolling_hashes(_KEY_BASE).view(np.int64)
-        buckets = _bucket_of(windows.rolling_hashes(_BUCKET_BASE), n_buckets)
-        doc_ids = batch.column(0).to_numpy()[windows.rows]
-        for settled, chosen in zip((False, True), _first_and_later(hashes, doc_ids)):
-            yield _pack(buckets, doc_ids, hashes, chosen, settled)
-
-
-def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    return ((hashes >> 24) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        entries = Entries(windows.rolling_hashes(_KEY_BASE).view(np.int64), batch.column(0).to_numpy()[windows.rows])
+        routes = windows.rolling_hashes(_BUCKET_BASE)
+        for is_repeat, chosen in zip((False, True), _first_and_later(entries)):
+            yield exchange.pack(entries[chosen], routes[chosen], is_repeat)
 
 
-def _first_and_later(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _first_and_later(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
     """The indexes of one entry per hash and holder: those of the smallest holders, and those of the others."""
-    by_hash = np.argsort(hashes)
+    hashes, by_hash = entries.hashes, np.argsort(entries.hashes)
     counts = np.diff(run_starts(hashes[by_hash]), append=len(hashes))
     shared = by_hash[np.repeat(counts > 1, counts)]
-    shared = shared[np.lexsort((doc_ids[shared], hashes[shared]))]
-    holders = shared[run_starts(hashes[shared], doc_ids[shared])]
+    shared = shared[np.lexsort((entries.doc_ids[shared], hashes[shared]))]
+    holders = shared[run_starts(hashes[shared], entries.doc_ids[shared])]
     is_first = np.ones(len(hashes), bool)
     is_first[shared] = False
     is_first[holders[run_starts(hashes[holders])]] = True
     return np.flatnonzero(is_first), np.sort(holders[~is_first[holders]])
 
 
-def _pack(
-    buckets: np.ndarray, doc_ids: np.ndarray, hashes: np.ndarray, chosen: np.ndarray, settled: bool
-) -> pa.RecordBatch:
-    """The ``chosen`` entries as a row per bucket, with each run of one holder written once."""
-    order = chosen[np.argsort(buckets[chosen], kind="stable")]
-    buckets, doc_ids, hashes = buckets[order], doc_ids[order], hashes[order]
-    bucket_starts, holder_starts = run_starts(buckets), run_starts(buckets, doc_ids)
-    first_holders = np.searchsorted(holder_starts, bucket_starts)
-    return pa.record_batch(
-        {
-            "bucket": buckets[bucket_starts].astype(np.int32),
-            "settled": np.full(len(bucket_starts), settled),
-            "doc_ids": as_lists(doc_ids[holder_starts], first_holders),
-            "run_lengths": as_lists(np.diff(holder_starts, append=len(hashes)).astype(np.int32), first_holders),
-            "hashes": as_lists(hashes, bucket_starts),
-        }
-    )
-
-
-def _unpack(entries: pa.Table, settled: bool) -> tuple[np.ndarray, np.ndarray]:
-    chosen = entries.filter(entries["settled"].to_numpy() == settled)
-    doc_ids, run_lengths, hashes = (
-        chosen[name].combine_chunks().flatten().to_numpy() for name in ("doc_ids", "run_lengths", "hashes")
-    )
-    return hashes, np.repeat(doc_ids, run_lengths)
-
-
-def _count_holders(entries: pa.Table, n_buckets: int) -> pa.Table:
+def _count_holders(bucket: pa.Table, exchange: HashExchange) -> pa.Table:
     """All later holders of a bucket's hashes, dealt out anew by document."""
-    hashes, doc_ids = _unpack(entries, settled=False)
-    _, later = _first_and_later(hashes, doc_ids)
-    settled_hashes, settled_ids = _unpack(entries, settled=True)
-    hashes, doc_ids = np.append(hashes[later], settled_hashes), np.append(doc_ids[later], settled_ids)
-    homes = _bucket_of(doc_ids.view(np.uint64) * np.uint64(_BUCKET_BASE), n_buckets)
-    return pa.Table.from_batches([_pack(homes, doc_ids, hashes, np.argsort(doc_ids), settled=True)])
-
-
-def _gather_by_document(entries: pa.Table) -> pa.Table:
-    hashes, doc_ids = _unpack(entries, settled=True)
-    order = np.lexsort((hashes, doc_ids))
-    order = order[run_starts(hashes[order], doc_ids[order])]
-    starts = run_starts(doc_ids[order])
-    return pa.table({"doc_id": doc_ids[order[starts]], "hashes": as_lists(hashes[order], starts)})
+    undecided = Entries.unpack(bucket, flag=False)
+    _, later = _first_and_later(undecided)
+    repeats = undecided[later] + Entries.unpack(bucket, flag=True)
+    repeats = repeats[np.argsort(repeats.doc_ids)]
+    routes = repeats.doc_ids.view(np.uint64) * np.uint64(_BUCKET_BASE)
+    return pa.Table.from_batches([exchange.pack(repeats, routes, flag=True)])
+
+
+def _gather_by_document(bucket: pa.Table) -> pa.Table:
+    repeats = Entries.unpack(bucket, flag=True)
+    repeats = repeats[np.lexsort((repeats.hashes, repeats.doc_ids))]
+    repeats = repeats[run_starts(repeats.hashes, repeats.doc_ids)]
+    starts = run_starts(repeats.doc_ids)
+    return pa.table({"doc_id": repeats.doc_ids[starts], "hashes": as_lists(repeats.hashes, starts)})
 
 
 def _cut(text: bytes | None, repeated: np.ndarray | None, width: int) -> tuple:

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from phreatic import configure
+from phreatic.llm.hash_exchange import FAN_OUT
 from phreatic.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_ROWS, assert_same_rows, documents, prose, spaced_words
 
@@ -31,8 +32,10 @@ def _dense_rows():
     return [(random.randint(-50, 250), " ".join(random.choices("abcdefgh", k=random.randint(0, 30)))) for _ in range(300)]
 
 
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 3], ids=["direct", "by groups"])
 @pytest.mark.parametrize(("rows", "width"), [(ODD_ROWS, 13), (_dense_rows(), 4)], ids=["odd", "dense"])
-def test_exactly_the_words_of_earlier_windows_go(spark, rows, width):
+def test_exactly_the_words_of_earlier_windows_go(spark, monkeypatch, rows, width, fan_out):
+    monkeypatch.setattr("phreatic.llm.hash_exchange.FAN_OUT", fan_out)
     small_batches = configure(spark.newSession())
     small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
     cut = remove_repeated_passages(documents(small_batches, rows), width)
