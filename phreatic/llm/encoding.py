@@ -20,14 +20,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from phreatic.llm.resources import PerWorker
-from phreatic.llm.words import as_lists
+from phreatic.llm.words import as_lists, run_starts
 from phreatic.session import configure
 
 ID_TYPE = np.dtype("<i4")
 
 _REMEMBERED_BYTES = 100 * 2**20
 _BYTES_PER_ENTRY = 130
-_TEXTS_PER_CALL = 256
+_CHARACTERS_PER_CALL = 50_000
 _WORDS_PER_TEXT = 64
 
 # What a byte is to the rule for cutting. The next-to-last UTF-8 byte of every non-ASCII space is a space prefix.
@@ -82,9 +82,9 @@ class Encoder:
         return [self._known[chunk] for chunk in chunks]
 
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+        calls = np.cumsum(np.fromiter(map(len, texts), np.int64)) // _CHARACTERS_PER_CALL
+        for first, end in pairwise([*run_starts(calls), len(texts)]):
+            for encoding in self._tokenizer.encode_batch_fast(texts[first:end], add_special_tokens=False):
                 yield np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:

@@ -34,6 +34,7 @@ HASH_SEED = 42
 TREE_SIZE = 256
 MOST_BROADCAST_NODES = 250_000
 
+_SHINGLES_AT_ONCE = 2**16 - 1
 _FEWEST_SHARDS_PER_MASK = 2**24
 _MOST_SHARDS_PER_FINGERPRINT = 64
 _LINKS_PER_TASK = 500_000
@@ -50,7 +51,10 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), ">u8")
-    n_set = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    n_set = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
+        n_set += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(n_set > len(hashes) // 2).tobytes(), "big", signed=True)
 
 

@@ -29,7 +29,8 @@ _MARKS = r"\p{P}!-/:-@\[-`{-~"
 _WORD = regex.compile(rf"[{_MARKS}]|[^\s{_MARKS}]+")
 
 _COUNTS = ("n_words", "n_tokens", "n_unknown")
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_CHUNKS = 2**18
+_LONGEST_REMEMBERED = 40
 _WORD_ROOT, _CONTINUATION_ROOT = 0, 1
 
 
@@ -122,9 +123,9 @@ def _chunk_counter(vocabulary: list[str]) -> Callable[[str], tuple[int, int, int
     """A function that gives the three counts of a stretch of text between spaces."""
     automaton = PieceAutomaton(vocabulary)
 
-    @lru_cache(_REMEMBERED_WORDS)
     def count(chunk: str) -> tuple[int, int, int]:
         per_word = [automaton.count(word) for word in _WORD.findall(chunk)]
         return len(per_word), sum(n_pieces or 1 for n_pieces in per_word), per_word.count(None)
 
-    return count
+    remembered = lru_cache(_REMEMBERED_CHUNKS)(count)
+    return lambda chunk: remembered(chunk) if len(chunk) <= _LONGEST_REMEMBERED else count(chunk)
