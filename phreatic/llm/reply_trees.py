@@ -76,8 +76,9 @@ def _root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
     """
     replied_to = nodes.selectExpr("tree", "parent AS node", "true AS has_reply").distinct()
     origins = nodes.join(replied_to, ["tree", "node"], "left").withColumn("from_leaf", F.isnull("has_reply"))
-    itself = origins.where("from_leaf").selectExpr("tree", "node AS origin", "from_leaf", "node", "0L AS steps", "score")
-    upward = origins.selectExpr("tree", "node AS origin", "from_leaf", "parent AS node", "1L AS steps")
+    origin = ("tree", "node AS origin", "from_leaf")
+    itself = origins.where("from_leaf").selectExpr(*origin, "node", "0L AS steps", "score")
+    upward = origins.selectExpr(*origin, "parent AS node", "1L AS steps")
     reach = stage(itself.unionByName(upward.join(nodes.select("tree", "node", "score"), ["tree", "node"])), "reach")
 
     largest_tree = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0

@@ -68,7 +68,9 @@ class ToxicityModel:
         return F.arrow_udf(predict, "double")(text)
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, bounds: TrainingBounds = TrainingBounds()) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, bounds: TrainingBounds = TrainingBounds()
+) -> ToxicityModel:
     """Fit a model to ``docs``, helped by ``labels``: rows, possibly none, of a ``doc_id`` and ``toxic``, 0 or 1.
 
     Labels with a null id or value are ignored, and a document labelled both ways counts as toxic. Without any

@@ -22,7 +22,8 @@ ABUSE = {
     "dehumanizing": """
         scum scumbag trash filth vermin subhuman lowlife ordure racaille abschaum gesindel escoria gentuza""",
     "profanity": """
-        fuck fucking fucker shit bullshit bitch bastard asshole merde putain salaud scheiße arschloch mierda cabrón""",
+        fuck fucking fucker shit bullshit bitch bastard asshole
+        merde putain salaud scheiße arschloch mierda cabrón""",
 }
 
 # Polite words in the same languages.

@@ -42,7 +42,7 @@ ODD_ROWS = [
     (3, " \t\n\x0b\x0c\r "),
     (4, "one"),
     (-5, "Two WORDS"),
-    (6, "ÉTÉ İstanbul ß 💧 a b  c\x85 \x1c \x00 it's  x\n\n y.,!? 12,5 <|endoftext|> 你好。 end\n"),
+    (6, "ÉTÉ İstanbul ß 💧 a\xa0b \u2003c\x85 \x1c \x00 it's  x\n\n y.,!? 12,5 <|endoftext|> 你好。 end\n"),
     (7, f"{prose(7, 30)}\n{SHARED}\t{prose(8, 30)}"),
     (7, f"{prose(7, 30)}\n{SHARED}\t{prose(8, 30)}"),
     (9, f"  {SHARED.replace(' ', '  ')} {prose(9, 5)}"),

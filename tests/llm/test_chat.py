@@ -52,11 +52,12 @@ def test_any_turns_of_any_depth_come_back_exactly(spark):
     def content():
         return None if random.random() < 0.1 else "".join(random.choices(parts, k=random.randint(0, 6)))
 
-    rows = [
-        (random.choice((None, *range(40))), random.choice((None, *range(9))), random.choice(("assistant", content())), content())
-        for _ in range(600)
-    ]
-    rows += rows[:50] + [(50, turn, "assistant", str(turn)) for turn in range(70)] + [(51, 0, "assistant", "é#" * 10**6)]
+    def number(limit):
+        return random.choice((None, *range(limit)))
+
+    rows = [(number(40), number(9), random.choice(("assistant", content())), content()) for _ in range(600)]
+    rows += rows[:50] + [(50, turn, "assistant", str(turn)) for turn in range(70)]
+    rows.append((51, 0, "assistant", "é#" * 10**6))
 
     expected = []
     for conv_id in {row[0] for row in rows}:

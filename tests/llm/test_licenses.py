@@ -47,7 +47,7 @@ def test_notices_are_labelled_only_if_their_wording_is_intact(spark):
         GRANT.replace("modify, ", ""): [],
         "the GNU General Public License as published by the Free Software Foundation, version 2.": ["gpl", "gpl-2.0"],
         "GNU Lesser General Public License": ["lgpl"],
-        "Licensed under CC BY-NC-SA 4.0. All rights reserved.": ["all-rights-reserved", "cc-by", "cc-by-nc", "cc-by-sa"],
+        "Under CC BY-NC-SA 4.0. All rights reserved.": ["all-rights-reserved", "cc-by", "cc-by-nc", "cc-by-sa"],
         "Apache License, Version 2.0": ["apache", "apache-2.0"],
     }
     scanned = scan_licenses(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
@@ -64,7 +64,9 @@ def test_the_report_finds_every_place_of_every_name(spark, tmp_path):
     def report(text):
         words = folded_words(text)
         names = {label: folded_words(name) for label, name in LICENSE_NAMES.items()}
-        places = {at: label for label, name in names.items() for at in range(len(words)) if words[at : at + len(name)] == name}
+        places = {
+            at: label for label, name in names.items() for at in range(len(words)) if words[at : at + len(name)] == name
+        }
         ends = min(places, default=None), max(places, default=None)
         return len(words), len(places), *ends, ",".join(sorted(set(places.values())))
 

@@ -29,7 +29,8 @@ def _brute_force(rows, width):
 
 def _dense_rows():
     random = Random(2)
-    return [(random.randint(-50, 250), " ".join(random.choices("abcdefgh", k=random.randint(0, 30)))) for _ in range(300)]
+    texts = [" ".join(random.choices("abcdefgh", k=random.randint(0, 30))) for _ in range(300)]
+    return [(random.randint(-50, 250), text) for text in texts]
 
 
 @pytest.mark.parametrize("fan_out", [FAN_OUT, 3], ids=["direct", "by groups"])

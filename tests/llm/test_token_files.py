@@ -23,10 +23,11 @@ def test_encoding_by_chunks_equals_encoding_whole(name, monkeypatch):
     monkeypatch.setattr("phreatic.llm.encoding._REMEMBERED_BYTES", 50_000)
     random = Random(3)
     parts = [*"ab Z9 \n\t.,!?'-é×你💧", "  ", "'s", "'ll", " the", "<|endoftext|>"]
-    parts += "\x1c\x85\xa0 ᠎   　́"
+    parts += "\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000\u0301"
     texts = ["".join(random.choices(parts, k=random.randint(0, 25))) for _ in range(4000)]
     texts += [text or "" for _, text in ODD_ROWS]
-    encoder, whole = Encoder(tokenizer_file(name).read_text(encoding="utf-8"), END_ID), pa.array(texts, pa.large_string())
+    encoder = Encoder(tokenizer_file(name).read_text(encoding="utf-8"), END_ID)
+    whole = pa.array(texts, pa.large_string())
     found = [ids for first in range(0, len(texts), 500) for ids in encoder.encode(whole.slice(first, 500)).to_pylist()]
     assert found == encode_whole(texts, name)
     assert encoder.encode(pa.array(["", ""])).to_pylist() == [[END_ID], [END_ID]]
