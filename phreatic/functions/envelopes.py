@@ -14,6 +14,7 @@ from phreatic.functions.json_values import (
     OBJECT,
     as_integer,
     as_number,
+    as_string,
     as_text,
     edit_json,
     is_truthy,
@@ -90,7 +91,8 @@ def reading_dates(categories: Column) -> Column:
 
     def dated(category: Column, fields: Column, pos: Column) -> Column:
         stated = F.regexp_extract(as_string(fields[READING_DATE]), r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0)
-        return F.struct(category.alias("category"), pos.alias("reading_pos"), stated.try_cast("date").alias("stated_date"))
+        day = stated.try_cast("date").alias("stated_date")
+        return F.struct(category.alias("category"), pos.alias("reading_pos"), day)
 
     def of_category(entry: Column) -> Column:
         return F.transform(entry["value"], lambda fields, pos: dated(entry["key"], fields, pos))

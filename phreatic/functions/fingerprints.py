@@ -26,8 +26,8 @@ def fingerprints(image: Column) -> Column:
     """
 
     def variants(heights: pa.Array, widths: pa.Array, contents: pa.Array) -> pa.Array:
-        images = zip(heights.to_pylist(), widths.to_pylist(), contents)
-        pictures = (np.frombuffer(data.as_buffer(), np.uint8).reshape(height, width, -1) for height, width, data in images)
+        images = zip(contents, heights.to_pylist(), widths.to_pylist())
+        pictures = (np.frombuffer(data.as_buffer(), np.uint8).reshape(*size, -1) for data, *size in images)
         return pa.array(list(map(_variants, pictures)), pa.list_(pa.int64()))
 
     return F.arrow_udf(variants, "array<bigint>")(image["height"], image["width"], image["data"])

@@ -58,12 +58,12 @@ def _last_versions(spark: SparkSession, data_dir: str, settings: Settings) -> Da
     """The last delivered reading per feed and id, dated by its own field or else by its envelope."""
     log = stage_parsed(spark, data_dir, settings, "readings", reading_dates(F.col("categories")).alias("dates"))
     dates = log.selectExpr("seq AS envelope_seq", "inline(dates)").where("stated_date IS NOT NULL").distinct()
-    version = """struct(
-        ts, envelope_seq, reading_no, cd_piezometro, coalesce(stated_date, date(ts)) AS dt_inspecao, valor AS qt_leitura)"""
+    day = F.coalesce("stated_date", F.to_date("ts")).alias("dt_inspecao")
+    version = F.struct("ts", "envelope_seq", "reading_no", CODE, day, F.col("valor").alias("qt_leitura"))
     return (
         delivered_readings(log, debounce_sessions(log, settings.gap))
         .join(dates, ["envelope_seq", "category", "reading_pos"], "left")
         .groupBy("feed", "reading_id")
-        .agg(F.expr(f"max({version}) AS last"))
+        .agg(F.max(version).alias("last"))
         .select("feed", "reading_id", "last.*")
     )

@@ -26,7 +26,7 @@ from phreatic.sinks.sessions import FlushRule, flush_all, flush_before
 from phreatic.sources.photo_folder import existing_files
 from phreatic.sources.tables import read_base
 from phreatic.storage.scratch import output_folder, stage
-from phreatic.storage.tables import Selection, among, everything
+from phreatic.storage.tables import Selection, among, empty_table, everything
 
 _ID = ("feed", "reading_id")
 _DELIVERED = (
@@ -78,11 +78,13 @@ class Reconciler(ReconciledTables):
         """
         if (last := self.received.last_run()) and not self.corrections.has_run(last):
             _Run(self, last).complete(flush_before(None))
-        arrivals = self._arrivals(messages)
+        arrivals = [rows for rows in (self._new_messages(messages), self._new_pending()) if rows is not None]
         stale = self._stale_ids() if check_links and last else None
-        if arrivals is not None or stale is not None or self.sessions.has_due(rule):
-            run = self.received.append(self.received.read(0) if arrivals is None else arrivals, self.next_run())
-            _Run(self, run).complete(rule, stale)
+        if arrivals or stale is not None or self.sessions.has_due(rule):
+            new = empty_table(self.spark, self.received.schema)
+            for rows in arrivals:
+                new = new.unionByName(rows, allowMissingColumns=True)
+            _Run(self, self.received.append(new, self.next_run())).complete(rule, stale)
         self._pending = None
 
     def unseen(self, messages: DataFrame) -> DataFrame:
@@ -106,35 +108,31 @@ class Reconciler(ReconciledTables):
     def _field_traffic(self, messages: DataFrame) -> DataFrame:
         return route_messages(messages, self.settings.topic_base).where("kind IN ('readings', 'photo')")
 
-    def _arrivals(self, messages: DataFrame) -> DataFrame | None:
-        """The rows to add to ``received``, if any. Payloads are read only in the range of the unseen messages."""
-        unseen, arrivals = self.unseen(messages), None
-        lowest, highest, earliest, latest = unseen.selectExpr("min(seq)", "max(seq)", "min(ts)", "max(ts)").first()
-        if lowest is not None:
-            in_range = F.col("seq").between(lowest, highest) & F.col("ts").between(moment(earliest), moment(latest))
-            parsed = parse_payloads(
-                self._field_traffic(messages).where(in_range),
-                *("topic", "defect", "readings", "photo_id", "size_bytes", "content"),
-                F.when(F.isnull("content") | ~self._may_store(), F.col("payload")).alias("payload"),
-            )
-            known = self.received.read().where(in_range).select("seq")
-            arrivals = parsed.join(known, "seq", "left_anti").selectExpr("*", "'messages' photo_source", "seq photo_seq")
-        if self._pending is not None:
-            known = self.received.read().where("seq IS NULL").select(*PHOTO_KEY)
-            pending = decode_pending(self._pending).where(self._may_store()).join(known, list(PHOTO_KEY), "left_anti")
-            if arrivals is not None:
-                arrivals = arrivals.unionByName(pending, allowMissingColumns=True)
-            elif not pending.isEmpty():
-                return pending
-        if arrivals is None:
+    def _new_messages(self, messages: DataFrame) -> DataFrame | None:
+        """The unseen field messages, if any, as rows of ``received``. Payloads are read only in their range."""
+        bounds = self.unseen(messages).selectExpr("min(seq)", "max(seq)", "min(ts)", "max(ts)")
+        lowest, highest, earliest, latest = bounds.first()
+        if lowest is None:
             return None
-        is_photo = F.isnotnull("content")
-        return arrivals.withColumns(
-            {
-                "photo_seq": F.when(is_photo & self._may_store(), F.col("photo_seq")),
-                "defect": F.when(is_photo & ~self._may_store(), "unsafe_name").otherwise(F.col("defect")),
-            }
+        in_range = F.col("seq").between(lowest, highest) & F.col("ts").between(moment(earliest), moment(latest))
+        is_usable = F.isnotnull("content") & self._may_store()
+        parsed = parse_payloads(
+            self._field_traffic(messages).where(in_range),
+            *("topic", "readings", "photo_id", "size_bytes", "content"),
+            F.lit("messages").alias("photo_source"),
+            F.when(is_usable, F.col("seq")).alias("photo_seq"),
+            F.when(~is_usable, F.col("payload")).alias("payload"),
+            F.when(F.isnull("content") | is_usable, F.col("defect")).otherwise("unsafe_name").alias("defect"),
         )
+        return parsed.join(self.received.read().where(in_range).select("seq"), "seq", "left_anti")
+
+    def _new_pending(self) -> DataFrame | None:
+        """The unseen photos of ``pending``, if any, as rows of ``received``. They have no seq."""
+        if self._pending is None:
+            return None
+        known = self.received.read().where("seq IS NULL").select(*PHOTO_KEY)
+        new = decode_pending(self._pending).where(self._may_store()).join(known, list(PHOTO_KEY), "left_anti")
+        return None if new.isEmpty() else new
 
     def _may_store(self) -> Column:
         """Whether a photo can be stored. In a table any name will do, but not in a folder."""

@@ -58,8 +58,8 @@ class PhotoStore:
         new = self.with_contents(last_uploads(self.uploads.read())).withColumn("new", described).drop("content")
         return (
             old.join(new, list(FILE_KEY), "full")
-            .withColumn("now", F.coalesce("new", "old"))
-            .selectExpr(*FILE_KEY, "old IS NOT NULL AS in_base", "zeroifnull(n_writes) AS n_writes", "photo_seq", "now.*")
+            .withColumns({"in_base": F.isnotnull("old"), "now": F.coalesce("new", "old")})
+            .selectExpr(*FILE_KEY, "in_base", "zeroifnull(n_writes) AS n_writes", "photo_seq", "now.*")
         )
 
 

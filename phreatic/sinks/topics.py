@@ -11,7 +11,7 @@ from phreatic.storage.tables import Snapshot
 
 
 class RetainedTopics(Snapshot):
-    """A topic's one payload is its ``text`` rows joined in order of ``fragment``. A refresh shows whole or not at all."""
+    """A topic's payload is its ``text`` rows in order of ``fragment``. A refresh shows whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, "topic string, fragment bigint, text string, published_at timestamp_ntz")

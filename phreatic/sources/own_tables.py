@@ -15,7 +15,9 @@ from phreatic.storage.files import glob
 from phreatic.storage.tables import Ledger, Revisable, Snapshot, empty_table
 
 
-def read_own_table(spark: SparkSession, folder: str, name: str, read_input: Callable[[], DataFrame]) -> DataFrame | None:
+def read_own_table(
+    spark: SparkSession, folder: str, name: str, read_input: Callable[[], DataFrame]
+) -> DataFrame | None:
     """What jobs have written to ``folder`` for the named input table, or None.
 
     Photos, audit rows, topics and attempts carry on the folder's input of that name, if it has one. Any other

@@ -94,7 +94,7 @@ def overdue_deliveries(
     """
     spark, reach = configure(outbox.sparkSession), interval(patience)
     watched = Watchlist(spark, f"{folder}/overdue_deliveries", "envelope_seq bigint, feed string, n_failures bigint")
-    calls = Ledger(spark, f"{folder}/call_times", "attempt_id bigint, envelope_seq bigint, at timestamp_ntz, ok boolean")
+    calls = Ledger(spark, f"{folder}/calls", "attempt_id bigint, envelope_seq bigint, at timestamp_ntz, ok boolean")
 
     def process(batch: DataFrame, run: int) -> None:
         newest = F.expr("max(at) FILTER (WHERE attempt_id IS NOT NULL OR envelope_seq IS NULL)")

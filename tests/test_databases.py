@@ -88,8 +88,9 @@ def test_a_database_is_read_whole_and_in_parallel(spark, odd_dir, url, settings)
 
 
 def test_legacy_text_that_the_database_has_decoded_is_refused(spark, url):
-    register = frame(spark, "instruments", [(1, b"P-1", None, b"PP", "A", 18)]).withColumn("nm_piezometro", F.lit("Poço"))
-    _create(register, url, "instruments", createTableColumnTypes="NM_PIEZOMETRO VARCHAR(50)")
+    register = frame(spark, "instruments", [(1, b"P-1", None, b"PP", "A", 18)])
+    decoded = register.withColumn("nm_piezometro", F.lit("Poço"))
+    _create(decoded, url, "instruments", createTableColumnTypes="NM_PIEZOMETRO VARCHAR(50)")
     with pytest.raises(SchemaError, match="gives nm_piezometro as text"):
         Database(url).scan(spark, "instruments")
 

@@ -181,16 +181,15 @@ def test_the_bytes_of_stored_photos_are_never_read(spark, settings):
 
 
 def test_a_small_batch_writes_only_what_it_touches_of_a_large_backlog(spark, settings):
-    backlog = spark.range(300_000).selectExpr(
-        "id AS photo_seq", "'a' AS feed", "string(id) AS photo_id", "localtimestamp() AS received_at", "'' AS foto_base64"
-    )
+    photos = ("id AS photo_seq", "'a' AS feed", "string(id) AS photo_id", "'' AS foto_base64")
+    backlog = spark.range(1_000_000).selectExpr(*photos).withColumn("received_at", moment(at(0)))
     reconciler = Reconciler(spark, settings.output_dir, pending=backlog)
     reconciler.advance(frame(spark, "messages", []), flush_all)
     before = files_under(settings.output_dir)
     batch = [envelope(1, 0, 7, 8), *(photo(seq, 1, f"new {seq}") for seq in range(2, 11))]
     reconciler.advance(frame(spark, "messages", batch), flush_all)
     assert sum(pq.read_metadata(file).num_rows for file in files_under(settings.output_dir) - before) < 40
-    assert reconciler.waiting.read().count() == 300_000 - 2 + 9
+    assert reconciler.waiting.read().count() == 1_000_000 - 2 + 9
 
 
 def test_service_counts_what_it_wrote_also_on_a_rerun(spark, odd_dir, settings):
