@@ -46,7 +46,7 @@ def similar_photos(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     stored = stored.withColumns({"sha256": digest_of(content), "obstacle": decoding_obstacle(content)})
     files = stage(stored.drop("content"), "digests")
     decodable = stored.where("obstacle IS NULL").select("sha256", "content")
-    decoded = describe_images(decodable, fingerprints(F.col("image")).alias("fingerprints"))
+    decoded = describe_images(decodable, files.count(), fingerprints(F.col("image")).alias("fingerprints"))
 
     likeliest = decoded.selectExpr("sha256", "get(fingerprints, 0) AS fingerprint", "true AS is_decoded")
     files = lookup(files, likeliest, ["sha256"])

@@ -25,11 +25,12 @@ _PREFERRED = {
 }
 
 # These cut the cost of a micro-batch, by building plans faster and by reusing generated code from batch
-# to batch. They can only be set when a session starts.
+# to batch. They are only set on a session that the library starts.
 _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

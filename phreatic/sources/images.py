@@ -18,18 +18,19 @@ FILES_PER_WAVE = 200_000
 _IMAGE = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
 
 
-def describe_images(contents: DataFrame, description: Column) -> DataFrame:
+def describe_images(contents: DataFrame, n_contents: int, description: Column) -> DataFrame:
     """The ``sha256`` and a ``description`` of each distinct ``content`` that can be decoded.
 
     The description is an expression on the decoded ``image``, so that pixels are never stored or shuffled.
-    Spark's decoder reads only files, and the contents are laid out as such in scratch space, wave by wave.
+    Spark's decoder reads only files, and the contents are laid out as such in scratch space, in as many waves as
+    their approximate number ``n_contents`` calls for.
     """
     spark = contents.sparkSession
 
     def describe(images: DataFrame) -> DataFrame:
         return images.select(F.substring_index("image.origin", "/", -1).alias("sha256"), description)
 
-    home, n_waves = scratch_folder(spark, "images"), contents.count() // FILES_PER_WAVE + 1
+    home, n_waves = scratch_folder(spark, "images"), n_contents // FILES_PER_WAVE + 1
     dealt = contents.dropDuplicates(["sha256"]).withColumn("wave", F.pmod(F.xxhash64("sha256"), F.lit(n_waves)))
     dealt.write.partitionBy("wave").parquet(f"{home}/contents")
     dealt = spark.read.schema(dealt.schema).parquet(escape_glob(f"{home}/contents"))

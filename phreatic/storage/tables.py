@@ -45,6 +45,7 @@ class _RunTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._complete: dict[int, str] = {}
 
     def has_run(self, run: int) -> bool:
         """Whether a run is complete."""
@@ -67,8 +68,12 @@ class _RunTable:
         return sorted(int(match[1]) for match in map(_RUN.fullmatch, glob(self.spark, self.path, "run=*")) if match)
 
     def _folders(self, runs: Iterable[int]) -> dict[int, str]:
-        markers = {run: glob(self.spark, self.path, f"run={run}/attempt=*/_SUCCESS") for run in runs}
-        return {run: found[0].removesuffix("/_SUCCESS") for run, found in markers.items() if found}
+        """The folders of those runs that are complete. Such a run never changes, so it is looked up once."""
+        runs = list(runs)
+        for run in set(runs) - self._complete.keys():
+            for marker in glob(self.spark, self.path, f"run={run}/attempt=*/_SUCCESS")[:1]:
+                self._complete[run] = marker.removesuffix("/_SUCCESS")
+        return {run: self._complete[run] for run in runs if run in self._complete}
 
     def _write(self, rows: DataFrame, run: int | None) -> int:
         run = self.next_run() if run is None else run
