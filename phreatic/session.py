@@ -19,7 +19,7 @@ _REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # No result depends on these, so a value that the user has set stands. The first keeps Python workers small,
 # and the others relieve hot keys.
 _PREFERRED = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
