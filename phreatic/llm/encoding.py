@@ -8,14 +8,16 @@ equal those of encoding each text whole, at a fraction of the cost. Other kinds
 from __future__ import annotations
 
 import json
+import os
 import re
 import string
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -25,8 +27,8 @@ from phreatic.session import configure
 
 ID_TYPE = np.dtype("<i4")
 
-_REMEMBERED_BYTES = 100 * 2**20
-_BYTES_PER_ENTRY = 130
+_KNOWN = pa.schema({"chunk": pa.large_string(), "ids": pa.large_binary()})
+_REMEMBERED_BYTES = 32 * 2**20
 _CHARACTERS_PER_CALL = 50_000
 _WORDS_PER_TEXT = 64
 
@@ -41,6 +43,8 @@ class Encoder:
     """Encodes batches of texts without the tokenizer's special tokens, and ends each with ``end_id``."""
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # A task has one core. Left alone, the library would start a thread, with its own memory, for each of all.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -49,8 +53,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens_word[[index for token, index in vocabulary.items() if token.startswith("Ġ")]] = True
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts."""
@@ -62,24 +65,23 @@ class Encoder:
             is_bound[text_bounds[0] + _cuts(np.frombuffer(content, np.uint8)[text_bounds[0] : text_bounds[-1]])] = True
         bounds = np.flatnonzero(is_bound)
         chunks = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), content).dictionary_encode()
-        packed = pa.array(self._look_up(chunks.dictionary.to_pylist()), pa.large_binary()).take(chunks.indices)
+        packed = self._look_up(chunks.dictionary).take(chunks.indices)
         id_bounds = _bounds(packed)[np.searchsorted(bounds, text_bounds)] // ID_TYPE.itemsize
         ids = np.frombuffer(packed.buffers()[2], ID_TYPE, id_bounds[-1])
         return as_lists(np.insert(ids, id_bounds[1:], self._end_id), id_bounds[:-1] + np.arange(len(texts)))
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of some distinct chunks. Those known are kept in Arrow, at a fifth of a dict's size."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = _KNOWN.empty_table()
+        found = self._known.filter(pc.is_in(self._known["chunk"], chunks))
         words, others = [], []
-        for chunk in chunks:
-            if chunk not in self._known:
-                is_word = self._may_cut and chunk[0] == " " and chunk[1:].isalpha()
-                (words if is_word else others).append(chunk)
-        encoded = chain(self._encode_words(words), self._encode_each(others))
-        for chunk, ids in zip(words + others, encoded, strict=True):
-            self._known[chunk] = ids
-            self._known_bytes += _BYTES_PER_ENTRY + len(chunk) + len(ids)
-        return [self._known[chunk] for chunk in chunks]
+        for chunk in chunks.filter(pc.invert(pc.is_in(chunks, found["chunk"]))).to_pylist():
+            is_word = self._may_cut and chunk[0] == " " and chunk[1:].isalpha()
+            (words if is_word else others).append(chunk)
+        new = pa.table([words + others, [*self._encode_words(words), *self._encode_each(others)]], _KNOWN)
+        self._known, found = pa.concat_tables([self._known, new]), pa.concat_tables([found, new])
+        return found["ids"].take(pc.index_in(chunks, found["chunk"])).combine_chunks()
 
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
         calls = np.cumsum(np.fromiter(map(len, texts), np.int64)) // _CHARACTERS_PER_CALL
