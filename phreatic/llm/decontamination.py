@@ -28,6 +28,7 @@ def contamination(index: PhraseIndex, benchmark: DataFrame, window: int = WINDOW
     ``item_ids`` that it quotes, and ``contaminated``. A null or empty text, of a document or an item, has no
     words and matches nothing. Rows with a null or repeated ``doc_id`` are each judged by their own text. Items
     of one id count as one, and an item without an id contaminates but is not listed. Other columns are ignored.
+    Texts of any length are indexed whole. An empty benchmark contaminates nothing, and an empty index gives no rows.
     """
     hits = index.search(benchmark, window, slop).groupBy("key").agg(
         F.expr(_COVERED_WORDS).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")

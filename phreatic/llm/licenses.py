@@ -138,7 +138,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSE_TEMPLA
     replaced regions as ``fields``. The score rises from 0 towards 1 with the fixed words of the best match.
 
     A null or empty text has no words, no matches and the score 0; ``doc_id`` is not looked at. Rows, repeated or
-    not, and other columns pass through; columns named like the results are replaced.
+    not, and other columns pass through; columns named like the results are replaced. A text of any length is read
+    whole, and an empty table stays empty.
     """
     automata = {label: TemplateAutomaton(markup) for label, markup in sorted(templates.items())}
 

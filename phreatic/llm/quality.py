@@ -60,7 +60,7 @@ def judge_quality(
 
     A null or empty text has all counts 0. A ratio over 0 fails no rule, so such a text fails only on its length.
     A value equal to a threshold passes. ``doc_id`` is not looked at. Rows, repeated or not, and other columns pass
-    through; columns named like the results are replaced.
+    through; columns named like the results are replaced. No text is too long, and an empty table stays empty.
     """
 
     def with_verdict(counts: Column) -> Column:

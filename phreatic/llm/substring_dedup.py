@@ -55,7 +55,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
 
     A text that loses nothing, such as a null, empty or short one, is unchanged. Repeats within a document, or
     between rows of one id, are not removed, so repeated rows get equal results. A row without an id neither
-    loses words nor takes any from others. Other columns pass through unless named like a result.
+    loses words nor takes any from others. Other columns pass through unless named like a result. A text of any
+    length is read whole, and an empty table stays empty.
     """
     if width < 1:
         raise ValueError("width must be positive")

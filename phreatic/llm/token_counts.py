@@ -107,7 +107,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
     A word that the pieces cannot cover is unknown and counts as one token. Words have no length limit. A null
     or empty text has no words, and ``doc_id`` is not looked at. Rows, repeated or not, and other columns pass
-    through; columns named like the counts are replaced.
+    through; columns named like the counts are replaced, and an empty table stays empty.
     """
     counter = PerWorker(docs.sparkSession, _chunk_counter, list(vocabulary))
 

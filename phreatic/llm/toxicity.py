@@ -103,7 +103,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1 for each whole text. Nothing is shuffled.
 
     A null or empty text gets the score of one without any evidence. Equal texts get equal scores, whatever their
-    ids. Rows, repeated or not, and other columns pass through; a column named ``score`` is replaced.
+    ids. Rows, repeated or not, and other columns pass through; a column named ``score`` is replaced. An empty
+    table stays empty.
     """
     return with_fields(docs, F.struct(model.score(valid_text()).alias("score")))
 

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from phreatic.llm import jobs
+from phreatic.llm.cli import JOBS, main
 from phreatic.llm.tables import read_corpus_table
 from phreatic.plans.statements import statement_for
 from phreatic.sources.schemas import SchemaError
@@ -13,18 +14,6 @@ from tests.llm.corpus import write_corpus
 from tests.support.cases import side_by_side
 from tests.support.tables import assert_matches_sql
 
-PER_DOCUMENT = (
-    jobs.token_counts,
-    jobs.repeated_passages,
-    jobs.license_report,
-    jobs.token_export,
-    jobs.sequence_layout,
-    jobs.near_duplicates,
-    jobs.toxicity_scores,
-    jobs.quality_report,
-    jobs.benchmark_overlap,
-)
-
 
 @pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.benchmark_overlap])
 def test_a_job_agrees_with_its_statement(spark, sample_dir, job):
@@ -39,7 +28,13 @@ def test_every_job_copes_without_any_text(spark, tmp_path, n_rows):
     def check(job):
         assert len(job(spark, data_dir).collect()) == n_rows, job.__name__
 
-    side_by_side(*(partial(check, job) for job in (corpus_pipeline.run, *PER_DOCUMENT)))
+    side_by_side(*(partial(check, job) for job in (corpus_pipeline.run, *JOBS.values())))
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[(1, "MIT License", None, None, None)])
+    main(["license_report", "--data", data_dir, "--result", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).first().labels == "mit"
 
 
 def test_a_table_without_a_required_column_is_refused(spark, tmp_path):
