@@ -2,6 +2,10 @@
 
 Each stage works on what its predecessor kept, which is written as Parquet to the shared checkpoint folder and
 read again. A lost executor thus costs at most part of one stage.
+
+Every stage reads whole texts of any length, takes a null text as an empty one, and gives no rows for none. The first
+four keep all columns, whatever their names. Rows with a null or repeated id are judged each by its own text, and of
+repeated rows one outlasts the second stage.
 """
 
 from __future__ import annotations
@@ -21,7 +25,10 @@ from phreatic.storage.scratch import stage
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the toxicity model on ``docs`` and the folder's labels, and keep the documents that it accepts."""
+    """Train the toxicity model on ``docs`` and the folder's labels, and keep the rows that it accepts.
+
+    Null and empty texts hold no evidence and stay. Labels with a null id or value are ignored.
+    """
     docs = spread(docs)
     return drop_toxic(docs, train_toxicity_model(docs, training_labels(spark, sf_dir)))
 
