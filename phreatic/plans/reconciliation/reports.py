@@ -130,7 +130,7 @@ def debounce_gap_sweep(
         )
     )
     readings = delivered_readings(log, sessions).select(*by, "reading_id", "flushed_at", "reading_no")
-    photos = extract_photos(log).select("feed", "photo_id", "photo_seq", "ts", each_gap)
+    photos = extract_photos(log).select("feed", "photo_id", "photo_source", "photo_seq", "ts", each_gap)
     matches = (
         matching.join_readings_photos(readings, photos, by=by)
         .groupBy("gap_ms")

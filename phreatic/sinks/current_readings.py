@@ -22,7 +22,7 @@ class CurrentReadings:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         version = f"{_READING}, ts timestamp_ntz"
         current = f"{_READING}, n_versions bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
-        keys = ["envelope_seq", "reading_no"]
+        keys = ["reading_no", "envelope_seq"]
         self.versions = Ledger(spark, f"{folder}/reading_versions", version, keys)
         self.quarantine = Ledger(spark, f"{folder}/readings_without_id", version, keys)
         self._current = Snapshot(spark, f"{folder}/current_readings", current)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from phreatic.operators.skew import spread
 from phreatic.session import configure
 from phreatic.sources.schemas import SCHEMAS
-from phreatic.storage.folders import SharedFolder
+from phreatic.storage.folders import shared_folder
 from phreatic.storage.scratch import stage
 from phreatic.storage.tables import Ledger, among
 
@@ -34,7 +34,7 @@ def write_photo_folder(photos: DataFrame, folder: str, overwrite: bool = True) -
     Tasks write the rows that they scan. A repeated task writes the same bytes again. Without ``overwrite`` an
     existing file stays, unless it is only the beginning of the photo, as a lost task leaves it.
     """
-    shared = SharedFolder.at(configure(photos.sparkSession), folder)
+    shared = shared_folder(configure(photos.sparkSession), folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = shared.open()

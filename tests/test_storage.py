@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from phreatic.session import run_together
-from phreatic.storage.folders import SharedFolder
+from phreatic.storage.folders import shared_folder
 from phreatic.storage.scratch import scratch_scope, stage
 from phreatic.storage.tables import Ledger, Revisable, Snapshot, among
 from tests.support.tables import assert_rows
@@ -51,17 +51,17 @@ def test_many_runs_are_read_from_few_folders(spark, tmp_path, monkeypatch):
 
 
 def test_a_shared_folder_is_where_spark_would_look(spark, tmp_path, monkeypatch):
-    assert SharedFolder.at(spark, str(tmp_path / "a b")).address == str(tmp_path / "a b")
-    assert Path(SharedFolder.at(spark, "relative/photos").address).is_absolute()
-    assert SharedFolder.at(spark, "s3a://bucket/photos").address == "s3://bucket/photos"
-    assert SharedFolder.at(spark, "hdfs://node:8020/photos").address == "hdfs://node:8020/photos"
+    assert shared_folder(spark, str(tmp_path / "a b")).address == str(tmp_path / "a b")
+    assert Path(shared_folder(spark, "relative/photos").address).is_absolute()
+    assert shared_folder(spark, "s3a://bucket/photos").address == "s3://bucket/photos"
+    assert shared_folder(spark, "hdfs://node:8020/photos").address == "hdfs://node:8020/photos"
 
     monkeypatch.setattr("phreatic.storage.folders.runs_locally", lambda _: False)
-    assert SharedFolder.at(spark, "file:///mnt/photos").address == "/mnt/photos"
+    assert shared_folder(spark, "file:///mnt/photos").address == "/mnt/photos"
     with pytest.raises(ValueError, match="own disk"):
-        SharedFolder.at(spark, "/out")
+        shared_folder(spark, "/out")
     monkeypatch.setattr("phreatic.storage.folders.qualify", lambda _, path: f"hdfs://node:8020{path}")
-    assert SharedFolder.at(spark, "/out").address == "hdfs://node:8020/out"
+    assert shared_folder(spark, "/out").address == "hdfs://node:8020/out"
 
 
 def test_failed_and_unfinished_writes_are_invisible(spark, tmp_path):
