@@ -20,7 +20,7 @@ from phreatic.llm.licenses import scan_licenses
 from phreatic.llm.packing import cut_pieces, pack_pieces
 from phreatic.llm.phrase_index import PhraseIndex
 from phreatic.llm.quality import LENGTH_RULE, REPETITION_RULE, judge_quality
-from phreatic.llm.reply_trees import chain_turns, format_reply_trees
+from phreatic.llm.reply_trees import format_turns
 from phreatic.llm.resources import tokenizer_file
 from phreatic.llm.simhash import near_duplicate_groups
 from phreatic.llm.substring_dedup import remove_repeated_passages
@@ -101,7 +101,7 @@ def layout_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations given as rows of turns, and report the turns and the masked text as read back."""
-    read_back = format_reply_trees(chain_turns(turns), template=template).select(
+    read_back = format_turns(turns, template).select(
         "conv_id",
         template.read_turns(F.col("text")).alias("turns"),
         F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "").alias("trained"),

@@ -2,8 +2,8 @@
 
 A message has a ``conv_id`` that names its tree, a ``message_id`` and a ``parent_id`` within it, a ``role``, a
 ``text`` and a ``score``. Self-joins of the reply links enumerate every path from a root to a leaf. Each join
-doubles the distance covered, so a depth of a thousand takes ten, and they move only ids and scores. Texts are
-joined to the chosen paths alone.
+doubles the distance covered, so a depth of a thousand takes ten, and they move only ids and scores. Texts stay in
+the input until the paths are chosen.
 """
 
 from __future__ import annotations
@@ -15,64 +15,80 @@ from pyspark.sql import functions as F
 
 from phreatic.llm.chat_template import ChatTemplate
 from phreatic.llm.columns import whole_text
+from phreatic.operators.skew import lookup
 from phreatic.session import configure
-from phreatic.storage.scratch import stage
+from phreatic.storage.scratch import releasing_shuffles, stage
 
+TRAINED_ROLES = ("assistant",)
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each a reply to the row before it.
-
-    Every row becomes a message. Rows of equal turn are ordered by role and text, and null turns come last.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
+# An id that may be null is put in a struct, which joins like any other value.
+_TREE = "struct(conv_id) AS tree"
+_CONTENT = ("string(role) AS role", "string(text) AS text")
+_PATH = ("branch", "leaf", "path_score")
 
 
 def format_reply_trees(
     messages: DataFrame,
     n_branches: int = 1,
     template: ChatTemplate = ChatTemplate(),
-    trained_roles: Collection[str] = ("assistant",),
+    trained_roles: Collection[str] = TRAINED_ROLES,
 ) -> DataFrame:
     """The ``n_branches`` best root-to-leaf paths of each tree, each formatted as one conversation.
 
     A row has ``conv_id``, its rank ``branch`` from 1, ``leaf_id``, ``score``, the formatted ``text``, and
     ``loss_spans``: the UTF-8 byte offsets ``start`` and ``end`` (excluded) of each text of a trained role. A task
-    gathers one path at a time, which is the value it writes, and never a whole tree.
+    gets only the chosen paths of a tree, which are the values it writes, and never the whole tree.
 
     A path's score is the mean of its messages' non-null scores. Paths without any rank last, and ties go to the
     longer path, then to the smaller leaf id. A message whose parent is null or missing is a root. One without a
     ``message_id``, or that only leads into a cycle, is on no path. Of rows with one ``message_id`` the least
-    counts. Rows without a ``conv_id`` form one tree. A null role or text is empty. Other columns are ignored.
+    counts, by parent, score, role and text. Rows without a ``conv_id`` form one tree. A null role or text is
+    empty, and a text may have any length. Other columns are ignored. No rows give no conversations.
     """
-    configure(messages.sparkSession)
-    nodes = _distinct_nodes(messages)
-    paths = _root_to_leaf_paths(nodes)
-    totals = paths.groupBy("tree", "leaf").agg(F.avg("score").alias("path_score"), F.count("*").alias("depth"))
-    best_first = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("depth"), "leaf")
-    chosen = totals.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= n_branches)
-    turns = paths.join(chosen, ["tree", "leaf"]).join(nodes.select("tree", "node", "role", "text"), ["tree", "node"])
-    return _format_paths(turns, template, trained_roles)
-
-
-def _distinct_nodes(messages: DataFrame) -> DataFrame:
-    """The tree is a struct, so that a null id joins. Scores are decimal, so that no sum depends on the row order."""
-    details = F.struct(
-        F.col("parent_id").alias("parent"),
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        whole_text().alias("text"),
-        F.col("score").try_cast("decimal(24, 9)").alias("score"),
-    )
-    least = messages.where("message_id IS NOT NULL").groupBy("conv_id", "message_id").agg(F.min(details).alias("least"))
-    return stage(least.selectExpr("struct(conv_id) AS tree", "message_id AS node", "least.*"), "messages")
+    # Scores are decimal, so that no sum depends on the order of the rows.
+    link = ("parent_id AS parent", "try_cast(score AS decimal(24, 9)) AS score")
+    rows = messages.where("message_id IS NOT NULL").selectExpr(_TREE, "message_id AS node", *link, *_CONTENT)
+
+    def least(*columns: str) -> DataFrame:
+        per_node = rows.groupBy("tree", "node").agg(F.min(F.struct(*columns)).alias("least"))
+        return per_node.select("tree", "node", "least.*")
+
+    places = _best_paths(least("parent", "score"), n_branches)
+    chosen = least("parent", "score", "role", "text").join(places, ["tree", "node"], "left_semi")
+    return _format_paths(chosen.drop("parent", "score"), places, template, trained_roles)
+
+
+def format_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_roles: Collection[str] = TRAINED_ROLES
+) -> DataFrame:
+    """:func:`format_reply_trees` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Each turn replies to the one before it and scores 0, and ``leaf_id`` is the last turn. Every row is written,
+    repeated or not. Rows of equal turn are ordered by role and text, and nulls come last in all three.
+    """
+    rows = turns.selectExpr(_TREE, "struct(turn) AS node", *_CONTENT)
+    previous = F.lag("node").over(Window.partitionBy("tree").orderBy(F.asc_nulls_last("node.turn")))
+    links = rows.select("tree", "node").distinct().withColumns({"parent": previous, "score": F.lit(0)})
+    formatted = _format_paths(rows, _best_paths(links, n_branches=1), template, trained_roles)
+    return formatted.withColumn("leaf_id", F.col("leaf_id.turn"))
+
+
+def _best_paths(links: DataFrame, n_branches: int) -> DataFrame:
+    """A row per ``node`` of each chosen path, with its ``place``: the path, and the ``steps`` up from its leaf."""
+    with releasing_shuffles(configure(links.sparkSession)):
+        paths = _root_to_leaf_paths(stage(links, "replies"))
+        totals = paths.groupBy("tree", "leaf").agg(F.avg("score").alias("path_score"), F.count("*").alias("depth"))
+        best_first = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("depth"), "leaf")
+        chosen = totals.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= n_branches)
+        on_chosen = lookup(paths, chosen, ["tree", "leaf"], "inner")
+        return stage(on_chosen.select("tree", "node", F.struct(*_PATH, "steps").alias("place")), "places")
 
 
 def _root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
     """A row per ``leaf`` and ``node`` on its path, with the ``steps`` from the leaf up to it and its ``score``.
 
     ``reach`` links an ``origin`` to a node above it. Before the join of a given stride it has, for every origin,
-    the node that far up, and for leaves all nearer ones too.
+    the node that far up, and for leaves all nearer ones too. A join writes only the links that it adds.
     """
     replied_to = nodes.selectExpr("tree", "parent AS node", "true AS has_reply").distinct()
     origins = nodes.join(replied_to, ["tree", "node"], "left").withColumn("from_leaf", F.isnull("has_reply"))
@@ -91,22 +107,34 @@ def _root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
         onward = jumps.selectExpr("tree", "origin AS via", "node", "score")
         so_far = reach.where("steps > 0").selectExpr("tree", "origin", "from_leaf", "node AS via", "steps")
         farther = so_far.join(onward, ["tree", "via"]).withColumn("steps", F.col("steps") + stride).drop("via")
-        reach = stage(reach.where("from_leaf").unionByName(farther), "reach")
+        reach = reach.where("from_leaf").unionByName(stage(farther, "reach"))
         stride *= 2
     return reach.where("from_leaf").selectExpr("tree", "origin AS leaf", "node", "steps", "score")
 
 
-def _format_paths(turns: DataFrame, template: ChatTemplate, trained_roles: Collection[str]) -> DataFrame:
-    path = ("tree", "branch", "leaf", "path_score")
-    written = turns.select(*path, "steps", "role", template.body(F.col("text")).alias("body"))
-    written = written.withColumn("whole", F.concat(template.header(F.col("role")), "body", F.lit(template.turn_end)))
-    from_root = Window.partitionBy("tree", "branch").orderBy(F.desc("steps"))
-    end = F.sum(F.octet_length("whole")).over(from_root) - len(template.turn_end.encode())
-    span = F.struct((end - F.octet_length("body")).alias("start"), end.alias("end"))
-    placed = written.withColumn("span", F.when(F.col("role").isin(list(trained_roles)), span))
-    in_order = F.sort_array(F.collect_list(F.struct("steps", "whole")), asc=False)
-    formatted = placed.groupBy(*path).agg(
-        F.array_join(in_order["whole"], "").alias("text"), F.sort_array(F.collect_list("span")).alias("loss_spans")
+def _format_paths(
+    contents: DataFrame, places: DataFrame, template: ChatTemplate, trained_roles: Collection[str]
+) -> DataFrame:
+    """Write each ``role`` and ``text`` of ``contents`` at the ``places`` of its node.
+
+    The two meet in a window, not in a join, so that the shuffle which pairs them also gathers the paths.
+    """
+    together = contents.unionByName(places, allowMissingColumns=True).repartition("tree")
+    paired = together.withColumn("places", F.collect_list("place").over(Window.partitionBy("tree", "node")))
+    turns = paired.where("place IS NULL").select("tree", "role", "text", F.inline("places"))
+
+    role = F.coalesce("role", F.lit(""))
+    written = turns.withColumn("body", template.body(whole_text()))
+    written = written.withColumn("whole", F.concat(template.header(role), "body", F.lit(template.turn_end)))
+    written = written.withColumn("body_bytes", F.octet_length("body")).drop("body")
+
+    order = (F.desc("steps"), F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    from_root = Window.partitionBy("tree", "branch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = written.withColumn("end", F.sum(F.octet_length("whole")).over(from_root) - len(template.turn_end.encode()))
+    span = F.struct((F.col("end") - F.col("body_bytes")).alias("start"), "end")
+    formatted = placed.groupBy("tree", *_PATH).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("end", "whole")))["whole"], "").alias("text"),
+        F.sort_array(F.collect_list(F.when(role.isin(list(trained_roles)), span))).alias("loss_spans"),
     )
     return formatted.selectExpr(
         "tree.conv_id", "branch", "leaf AS leaf_id", "double(path_score) AS score", "text", "loss_spans"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from phreatic.llm.chat_template import ChatTemplate, masked_texts
 from phreatic.llm.jobs import chat_round_trip
-from phreatic.llm.reply_trees import format_reply_trees
+from phreatic.llm.reply_trees import format_reply_trees, format_turns
 from tests.llm.corpus import SCHEMAS, assert_same_rows
 from tests.support.tables import frame
 
@@ -68,6 +68,32 @@ def test_any_turns_of_any_depth_come_back_exactly(spark):
     assert_same_rows(chat_round_trip(frame(spark, SCHEMAS["conversations"], rows)).drop("formatted_chars"), expected)
 
 
+def test_random_trees_give_the_paths_that_a_walk_from_each_leaf_finds(spark):
+    random = Random(11)
+    rows, expected = [], []
+    for conv_id, size in enumerate([1, 2, 9, 30, 400]):
+        parents = [None] + [random.randrange(max(0, node - 20), node) for node in range(1, size)]
+        scores = [random.randint(0, 3) for _ in parents]
+        names = {node: f"{node:03}" for node in range(size)}
+        rows += [(conv_id, name, names.get(parents[node]), "user", name, scores[node]) for node, name in names.items()]
+        paths = [[leaf] for leaf in set(names) - set(parents)]
+        for path in paths:
+            while parents[path[0]] is not None:
+                path.insert(0, parents[path[0]])
+        paths.sort(key=lambda path: (-sum(scores[node] for node in path) / len(path), -len(path), path[-1]))
+        expected += [(conv_id, rank, " ".join(map(names.get, path))) for rank, path in enumerate(paths[:3], 1)]
+    formatted = format_reply_trees(frame(spark, MESSAGES, rows + rows[::7]), n_branches=3)
+    said = F.array_join(ChatTemplate().read_turns(F.col("text"))["text"], " ")
+    assert_same_rows(formatted.select("conv_id", "branch", said), expected)
+
+
+def test_the_texts_of_turns_are_shuffled_once(spark, capsys):
+    formatted = format_turns(frame(spark, SCHEMAS["conversations"], [(1, 4, "assistant", "b"), (1, 2, "user", "a")]))
+    formatted.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert_same_rows(formatted.select("leaf_id", "text"), [(4, "### user:\na</turn>### assistant:\nb</turn>")])
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat_round_trip(frame(spark, SCHEMAS["conversations"], [])).isEmpty()
 
