@@ -1,18 +1,16 @@
 """Near-duplicate detection by SimHash fingerprints and BK-trees.
 
-Equal fingerprints are merged first, so a group of copies costs one entry. The 64 bits are then cut into blocks,
-as in Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007). Two fingerprints within the radius agree
-on all but ``radius`` blocks, so they share a shard: one value of one choice of the other blocks. Executors build
-a BK-tree for each shard of two or more, or several of bounded size for a crowded one, and the shard's fingerprints
-search these trees. They are broadcast while their counted size allows, and shuffled beyond that. No link is missed.
+Equal fingerprints are merged first, so a group of copies costs one entry. The rest are dealt into shards, such that
+any two within the radius share one. Executors build a BK-tree for each shard of two or more, or several of bounded
+size for a large one, and the shard's fingerprints search these trees. They are broadcast while their counted size
+allows, and shuffled beyond that. No link is missed.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +20,7 @@ from xxhash import xxh64_intdigest
 
 from phreatic.llm.bk_tree import BKTree
 from phreatic.llm.columns import document_key, free_name, text_bytes
+from phreatic.llm.hamming_shards import shard_members
 from phreatic.operators.components import connected_roots
 from phreatic.operators.skew import lookup
 from phreatic.session import configure, parallelism
@@ -35,8 +34,7 @@ TREE_SIZE = 256
 MOST_BROADCAST_NODES = 250_000
 
 _SHINGLES_AT_ONCE = 2**16 - 1
-_FEWEST_SHARDS_PER_MASK = 2**24
-_MOST_SHARDS_PER_FINGERPRINT = 64
+_TREES_PER_SHARD = 8
 _LINKS_PER_TASK = 500_000
 _LINKS = "high long, low long"
 _TREE = "array<struct<value: long, parent: int, distance: int>>"
@@ -95,12 +93,8 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
     ``fingerprints`` has each ``fingerprint`` once. A search gives a spanning forest of what it finds, not all pairs.
     """
-    masks = shard_masks(fingerprints.count(), radius)
-    shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    members = fingerprints.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    sizes = members.groupBy("shard").count().where("count > 1")
     parts = (
-        lookup(members, sizes, ["shard"], "inner")
+        shard_members(fingerprints, radius, crowded_above=_TREES_PER_SHARD * TREE_SIZE)
         .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / TREE_SIZE)))
         .groupBy("shard", "part")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
@@ -116,21 +110,6 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     return searches.mapInArrow(partial(_search_trees, radius=radius), _LINKS)
 
 
-def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
-    """Signed bit masks, under one of which any two fingerprints within ``radius`` are equal.
-
-    The masks are long enough for few unrelated fingerprints to share a shard, so a larger corpus gets more.
-    """
-    n_blocks = radius + 1
-    while (
-        2 ** (64 * (n_blocks - radius) / n_blocks) < max(n_fingerprints, _FEWEST_SHARDS_PER_MASK)
-        and math.comb(n_blocks + 1, radius) <= _MOST_SHARDS_PER_FINGERPRINT
-    ):
-        n_blocks += 1
-    blocks = [sum(1 << bit for bit in range(block, 64, n_blocks)) for block in range(n_blocks)]
-    return np.array(list(map(sum, combinations(blocks, n_blocks - radius))), np.uint64).view(np.int64).tolist()
-
-
 def _fingerprint(shingle_words: int) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(text, shingle_words) for text in texts.to_pylist()], pa.int64())

@@ -1,15 +1,17 @@
 """SimHash groups, held against a comparison of all pairs."""
 
+from collections import defaultdict
 from functools import reduce
-from operator import xor
+from operator import and_, or_, xor
 from random import Random
 
 import pytest
 from xxhash import xxh64_intdigest
 
 from phreatic.llm.bk_tree import BKTree
+from phreatic.llm.hamming_shards import shard_masks, shard_members
 from phreatic.llm.jobs import near_duplicates
-from phreatic.llm.simhash import drop_near_duplicates, hamming_links, shard_masks
+from phreatic.llm.simhash import drop_near_duplicates, hamming_links
 from tests.llm.corpus import ODD_ROWS, ascii_lower, assert_same_rows, documents, prose, spaced_words, write_corpus
 from tests.support.tables import frame, read_rows
 
@@ -62,6 +64,37 @@ def test_some_mask_hides_any_differences_within_the_radius(n_fingerprints, radiu
         assert any(not differences & mask for mask in masks)
 
 
+def _bits_outside_a_mask(radius):
+    return [bit for bit in range(63) if not shard_masks(0, radius)[0] >> bit & 1]
+
+
+def _shards_that_lose_no_pair(spark, values, radius):
+    members = shard_members(frame(spark, "fingerprint bigint", [(value,) for value in values]), radius, 16).collect()
+    shards_of, values_of = defaultdict(set), defaultdict(list)
+    for value, shard, _ in members:
+        shards_of[value].add(shard)
+        values_of[shard].append(value)
+    pairs = _near_pairs(values, radius)
+    assert pairs and all(shards_of[one] & shards_of[other] for one, other in pairs)
+    return list(values_of.values())
+
+
+def test_values_that_share_most_bits_end_in_small_or_dense_shards(spark):
+    random, bits = Random(8), _bits_outside_a_mask(3)[:22]
+    values = {-(2**63) + sum(random.getrandbits(1) << bit for bit in bits) for _ in range(1500)}
+    for shard in _shards_that_lose_no_pair(spark, values, 3):
+        n_varying = (reduce(or_, shard) ^ reduce(and_, shard)).bit_count()
+        # Four blocks of about three bits no longer halve the pairs.
+        assert len(shard) <= (16 if n_varying > 13 else len(values) / 30)
+
+
+@pytest.mark.parametrize("radius", [3, 7])
+def test_a_shard_that_no_split_would_thin_stays_whole(spark, radius):
+    bits = _bits_outside_a_mask(radius)[:6]
+    values = {sum((corner >> place & 1) << bit for place, bit in enumerate(bits)) for corner in range(64)}
+    assert max(map(len, _shards_that_lose_no_pair(spark, values, radius))) == 64
+
+
 @pytest.mark.parametrize("most_broadcast_nodes", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_crowded_shards_are_split_and_lose_no_link(spark, monkeypatch, most_broadcast_nodes):
     monkeypatch.setattr("phreatic.llm.simhash.TREE_SIZE", 8)
