@@ -8,6 +8,7 @@ stripes and row groups. The folder ``manifest`` has a row per file and is writte
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -17,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phreatic.llm.columns import valid_text
+from phreatic.llm.columns import valid_text, whole_text
 from phreatic.llm.encoding import shared_encoder
 from phreatic.storage.files import escape_glob
 
 _TOKENS = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
 _MANIFEST = "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, shard_start long"
 
+# Beyond this many files they grow instead, which bounds the manifest.
+MOST_SHARDS = 500_000
+
 
 @dataclass(frozen=True)
 class OrcLayout:
@@ -33,11 +37,14 @@ class OrcLayout:
         stripe_bytes: The size of a stripe, which is the unit of parallel reading.
         rows_per_index: The documents per row index entry and Bloom filter. ORC wants at least 1,000.
         bloom_error: The share of absent ids that a Bloom filter lets through.
+        shard_text_bytes: About how much text one task sorts and encodes into one file. A small corpus is cut finer,
+            into a file per core.
     """
 
     stripe_bytes: int = 32 * 2**20
     rows_per_index: int = 1000
     bloom_error: float = 0.01
+    shard_text_bytes: int = 256 * 2**20
 
     def options(self) -> dict[str, str]:
         """The options of Spark's ORC writer."""
@@ -78,7 +85,8 @@ def write_token_files(
 
     order = ("doc_id", F.xxhash64("text"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"))
-    shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
+    ranges = texts.repartitionByRange(_count_shards(docs, layout), *order).sortWithinPartitions(*order)
+    shards = ranges.withColumn("shard", F.spark_partition_id())
     shards.mapInArrow(encode, _TOKENS).write.options(**layout.options()).orc(f"{path}/tokens")
 
     totals = _read(spark, path, "tokens", _TOKENS).groupBy("shard").agg(
@@ -99,13 +107,18 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``.
 
-    A filter on ``doc_id`` reaches the files' indexes. The manifest is broadcast: it has at most one row per
-    shuffle partition of the write.
+    A filter on ``doc_id`` reaches the files' indexes. The manifest, of at most ``MOST_SHARDS`` rows, is broadcast.
     """
     shard_starts = F.broadcast(read_manifest(spark, path).select("shard", "shard_start"))
     located = _read(spark, path, "tokens", _TOKENS).join(shard_starts, "shard")
     return located.selectExpr("doc_id", "shard_start + start_in_shard AS start", "n_tokens", "ids")
 
 
+def _count_shards(docs: DataFrame, layout: OrcLayout) -> int:
+    n_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    return min(max(n_cores, math.ceil(n_bytes / layout.shard_text_bytes)), MOST_SHARDS)
+
+
 def _read(spark: SparkSession, path: str, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).orc(f"{escape_glob(path)}/{table}")

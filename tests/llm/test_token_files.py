@@ -65,6 +65,18 @@ def test_files_have_stripes_and_indexes_that_a_lookup_uses(spark, tmp_path, caps
     assert "In(doc_id, [7,8])" in capsys.readouterr().out
 
 
+def test_the_number_of_files_follows_the_size_of_the_corpus(spark, tmp_path):
+    path, text = str(tmp_path / "corpus"), prose(1, 20)
+    n_files = 3 * spark.sparkContext.defaultParallelism
+    docs = documents(spark, [(doc_id, text) for doc_id in range(10 * n_files)])
+    layout = OrcLayout(shard_text_bytes=10 * len(text.encode()))
+    write_token_files(docs, path, tokenizer_file(TOKENIZER), END_ID, layout)
+    assert_same_rows(read_manifest(spark, path).select("n_docs"), [(10,)] * n_files)
+    n_tokens = len(*encode_whole([text]))
+    starts = [(doc_id, doc_id * n_tokens) for doc_id in range(10 * n_files)]
+    assert_same_rows(read_token_files(spark, path).select("doc_id", "start"), starts)
+
+
 def test_the_export_of_the_samples(spark, sample_dir):
     ids, texts, *_ = zip(*sorted(read_rows(sample_dir, "documents")))
     encoded = encode_whole(texts)
