@@ -32,6 +32,10 @@ _REMEMBERED_BYTES = 32 * 2**20
 _CHARACTERS_PER_CALL = 50_000
 _WORDS_PER_TEXT = 64
 
+# A word starts with its only white space: a space or a line feed, which byte-level tokens spell as these letters.
+_WORD = r"^[ \n][^\p{Z}\p{C}]+$"
+_WORD_OPENERS = ("Ġ", "Ċ")
+
 # What a byte is to the rule for cutting. The next-to-last UTF-8 byte of every non-ASCII space is a space prefix.
 _IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
@@ -52,7 +56,7 @@ class Encoder:
         self._may_cut = _is_plain_byte_level(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._opens_word[[index for token, index in vocabulary.items() if token.startswith("Ġ")]] = True
+        self._opens_word[[index for token, index in vocabulary.items() if token.startswith(_WORD_OPENERS)]] = True
         self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -72,16 +76,19 @@ class Encoder:
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
         """The packed ids of some distinct chunks. Those known are kept in Arrow, at a fifth of a dict's size."""
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            self._known = _KNOWN.empty_table()
-        found = self._known.filter(pc.is_in(self._known["chunk"], chunks))
-        words, others = [], []
-        for chunk in chunks.filter(pc.invert(pc.is_in(chunks, found["chunk"]))).to_pylist():
-            is_word = self._may_cut and chunk[0] == " " and chunk[1:].isalpha()
-            (words if is_word else others).append(chunk)
-        new = pa.table([words + others, [*self._encode_words(words), *self._encode_each(others)]], _KNOWN)
-        self._known, found = pa.concat_tables([self._known, new]), pa.concat_tables([found, new])
-        return found["ids"].take(pc.index_in(chunks, found["chunk"])).combine_chunks()
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            # Common chunks are met early, so the older half is the one to keep.
+            self._known = self._known.slice(0, len(self._known) // 2)
+        places = pc.index_in(self._known["chunk"], chunks)
+        found, found_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(chunks)), found)
+        is_word = np.asarray(pc.match_substring_regex(chunks.take(missing), _WORD)) & self._may_cut
+        words, others = missing[is_word], missing[~is_word]
+
+        other_ids = pa.array(self._encode_each(chunks.take(others).to_pylist()), pa.large_binary())
+        new, new_ids = np.append(words, others), pa.concat_arrays([self._encode_words(chunks.take(words)), other_ids])
+        self._known = pa.concat_tables([self._known, pa.table([chunks.take(new), new_ids], _KNOWN)])
+        return pa.concat_arrays([*found_ids.chunks, new_ids]).take(np.argsort(np.append(found, new)))
 
     def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
         calls = np.cumsum(np.fromiter(map(len, texts), np.int64)) // _CHARACTERS_PER_CALL
@@ -89,12 +96,15 @@ class Encoder:
             for encoding in self._tokenizer.encode_batch_fast(texts[first:end], add_special_tokens=False):
                 yield np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Words that start with their only space can share a text, which spares a third of the tokenizer's time."""
-        lines = ["".join(words[first : first + _WORDS_PER_TEXT]) for first in range(0, len(words), _WORDS_PER_TEXT)]
-        for ids in self._encode_each(lines):
-            starts = np.flatnonzero(self._opens_word[np.frombuffer(ids, ID_TYPE)]) * ID_TYPE.itemsize
-            yield from (ids[start:end] for start, end in pairwise([*starts.tolist(), len(ids)]))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words can share a text, which spares a third of the tokenizer's time."""
+        bounds = _bounds(words)
+        bounds = np.append(bounds[:-1:_WORDS_PER_TEXT], bounds[-1])
+        texts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), words.buffers()[2])
+        ids = b"".join(self._encode_each(texts.to_pylist()))
+        starts = np.flatnonzero(self._opens_word[np.frombuffer(ids, ID_TYPE)]) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(np.append(starts, len(ids))), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str | Path, end_id: int) -> PerWorker[Encoder]:
@@ -124,6 +134,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not (model.get("dropout") or model.get("unk_token"))
+        and all(opener in model["vocab"] for opener in _WORD_OPENERS)
         and all(
             re.fullmatch(r"<[\w|/]+>", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
