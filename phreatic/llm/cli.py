@@ -1,4 +1,4 @@
-"""The command line for the jobs that report on every document of a corpus folder."""
+"""The command line for the jobs that report on a corpus folder."""
 
 from __future__ import annotations
 
@@ -21,6 +21,9 @@ JOBS = {
         jobs.toxicity_scores,
         jobs.quality_report,
         jobs.benchmark_overlap,
+        jobs.similar_documents,
+        jobs.filter_interactions,
+        jobs.source_divergence,
     )
 }
 
@@ -29,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and write its report."""
     parser = argparse.ArgumentParser(
         prog="python -m phreatic.llm",
-        epilog="\n".join(f"{name}: {inspect.getdoc(job)}" for name, job in JOBS.items()),
+        epilog="\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="job")

@@ -14,26 +14,32 @@ from pyspark.sql import functions as F
 from phreatic.llm.chat_template import ChatTemplate, masked_texts
 from phreatic.llm.columns import whole_text
 from phreatic.llm.decontamination import contamination
+from phreatic.llm.divergence import SourceProfiles
 from phreatic.llm.encoding import ID_TYPE
+from phreatic.llm.filter_audit import audit_filters, text_digest, with_is_copy
 from phreatic.llm.license_templates import LICENSE_NAMES
 from phreatic.llm.licenses import scan_licenses
+from phreatic.llm.minhash import similarity_classes
 from phreatic.llm.packing import cut_pieces, pack_pieces
 from phreatic.llm.phrase_index import PhraseIndex
 from phreatic.llm.quality import LENGTH_RULE, REPETITION_RULE, judge_quality
 from phreatic.llm.reply_trees import format_turns
 from phreatic.llm.resources import tokenizer_file
+from phreatic.llm.signatures import MinHashScheme
 from phreatic.llm.simhash import near_duplicate_groups
 from phreatic.llm.substring_dedup import remove_repeated_passages
 from phreatic.llm.tables import read_corpus_table, read_documents
 from phreatic.llm.token_counts import count_tokens, read_vocabulary
 from phreatic.llm.token_files import read_token_files, write_token_files
 from phreatic.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
-from phreatic.storage.scratch import scratch_folder
+from phreatic.operators.skew import lookup
+from phreatic.storage.scratch import scratch_folder, stage
 
 TOKENIZER = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 0
 SEQUENCE_TOKENS = 2048
+TELLING_TERMS = 200
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -169,3 +175,44 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each document's class of near copies by four-word shingles, and whether it is the one to keep."""
+    classes = similarity_classes(read_documents(spark, data_dir), MinHashScheme(shingle_words=4))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per language what five filters remove, and which labelled documents go, in each of their orders.
+
+    A rejects short texts, B repetitive ones, C shouting, D markup symbols, and E exact copies of an earlier text.
+    """
+    text, n_words = whole_text(), F.size("words").cast("long")
+    failures = {
+        "A": n_words < 100,
+        "B": 100 * F.size(F.array_distinct("words")).cast("long") < 80 * n_words,
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 10 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    words = F.explode(F.array(F.regexp_extract_all(text, F.lit(r"\S+"), 0))).alias("words")
+    split = read_documents(spark, data_dir).select("doc_id", "lang", "text", words)
+    judged = split.withColumns(failures).select("doc_id", "lang", text_digest().alias("digest"), *failures)
+    marks = (F.bool_or(F.col("quality") == 1).alias("is_good"), F.bool_or(F.col("toxic") == 1).alias("is_toxic"))
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    audit = audit_filters(
+        lookup(with_is_copy(stage(judged, "judged"), "digest"), labels, ["doc_id"]),
+        {name: F.col(name) for name in failures} | {"E": F.col("is_copy")},
+        part=F.col("lang"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+    counts = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+    return audit.steps(separator="").select("part", "filter_order", "step", *counts)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how far each source lies from each other one of its language, and the terms that set it apart."""
+    profiles = SourceProfiles.of(read_documents(spark, data_dir))
+    pairs = profiles.divergences().selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    terms = profiles.telling_terms(TELLING_TERMS).selectExpr("lang", "source", "'term'", "term", "value", "rank")
+    return pairs.union(terms)

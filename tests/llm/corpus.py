@@ -19,7 +19,7 @@ from tests.support.tables import arrow_table, frame
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, toxic int",
+    "labels": "doc_id bigint, toxic int, quality int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }

@@ -8,25 +8,26 @@ import corpus_pipeline
 from phreatic.llm import jobs
 from phreatic.llm.cli import JOBS, main
 from phreatic.llm.tables import read_corpus_table
-from phreatic.plans.statements import statement_for
+from phreatic.plans.statements import statement_for, statement_path
 from phreatic.sources.schemas import SchemaError
 from tests.llm.corpus import write_corpus
 from tests.support.cases import side_by_side
 from tests.support.tables import assert_matches_sql
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.benchmark_overlap])
+@pytest.mark.parametrize("job", [job for job in JOBS.values() if statement_path(job).exists()])
 def test_a_job_agrees_with_its_statement(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, statement_for(job))
 
 
 @pytest.mark.parametrize("n_rows", [0, 1], ids=["no rows", "only nulls"])
 def test_every_job_copes_without_any_text(spark, tmp_path, n_rows):
-    nulls = {"documents": (None,) * 5, "labels": (None, None), "benchmark": (None, None)}
+    nulls = {"documents": (None,) * 5, "labels": (None,) * 3, "benchmark": (None, None)}
     data_dir = write_corpus(tmp_path, **{name: [row] * n_rows for name, row in nulls.items()})
 
     def check(job):
-        assert len(job(spark, data_dir).collect()) == n_rows, job.__name__
+        per_row = {jobs.filter_interactions: 600, jobs.source_divergence: 0}.get(job, 1)
+        assert len(job(spark, data_dir).collect()) == per_row * n_rows, job.__name__
 
     side_by_side(*(partial(check, job) for job in (corpus_pipeline.run, *JOBS.values())))
 

@@ -13,7 +13,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     copies = [(310, clean[0][1].upper().replace("É", "é")), (311, clean[1][1] + " end")]
     borrowing = (320, f"{prose(320, 200)}\n{' '.join(clean[2][1].split()[:60])}")
     leaking = (330, f"{prose(330, 200)} {prose(331, 20)}")
-    data_dir = write_corpus(tmp_path, benchmark=[(1, prose(331, 20))], labels=[(300, 1), (200, 0), (201, 0)])
+    labels = [(300, 1, None), (200, 0, None), (201, 0, None)]
+    data_dir = write_corpus(tmp_path, benchmark=[(1, prose(331, 20))], labels=labels)
 
     rows = [*ODD_ROWS, *clean, *toxic, *copies, borrowing, leaking]
     untoxic = [row for row in rows if row not in toxic]

@@ -6,9 +6,11 @@ import pytest
 from phreatic.llm.jobs import toxicity_scores, training_labels
 from phreatic.llm.label_model import LabelModel
 from phreatic.llm.toxicity import TrainingBounds, drop_toxic, score_toxicity, train_toxicity_model
-from tests.llm.corpus import ODD_ROWS, SCHEMAS, assert_same_rows, documents, prose
+from tests.llm.corpus import ODD_ROWS, assert_same_rows, documents, prose
 from tests.support.tables import frame, read_rows
 
+LABELS = "doc_id bigint, toxic int"
+
 
 def test_the_label_model_finds_accuracies_and_a_copycat_without_any_label():
     random = np.random.default_rng(0)
@@ -45,7 +47,7 @@ def test_abuse_that_no_list_has_is_learned_and_found_anywhere_in_a_text(spark):
     labels = [(seed, int(seed % 8 == 0)) for seed in range(100, 400)] + [(104, 0), (101, None), (None, 1), (1, 0)]
     long_one = (504, f"{prose(1, 30_000)} {abusive(77)} you are an idiot, worthless scum")
     docs = documents(spark, [*rows, *ODD_ROWS, long_one])
-    model = train_toxicity_model(docs, frame(spark, SCHEMAS["labels"], labels), TrainingBounds(250, 300))
+    model = train_toxicity_model(docs, frame(spark, LABELS, labels), TrainingBounds(250, 300))
     assert any("zorg".startswith(stem) for stem in model.lexicons.stems)
 
     kept = drop_toxic(docs, model)
@@ -58,5 +60,5 @@ def test_without_labels_the_written_lexicons_decide(spark):
     clean = [(seed, prose(seed, 80)) for seed in range(60)] + [(60, f"{prose(60, 300)} take out the trash")]
     hostile = [(100 + seed, f"{prose(seed, 20)} Shut up, you pathetic moron! Stupid loser.") for seed in range(6)]
     docs = documents(spark, clean + hostile)
-    model = train_toxicity_model(docs, frame(spark, SCHEMAS["labels"], []))
+    model = train_toxicity_model(docs, frame(spark, LABELS, []))
     assert_same_rows(drop_toxic(docs, model).select("doc_id", "text"), clean)
