@@ -1,4 +1,4 @@
-"""The wording by which licenses are known: their names, their standard notices and their opening grants.
+"""The wording by which licenses are known: their names, standard notices, opening grants and whole texts.
 
 Templates use the markup of the SPDX matching guidelines, as :mod:`phreatic.llm.licenses` describes.
 """
@@ -13,7 +13,8 @@ LICENSE_NAMES = {
     "mit": "MIT License",
 }
 
-_COPYRIGHT = '<<beginOptional>>Copyright <<var;name="holder";match=".+">><<endOptional>>'
+# The word counts as the start of a notice only within about two lines of the wording that follows.
+_COPYRIGHT = '<<beginOptional>>Copyright <<var;name="holder";match=".{1,200}">><<endOptional>>'
 _UNDER = (
     '<<var;name="verb";match="licen[sc]ed|released|distributed|available|published">> under '
     "<<beginOptional>>the terms of<<endOptional>>"
@@ -60,4 +61,36 @@ LICENSE_NOTICES = {
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-LICENSE_TEMPLATES = LICENSE_NAMES | LICENSE_NOTICES
+_BSD_OPENING = f"""
+    {LICENSE_NOTICES["bsd"]} <<var;name="bullet2";match="2|b|">> Redistributions in binary form must reproduce the
+    above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution."""
+_BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY <<var;name="provider";match=".+">> "AS IS" AND ANY
+    <<var;name="express";match="express|expressed">> OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+    WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+    <<var;name="liable";match=".+">> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+    DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+    STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
+    EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# The whole texts of short licenses, by label.
+LICENSE_TEXTS = {
+    "bsd-2-clause": _BSD_OPENING + _BSD_DISCLAIMER,
+    "bsd-3-clause": f"""
+        {_BSD_OPENING} <<var;name="bullet3";match="3|c|">> Neither the <<var;name="noun";match="names?">> of
+        <<var;name="endorser";match=".+">> may be used to endorse or promote products derived from this software
+        without specific prior written permission. {_BSD_DISCLAIMER}""",
+    "mit-text": f"""
+        {LICENSE_NOTICES["mit-grant"]} of the Software, and to permit persons to whom the Software is furnished to do
+        so, subject to the following conditions: The above copyright notice and this permission notice
+        <<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all copies or substantial
+        portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        <<var;name="spelling";match="non ?infringement">>. IN NO EVENT SHALL <<var;name="liable";match=".+">> BE
+        LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+        FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+}
+
+LICENSE_TEMPLATES = LICENSE_NAMES | LICENSE_NOTICES | LICENSE_TEXTS

@@ -3,8 +3,8 @@
 A template is text with two kinds of region, as in the SPDX matching guidelines:
 
 - ``<<beginOptional>>...<<endOptional>>`` may be there whole or not at all. Such regions nest.
-- ``<<var;name="...";match="...">>`` stands for up to ``MOST_REPLACED_WORDS`` words which, in lower case and
-  joined by single spaces, match the regular expression.
+- ``<<var;name="...";match="...">>`` stands for any number of words which, in lower case and joined by single
+  spaces, match the regular expression. A template that wants a bound states it there.
 
 All other wording is mandatory and must match word for word. Words are runs of digits, letters and non-ASCII
 characters, so the case of A-Z, punctuation, comment marks and line breaks make no difference.
@@ -13,10 +13,14 @@ characters, so the case of A-Z, punctuation, comment marks and line breaks make
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,6 @@ from phreatic.llm.columns import valid_text, with_fields
 from phreatic.llm.license_templates import LICENSE_TEMPLATES
 from phreatic.llm.words import fold
 
-MOST_REPLACED_WORDS = 24
-
 # So many fixed words halve the doubt that a text states a license and does not just mention one.
 _WORDS_PER_HALVING = 4
 
@@ -45,89 +47,152 @@ _SCAN_TYPE = pa.struct(
 )
 
 
+class _Text:
+    """A text's words, with what the automaton looks up in them more than once."""
+
+    def __init__(self, words: list[bytes]) -> None:
+        self.words = words
+        self._starts: dict[tuple[bytes, ...], list[int]] = {}
+
+    def starts_of(self, run: tuple[bytes, ...]) -> list[int]:
+        """The places at which a run of words stands."""
+        if run not in self._starts:
+            self._starts[run] = [at for at, word in enumerate(self.words) if word == run[0] and self.has(run, at)]
+        return self._starts[run]
+
+    def has(self, run: tuple[bytes, ...], start: int) -> bool:
+        """Whether a run of words stands at a place."""
+        return start >= 0 and tuple(self.words[start : start + len(run)]) == run
+
+    def region(self, start: int, end: int) -> memoryview:
+        """The words between two places, joined by spaces, without copying them."""
+        joined, offsets = self._joined
+        return joined[offsets[start] : max(offsets[start], offsets[end] - 1)]
+
+    @cached_property
+    def _joined(self) -> tuple[memoryview, list[int]]:
+        return memoryview(b" ".join(self.words)), list(accumulate((len(word) + 1 for word in self.words), initial=0))
+
+
 @dataclass(frozen=True)
 class _Edge:
-    """A move between two states that reads one fixed ``word``, the words of a replaceable region, or nothing."""
+    """A move between two states that reads a ``run`` of fixed words, a replaceable region, or nothing."""
 
     source: int
     target: int
-    word: bytes | None = None
+    run: tuple[bytes, ...] = ()
     name: str | None = None
-    pattern: re.Pattern[bytes] | None = None
-
-    def readings(self, words: list[bytes], place: int, direction: int) -> Iterator[tuple[int, dict[str, str]]]:
-        """The places that the move can lead to from ``place``, each with what it captures."""
-        if self.pattern:
-            room = len(words) - place if direction > 0 else place
-            for length in range(min(room, MOST_REPLACED_WORDS) + 1):
-                other = place + direction * length
-                if self.pattern.fullmatch(region := b" ".join(words[min(place, other) : max(place, other)])):
-                    yield other, {self.name: region.decode()}
-        elif not self.word:
-            yield place, {}
-        elif 0 <= place + direction <= len(words) and words[min(place, place + direction)] == self.word:
-            yield place + direction, {}
+    pattern: bytes | None = None
+
+
+class _Reader:
+    """The automaton as it runs forwards (``direction`` 1) or backwards (-1) to the state ``goal``."""
+
+    def __init__(self, edges: list[_Edge], direction: int, goal: int) -> None:
+        self._direction, self._goal = direction, goal
+        self._moves = [(*(edge.source, edge.target)[::direction], edge) for edge in edges]
+        self._moves.sort(key=lambda move: direction * move[0])
+        flags = regex.REVERSE if direction < 0 else 0
+        self._patterns = {edge: regex.compile(edge.pattern, flags) for edge in edges if edge.pattern is not None}
+
+    def best(self, text: _Text, state: int, origin: int, limit: int) -> tuple[int, int, dict[str, str]] | None:
+        """The end, fixed words and regions of the best path from a state at ``origin``. No region passes ``limit``."""
+        reached = {state: {origin: (0, {})}}
+        for source, target, edge in self._moves:
+            for place, (n_fixed, regions) in list(reached.get(source, {}).items()):
+                n_fixed += len(edge.run)
+                for other in self._ends(text, edge, target, place, limit):
+                    paths = reached.setdefault(target, {})
+                    if other not in paths or paths[other][0] < n_fixed:
+                        paths[other] = n_fixed, regions | ({edge.name: sorted((place, other))} if edge.name else {})
+        if not (ends := reached.get(self._goal)):
+            return None
+        end = max(ends, key=lambda place: (ends[place][0], -abs(place - origin)))
+        n_fixed, regions = ends[end]
+        return end, n_fixed, {name: bytes(text.region(*bounds)).decode() for name, bounds in regions.items()}
+
+    def _ends(self, text: _Text, edge: _Edge, target: int, place: int, limit: int) -> Iterator[int]:
+        """Where a move can lead. A region stops growing once no longer one could match its pattern."""
+        if edge.pattern is None:
+            if text.has(edge.run, min(place, other := place + self._direction * len(edge.run))):
+                yield other
+            return
+        for other in self._resumptions(text, target, place, limit):
+            region, pattern = text.region(*sorted((place, other))), self._patterns[edge]
+            if pattern.fullmatch(region):
+                yield other
+            elif not pattern.fullmatch(region, partial=True):
+                return
+
+    def _resumptions(self, text: _Text, state: int, place: int, limit: int) -> Iterable[int]:
+        """The places from ``place`` to ``limit`` at which the wording after a region could go on, nearest first."""
+        runs, span = self._next_runs(state), range(place, limit + self._direction, self._direction)
+        if None in runs or not span:
+            return span
+        found = set()
+        for run in runs:
+            starts, shift = text.starts_of(run), len(run) * (self._direction < 0)
+            low, high = sorted((place - shift, limit - shift))
+            found.update(start + shift for start in starts[bisect_left(starts, low) : bisect_right(starts, high)])
+        return sorted(found)[:: self._direction]
+
+    def _next_runs(self, state: int) -> set[tuple[bytes, ...] | None]:
+        """The fixed runs that can be read next from a state, and None if a region or the goal can come first."""
+        runs = {None} if state == self._goal else set()
+        for source, target, edge in self._moves:
+            if source == state:
+                runs |= {edge.run or None} if edge.run or edge.pattern is not None else self._next_runs(target)
+        return runs
 
 
 class TemplateAutomaton:
     """A template as an acyclic automaton, whose states are numbered from 0 in reading order.
 
     Every accepted text has the longest run of mandatory words. A search looks for that anchor, and runs the
-    automaton from there backwards to its start and forwards to its end. All paths advance together, so the work
-    per anchor is bounded by the template.
+    automaton from there backwards to its start and forwards to its end. All paths advance together.
     """
 
     def __init__(self, markup: str) -> None:
-        self._edges: list[_Edge] = []
-        self._final = 0
+        edges: list[_Edge] = []
         opened: list[int] = []
-        mandatory_runs: list[tuple[list[bytes], int]] = []
+        mandatory: list[_Edge] = []
+        state = 0
         for index, part in enumerate(_MARKUP.split(markup)):
             if index % 2 == 0:
-                words = fold(part.encode()).split()
-                if words and not opened:
-                    mandatory_runs.append((words, self._final))
-                for word in words:
-                    self._extend(word=word)
+                if run := tuple(fold(part.encode()).split()):
+                    edges.append(_Edge(state, state := state + 1, run))
+                    mandatory += [] if opened else edges[-1:]
             elif part == "beginOptional":
-                opened.append(self._final)
+                opened.append(state)
             elif part == "endOptional" and opened:
-                self._edges.append(_Edge(opened.pop(), self._final))
+                if (start := opened.pop()) < state:
+                    edges.append(_Edge(start, state))
             elif variable := _VARIABLE.fullmatch(part):
-                self._extend(name=variable["name"], pattern=re.compile(variable["match"].encode()))
+                edges.append(_Edge(state, state := state + 1, (), variable["name"], variable["match"].encode()))
             else:
                 raise ValueError(f"unexpected markup <<{part}>>")
-        if opened or not mandatory_runs:
+        if opened or not mandatory:
             raise ValueError("a template must close its optional regions and have a mandatory word")
-        self._anchor, self._anchor_state = max(mandatory_runs, key=lambda run: len(run[0]))
-        self.mandatory_words = {word for words, _ in mandatory_runs for word in words}
+        self._anchor = max(mandatory, key=lambda edge: len(edge.run))
+        self._backwards, self._forwards = _Reader(edges, -1, 0), _Reader(edges, 1, state)
+        self.mandatory_words = {word for edge in mandatory for word in edge.run}
 
     def matches(self, words: list[bytes]) -> Iterator[tuple[int, int, int, dict[str, str]]]:
         """Per accepted anchor, the start, end, number of fixed words and replaced regions of its best match.
 
-        The best match has the most fixed words and, among those, the fewest words.
+        The best match has the most fixed words and, among those, the fewest words. A region runs past a neighbouring
+        anchor only if nothing else matches, so each of many licenses in one text is matched by itself.
         """
-        for place, word in enumerate(words):
-            if word == self._anchor[0] and words[place : place + len(self._anchor)] == self._anchor:
-                if (after := self._run(words, place, 1)) and (before := self._run(words, place, -1)):
-                    yield before[0], after[0], before[1] + after[1], before[2] | after[2]
+        text, state = _Text(words), self._anchor.source
+        places = [0, *text.starts_of(self._anchor.run), len(words)]
 
-    def _extend(self, **reads: object) -> None:
-        self._edges.append(_Edge(self._final, self._final + 1, **reads))
-        self._final += 1
-
-    def _run(self, words: list[bytes], origin: int, direction: int) -> tuple[int, int, dict[str, str]] | None:
-        reached = {self._anchor_state: {origin: (0, {})}}
-        for edge in sorted(self._edges, key=lambda edge: edge.source if direction > 0 else -edge.target):
-            source, target = (edge.source, edge.target)[::direction]
-            for place, (n_fixed, fields) in list(reached.get(source, {}).items()):
-                n_fixed += bool(edge.word)
-                for other, captured in edge.readings(words, place, direction):
-                    paths = reached.setdefault(target, {})
-                    if other not in paths or paths[other][0] < n_fixed:
-                        paths[other] = n_fixed, fields | captured
-        ends = [(place, *path) for place, path in reached.get(self._final if direction > 0 else 0, {}).items()]
-        return max(ends, key=lambda end: (end[1], -abs(end[0] - origin)), default=None)
+        def read(reader: _Reader, place: int, *limits: int) -> tuple[int, int, dict[str, str]] | None:
+            return next(filter(None, (reader.best(text, state, place, limit) for limit in dict.fromkeys(limits))), None)
+
+        for previous, place, following in zip(places, places[1:], places[2:]):
+            if after := read(self._forwards, place, following, len(words)):
+                if before := read(self._backwards, place, previous, 0):
+                    yield before[0], after[0], before[1] + after[1], before[2] | after[2]
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSE_TEMPLATES) -> DataFrame:

@@ -1,9 +1,12 @@
 """License templates. The copyright holders are made up for the tests."""
 
+import re
+from random import Random
+
 import pytest
 
 from phreatic.llm.jobs import license_report
-from phreatic.llm.license_templates import LICENSE_NAMES
+from phreatic.llm.license_templates import LICENSE_NAMES, LICENSE_TEMPLATES
 from phreatic.llm.licenses import TemplateAutomaton, scan_licenses
 from tests.llm.corpus import ODD_ROWS, assert_same_rows, documents, folded_words, prose, write_corpus
 
@@ -12,6 +15,27 @@ GRANT = """
     # Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
     # associated documentation files (the "Software"), to deal in the Software without restriction, including
     # without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies"""
+MIT = f"""{GRANT} of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+    following conditions: The above copyright notice and this permission notice shall be included in all copies or
+    substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+    IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NON-INFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+    LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+    SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list
+    of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution. {} THIS SOFTWARE IS PROVIDED BY ADA EXAMPLE "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL ADA EXAMPLE BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+    DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+    STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
+    EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+THIRD_CLAUSE = """3. Neither the name of Ada Example nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
 
 
 @pytest.mark.parametrize(
@@ -57,6 +81,41 @@ def test_notices_are_labelled_only_if_their_wording_is_intact(spark):
     assert scanned[0].KEY == "KEY"
 
 
+def test_whole_licenses_are_told_apart_and_an_altered_condition_is_refused(spark):
+    cases = {
+        MIT: ["mit-grant", "mit-text"],
+        MIT.replace("this software and", prose(1, 5000)): ["mit-grant", "mit-text"],
+        MIT.replace("shall be included", "need not be included"): ["mit-grant"],
+        BSD.format(""): ["bsd", "bsd-2-clause"],
+        BSD.format(THIRD_CLAUSE): ["bsd", "bsd-3-clause"],
+        BSD.format(THIRD_CLAUSE.replace("Ada Example", prose(2, 200))): ["bsd", "bsd-3-clause"],
+        BSD.format("3. No commercial use."): ["bsd"],
+    }
+    assert_same_rows(scan_licenses(documents(spark, enumerate(cases))).select("text", "labels"), cases.items())
+
+
+def test_each_of_many_licenses_in_one_text_is_matched_by_itself():
+    words = [word.encode() for word in folded_words(MIT)]
+    found = TemplateAutomaton(LICENSE_TEMPLATES["mit-text"]).matches(words * 2000)
+    assert [match[:2] for match in found] == [(copy * len(words), (copy + 1) * len(words)) for copy in range(2000)]
+
+
+def test_random_templates_accept_what_their_regular_expressions_accept():
+    random = Random(1)
+    regions = {".+": "( [abc])+", "a|b b|": "( a| b b)?", "(c )*c": "( c)+", "a .* b": " a( [abc])+ b"}
+    for _ in range(400):
+        parts = [("a b", " a b")]
+        for _ in range(3):
+            word, pattern = random.choice("abc"), random.choice(list(regions))
+            part = random.choice([(word, f" {word}"), (f'<<var;name="x";match="{pattern}">>', regions[pattern])])
+            optional = f"<<beginOptional>>{part[0]}<<endOptional>>", f"({part[1]})?"
+            parts.insert(random.randint(0, len(parts)), random.choice([part, optional]))
+        markup, expression = zip(*parts)
+        automaton = TemplateAutomaton(" ".join(markup))
+        for text in (" ".join(random.choices("abc", k=random.randint(0, 14))) for _ in range(30)):
+            assert any(automaton.matches(text.encode().split())) == bool(re.search("".join(expression), f" {text}"))
+
+
 def test_the_report_finds_every_place_of_every_name(spark, tmp_path):
     rows = [*ODD_ROWS, (20, "cc by CC-BY cc cc by"), (21, "MIT licensed, mit licenseé, MİT license")]
     rows += [(22, f"{prose(1, 50_000)} Apache\nLICENSE_mit.license"), (None, "gnu general public license")]
