@@ -90,7 +90,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(r"(\.{3}|…)\s*$"))),
+            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -104,6 +104,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _trails_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(" \t\v\f\r"))
+    return trimmed.endswith("...") | trimmed.endswith("…")
+
+
 def _fails(rule: Rule, counts: Column) -> Column:
     value = F.try_divide(counts[rule.count], counts[rule.per]) if rule.per else counts[rule.count]
     return ~value.between(rule.least, rule.most)

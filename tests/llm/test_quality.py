@@ -49,6 +49,7 @@ def test_each_rule_catches_its_own_kind_of_junk(spark, capsys):
         "\nmenu\nhome\n".join(f"the {prose(seed, 12)}" for seed in range(8)): ["duplicate_lines"],
         "- " + _sound(60).replace(" the", "\n- the"): ["bullet_lines"],
         _sound(60).replace(" the", "...\nthe"): ["ellipsis_lines"],
+        _sound(60).replace(" the", f"…{' ' * 50}\t\r\nthe"): ["ellipsis_lines"],
     }
     judged = judge_quality(documents(spark, enumerate(cases))).select("doc_id", "failed_rules", "kept", "count")
     assert_same_rows(judged, [(doc_id, failed, not failed, "count") for doc_id, failed in enumerate(cases.values())])
