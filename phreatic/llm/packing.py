@@ -28,7 +28,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str | Path, end_id: int, capacit
 
     A piece has ``doc_id``, its number ``piece``, its ``start`` in the document, ``length``, and ``ids`` as
     little-endian 32-bit integers. A null or empty text is one piece, the end id. Every row is cut, also if its
-    id is null or repeated. Other columns are ignored.
+    id is null or repeated, and however long its text. Other columns are ignored, and no rows give no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

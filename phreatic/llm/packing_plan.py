@@ -8,16 +8,15 @@ residual pieces are packed best-fit decreasing. The work depends on the capacity
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left, insort
 from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 
-_MOST_PATTERNS = 400_000
+STRATA = 16
+
 _PRICINGS = 24
-_STRATA = 16
 _STEPS_PER_PRICING = 40
 
 
@@ -30,49 +29,45 @@ class Batch(NamedTuple):
 
 def plan_packing(histogram: np.ndarray) -> list[Batch]:
     """Sequences that hold exactly ``histogram[n]`` pieces of each length ``n``, from 1 to the last: the capacity."""
-    patterns = exact_patterns(histogram)
-    fitted, residual = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
+    fitted, residual = round_repeats(*fit_repeats(histogram), histogram)
     return fitted + best_fit(residual)
 
 
-def exact_patterns(histogram: np.ndarray) -> np.ndarray:
-    """Rows of three descending lengths, 0 for none, that occur and add up to the capacity.
+def fit_repeats(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns, and non-negative repeats of them that minimize the weighted squared misfit to the histogram.
 
-    Beyond a capacity of about 2,200 the triples are thinned evenly, which leaves more to the residual packing.
+    A pattern is three descending lengths, 0 for none. Long pieces weigh more, since short ones are easy to place
+    afterwards. Rounding needs a sparse solution, and the triples grow with the square of the capacity, so only a
+    working set is held and fitted. Each pricing adds to it the triples of steepest descent in one stratum; taking
+    strata in turn keeps them from all asking for the same partner.
     """
-    capacity = len(histogram) - 1
-    stride = math.ceil(capacity**2 / 12 / _MOST_PATTERNS)
-    occurs = np.append(True, histogram[1:] > 0)
-    found = [np.empty((0, 3), np.int64)]
-    for longest in np.flatnonzero(histogram):
-        rest = capacity - longest
-        shortest = np.arange(max(0, rest - longest), rest // 2 + 1)
-        is_taken = (shortest == 0) | ((shortest + longest) % stride == 0)
-        shortest = shortest[is_taken & occurs[shortest] & occurs[rest - shortest]]
-        found.append(np.column_stack([np.full_like(shortest, longest), rest - shortest, shortest]))
-    return np.concatenate(found)
+    capacity, weights = len(histogram) - 1, np.arange(len(histogram)) / len(histogram)
+    lengths = np.flatnonzero(histogram)
+    longer = lengths[(2 * lengths >= capacity) & ((lengths == capacity) | (histogram[capacity - lengths] > 0))]
+    entering = np.column_stack([longer, capacity - longer, np.zeros_like(longer)])
+    patterns, repeats = entering[:0], np.empty(0)
+    for pricing in range(_PRICINGS):
+        patterns, firsts = np.unique(np.concatenate([patterns, entering]), axis=0, return_index=True)
+        repeats = _descend(patterns, np.append(repeats, np.zeros(len(entering)))[firsts], histogram, weights)
+        patterns, repeats = patterns[repeats > 0], repeats[repeats > 0]
+        entering = best_triples(histogram, weights * (histogram - _usage(patterns, repeats, len(histogram))), pricing)
+    return patterns, repeats
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Non-negative repeats of the patterns that minimize the weighted squared misfit to the histogram.
+def best_triples(histogram: np.ndarray, gains: np.ndarray, stratum: int) -> np.ndarray:
+    """Per longest length, the triple of one stratum whose lengths occur, fill a sequence and gain most, if any gains.
 
-    Long pieces weigh more, since short ones are easy to place afterwards. Rounding needs a sparse solution, so
-    only a working set is fitted. Each pricing adds to it, per longest length, the pattern of steepest descent in
-    one stratum of the patterns; taking strata in turn keeps them from all asking for the same partner.
+    Every triple lies in one of any ``STRATA`` successive strata.
     """
-    weights = np.arange(len(histogram)) / len(histogram)
-    repeats = np.zeros(len(patterns))
-    strata = np.random.default_rng(0).integers(_STRATA, size=len(patterns))
-    entering = np.flatnonzero(patterns[:, 2] == 0)
-    for pricing in range(_PRICINGS):
-        working = np.union1d(np.flatnonzero(repeats), entering)
-        repeats[working] = _descend(patterns[working], repeats[working], histogram, weights)
-        lack = weights * (histogram - _usage(patterns[working], repeats[working], len(histogram)))
-        offered = np.flatnonzero(strata == pricing % _STRATA)
-        gains = lack[patterns[offered]].sum(axis=1)
-        offered = offered[np.argsort(-gains, kind="stable")[: np.count_nonzero(gains > 0)]]
-        entering = offered[np.unique(patterns[offered, 0], return_index=True)[1]]
-    return repeats
+    capacity, triples = len(histogram) - 1, []
+    gains = np.where(histogram > 0, gains, -np.inf)
+    phases = (np.random.default_rng(0).integers(STRATA, size=len(histogram)) + stratum) % STRATA
+    for longest in np.flatnonzero(histogram[capacity // 3 :]) + capacity // 3:
+        rest = capacity - longest
+        shortest = np.arange(max(1, rest - longest) + phases[longest], rest // 2 + 1, STRATA)
+        if len(shortest) and gains[longest] + (totals := gains[shortest] + gains[rest - shortest]).max() > 0:
+            triples.append((longest, rest - (best := shortest[totals.argmax()]), best))
+    return np.array(triples, np.int64).reshape(-1, 3)
 
 
 def _usage(patterns: np.ndarray, repeats: np.ndarray, size: int) -> np.ndarray:

@@ -68,7 +68,8 @@ def write_token_files(
 
     The texts are shuffled once, by range, and the ids never. A null or empty text is the end id alone. Rows
     without an id come first, and rows of one id are all written, ordered by a hash of their text. Other columns
-    are ignored, and no rows give a readable folder without documents. An existing corpus is never overwritten.
+    are ignored, and no rows give a readable folder without documents. A text of any length is written whole. An
+    existing corpus is never overwritten.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_path, end_id)

@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from phreatic.llm.jobs import END_ID, SEQUENCE_TOKENS, TOKENIZER, sequence_layout
 from phreatic.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from phreatic.llm.packing_plan import best_fit, exact_patterns, fit_repeats, plan_packing
+from phreatic.llm.packing_plan import STRATA, best_fit, best_triples, fit_repeats, plan_packing
 from phreatic.llm.resources import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, assert_same_rows, documents, encode_whole
 
@@ -42,12 +43,37 @@ def test_a_plan_holds_each_piece_once_with_little_room_to_spare(capacity, n_piec
 
 def test_least_squares_finds_the_triples_that_best_fit_misses():
     histogram = 1000 * np.bincount([26, 33, 41, 27, 35, 38], minlength=101)
-    patterns = exact_patterns(histogram)
-    repeats = dict(zip(map(tuple, patterns.tolist()), np.rint(fit_repeats(patterns, histogram))))
+    patterns, fitted = fit_repeats(histogram)
+    repeats = dict(zip(map(tuple, patterns.tolist()), np.rint(fitted)))
     assert repeats == {(41, 33, 26): 1000, (38, 35, 27): 1000}
     assert _n_sequences(plan_packing(histogram)) == 2000 < _n_sequences(best_fit(histogram))
 
 
+@pytest.mark.parametrize("capacity", [30, 4096, 131_072])
+def test_pricing_reaches_every_triple_at_any_capacity(capacity):
+    random = np.random.default_rng(1)
+    for _ in range(30):
+        cuts = np.sort(random.choice(np.arange(1, capacity), 2, replace=False))
+        triple = sorted(np.diff(cuts, prepend=0, append=capacity).tolist(), reverse=True)
+        histogram = 1000 * np.bincount(triple, minlength=capacity + 1)
+        assert any(triple in best_triples(histogram, histogram, stratum).tolist() for stratum in range(STRATA))
+        assert _n_sequences(plan_packing(histogram)) == 1000
+
+
+def test_small_cases_are_packed_as_well_as_in_the_best_of_all_orders():
+    def n_filled(lengths):
+        rooms = [0]
+        for length in lengths:
+            rooms += [20] * (length > rooms[-1])
+            rooms[-1] -= length
+        return len(rooms) - 1
+
+    cases = np.random.default_rng(2).integers(1, 15, (100, 7)).tolist()
+    planned = [_n_sequences(plan_packing(np.bincount(lengths, minlength=21))) for lengths in cases]
+    excess = [n - min(map(n_filled, set(permutations(lengths)))) for n, lengths in zip(planned, cases)]
+    assert set(excess) <= {0, 1} and sum(excess) <= 3
+
+
 def test_odd_rows_are_cut_placed_and_assembled_without_loss(spark):
     capacity, expected = 96, []
     for (doc_id, _), ids in zip(ODD_ROWS, encode_whole(text for _, text in ODD_ROWS)):
