@@ -1,9 +1,9 @@
 """Removing passages that an earlier document already has.
 
 Every window of consecutive words gets a Rabin-Karp hash. Each batch of texts first settles its own repeats,
-so a window that is everywhere costs one entry per batch. Spark shuffles the rest to buckets of bounded size,
-where the holders of each hash are counted. Only the repeated hashes go back to their documents, where the
-windows merge into maximal intervals.
+which need no counting and are dealt out by document. So a window that is everywhere brings its bucket one entry
+per batch. Spark shuffles the entries to buckets of bounded size, where the holders of each hash are counted. Only
+the repeated hashes go back to their documents, where the windows merge into maximal intervals.
 
 A second, independent hash chooses the bucket. A window can thus be confused only with the million or so in its
 bucket, with a chance of about 1e-13 however large the corpus is.
@@ -89,9 +89,13 @@ def _deal_out(batches: Iterator[pa.RecordBatch], width: int, exchange: HashExcha
     for batch in batches:
         windows = Windows.of(batch.column(1).to_pylist(), width)
         entries = Entries(windows.rolling_hashes(_KEY_BASE).view(np.int64), batch.column(0).to_numpy()[windows.rows])
-        routes = windows.rolling_hashes(_BUCKET_BASE)
-        for is_repeat, chosen in zip((False, True), _first_and_later(entries)):
-            yield exchange.pack(entries[chosen], routes[chosen], is_repeat)
+        first, later = _first_and_later(entries)
+        yield exchange.pack(entries[first], windows.rolling_hashes(_BUCKET_BASE)[first], flag=False)
+        yield _by_document(entries[later], exchange)
+
+
+def _by_document(repeats: Entries, exchange: HashExchange) -> pa.RecordBatch:
+    return exchange.pack(repeats, repeats.doc_ids.view(np.uint64) * np.uint64(_BUCKET_BASE), flag=True)
 
 
 def _first_and_later(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
@@ -112,9 +116,7 @@ def _count_holders(bucket: pa.Table, exchange: HashExchange) -> pa.Table:
     undecided = Entries.unpack(bucket, flag=False)
     _, later = _first_and_later(undecided)
     repeats = undecided[later] + Entries.unpack(bucket, flag=True)
-    repeats = repeats[np.argsort(repeats.doc_ids)]
-    routes = repeats.doc_ids.view(np.uint64) * np.uint64(_BUCKET_BASE)
-    return pa.Table.from_batches([exchange.pack(repeats, routes, flag=True)])
+    return pa.Table.from_batches([_by_document(repeats[np.argsort(repeats.doc_ids)], exchange)])
 
 
 def _gather_by_document(bucket: pa.Table) -> pa.Table:

@@ -1,13 +1,17 @@
 """Removing repeated passages, held against a dictionary of all windows."""
 
+import hashlib
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from phreatic import configure
-from phreatic.llm.hash_exchange import FAN_OUT
-from phreatic.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpus import ODD_ROWS, assert_same_rows, documents, prose, spaced_words
+from phreatic.llm.hash_exchange import FAN_OUT, HashExchange
+from phreatic.llm.jobs import repeated_passages
+from phreatic.llm.substring_dedup import _deal_out, remove_repeated_passages
+from tests.llm.corpus import ODD_ROWS, assert_same_rows, documents, prose, spaced_words, write_corpus
 
 
 def _brute_force(rows, width):
@@ -51,3 +55,17 @@ def test_what_stays_keeps_its_layout_and_a_crowd_of_copies_leaves_one(spark):
     crowd = [(doc_id, passage) for doc_id in range(4, 3000)]
     expected = [rows[0], (2, "Title\n\ntail\tend"), rows[2], *((doc_id, "") for doc_id, _ in crowd)]
     assert_same_rows(remove_repeated_passages(documents(spark, rows + crowd)).select("doc_id", "text"), expected)
+
+
+def test_a_footer_on_every_document_crowds_no_bucket():
+    texts = [f"{prose(doc_id, 3)} {prose(-1, 13)}".encode() for doc_id in range(20_000)]
+    batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(1000)
+    rows = pa.Table.from_batches(_deal_out(iter(batches), 13, HashExchange.to(50)))
+    sizes = np.bincount(rows["destination"].to_numpy(), rows["hashes"].combine_chunks().value_lengths().to_numpy())
+    assert sizes.max() < 1.2 * np.median(sizes)
+
+
+def test_the_report_digests_the_words_that_stay(spark, tmp_path):
+    found = repeated_passages(spark, write_corpus(tmp_path, documents=[(*row, None, None, None) for row in ODD_ROWS]))
+    digests = [(row[0], hashlib.sha256(" ".join(row[4]).encode()).hexdigest()) for row in _brute_force(ODD_ROWS, 13)]
+    assert_same_rows(found.select("doc_id", "kept_sha256"), digests)
