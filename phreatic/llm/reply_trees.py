@@ -1,9 +1,9 @@
 """From trees of replies to conversations formatted for training, with built-in functions only.
 
 A message has a ``conv_id`` that names its tree, a ``message_id`` and a ``parent_id`` within it, a ``role``, a
-``text`` and a ``score``. Self-joins of the reply links enumerate every path from a root to a leaf. Each join
-doubles the distance covered, so a depth of a thousand takes ten, and they move only ids and scores. Texts stay in
-the input until the paths are chosen.
+``text`` and a ``score``. Self-joins of the reply links follow every path from a leaf to its root. Each join
+doubles the distance covered, so a depth of a thousand takes ten. They keep one row per message, with the sum of the
+scores so far, however many paths share it. Only the best paths are spelled out, and only then are texts read.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ TRAINED_ROLES = ("assistant",)
 # An id that may be null is put in a struct, which joins like any other value.
 _TREE = "struct(conv_id) AS tree"
 _CONTENT = ("string(role) AS role", "string(text) AS text")
+_TOTAL = "decimal(34, 9)"
 _PATH = ("branch", "leaf", "path_score")
 
 
@@ -76,40 +77,55 @@ def format_turns(
 def _best_paths(links: DataFrame, n_branches: int) -> DataFrame:
     """A row per ``node`` of each chosen path, with its ``place``: the path, and the ``steps`` up from its leaf."""
     with releasing_shuffles(configure(links.sparkSession)):
-        paths = _root_to_leaf_paths(stage(links, "replies"))
-        totals = paths.groupBy("tree", "leaf").agg(F.avg("score").alias("path_score"), F.count("*").alias("depth"))
-        best_first = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("depth"), "leaf")
-        chosen = totals.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= n_branches)
-        on_chosen = lookup(paths, chosen, ["tree", "leaf"], "inner")
-        return stage(on_chosen.select("tree", "node", F.struct(*_PATH, "steps").alias("place")), "places")
-
-
-def _root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
-    """A row per ``leaf`` and ``node`` on its path, with the ``steps`` from the leaf up to it and its ``score``.
-
-    ``reach`` links an ``origin`` to a node above it. Before the join of a given stride it has, for every origin,
-    the node that far up, and for leaves all nearer ones too. A join writes only the links that it adds.
+        nodes = stage(links, "replies")
+        levels = _climb(nodes)
+        rooted = levels[-1].where("above IS NULL")
+        leaves = rooted.join(nodes.selectExpr("tree", "parent AS node").distinct(), ["tree", "node"], "left_anti")
+        ranks = ("try_divide(total, n_scored) AS path_score", "depth AS length")
+        paths = leaves.selectExpr("tree", "node AS leaf", *ranks)
+        best_first = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("length"), "leaf")
+        chosen = paths.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= n_branches)
+        chosen = stage(chosen.join(rooted.groupBy("tree").count(), "tree"), "chosen")
+
+        # A path that is its whole tree is known already.
+        chains = rooted.join(chosen.where("length = count"), "tree").withColumn("steps", F.expr("length - depth"))
+        columns = ("tree", "node", F.struct(*_PATH, "steps").alias("place"))
+        branches = _spell_out(chosen.where("length < count"), levels)
+        return stage(chains.select(*columns).union(branches.select(*columns)), "places")
+
+
+def _climb(nodes: DataFrame) -> list[DataFrame]:
+    """For each stride 1, 2, 4 and so on, a row per ``node`` with the one that far ``above`` it, or null past the root.
+
+    ``total``, ``n_scored`` and ``depth`` sum up the messages on the way there, the node itself included. In the last
+    table, only a node that leads into a cycle still has one above it.
     """
-    replied_to = nodes.selectExpr("tree", "parent AS node", "true AS has_reply").distinct()
-    origins = nodes.join(replied_to, ["tree", "node"], "left").withColumn("from_leaf", F.isnull("has_reply"))
-    origin = ("tree", "node AS origin", "from_leaf")
-    itself = origins.where("from_leaf").selectExpr(*origin, "node", "0L AS steps", "score")
-    upward = origins.selectExpr(*origin, "parent AS node", "1L AS steps")
-    reach = stage(itself.unionByName(upward.join(nodes.select("tree", "node", "score"), ["tree", "node"])), "reach")
-
+    replies = nodes.join(nodes.selectExpr("tree", "node AS parent", "node AS above"), ["tree", "parent"], "left")
+    sums = (f"CAST(zeroifnull(score) AS {_TOTAL}) AS total", "bigint(score IS NOT NULL) AS n_scored", "1L AS depth")
+    levels = [stage(replies.selectExpr("tree", "node", "above", *sums), "climb")]
     largest_tree = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    stride = 1
-    while not (jumps := reach.where(F.col("steps") == stride)).isEmpty():
-        if stride >= largest_tree:
-            # No tree is that deep, so these origins go round a cycle.
-            reach = reach.join(jumps.select("tree", "origin"), ["tree", "origin"], "left_anti")
-            break
-        onward = jumps.selectExpr("tree", "origin AS via", "node", "score")
-        so_far = reach.where("steps > 0").selectExpr("tree", "origin", "from_leaf", "node AS via", "steps")
-        farther = so_far.join(onward, ["tree", "via"]).withColumn("steps", F.col("steps") + stride).drop("via")
-        reach = reach.where("from_leaf").unionByName(stage(farther, "reach"))
-        stride *= 2
-    return reach.where("from_leaf").selectExpr("tree", "origin AS leaf", "node", "steps", "score")
+    while 2 ** (len(levels) - 1) < largest_tree and not levels[-1].where("above IS NOT NULL").isEmpty():
+        onward = levels[-1].selectExpr("tree", "node AS via", "struct(above, total, n_scored, depth) AS onward")
+        # A node that has arrived meets itself, since a null key would bring all of a tree's into one task.
+        met = levels[-1].withColumn("via", F.coalesce("above", "node")).join(onward, ["tree", "via"])
+        farther = met.withColumn("onward", F.expr("IF(above IS NULL, NULL, onward)")).selectExpr(
+            *("tree", "node", "onward.above", f"CAST(total + zeroifnull(onward.total) AS {_TOTAL}) AS total"),
+            *(f"{name} + zeroifnull(onward.{name}) AS {name}" for name in ("n_scored", "depth")),
+        )
+        levels.append(stage(farther, "climb"))
+    return levels
+
+
+def _spell_out(paths: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """A row per ``node`` of each path, with its ``steps`` up from the leaf. Each halving of the stride doubles them."""
+    reached = paths.selectExpr("*", "leaf AS node", "0L AS steps")
+    if paths.isEmpty():
+        return reached
+    for power, level in reversed(list(enumerate(levels[:-1]))):
+        jumped = reached.join(level.select("tree", "node", "above").dropna(subset="above"), ["tree", "node"])
+        jumped = jumped.withColumns({"node": F.col("above"), "steps": F.col("steps") + 2**power})
+        reached = stage(reached.unionByName(jumped.drop("above")), "paths")
+    return reached
 
 
 def _format_paths(
