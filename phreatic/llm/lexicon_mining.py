@@ -16,7 +16,8 @@ from phreatic.llm.toxicity_voters import MinedLexicons, normalize
 from phreatic.llm.words import Windows, Words
 from phreatic.storage.scratch import stage
 
-MOST_TERMS = 20_000
+# The lexicons travel with every task, so more terms than this are an error.
+MOST_TERMS = 1_000_000
 
 _LEAST_PRECISION = 0.7
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
@@ -27,8 +28,8 @@ def mine_lexicons(examples: DataFrame) -> MinedLexicons:
     """The words and stems that occur mostly where ``examples``, rows of ``text`` and ``toxic``, are toxic.
 
     A term is taken if its likelihood ratio exceeds the number of distinct words, so that few qualify by chance.
-    The strongest ``MOST_TERMS`` make the lexicons. Near copies count as one example, or else every rare word of a
-    much-copied toxic text would look abusive. Without examples of both classes nothing is learned.
+    Every such term is kept. Near copies count as one example, or else every rare word of a much-copied toxic text
+    would look abusive. Without examples of both classes nothing is learned.
     """
     families = examples.groupBy(F.arrow_udf(_family, "long")("text"), "toxic").agg(F.min("text").alias("text"))
     per_batch = families.select("text", "toxic").mapInArrow(_count_words, "term string, n_toxic long, n long")
@@ -46,7 +47,8 @@ def mine_lexicons(examples: DataFrame) -> MinedLexicons:
     against = F.zeroifnull((F.col("n") - F.col("n_toxic")) * F.log((1 - precision) / (1 - base_rate)))
     log_ratio = F.col("n_toxic") * F.log(precision / base_rate) + against
     strong = terms.where((precision >= max(_LEAST_PRECISION, base_rate)) & (log_ratio >= math.log(20 * n_terms)))
-    chosen = strong.orderBy(log_ratio.desc(), "term", "is_stem").limit(MOST_TERMS).collect()
+    if len(chosen := strong.limit(MOST_TERMS + 1).collect()) > MOST_TERMS:
+        raise ValueError(f"over {MOST_TERMS} terms look abusive; check the labels, or train on fewer")
     return MinedLexicons(
         tuple(sorted(row.term for row in chosen if not row.is_stem)),
         _useful_stems([row for row in chosen if row.is_stem]),

@@ -21,7 +21,7 @@ from xxhash import xxh32_intdigest
 from phreatic.llm.columns import valid_text, with_fields
 from phreatic.llm.label_model import LabelModel, sigmoid
 from phreatic.llm.lexicon_mining import mine_lexicons
-from phreatic.llm.toxicity_voters import SIGNALS, VOTERS, MinedLexicons, count_signals, normalize
+from phreatic.llm.toxicity_voters import DECISIVE_PATTERN, SIGNALS, VOTERS, MinedLexicons, count_signals, normalize
 from phreatic.llm.words import Words, as_lists
 from phreatic.session import configure
 from phreatic.storage.scratch import stage
@@ -30,7 +30,9 @@ THRESHOLD = 0.5
 
 _N_BUCKETS = 2**18
 _SIGNAL_PENALTY = 0.05
+_DECISIVE_PENALTY = 5.0
 _WORD_PENALTY = 5.0
+_PRIOR_LOG_ODDS = (-2.0, 3.0)
 _NEWTON_STEPS = 20
 
 
@@ -160,9 +162,10 @@ class _Features:
 
     def __init__(self, described: dict[str, pa.Array]) -> None:
         signals = {name: described[name].to_numpy() for name in SIGNALS}
+        is_decided = signals.pop(DECISIVE_PATTERN) > 0
         marked_percent = 100 * signals["marked"] / np.maximum(signals.pop("n_words"), 1)
         counts = np.log1p(np.column_stack([*signals.values(), marked_percent]))
-        self.dense = np.column_stack([np.ones(len(counts)), signals["marked"] >= 2, counts])
+        self.dense = np.column_stack([~is_decided, is_decided, signals["marked"] >= 2, counts])
         sizes = described["buckets"].value_lengths().to_numpy()
         self.rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.buckets = described["buckets"].flatten().to_numpy()
@@ -181,14 +184,16 @@ class _Features:
 def _fit_logistic(features: _Features, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Minimize the penalized cross-entropy, by full Newton steps for the signals and diagonal ones for the words.
 
-    The penalty draws the intercept towards odds against toxicity, and all other weights towards 0.
+    Texts without and with the decisive pattern each have their own intercept. The penalty draws the first towards odds
+    against toxicity, the second towards odds for it, and all other weights towards 0.
     """
     dense, word_weights = features.dense, np.zeros(_N_BUCKETS)
-    signal_weights = prior = -2.0 * (np.arange(dense.shape[1]) == 0)
+    signal_weights = prior = np.pad(_PRIOR_LOG_ODDS, (0, dense.shape[1] - 2))
+    penalties = np.where(prior > 0, _DECISIVE_PENALTY, _SIGNAL_PENALTY)
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(features.margins(signal_weights, word_weights))
-        slope = dense.T @ (chances - targets) + _SIGNAL_PENALTY * (signal_weights - prior)
-        curvature = (dense.T * (chances * (1 - chances))) @ dense + _SIGNAL_PENALTY * np.eye(len(prior))
+        slope = dense.T @ (chances - targets) + penalties * (signal_weights - prior)
+        curvature = (dense.T * (chances * (1 - chances))) @ dense + np.diag(penalties)
         step = np.linalg.solve(curvature, slope)
         signal_weights = signal_weights - step / max(1.0, np.abs(step).max() / 2)
 

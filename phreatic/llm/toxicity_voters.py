@@ -26,16 +26,26 @@ ABUSE = {
         merde putain salaud scheiße arschloch mierda cabrón""",
 }
 
+# Those of the words above that also have a harmless everyday sense.
+AMBIGUOUS = "fool loser losers jerk clown clowns dumb scum trash filth vermin ordure depp"
+
 # Polite words in the same languages.
 COURTESY = "please thanks thank kindly regards sincerely grateful merci cordialement danke bitte gracias atentamente"
 
 # Hostile turns of phrase, for lower-case text in which punctuation has become spaces.
 PATTERNS = {
     "name_calling": r"\byou +((are|re) +)?((such|just|nothing +but) +)?(an? +)?(idiot|moron|loser|fool|clown|scum)\b",
-    "threats": r"\b(i|we) +(will|ll|am +going +to|are +going +to) +(kill|hurt|destroy|beat) +you\b",
-    "dismissals": r"\b(shut +up|get +lost|drop +dead|go +to +hell|kill +yourself|nobody +likes +you|i +hate +you)\b",
+    "dismissals": r"\b(shut +up|get +lost|drop +dead|go +to +hell|nobody +likes +you|i +hate +you)\b",
+    "attacks": (
+        r"\b(i|we) +(will|ll|(am|m|are|re) +(going +to|gonna)) +(kill|murder|stab|strangle|hurt) +you\b"
+        r"|(^ *|\b(go|just|should|please) +)(kill|hang) +yourself\b"
+        r"|\byou +(are|re) +((such|just|nothing +but) +)?(an? +)?(idiot|moron|loser|jerk|scum|trash|filth|vermin)\b"
+    ),
 }
 
+# The pattern that is taken to be toxic on its own until documents show otherwise.
+DECISIVE_PATTERN = "attacks"
+
 SIGNALS = ("n_words", *ABUSE, "mined_words", "mined_stems", "marked", "marked_kinds", "courtesy", *PATTERNS)
 
 
@@ -72,7 +82,10 @@ def normalize(texts: pa.Array) -> pa.Array:
 
 
 def count_signals(normalized: pa.Array, words: Words, mined: MinedLexicons) -> dict[str, np.ndarray]:
-    """Each of the ``SIGNALS`` per text. Words are ``marked`` if any abusive lexicon has them."""
+    """Each of the ``SIGNALS`` per text. Words are ``marked`` if any abusive lexicon has them.
+
+    An ``AMBIGUOUS`` word counts only in a text that attacks or names someone, or has a marked word that is not.
+    """
 
     def among(terms: pa.Array, lexicon: list[str] | tuple[str, ...]) -> np.ndarray:
         return pc.is_in(terms, pa.array(lexicon, pa.string())).to_numpy(zero_copy_only=False)
@@ -85,9 +98,12 @@ def count_signals(normalized: pa.Array, words: Words, mined: MinedLexicons) -> d
     listed["marked"] = np.any(list(listed.values()), axis=0)
     listed["courtesy"] = among(words.terms, COURTESY.split())
 
-    is_notable = (listed["marked"] | listed["courtesy"])[words.codes]
-    notable = Words(words.terms, words.codes[is_notable], words.rows[is_notable], words.n_texts)
-    signals = {name: notable.total(is_listed) for name, is_listed in listed.items()}
+    patterns = {name: pc.count_substring_regex(normalized, pattern).to_numpy() for name, pattern in PATTERNS.items()}
+    is_ambiguous = among(words.terms, AMBIGUOUS.split())
+    notable = words.only((listed["marked"] | listed["courtesy"])[words.codes])
+    has_context = notable.total(listed["marked"] & ~is_ambiguous) + patterns["name_calling"] + patterns["attacks"] > 0
+    notable = notable.only(~is_ambiguous[notable.codes] | has_context[notable.rows])
+
+    signals = patterns | {name: notable.total(is_listed) for name, is_listed in listed.items()}
     signals |= {"n_words": words.lengths(), "marked_kinds": notable.distinct().total(listed["marked"])}
-    signals |= {name: pc.count_substring_regex(normalized, pattern).to_numpy() for name, pattern in PATTERNS.items()}
     return {name: signals[name].astype(np.int64) for name in SIGNALS}

@@ -59,6 +59,10 @@ class Words:
         """For each text, the sum over its words of a whole number given per term."""
         return np.bincount(self.rows, per_term[self.codes], self.n_texts).astype(np.int64)
 
+    def only(self, is_kept: np.ndarray) -> Words:
+        """The same texts with some of their words."""
+        return Words(self.terms, self.codes[is_kept], self.rows[is_kept], self.n_texts)
+
     def distinct(self) -> Words:
         """The same texts with each of their terms once."""
         pairs = np.sort(self.rows << 32 | self.codes)

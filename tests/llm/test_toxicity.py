@@ -1,10 +1,14 @@
 """Weak supervision of toxicity. The abusive texts and the stem ``zorg`` are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
 from phreatic.llm.jobs import toxicity_scores, training_labels
 from phreatic.llm.label_model import LabelModel
+from phreatic.llm.lexicon_mining import mine_lexicons
+from phreatic.llm.tables import read_documents
 from phreatic.llm.toxicity import TrainingBounds, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_ROWS, assert_same_rows, documents, prose
 from tests.support.tables import frame, read_rows
@@ -28,6 +32,14 @@ def test_the_label_model_finds_accuracies_and_a_copycat_without_any_label():
     alone, echoed = model.posterior(np.array([[0, 0, 1, 0, 0, 0], [0, 0, 1, 0, 0, 1]]))
     assert echoed == pytest.approx(alone, abs=0.1)
 
+    joint = np.zeros((2, 2**6))
+    for label, (pattern, votes) in product(range(2), enumerate(product(range(2), repeat=6))):
+        joint[label, pattern] = model.balance[label]
+        for voter, vote in enumerate(votes):
+            joint[label, pattern] *= model.tables[label, voter, votes[model.parents[voter]], vote]
+    assert joint.sum() == pytest.approx(1)
+    assert model.posterior(np.array(list(product(range(2), repeat=6)))) == pytest.approx(joint[1] / joint.sum(axis=0))
+
 
 def test_held_out_samples_are_judged_right(spark, sample_dir):
     marked = {doc_id: toxic for doc_id, _, toxic in read_rows(sample_dir, "labels")}
@@ -62,3 +74,27 @@ def test_without_labels_the_written_lexicons_decide(spark):
     docs = documents(spark, clean + hostile)
     model = train_toxicity_model(docs, frame(spark, LABELS, []))
     assert_same_rows(drop_toxic(docs, model).select("doc_id", "text"), clean)
+
+
+def test_attacks_that_training_never_saw_count_and_everyday_senses_do_not(spark, sample_dir):
+    attacks = ["I will kill you", "kill yourself", "We're going to hurt you tonight.", "You are nothing but trash."]
+    harmless = [
+        "Take out the trash on Monday. The trash is collected on Tuesday.",
+        "The clown met other clowns at the circus.",
+        "Skim the scum off the broth and put it in the trash, away from vermin.",
+        "I will beat you at chess, and the loser pays. Do not get lost, and don't kill yourself working.",
+    ]
+    model = train_toxicity_model(read_documents(spark, sample_dir), training_labels(spark, sample_dir))
+    kept = drop_toxic(documents(spark, enumerate(attacks + harmless)), model)
+    assert_same_rows(kept.select("text"), zip(harmless))
+
+
+def test_every_term_that_passes_is_kept_or_mining_fails(spark, monkeypatch):
+    abuse = " ".join(f"z{number}" for number in range(25_000))
+    rows = [(" ".join(np.random.default_rng(seed).permutation(abuse.split())), 1) for seed in range(24)]
+    rows += [(f"{seed} " + f" {seed} ".join(abuse.replace("z", "a").split()), 0) for seed in range(24)]
+    examples = frame(spark, "text string, toxic int", rows)
+    assert set(mine_lexicons(examples).words) == set(abuse.split())
+    monkeypatch.setattr("phreatic.llm.lexicon_mining.MOST_TERMS", 20_000)
+    with pytest.raises(ValueError, match="terms look abusive"):
+        mine_lexicons(examples)
