@@ -37,13 +37,16 @@ class BKTree:
 
     def within(self, probe: int, radius: int) -> Iterator[int]:
         """The values that differ from ``probe`` in at most ``radius`` bits."""
+        return (value for value, distance in self.visits(probe, radius) if distance <= radius)
+
+    def visits(self, probe: int, radius: int) -> Iterator[tuple[int, int]]:
+        """The values that a search cannot rule out without measuring them, each with its distance to ``probe``."""
         to_visit = [0] if self.nodes else []
         while to_visit:
             node = to_visit.pop()
             value = self.nodes[node][0]
             distance = ((probe ^ value) & _ALL_BITS).bit_count()
-            if distance <= radius:
-                yield value
+            yield value, distance
             for edge, child in self._children[node].items():
                 if -radius <= edge - distance <= radius:
                     to_visit.append(child)

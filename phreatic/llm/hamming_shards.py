@@ -2,6 +2,7 @@
 
 The 64 bits are cut into blocks, as in Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007). Two
 fingerprints within the radius agree on all but ``radius`` blocks. A shard is one value of one choice of the others.
+Only so many of their bits are used that shards stay large, for the search within a shard to prune.
 
 Texts from one template agree on many bits, and crowd a shard. The same argument then applies again to the bits that
 still vary in that shard, for as long as each such split at least halves the pairs that are left to compare.
@@ -20,18 +21,17 @@ from pyspark.sql import functions as F
 from phreatic.operators.skew import lookup
 from phreatic.storage.scratch import stage
 
-_FEWEST_SHARDS_PER_MASK = 2**24
 _MOST_SHARDS_PER_FINGERPRINT = 64
 
 
-def shard_members(fingerprints: DataFrame, radius: int, crowded_above: int) -> DataFrame:
+def shard_members(fingerprints: DataFrame, radius: int, crowded_above: int, usual_size: int = 1) -> DataFrame:
     """A row for each ``fingerprint`` of each ``shard`` of two or more, with the shard's ``count``.
 
-    ``fingerprints`` has each ``fingerprint`` once. A shard has more than ``crowded_above`` only if they lie so close
-    together that a split would not part them.
+    ``fingerprints`` has each ``fingerprint`` once. Unrelated ones make shards of ``usual_size`` to twice that. A shard
+    has more than ``crowded_above`` only if they lie so close together that a split would not part them.
     """
     n_fingerprints = fingerprints.count()
-    masks = F.array(*(F.lit(mask).cast("long") for mask in shard_masks(n_fingerprints, radius)))
+    masks = F.array(*(F.lit(mask).cast("long") for mask in shard_masks(n_fingerprints // usual_size, radius)))
     whole = fingerprints.withColumns({"shard": F.lit(0), "count": F.lit(n_fingerprints), "masks": masks})
     members, settled = _split(whole, radius, crowded_above), []
     while not (crowded := members.where("masks IS NOT NULL")).isEmpty():
@@ -44,19 +44,21 @@ def shard_members(fingerprints: DataFrame, radius: int, crowded_above: int) -> D
     return reduce(DataFrame.union, (rows.select("fingerprint", "shard", "count") for rows in (*settled, members)))
 
 
-def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
+def shard_masks(n_shards: int, radius: int) -> list[int]:
     """Signed bit masks, under one of which any two fingerprints within ``radius`` are equal.
 
-    The masks are long enough for few unrelated fingerprints to share a shard, so a larger corpus gets more.
+    Each has up to ``n_shards`` values. Longer masks must overlap, so a larger corpus gets more of them.
     """
-    n_blocks = radius + 1
+    n_bits, n_blocks = max(n_shards.bit_length() - 1, 0), radius + 1
     while (
-        2 ** (64 * (n_blocks - radius) / n_blocks) < max(n_fingerprints, _FEWEST_SHARDS_PER_MASK)
-        and math.comb(n_blocks + 1, radius) <= _MOST_SHARDS_PER_FINGERPRINT
+        64 * (n_blocks - radius) / n_blocks < n_bits and math.comb(n_blocks + 1, radius) <= _MOST_SHARDS_PER_FINGERPRINT
     ):
         n_blocks += 1
-    blocks = [sum(1 << bit for bit in range(block, 64, n_blocks)) for block in range(n_blocks)]
-    return np.array(list(map(sum, combinations(blocks, n_blocks - radius))), np.uint64).view(np.int64).tolist()
+    masks = {
+        sum([1 << bit for bit in range(64) if bit % n_blocks in blocks][:n_bits])
+        for blocks in combinations(range(n_blocks), n_blocks - radius)
+    }
+    return np.array(sorted(masks), np.uint64).view(np.int64).tolist()
 
 
 def _split(members: DataFrame, radius: int, crowded_above: int) -> DataFrame:

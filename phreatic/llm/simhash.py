@@ -1,9 +1,9 @@
 """Near-duplicate detection by SimHash fingerprints and BK-trees.
 
 Equal fingerprints are merged first, so a group of copies costs one entry. The rest are dealt into shards, such that
-any two within the radius share one. Executors build a BK-tree for each shard of two or more, or several of bounded
-size for a large one, and the shard's fingerprints search these trees. They are broadcast while their counted size
-allows, and shuffled beyond that. No link is missed.
+any two within the radius share one. A shard holds one to a few hundred, nearly all unrelated. Executors build a BK-tree
+for each, or several of bounded size for a large one, and the shard's fingerprints search these trees along the edges
+within the radius. They are broadcast while their counted size allows, and shuffled beyond that. No link is missed.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 HASH_SEED = 42
 
-TREE_SIZE = 256
+TREE_SIZE = 512
 MOST_BROADCAST_NODES = 250_000
 
 _SHINGLES_AT_ONCE = 2**16 - 1
-_TREES_PER_SHARD = 8
+_TREES_PER_SHARD = 4
 _LINKS_PER_TASK = 500_000
 _LINKS = "high long, low long"
 _TREE = "array<struct<value: long, parent: int, distance: int>>"
@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     Each row of ``docs``, repeated or not, gives ``doc_id``, ``fingerprint``, ``component_id`` (the smallest id
     of its group) and ``representative``, the :func:`document_key` that stands for the group. Null and empty
     texts have the fingerprint 0 and link like any other. So do rows without an id; a group of only such rows has
-    a null ``component_id``. Other columns are ignored.
+    a null ``component_id``. Other columns are ignored. A text of any length is read whole, and no rows give none.
     """
     if shingle_words < 1 or not 0 <= radius < 64:
         raise ValueError("shingle_words must be positive, and radius between 0 and 63")
@@ -94,7 +94,7 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     ``fingerprints`` has each ``fingerprint`` once. A search gives a spanning forest of what it finds, not all pairs.
     """
     parts = (
-        shard_members(fingerprints, radius, crowded_above=_TREES_PER_SHARD * TREE_SIZE)
+        shard_members(fingerprints, radius, crowded_above=_TREES_PER_SHARD * TREE_SIZE, usual_size=TREE_SIZE // 4)
         .withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / TREE_SIZE)))
         .groupBy("shard", "part")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from xxhash import xxh64_intdigest
 
+from phreatic.llm import simhash
 from phreatic.llm.bk_tree import BKTree
 from phreatic.llm.hamming_shards import shard_masks, shard_members
 from phreatic.llm.jobs import near_duplicates
@@ -64,8 +65,8 @@ def test_some_mask_hides_any_differences_within_the_radius(n_fingerprints, radiu
         assert any(not differences & mask for mask in masks)
 
 
-def _bits_outside_a_mask(radius):
-    return [bit for bit in range(63) if not shard_masks(0, radius)[0] >> bit & 1]
+def _bits_outside_a_mask(n_values, radius):
+    return [bit for bit in range(63) if not shard_masks(n_values, radius)[0] >> bit & 1]
 
 
 def _shards_that_lose_no_pair(spark, values, radius):
@@ -80,7 +81,7 @@ def _shards_that_lose_no_pair(spark, values, radius):
 
 
 def test_values_that_share_most_bits_end_in_small_or_dense_shards(spark):
-    random, bits = Random(8), _bits_outside_a_mask(3)[:22]
+    random, bits = Random(8), _bits_outside_a_mask(1500, 3)[:22]
     values = {-(2**63) + sum(random.getrandbits(1) << bit for bit in bits) for _ in range(1500)}
     for shard in _shards_that_lose_no_pair(spark, values, 3):
         n_varying = (reduce(or_, shard) ^ reduce(and_, shard)).bit_count()
@@ -90,7 +91,7 @@ def test_values_that_share_most_bits_end_in_small_or_dense_shards(spark):
 
 @pytest.mark.parametrize("radius", [3, 7])
 def test_a_shard_that_no_split_would_thin_stays_whole(spark, radius):
-    bits = _bits_outside_a_mask(radius)[:6]
+    bits = _bits_outside_a_mask(64, radius)[:6]
     values = {sum((corner >> place & 1) << bit for place, bit in enumerate(bits)) for corner in range(64)}
     assert max(map(len, _shards_that_lose_no_pair(spark, values, radius))) == 64
 
@@ -124,3 +125,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), {row for row in ODD_ROWS if row[0] == 1 or spaced_words(row[1])})
+
+
+def test_trees_are_large_and_a_search_measures_few_of_their_nodes(spark, monkeypatch):
+    staged, stage = {}, simhash.stage
+    monkeypatch.setattr(simhash, "stage", lambda rows, purpose: staged.setdefault(purpose, stage(rows, purpose)))
+    assert hamming_links(spark.range(12_000).selectExpr("xxhash64(id) AS fingerprint"), 3).isEmpty()
+    trees = [BKTree(row.tree) for row in staged["trees"].collect()]
+    shares = [len(list(tree.visits(tree.nodes[-1][0], 3))) / len(tree.nodes) for tree in trees]
+    assert min(len(tree.nodes) for tree in trees) > 128 and sum(shares) / len(shares) < 0.25
