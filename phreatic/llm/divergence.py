@@ -78,11 +78,11 @@ class SourceProfiles:
         """
         n_bands = F.ceil(F.col("n_sources") / SOURCES_PER_BAND)
         n_shares = F.floor(F.col("n_postings") / n_bands / POSTINGS_PER_SHARE) + 1
-        layout = {"band": F.pmod(F.xxhash64("source"), n_bands), "n_bands": n_bands, "n_shares": n_shares}
-        sources = self.sources.withColumns(layout)
-        postings = lookup(self.terms, sources.select(*_GROUP, *layout), _GROUP, "inner")
-        postings = _in_tiles(postings.withColumn("share", F.expr("pmod(xxhash64(term), n_shares)")))
-        sources = _in_tiles(sources.withColumn("share", F.expr("explode(sequence(0, n_shares - 1))")))
+        sources = self.sources.withColumns({"band": F.pmod(F.xxhash64("source"), n_bands), "n_shares": n_shares})
+        sources = sources.withColumn("tiles", _tiles(F.col("band"), n_bands))
+        postings = lookup(self.terms, sources.select(*_GROUP, "band", "n_shares", "tiles"), _GROUP, "inner")
+        postings = postings.selectExpr("*", "pmod(xxhash64(term), n_shares) AS share", "inline(tiles)")
+        sources = sources.selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share", "inline(tiles)")
 
         both = sources.select(*_TILE, "source", "band", "p_absent", "n_terms").unionByName(
             postings.select(*_TILE, "source", "band", "term", "p"), allowMissingColumns=True
@@ -103,18 +103,24 @@ class SourceProfiles:
 
 
 def _scaled(count: str, total: str) -> Column:
-    return F.expr(f"1 + CAST({count} + 1 AS decimal(19)) * {SCALE} div greatest({total} + n_terms, 1)")
+    """Only a count whose product would overflow a long pays for decimal arithmetic."""
+    share = f"* {SCALE} div greatest({total} + n_terms, 1)"
+    in_longs, in_decimals = f"({count} + 1L) {share}", f"CAST({count} + 1 AS decimal(19)) {share}"
+    return F.expr(f"1 + IF({count} < {2**62 // SCALE}, {in_longs}, {in_decimals})")
 
 
 def _ranked(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), name)))
 
 
-def _in_tiles(rows: DataFrame) -> DataFrame:
-    """Each row once for each ordered pair of bands that includes its own."""
-    both_ways = """partner -> array(
-        named_struct('own_band', band, 'other_band', partner), named_struct('own_band', partner, 'other_band', band))"""
-    return rows.selectExpr("*", f"inline(array_distinct(flatten(transform(sequence(0, n_bands - 1), {both_ways}))))")
+def _tiles(band: Column, n_bands: Column) -> Column:
+    """The ordered pairs of bands that include one."""
+
+    def both_ways(partner: Column) -> Column:
+        pairs = ((band, partner), (partner, band))
+        return F.array(*(F.struct(own.alias("own_band"), other.alias("other_band")) for own, other in pairs))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n_bands - 1), both_ways)))
 
 
 def _excess(p: np.ndarray, q: np.ndarray) -> np.ndarray:

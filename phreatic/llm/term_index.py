@@ -16,7 +16,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,11 @@ FAN_IN = 256
 _ENTRY_BYTES = 130
 
 _LETTERS = bytes(byte if chr(byte) in string.ascii_letters or byte >= 0x80 else ord(" ") for byte in range(256)).lower()
-_RUN = "shard long, keys array<string>, lengths array<int>, source array<string>, count array<long>, n_docs array<long>"
+_LOW_HALF = 0xFFFFFFFF
+_RUN = """
+    shard long, keys array<string>, lengths array<int>,
+    sources array<string>, holders array<int>, counts array<long>, n_docs array<long>
+"""
 _FREQUENCIES = "lang string, term string, source string, count long, lang_count long, lang_docs long"
 
 
@@ -76,64 +80,82 @@ class _Postings:
 
     Attributes:
         keys: Distinct terms, each followed by a space and its language.
-        entries: Rows of ``key``, an index into those, and ``source``, with their ``count`` and ``n_docs``.
+        sources: Distinct sources.
+        entries: Four rows: each posting's index in ``keys`` and in ``sources``, its occurrences and its documents.
     """
 
     keys: pa.Array
-    entries: pa.Table
+    sources: pa.Array
+    entries: np.ndarray
 
     def runs(self, n_shards: int) -> pa.RecordBatch:
-        """One term-sorted run per shard."""
-        shards = (np.fromiter(map(xxh3_64_intdigest, self.keys.to_pylist()), np.uint64) % n_shards).astype(np.int64)
+        """One term-sorted run per shard. A run lists its own ``sources``, into which the ``holders`` point."""
+        shards = (np.fromiter(map(xxh3_64_intdigest, _as_list(self.keys)), np.uint64) % n_shards).astype(np.int64)
         by_shard_and_term = [("shard", "ascending"), ("key", "ascending")]
         order = pc.sort_indices(pa.table({"shard": shards, "key": self.keys}), by_shard_and_term).to_numpy()
-        places = np.argsort(order)[self.entries["key"].to_numpy()]
-        entries = self.entries.drop_columns("key").take(np.argsort(places))
-        lengths, firsts = np.bincount(places), run_starts(shards[order])
-        first_entries = (np.cumsum(lengths) - lengths)[firsts]
+        keys, sources, counts, n_docs = _summed(np.argsort(order)[self.entries[0]], *self.entries[1:])
+        first_keys = run_starts(shards[order])
+        runs = np.searchsorted(first_keys, keys, "right") - 1
+        listed, holders = np.unique(runs << 32 | sources, return_inverse=True)
+        first_entries, first_listed = run_starts(runs), run_starts(listed >> 32)
         return pa.record_batch(
             {
-                "shard": shards[order][firsts],
-                "keys": as_lists(self.keys.take(order), firsts),
-                "lengths": as_lists(lengths.astype(np.int32), firsts),
-                **{name: as_lists(entries[name].combine_chunks(), first_entries) for name in entries.column_names},
+                "shard": shards[order][first_keys],
+                "keys": as_lists(self.keys.take(order), first_keys),
+                "lengths": as_lists(np.bincount(keys).astype(np.int32), first_keys),
+                "sources": as_lists(self.sources.take(listed & _LOW_HALF), first_listed),
+                "holders": as_lists((holders - first_listed[runs]).astype(np.int32), first_entries),
+                "counts": as_lists(counts, first_entries),
+                "n_docs": as_lists(n_docs, first_entries),
             }
         )
 
     def frequencies(self, least_documents: int) -> pa.Table:
-        """The entries of the terms that enough documents hold, with the totals of each term."""
-        keys, totals = self.entries["key"].to_numpy(), {}
-        for name, column in (("lang_count", "count"), ("lang_docs", "n_docs")):
-            per_key = np.zeros(len(self.keys), np.int64)
-            np.add.at(per_key, keys, self.entries[column].to_numpy())
-            totals[name] = per_key[keys]
+        """The postings of the terms that enough documents hold, with the totals of each term."""
+        keys, sources, counts, n_docs = _summed(*self.entries)
+        lang_counts, lang_docs = (np.add.reduceat(column, run_starts(keys)) for column in (counts, n_docs))
+        keys, sources, counts = (column[lang_docs[keys] >= least_documents] for column in (keys, sources, counts))
         parts = pc.split_pattern(self.keys, " ", max_splits=1)
-        names = {"lang": pc.list_element(parts, 1).take(keys), "term": pc.list_element(parts, 0).take(keys)}
-        rows = pa.table(names | {"source": self.entries["source"], "count": self.entries["count"]} | totals)
-        return rows.filter(totals["lang_docs"] >= least_documents)
+        return pa.table(
+            {
+                "lang": pc.list_element(parts, 1).take(keys),
+                "term": pc.list_element(parts, 0).take(keys),
+                "source": self.sources.take(sources),
+                "count": counts,
+                "lang_count": lang_counts[keys],
+                "lang_docs": lang_docs[keys],
+            }
+        )
 
 
 class _Block:
-    """A dictionary that numbers terms as they come, and their postings in no order."""
+    """Dictionaries that number terms and sources as they come, and their postings in no order."""
 
     def __init__(self) -> None:
         self.n_bytes = 0
-        self._numbers: dict[str, int] = {}
-        self._entries: list[pa.Table] = []
+        self._keys: dict[str, int] = {}
+        self._sources: dict[str, int] = {}
+        self._entries: list[np.ndarray] = []
 
-    def add(self, postings: _Postings) -> None:
-        """Append postings under the block's own numbers for their terms."""
-        numbers, n_known = self._numbers, len(self._numbers)
-        own = np.array([numbers.setdefault(key, len(numbers)) for key in postings.keys.to_pylist()], np.int64)
-        self._entries.append(postings.entries.set_column(0, "key", pa.array(own[postings.entries["key"].to_numpy()])))
-        new_keys = postings.keys.filter(own >= n_known)
-        self.n_bytes += postings.entries.nbytes + new_keys.nbytes + _ENTRY_BYTES * len(new_keys)
+    def add(self, batch: _Postings) -> None:
+        """Append one batch's postings under the block's own numbers."""
+        keys, sources, counts, n_docs = batch.entries
+        own = self._number(batch.keys, self._keys)[keys], self._number(batch.sources, self._sources)[sources]
+        self._entries.append(np.array([*own, counts, n_docs], np.int32))
+        self.n_bytes += self._entries[-1].nbytes
 
     def spill(self, n_shards: int) -> Iterator[pa.RecordBatch]:
         """The block's runs, if it has any terms."""
-        if self._numbers:
-            keys = pa.array(self._numbers.keys(), pa.string())
-            yield _Postings(keys, _summed(pa.concat_tables(self._entries))).runs(n_shards)
+        if self._keys:
+            keys, sources = (pa.array(numbers.keys(), pa.string()) for numbers in (self._keys, self._sources))
+            yield _Postings(keys, sources, np.concatenate(self._entries, axis=1)).runs(n_shards)
+
+    def _number(self, names: pa.Array, numbers: dict[str, int]) -> np.ndarray:
+        n_known = len(numbers)
+        own = np.array([numbers.setdefault(name, len(numbers)) for name in _as_list(names)], np.int32)
+        new = names.filter(own >= n_known)
+        self.n_bytes += new.nbytes + _ENTRY_BYTES * len(new)
+        return own
 
 
 def _spill(runs: DataFrame) -> DataFrame:
@@ -156,38 +178,59 @@ def _invert(batches: Iterator[pa.RecordBatch], block_bytes: int, n_shards: int)
 
 
 def _postings_of(batch: pa.RecordBatch) -> _Postings:
-    letters = pa.array([text.translate(_LETTERS) for text in batch["text"].to_pylist()], pa.binary())
+    """With the texts in order of language and source, one sort of the words by term and text lines up each posting."""
+    batch = batch.sort_by([("lang", "ascending"), ("source", "ascending")])
+    letters = pa.array([text.translate(_LETTERS) for text in _as_list(batch["text"])], pa.binary())
     words = Words.of(letters.view(pa.string()))
-    uses = np.sort(words.rows << 32 | words.codes)
-    firsts = run_starts(uses)
-    rows, codes = uses[firsts] >> 32, uses[firsts] & 0xFFFFFFFF
-
     langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
-    keys = pa.array(codes << 32 | langs.indices.to_numpy()[rows]).dictionary_encode()
-    per_document = {"count": np.diff(firsts, append=len(uses)), "n_docs": np.ones(len(firsts), np.int64)}
-    entries = _summed(pa.table({"key": keys.indices, "source": sources.indices.take(rows)} | per_document))
 
-    distinct = keys.dictionary.to_numpy()
-    terms, their_langs = words.terms.take(distinct >> 32), langs.dictionary.take(distinct & 0xFFFFFFFF)
-    named = entries.set_column(1, "source", sources.dictionary.take(entries["source"]))
-    return _Postings(pc.binary_join_element_wise(terms, their_langs, " "), named)
+    occurrences = np.sort(words.codes.astype(np.int64) << 32 | words.rows)
+    uses = run_starts(occurrences)
+    terms, rows = occurrences[uses] >> 32, occurrences[uses] & _LOW_HALF
+    in_lang, in_source = langs.indices.to_numpy()[rows], sources.indices.to_numpy()[rows]
+    postings, keys = run_starts(terms, in_lang, in_source), run_starts(terms, in_lang)
+    entries = (
+        np.searchsorted(keys, postings, "right") - 1,
+        in_source[postings],
+        np.diff(uses[postings], append=len(occurrences)),
+        np.diff(postings, append=len(uses)),
+    )
+    names = pc.binary_join_element_wise(words.terms.take(terms[keys]), langs.dictionary.take(in_lang[keys]), " ")
+    return _Postings(names, sources.dictionary, np.array(entries))
 
 
 def _merge(runs: pa.Table) -> _Postings:
-    """Merge term-sorted runs through a heap, adding up the postings of equal terms."""
-    numbers = count()
-    cursors = [list(zip(keys.as_py(), numbers)) for keys in runs["keys"]]
-    lengths = pc.list_flatten(runs["lengths"]).to_numpy()
-    merged, places = [], [0] * len(lengths)
-    for key, number in heapq.merge(*cursors):
+    """Merge term-sorted runs through a heap, which gives equal terms one number."""
+
+    def flat(column: str) -> pa.Array:
+        return runs[column].combine_chunks().flatten()
+
+    def offsets(column: str) -> np.ndarray:
+        return np.append(0, np.cumsum(pc.list_value_length(runs[column]).to_numpy()))
+
+    keys = _as_list(flat("keys"))
+    merged, numbers = [], [0] * len(keys)
+    cursors = (zip(keys[start:end], count(start)) for start, end in pairwise(offsets("keys").tolist()))
+    for key, place in heapq.merge(*cursors):
         if not merged or key != merged[-1]:
             merged.append(key)
-        places[number] = len(merged) - 1
-    entries = {name: pc.list_flatten(runs[name]) for name in ("source", "count", "n_docs")}
-    return _Postings(pa.array(merged, pa.string()), _summed(pa.table({"key": np.repeat(places, lengths)} | entries)))
+        numbers[place] = len(merged) - 1
+
+    sources = flat("sources").dictionary_encode()
+    listed = np.repeat(offsets("sources")[:-1], np.diff(offsets("holders"))) + flat("holders").to_numpy()
+    entries = np.repeat(numbers, flat("lengths")), sources.indices.to_numpy()[listed], flat("counts"), flat("n_docs")
+    return _Postings(pa.array(merged, pa.string()), sources.dictionary, np.array(entries))
+
+
+def _summed(keys: np.ndarray, sources: np.ndarray, *measures: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One posting per key and source, in that order."""
+    pairs = keys.astype(np.int64) << 32 | sources
+    order = np.argsort(pairs)
+    starts = run_starts(pairs[order])
+    sums = (np.add.reduceat(measure[order], starts, dtype=np.int64) for measure in measures)
+    return keys[order[starts]], sources[order[starts]], *sums
 
 
-def _summed(entries: pa.Table) -> pa.Table:
-    """One entry per key and source."""
-    sums = entries.group_by(["key", "source"], use_threads=False).aggregate([("count", "sum"), ("n_docs", "sum")])
-    return sums.select(["key", "source", "count_sum", "n_docs_sum"]).rename_columns(entries.column_names)
+def _as_list(texts: pa.Array) -> list:
+    """Several times as fast as ``to_pylist``, which makes a scalar of each value first."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
