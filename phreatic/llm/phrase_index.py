@@ -1,10 +1,10 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
-The index is a Parquet table, partitioned by document as a search engine's is. A segment covers one batch of texts
-and has a row of postings per term: the positions of its occurrences, counted through the segment. One more row
-lists the segment's documents. No posting list grows with the corpus, so the commonest word is no hot key.
+The index is a Parquet table, partitioned by document as a search engine's is. A row is a segment, which covers one
+batch of texts. It lists their documents and terms, and for each term the positions of its occurrences, counted through
+the segment. No posting list grows with the corpus, so the commonest word is no hot key.
 
-A search reads the postings of its own terms and groups them by segment. For each phrase, the list of its rarest
+A segment is searched in the task that reads it, so no posting is ever shuffled. For each phrase, the list of its rarest
 term, less that term's offset in the phrase, gives the possible starts. These are intersected with the other
 lists from rare to common, by binary search, so the long lists are probed but never walked.
 """
@@ -19,7 +19,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from phreatic.llm.columns import document_key, valid_text
 from phreatic.llm.words import Words, as_lists, fold, fold_all, merge_intervals, run_starts
 from phreatic.session import configure
 from phreatic.storage.files import escape_glob
-from phreatic.storage.scratch import releasing_shuffles, scratch_folder, stage
+from phreatic.storage.scratch import scratch_folder, stage
 from phreatic.storage.tables import empty_table
 
 # Test items are searched in blocks of about this many words, which bounds what is broadcast.
@@ -35,10 +36,17 @@ BLOCK_WORDS = 500_000
 
 _STARTS_AT_ONCE = 1_000_000
 _KEY = "struct<doc_id: long, text_hash: long>"
-_INDEX = f"segment long, term string, positions binary, documents array<struct<key: {_KEY}, n_words: long>>"
+_INDEX = f"documents array<struct<key: {_KEY}, n_words: long>>, terms array<string>, sizes array<int>, positions binary"
 _MATCHES = f"key {_KEY}, item_id string, start long, end long"
 _POSITION_TYPE = np.dtype("<u4")
 
+# A segment has some megabytes, so the writer must watch the size of a row group from its first row.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 @dataclass(frozen=True)
 class PhraseIndex:
@@ -52,7 +60,7 @@ class PhraseIndex:
         spark = configure(docs.sparkSession)
         path = path or scratch_folder(spark, "postings")
         segments = docs.select(document_key().alias("key"), valid_text().alias("text")).mapInArrow(_invert, _INDEX)
-        segments.write.option("parquet.enable.dictionary", "false").parquet(path)
+        segments.write.options(**_WRITE_OPTIONS).parquet(path)
         return cls.open(spark, path)
 
     @classmethod
@@ -85,14 +93,8 @@ class PhraseIndex:
             phrases = np.unique(np.lib.stride_tricks.sliding_window_view(terms, min(window, len(terms))), axis=0)
             by_width[phrases.shape[1]].append(np.insert(phrases, 0, item, axis=1))
         tables = [np.concatenate(phrases) for phrases in by_width.values()]
-        block = spark.sparkContext.broadcast(([item_id for item_id, _ in items], len(term_ids), tables))
-
-        terms = pa.table({"term": pa.array(term_ids, pa.string()), "term_id": np.arange(len(term_ids))})
-        wanted = self.table.join(F.broadcast(spark.createDataFrame(terms)), "term", "left").drop("term")
-        segments = wanted.where("term_id IS NOT NULL OR documents IS NOT NULL").groupBy("segment")
-        with releasing_shuffles(spark):
-            search = partial(_search_segment, block=block, slop=slop)
-            matches = stage(segments.applyInArrow(lambda rows: search(rows), _MATCHES), "matches")
+        block = spark.sparkContext.broadcast(([item_id for item_id, _ in items], list(term_ids), tables))
+        matches = stage(self.table.mapInArrow(partial(_search_segments, block=block, slop=slop), _MATCHES), "matches")
         block.destroy()
         return matches
 
@@ -112,33 +114,32 @@ def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str | None, list[bytes
 
 def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A segment per batch. One position is left free after each text, so that no two texts touch."""
-    for number, batch in enumerate(batches):
+    for batch in batches:
         words = Words.of(fold_all(batch["text"]))
         postings = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.rows)) + words.rows)
-        bounds = np.append(run_starts(postings >> 32), len(postings)) * _POSITION_TYPE.itemsize
-        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(postings.astype(_POSITION_TYPE))]
-        positions = pa.Array.from_buffers(pa.binary(), len(words.terms), buffers)
-        documents = as_lists(pa.StructArray.from_arrays([batch["key"], words.lengths()], ["key", "n_words"]), [0])
+        documents = pa.StructArray.from_arrays([batch["key"], words.lengths()], ["key", "n_words"])
         yield pa.record_batch(
             {
-                "segment": np.full(len(positions) + 1, TaskContext.get().partitionId() << 32 | number),
-                "term": pa.concat_arrays([words.terms, pa.nulls(1, pa.string())]),
-                "positions": pa.concat_arrays([positions, pa.nulls(1, pa.binary())]),
-                "documents": pa.concat_arrays([pa.nulls(len(positions), documents.type), documents]),
+                "documents": as_lists(documents, [0]),
+                "terms": as_lists(words.terms, [0]),
+                "sizes": as_lists(np.bincount(words.codes).astype(np.int32), [0]),
+                "positions": [postings.astype(_POSITION_TYPE).tobytes()],
             }
         )
 
 
 class _Postings:
-    """The lists of one segment as one sorted array of ``term << 32 | position``."""
-
-    def __init__(self, rows: pa.Table, n_terms: int) -> None:
-        rows = rows.filter(rows["term_id"].is_valid()).sort_by("term_id")
-        lists = rows["positions"].to_pylist()
-        self.sizes = np.zeros(n_terms, np.int64)
-        self.sizes[rows["term_id"].to_numpy()] = [len(positions) // _POSITION_TYPE.itemsize for positions in lists]
-        entries = np.repeat(np.arange(n_terms) << 32, self.sizes) | np.frombuffer(b"".join(lists), _POSITION_TYPE)
-        self._entries = np.append(entries, (n_terms + 1) << 32)
+    """One segment's lists for the ``wanted`` terms, as one sorted array of ``term << 32 | position``."""
+
+    def __init__(self, segment: pa.RecordBatch, wanted: pa.Array) -> None:
+        # A term that the segment lacks gets the empty list at the end.
+        own = pc.index_in(wanted, segment["terms"].flatten()).fill_null(-1).to_numpy()
+        sizes = np.append(segment["sizes"].flatten().to_numpy(), 0)
+        self.sizes = sizes[own]
+        terms = np.repeat(np.arange(len(wanted)), self.sizes)
+        places = np.arange(len(terms)) + (np.cumsum(sizes)[own] - np.cumsum(self.sizes))[terms]
+        positions = np.frombuffer(segment["positions"][0].as_buffer(), _POSITION_TYPE)[places]
+        self._entries = np.append(terms << 32 | positions, (len(wanted) + 1) << 32)
 
     def positions(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every position of each of ``terms``, after the index in ``terms`` that it belongs to."""
@@ -151,11 +152,18 @@ class _Postings:
         return self._entries.take(np.searchsorted(self._entries, (terms << 32) + earliest), mode="clip") - (terms << 32)
 
 
-def _search_segment(rows: pa.Table, block: Broadcast, slop: int) -> pa.Table:
-    item_ids, n_terms, tables = block.value
-    keys, n_words = rows["documents"].combine_chunks().flatten().flatten()
+def _search_segments(batches: Iterator[pa.RecordBatch], block: Broadcast, slop: int) -> Iterator[pa.RecordBatch]:
+    item_ids, terms, tables = block.value
+    item_ids, terms = pa.array(item_ids, pa.string()), pa.array(terms, pa.string())
+    for segment in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+        yield _search_segment(segment, _Postings(segment, terms), item_ids, tables, slop)
+
+
+def _search_segment(
+    segment: pa.RecordBatch, postings: _Postings, item_ids: pa.Array, tables: list[np.ndarray], slop: int
+) -> pa.RecordBatch:
+    keys, n_words = segment["documents"].flatten().flatten()
     text_starts = np.append(0, np.cumsum(n_words.to_numpy() + 1))
-    postings = _Postings(rows, n_terms)
 
     # Stretches carry their item in the high bits, so that only those of one item merge.
     starts = ends = np.empty(0, np.int64)
@@ -167,10 +175,10 @@ def _search_segment(rows: pa.Table, block: Broadcast, slop: int) -> pa.Table:
             order = np.argsort(starts)
             starts, ends = merge_intervals(starts[order], ends[order])
     texts = np.searchsorted(text_starts, starts & 0xFFFFFFFF, "right") - 1
-    return pa.table(
+    return pa.record_batch(
         {
             "key": keys.take(texts),
-            "item_id": pa.array(item_ids, pa.string()).take(starts >> 32),
+            "item_id": item_ids.take(starts >> 32),
             "start": (starts & 0xFFFFFFFF) - text_starts[texts],
             "end": (ends & 0xFFFFFFFF) - text_starts[texts],
         }
