@@ -85,7 +85,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     """One row, with all its columns, of each of the :func:`near_duplicate_groups`: one with the smallest id."""
     key = free_name(docs, "key")
     kept = near_duplicate_groups(docs, shingle_words, radius).select(F.col("representative").alias(key)).distinct()
-    return docs.withColumn(key, document_key()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    # If the types differed even in nullability, the join would go by a cast and the texts be shuffled again after it.
+    keyed = docs.withColumn(key, document_key().cast(kept.schema[key].dataType))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from xxhash import xxh64_intdigest
 
+from phreatic import configure
 from phreatic.llm import simhash
 from phreatic.llm.bk_tree import BKTree
 from phreatic.llm.hamming_shards import shard_masks, shard_members
@@ -134,3 +135,11 @@ def test_trees_are_large_and_a_search_measures_few_of_their_nodes(spark, monkeyp
     trees = [BKTree(row.tree) for row in staged["trees"].collect()]
     shares = [len(list(tree.visits(tree.nodes[-1][0], 3))) / len(tree.nodes) for tree in trees]
     assert min(len(tree.nodes) for tree in trees) > 128 and sum(shares) / len(shares) < 0.25
+
+
+def test_texts_are_shuffled_once(spark, sample_dir, capsys):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(session.read.parquet(f"{sample_dir}/documents.parquet")).explain("formatted")
+    operators = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange" in operator and "text#" in operator for operator in operators) == 1
