@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.text import cleaned, trimmed
+from phreatic.operators.bloom import possibly_among
 from phreatic.operators.skew import lookup
 
 CODE = "cd_piezometro"
@@ -94,8 +95,11 @@ def latest_per_code(measurements: DataFrame) -> DataFrame:
 
 
 def latest_reading(instruments: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Add ``dt_inspecao`` and ``qt_leitura`` to distinct instruments; null if never inspected."""
-    return instruments.join(latest_per_code(measurements), CODE, "left")
+    """Add ``dt_inspecao`` and ``qt_leitura`` to distinct instruments; null if never inspected.
+
+    Nearly all inspections of other instruments are dropped as they are scanned, ahead of the aggregate's sort.
+    """
+    return instruments.join(latest_per_code(possibly_among(measurements, instruments, CODE)), CODE, "left")
 
 
 def merge_latest(current: DataFrame, measurements: DataFrame, how: str) -> DataFrame:

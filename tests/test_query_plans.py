@@ -2,6 +2,7 @@
 
 import pytest
 
+from phreatic.operators.bloom import possibly_among
 from phreatic.plans.catalog.publishing import catalog_records
 from phreatic.plans.index import batch_jobs
 from phreatic.plans.reconciliation.steps import decoded_attachments, reading_files, received_messages, routed_messages
@@ -26,6 +27,21 @@ def test_the_catalog_filters_at_the_scan_and_aggregates_before_the_shuffle(plan_
     assert "partial_max" in plan and "Window" not in plan
 
 
+def test_other_companies_inspections_are_dropped_below_the_sort(plan_of):
+    tree = plan_of(catalog_records).split("\n\n")[0].splitlines()
+    (place,) = (place for place, line in enumerate(tree) if "BroadcastHashJoin LeftSemi" in line)
+    assert "SortAggregate" in tree[place - 2] and "Sort " in tree[place - 1]
+    assert "Scan parquet" in "".join(tree[place:][:4])
+
+
+@pytest.mark.parametrize(("word_bits", "most_strangers"), [(20, 5), (10, 4000)], ids=["roomy", "eight keys per word"])
+def test_the_bloom_filter_loses_no_member_and_lets_few_strangers_through(spark, monkeypatch, word_bits, most_strangers):
+    monkeypatch.setattr("phreatic.operators.bloom.WORD_BITS", word_bits)
+    passed = possibly_among(spark.range(-8192, 100_000), spark.range(-8192, 0).selectExpr("int(id) AS id"), "id")
+    n_members, n_strangers = passed.selectExpr("count_if(id < 0)", "count_if(id >= 0)").first()
+    assert n_members == 8192 and n_strangers <= most_strangers
+
+
 def test_subscriptions_filter_at_the_scan(plan_of):
     assert "StringStartsWith(topic,site/campo/fotos/)" in _scans(plan_of(received_messages))
 
