@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, DateType, StructType
 
 from phreatic.session import configure
 from phreatic.sources.json_lines import parse_lines
 from phreatic.sources.schemas import SCHEMAS, SchemaError
+from phreatic.sources.splits import balanced_predicates
 
 
 class RelationalSource(Protocol):
@@ -60,29 +62,47 @@ class Database:
     connections: int = 10
 
     def scan(self, spark: SparkSession, name: str) -> DataFrame:
-        """A declared table, read in parallel by ranges of its first column."""
+        """A declared table, read in equal parts: ranges of its first column, with a common value cut by its date."""
         declared = StructType.fromDDL(SCHEMAS[name])
-        return self.read(spark, name, declared, declared.names[0])
+        table = self._checked(spark, name, declared)
+        day = next((column.name for column in declared if column.dataType == DateType()), None)
+        parts = balanced_predicates(partial(self._query, spark), table, declared.names[0], day, self.connections)
+        return _as_declared(spark.read.jdbc(self.url, table, predicates=parts, properties=self._options()), declared)
 
     def read(self, spark: SparkSession, name: str, declared: StructType, split_by: str) -> DataFrame:
-        """Any table with the ``declared`` columns, read in parallel by ranges of an integer column."""
-        table, properties = self.tables.get(name, name), {"fetchsize": "10000", **self.properties}
-        properties["preferTimestampNTZ"] = "true"
-        whole = configure(spark).read.jdbc(self.url, table, properties=properties)
-        missing = set(declared.names) - {column.lower() for column in whole.columns}
-        if missing:
-            raise SchemaError(f"table {name} lacks {', '.join(sorted(missing))}")
-        kinds = {column.lower(): kind for column, kind in whole.dtypes}
-        raw = [column.name for column in declared if column.dataType == BinaryType()]
-        if decoded := [column for column in raw if kinds[column] != "binary"]:
-            raise SchemaError(f"table {name} gives {', '.join(decoded)} as text; name a query that fetches the octets")
-        bounds = spark.read.format("jdbc").options(url=self.url, **properties)
-        query = f"SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {table}"
-        lowest, highest = (int(bound or 0) for bound in bounds.option("query", query).load().first())
-        rows = spark.read.jdbc(self.url, table, split_by, lowest, highest, self.connections, None, properties)
-        return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in declared))
+        """Any table with the ``declared`` columns, read in parallel by equal ranges of a column of serial numbers.
+
+        Unlike :meth:`scan` this counts nothing first, so it suits a read that a filter narrows.
+        """
+        table = self._checked(spark, name, declared)
+        bounds = self._query(spark, f"SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {table}")
+        lowest, highest = (int(bound or 0) for bound in bounds.first())
+        rows = spark.read.jdbc(self.url, table, split_by, lowest, highest, self.connections, None, self._options())
+        return _as_declared(rows, declared)
 
     def insert(self, rows: DataFrame, name: str) -> None:
         """Insert rows in batches, one transaction per task."""
         writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, self.tables.get(name, name), "append", dict(self.properties))
+
+    def _options(self) -> dict[str, str]:
+        return {"fetchsize": "10000", **self.properties, "preferTimestampNTZ": "true"}
+
+    def _query(self, spark: SparkSession, statement: str) -> DataFrame:
+        return spark.read.format("jdbc").options(url=self.url, query=statement, **self._options()).load()
+
+    def _checked(self, spark: SparkSession, name: str, declared: StructType) -> str:
+        """What stands for a table in the database, once it is known to have the ``declared`` columns."""
+        table = self.tables.get(name, name)
+        whole = configure(spark).read.jdbc(self.url, table, properties=self._options())
+        kinds = {column.lower(): kind for column, kind in whole.dtypes}
+        if missing := set(declared.names) - kinds.keys():
+            raise SchemaError(f"table {name} lacks {', '.join(sorted(missing))}")
+        raw = [column.name for column in declared if column.dataType == BinaryType()]
+        if decoded := [column for column in raw if kinds[column] != "binary"]:
+            raise SchemaError(f"table {name} gives {', '.join(decoded)} as text; name a query that fetches the octets")
+        return table
+
+
+def _as_declared(rows: DataFrame, declared: StructType) -> DataFrame:
+    return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in declared))

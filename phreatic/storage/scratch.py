@@ -7,13 +7,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.session import runs_locally
-from phreatic.settings import Settings
 from phreatic.storage.files import TransientFolder
 
+if TYPE_CHECKING:
+    from phreatic.settings import Settings
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], TransientFolder] = {}

@@ -1,6 +1,8 @@
 """Loading from extracts or a database, and auditing into a database. The database is embedded Derby."""
 
 import uuid
+from datetime import date, timedelta
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,7 +19,7 @@ from phreatic.sources.relational import Database, ExtractFiles
 from phreatic.sources.schemas import SCHEMAS, SchemaError
 from phreatic.sources.tables import read_table
 from phreatic.storage.tables import Snapshot, empty_table
-from tests.support.tables import assert_matches_sql, assert_rows, envelope, frame, photo, write_tables
+from tests.support.tables import assert_matches_sql, assert_rows, at, envelope, frame, photo, write_tables
 
 TABLES = ("instruments", "inspections")
 
@@ -87,6 +89,22 @@ def test_a_database_is_read_whole_and_in_parallel(spark, odd_dir, url, settings)
         Database(url, {"instruments": "inspections"}).scan(spark, "instruments")
 
 
+@pytest.mark.parametrize("hot_code", [101, None])
+def test_connections_get_equal_parts_despite_a_hot_and_an_outlying_code(spark, url, hot_code):
+    random = Random(1)
+    days = [None, *(date(2019, 7, 1) + timedelta(days) for days in range(500))]
+    codes = [hot_code] * 4000 + [random.randrange(400) for _ in range(8000)] + [None] * 20 + [2**62, -(2**63)]
+    rows = [(code, random.choice(days), float(number), at(0)) for number, code in enumerate(codes)]
+    _create(frame(spark, "inspections", rows), url, "inspections")
+    scanned = Database(url, connections=10).scan(spark, "inspections")
+    sizes = [row["count"] for row in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 1.05 * min(sizes)
+
+    since = [(code, day, -1.0, at(1)) for code in (hot_code, None, 555, 2**63 - 1) for day in (None, date(1970, 1, 1))]
+    frame(spark, "inspections", since).coalesce(1).write.jdbc(url, "inspections", "append")
+    assert_rows(scanned, rows + since)
+
+
 def test_legacy_text_that_the_database_has_decoded_is_refused(spark, url):
     register = frame(spark, "instruments", [(1, b"P-1", None, b"PP", "A", 18)])
     decoded = register.withColumn("nm_piezometro", F.lit("Poço"))
