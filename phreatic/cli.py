@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +22,10 @@ from phreatic.sources.relational import ExtractFiles
 from phreatic.sources.tables import read_table, stream_table
 from phreatic.storage.files import glob
 from phreatic.streaming import alerts, monitors, reconcile
-from phreatic.streaming.catalog import live_catalog
+from phreatic.streaming.catalog import live_catalog, published_catalog
+from phreatic.streaming.clocks import with_heartbeats, with_ticks
 from phreatic.streaming.ingest import ingest_messages
-from phreatic.streaming.job import StreamJob, with_heartbeats
+from phreatic.streaming.job import StreamJob
 
 STREAM_JOBS = {
     job.__name__: job
@@ -33,6 +34,7 @@ STREAM_JOBS = {
         reconcile.reconcile_stream,
         reconcile.reconcile_on_the_clock,
         live_catalog,
+        published_catalog,
         monitors.session_log,
         monitors.hourly_traffic,
         monitors.silent_feeds,
@@ -63,7 +65,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     job = batch_jobs()[args.job]
-    options = {"settings": settings} if "settings" in inspect.signature(job).parameters else {}
+    taken = inspect.signature(job).parameters
+    if ("instant" in taken) != bool(args.instant):
+        raise SystemExit(f"{args.job} {'takes no' if args.instant else 'needs'} --instant")
+    options = {name: value for name, value in (("settings", settings), ("instant", args.instant)) if name in taken}
     _report(job(spark, args.data, **options), args.result)
 
 
@@ -90,7 +95,8 @@ def _stream_job(spark: SparkSession, settings: Settings, args: argparse.Namespac
         return stream_table(spark, f"{args.data}/{table}{'/run=*/attempt=*' if is_own else '.parquet'}", table)
 
     def timed(rows: DataFrame, ts: str = "ts") -> DataFrame:
-        return with_heartbeats(rows, ts) if args.heartbeats else rows
+        rows = with_heartbeats(rows, ts) if args.heartbeats else rows
+        return with_ticks(rows) if args.timers and ts == "ts" else rows
 
     match args.job:
         case "ingest_messages":
@@ -99,8 +105,8 @@ def _stream_job(spark: SparkSession, settings: Settings, args: argparse.Namespac
             reconciler = Reconciler.for_site(spark, args.data, settings)
             messages = subscribed_messages(growing("messages"), settings.subscriptions)
             return job(timed(messages), reconciler, Webhook.configured(spark, folder, settings))
-        case "live_catalog":
-            return job(growing("inspections"), read_table(spark, args.data, "instruments"), folder, settings)
+        case "live_catalog" | "published_catalog":
+            return job(growing("inspections"), lambda: read_table(spark, args.data, "instruments"), folder, settings)
         case "reading_alerts":
             return job(growing("messages"), read_table(spark, args.data, "inspections"), folder, settings)
         case "overdue_deliveries":
@@ -129,11 +135,13 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", parents=[common], help="run a batch job")
     run.add_argument("job", choices=batch_jobs(), metavar="job")
+    run.add_argument("--instant", type=datetime.fromisoformat, help="for a rollback, the moment in UTC to go back to")
     run.set_defaults(action=_run)
     stream = commands.add_parser("stream", parents=[common], help="run a streaming job")
     stream.add_argument("job", choices=STREAM_JOBS, metavar="job")
     stream.add_argument("--every", type=float, help="keep running, with this many seconds between batches")
     stream.add_argument("--heartbeats", action="store_true", help="let event time follow the clock")
+    stream.add_argument("--timers", action="store_true", help="settle what a feed has open once it has gone idle")
     stream.set_defaults(action=_stream)
     load = commands.add_parser("load", parents=[common], help="load the source database or extracts of it")
     load.set_defaults(action=_load)

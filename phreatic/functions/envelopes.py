@@ -100,6 +100,19 @@ def reading_dates(categories: Column) -> Column:
     return F.flatten(F.transform(F.map_entries(categories), of_category))
 
 
+def device_photos(categories: Column) -> Column:
+    """Map from the ``category`` and ``reading_pos`` of every reading to its photo field, if that is a string."""
+
+    def of_category(entry: Column) -> Column:
+        def placed(fields: Column, pos: Column) -> Column:
+            place = F.struct(entry["key"].alias("category"), pos.alias("reading_pos"))
+            return F.struct(place, let(fields[DEVICE_PHOTO], as_string))
+
+        return F.transform(entry["value"], placed)
+
+    return F.map_from_entries(F.flatten(F.transform(F.map_entries(categories), of_category)))
+
+
 def field_types(categories: Column) -> Column:
     """The ``field_name`` and ``json_type`` of every top-level field of every reading, as one array."""
     readings = F.flatten(F.map_values(categories))

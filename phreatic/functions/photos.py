@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from phreatic.functions.json_values import let
 
 EXTENSION = ".jpg"
+MAX_NAME_BYTES = 255
 
 # The field of a photo message that holds the image.
 PHOTO_BODY = "fotoBase64"
@@ -23,6 +24,16 @@ def photo_id_of(file_name: Column) -> Column:
     return F.when(file_name.endswith(EXTENSION), F.left(file_name, F.length(file_name) - len(EXTENSION)))
 
 
+def is_safe_name(name: Column) -> Column:
+    """Whether ``name`` can be one level of a path, and so cannot lead out of its folder."""
+    return ~name.isin("", ".", "..") & (F.octet_length(name) <= MAX_NAME_BYTES) & ~name.rlike(r"[/\x00]")
+
+
+def has_safe_path() -> Column:
+    """Whether a row's ``feed`` and ``file_name`` are both safe."""
+    return is_safe_name(F.col("feed")) & is_safe_name(F.col("file_name"))
+
+
 def url_of(file_name: Column, base_url: str) -> Column:
     """Where the web server offers a stored file."""
     return F.concat(F.lit(base_url), file_name)
@@ -37,6 +48,21 @@ def decode_base64(text: Column) -> Column:
     return let(text, lambda given: F.coalesce(_decode_standard(given), let(_respell(given), _decode_standard)))
 
 
+def is_data_url(text: Column) -> Column:
+    """Whether ``text`` claims to hold its content, instead of saying where that is."""
+    return text.startswith("data:")
+
+
+def decode_data_url(url: Column) -> Column:
+    """The bytes of a data URL whose first comma follows ``;base64``, or null unless it spells at least one."""
+
+    def decode(header: Column) -> Column:
+        content = decode_base64(F.substr(url, F.length(header) + 2))
+        return F.when(header.endswith(";base64"), let(content, lambda found: F.when(size_of(found) > 0, found)))
+
+    return let(F.substring_index(url, ",", 1), decode)
+
+
 def decode_plain_payload(payload: Column) -> Column:
     """The image in a payload that is exactly ``{"fotoBase64":"<standard base64>"}``, or else null.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +47,45 @@ def undelivered_envelopes(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
     newest = outbox.groupBy("feed").agg(F.max("envelope_seq").alias("newest_seq"))
     undelivered = lookup(unacknowledged(outbox, attempts), newest, ["feed"], "inner")
     return undelivered.withColumn("superseded", F.expr("envelope_seq < newest_seq")).drop("newest_seq")
+
+
+def call_order() -> list[Column]:
+    """What orders a feed's calls: their flushes, with a withdrawal before the envelope that takes its place."""
+    return [F.col("flushed_at"), F.col("action") != "withdrawn", F.col("envelope_seq")]
+
+
+def acknowledged_versions(attempts: DataFrame) -> DataFrame:
+    """Per envelope with a successful attempt, the highest such ``version``, with its ``action`` and ``body_sha256``."""
+    last = F.max(F.struct("version", "action", "body_sha256")).alias("last")
+    return attempts.where(is_success()).groupBy("envelope_seq").agg(last).select("envelope_seq", "last.*")
+
+
+def due_calls(changes: DataFrame, queued: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The one call, if any, that brings the receiver up to date on each envelope that has changed or is queued.
+
+    Args:
+        changes: Envelopes with the ``outbox_run`` that changed them, and a ``body_sha256`` that is null where that
+            run took a body away.
+        queued: The calls that were due before, which also have a ``version``.
+        attempts: At least all attempts for those envelopes.
+    """
+    wanted = F.struct("outbox_run", "body_sha256", "feed", "flushed_at").alias("wanted")
+    version = F.struct("version", "body_sha256")
+    facts = (
+        changes.select("envelope_seq", wanted),
+        queued.select("envelope_seq", wanted, version.alias("offered")),
+        attempts.select("envelope_seq", version.alias("offered"), F.when(is_success(), version).alias("held")),
+    )
+    per_envelope = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy("envelope_seq")
+    is_another = F.expr("NOT offered.body_sha256 <=> wanted.body_sha256")
+    return (
+        per_envelope.agg(*(F.max(name).alias(name) for name in ("wanted", "offered", "held")))
+        .withColumn("version", F.zeroifnull("offered.version") + is_another.cast("int"))
+        .where("wanted IS NOT NULL AND version > zeroifnull(held.version)")
+        .selectExpr(
+            *("envelope_seq", "wanted.*", "version"),
+            """CASE WHEN wanted.body_sha256 IS NULL THEN 'withdrawn'
+                    WHEN held.body_sha256 IS NULL THEN 'new'
+                    ELSE 'corrected' END AS action""",
+        )
+    )

@@ -142,12 +142,16 @@ def renest_envelopes(envelopes: DataFrame, readings: DataFrame) -> DataFrame:
     """Rewrite the ``payload`` of well-formed envelopes with the image URLs of their resolved readings.
 
     Only the URLs are gathered per envelope. The document itself is rewritten in place, so unknown fields
-    and empty categories never leave it.
+    and empty categories never leave it. Of its ``n_readings``, ``n_linked`` get a URL.
     """
     link = F.expr("struct(reading_no, category, reading_pos, IF(has_file, caminho_imagem, NULL) AS url)")
     links = readings.groupBy("envelope_seq").agg(F.sort_array(F.collect_list(link)).alias("links"))
     linked = envelopes.join(links, "envelope_seq", "left")
-    return linked.withColumn("payload", _rewritten_payload()).drop("links")
+    counts = {
+        "n_readings": F.expr("zeroifnull(array_size(links))"),
+        "n_linked": F.expr("zeroifnull(array_size(array_compact(links.url)))"),
+    }
+    return linked.withColumns({"payload": _rewritten_payload(), **counts}).drop("links")
 
 
 def reading_corrections(changes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phreatic.session import parallelism
+from phreatic.session import estimated_bytes, parallelism
 from phreatic.storage.scratch import stage
 
 # The size below which Spark does not split a file.
@@ -32,7 +32,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Anything larger is left alone, so only a few megabytes per core are ever shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > cores * _SPLIT_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) > cores * _SPLIT_BYTES:
         return rows
     return rows.repartition(cores)
 

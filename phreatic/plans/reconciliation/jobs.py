@@ -15,8 +15,8 @@ from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.reconciled import ReconciledTables
 from phreatic.sinks.sessions import flush_before
 from phreatic.sources.tables import read_table
+from phreatic.storage.layouts import everything
 from phreatic.storage.scratch import output_folder
-from phreatic.storage.tables import everything
 
 _READING = ("feed", "envelope_seq", "category", "reading_pos", "reading_id", "origin")
 

@@ -79,12 +79,16 @@ def reading_image_urls(spark: SparkSession, data_dir: str, settings: Settings =
 
 def rewritten_envelopes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each delivered envelope as the webhook gets it, in the form of the outbox."""
+    return outbox_rows(spark, settings, data_dir).select("envelope_seq", "feed", "flushed_at", "payload")
+
+
+def outbox_rows(spark: SparkSession, settings: Settings, data_dir: str) -> DataFrame:
+    """The :func:`rewritten_envelopes` with the counts that our own outbox keeps beside them."""
     payload = F.expr("IF(categories IS NULL, NULL, payload) AS payload")
     log = stage_for_matching(spark, data_dir, settings, "defect", payload)
     sessions = stage(debounce_sessions(log, settings.gap), "sessions")
     readings = _resolve(log, sessions, read_table(spark, data_dir, "stored_photos"), settings)
-    envelopes = matching.renest_envelopes(delivered_envelopes(log, sessions), readings)
-    return envelopes.select("envelope_seq", "feed", "flushed_at", "payload")
+    return matching.renest_envelopes(delivered_envelopes(log, sessions), readings)
 
 
 def rewritten_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

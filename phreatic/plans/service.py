@@ -12,6 +12,7 @@ from phreatic.operators.messages import subscribed_messages
 from phreatic.plans.catalog.publishing import catalog_snapshot
 from phreatic.reconciler import Reconciler
 from phreatic.settings import DEFAULTS, Settings
+from phreatic.sinks.courier import Courier
 from phreatic.sinks.webhook import Webhook
 from phreatic.sources.tables import read_table
 from phreatic.storage.scratch import output_folder
@@ -31,16 +32,16 @@ def service_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     reconciler = Reconciler.for_site(spark, data_dir, settings)
     reconciler.reconcile_log(subscribed_messages(inputs["messages"], settings.subscriptions))
     if settings.webhook_url:
-        Webhook.configured(spark, reconciler.folder, settings).deliver(reconciler.outbox.read())
+        Courier(reconciler.outbox, Webhook.configured(spark, reconciler.folder, settings)).dispatch()
 
     outputs = {
         "catalog_records": records,
         "catalog_topics": records.select("topic").distinct(),
-        "envelopes": reconciler.outbox.read(),
+        "envelopes": reconciler.outbox.read(lambda rows: rows.drop("payload")),
         "audit_rows": reconciler.audit.read(),
         "photo_files": reconciler.store.file_names(),
         "pending_photos": reconciler.waiting.read(),
-        "rejects": reconciler.rejects.read(),
+        "rejects": reconciler.rejects.read(lambda rows: rows.drop("payload")),
     }
     counts = (
         rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows")) for name, rows in outputs.items()

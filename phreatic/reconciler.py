@@ -3,15 +3,19 @@
 No message is too late. A run first records what it receives. It then recomputes the sessions near those messages,
 and the timeline of each ``(feed, id)`` that these sessions or new photos touch, and writes only the rows that
 differ. So the tables always equal those of a single run over everything received.
+
+The tables are laid out by the keys through which a run reaches them, so it also reads little more than it touches.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.clock import moment
-from phreatic.functions.photos import file_name_of
+from phreatic.functions.photos import file_name_of, is_safe_name
 from phreatic.operators import matching
 from phreatic.operators.messages import PHOTO_KEY, decode_pending, parse_payloads, route_messages
 from phreatic.operators.sessions import delivered_envelopes, delivered_readings, rejects
@@ -19,14 +23,14 @@ from phreatic.operators.skew import lookup
 from phreatic.session import run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.audit import AUDIT_KEY, DatabaseAudit, audit_rows
-from phreatic.sinks.photo_folder import export_stored_photos, has_safe_path, is_safe_name, write_photo_folder
-from phreatic.sinks.photo_store import FILE_KEY, as_uploads, last_uploads
-from phreatic.sinks.reconciled import ReconciledTables
+from phreatic.sinks.photo_store import BY_FILE, FILE_KEY, as_uploads, last_uploads
+from phreatic.sinks.reconciled import BY_PHOTO, BY_READING, ReconciledTables
 from phreatic.sinks.sessions import FlushRule, flush_all, flush_before
 from phreatic.sources.photo_folder import existing_files
-from phreatic.sources.tables import read_base
+from phreatic.sources.tables import read_base, read_table
+from phreatic.storage.layouts import Layout, Selection, among, everything, is_small
 from phreatic.storage.scratch import output_folder, stage
-from phreatic.storage.tables import Selection, among, empty_table, everything
+from phreatic.storage.tables import empty_table
 
 _ID = ("feed", "reading_id")
 _DELIVERED = (
@@ -63,9 +67,23 @@ class Reconciler(ReconciledTables):
         """The reconciler of the configured output folder, on top of a data folder's stored photos."""
         folder = output_folder(spark, settings)
         stored = read_base(spark, data_dir, "stored_photos", folder)
-        if settings.photo_folder:
-            export_stored_photos(stored, settings.photo_folder, folder)
-        return cls(spark, folder, settings, stored, pending)
+        reconciler = cls(spark, folder, settings, stored, pending)
+        if reconciler.photo_folder:
+            reconciler._bind_settings()
+            reconciler.photo_folder.export(stored)
+        return reconciler
+
+    @classmethod
+    def with_photo_folder(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Reconciler:
+        """A site's reconciler, once it has brought its tables and a photo folder up to the end of the site's log.
+
+        The folder is the configured one, or else ``photo_files`` in the output folder.
+        """
+        messages, folder = read_table(spark, data_dir, "messages"), output_folder(spark, settings)
+        photo_folder = settings.photo_folder or f"{folder}/photo_files"
+        reconciler = cls.for_site(spark, data_dir, replace(settings, output_dir=folder, photo_folder=photo_folder))
+        reconciler.reconcile_log(messages)
+        return reconciler
 
     def reconcile_log(self, messages: DataFrame) -> None:
         """Take in what is new in a log, flush every session, and hold all links against the store as it is now."""
@@ -74,9 +92,12 @@ class Reconciler(ReconciledTables):
     def advance(self, messages: DataFrame, rule: FlushRule, check_links: bool = False) -> None:
         """Take in the messages not seen before, and flush the sessions that ``rule`` finds over.
 
-        A run that crashed is completed first. If there is nothing to do, no table is written.
+        A run that crashed is completed first. If there is nothing to do, no table is written. A folder that was
+        written with another gap, base URL, topic base or photo folder is refused.
         """
-        if (last := self.received.last_run()) and not self.corrections.has_run(last):
+        self._bind_settings()
+        last = self.received.last_run()
+        if not self.is_complete():
             _Run(self, last).complete(flush_before(None))
         arrivals = [rows for rows in (self._new_messages(messages), self._new_pending()) if rows is not None]
         stale = self._stale_ids() if check_links and last else None
@@ -91,19 +112,13 @@ class Reconciler(ReconciledTables):
         """The ``seq`` and ``ts`` of the field messages that have not been received."""
         return self.received.unseen(self._field_traffic(messages).select("seq", "ts"), ["seq"])
 
-    def files_apart_from_uploads(self, ids: DataFrame, before: int | None = None) -> DataFrame:
-        """The files that some reading ids name and that exist without any help from the runs before a given one."""
+    def files_apart_from_uploads(self, ids: DataFrame) -> DataFrame:
+        """The files that some reading ids name and that exist without any help from reconciliation."""
         names = _with_file_name(ids).select(*FILE_KEY).distinct()
-        if not self.settings.photo_folder:
-            return among(names)(self.store.base.select(*FILE_KEY))
-        created_here = (
-            _with_file_name(among(ids)(self.readings.history(before)))
-            .groupBy(*FILE_KEY)
-            .agg(F.expr("bool_or(origin = 'fresh') AND NOT bool_or(in_store) AS is_ours"))
-            .where("is_ours")
-        )
-        others = names.where(has_safe_path()).join(created_here, list(FILE_KEY), "left_anti")
-        return existing_files(others, self.settings.photo_folder)
+        return self.photo_folder.foreign_files(names) if self.photo_folder else self.store.in_base(names)
+
+    def _bind_settings(self) -> None:
+        self.settings.bind(self.spark, self.received.path, "gap", "photo_base_url", "topic_base", "photo_folder")
 
     def _field_traffic(self, messages: DataFrame) -> DataFrame:
         return route_messages(messages, self.settings.topic_base).where("kind IN ('readings', 'photo')")
@@ -160,33 +175,40 @@ class _Run:
         self.tables, self.settings, self.number = tables, tables.settings, number
         self.new = tables.received.read_run(number)
         self.is_first = tables.received.last_run(before=number) is None
+        self.n_rows = 0 if is_small(self.new) else self.new.count()
 
     def complete(self, rule: FlushRule, stale_ids: DataFrame | None = None) -> None:
         """Write every table that lacks the run."""
         tables = self.tables
-        tables.sessions.take_in(self.new, rule, self.number)
+        run_together(
+            tables.spark,
+            lambda: tables.sessions.take_in(self.new, rule, self.number, self.n_rows),
+            lambda: tables.photos.append(self._new_photos(), self.number, self.n_rows),
+        )
         sessions = tables.sessions.read_run(self.number)
         log = self._new_and(sessions)
+        flushes = sessions.where("is_flushed")
         run_together(
             tables.spark,
             lambda: self._revise_rejects(log, sessions),
-            lambda: self._revise_matches(log, sessions.where("is_flushed"), stale_ids),
+            lambda: self._revise_matches(log, flushes, stale_ids),
         )
         readings = tables.readings.read_run(self.number)
         uploads = _with_file_name(readings.where("origin = 'fresh'"))
         run_together(
             tables.spark,
-            lambda: self._revise_outbox(sessions.where("is_flushed"), readings),
+            lambda: self._revise_outbox(flushes, readings),
             lambda: self._revise_audit(uploads),
-            lambda: tables.store.uploads.revise(*_old_and_new(as_uploads(uploads)), self.number),
+            lambda: self._revise_files(uploads, readings),
         )
-        if self.settings.photo_folder:
-            self._write_files(readings)
-        self._write_corrections(readings)
 
-    def _among(self, keys: DataFrame) -> Selection:
+    def _among(self, layout: Layout, keys: DataFrame) -> Selection:
         """A first run touches everything, and is spared the joins that pick what is touched."""
-        return everything if self.is_first else among(keys)
+        return everything if self.is_first else layout.among(keys)
+
+    def _new_photos(self) -> DataFrame:
+        usable = self.new.where("photo_seq IS NOT NULL")
+        return usable.select("feed", "photo_id", *PHOTO_KEY, "ts", "size_bytes").distinct()
 
     def _new_and(self, envelopes: DataFrame) -> DataFrame:
         """The new messages, and the earlier ones whose ``envelope_seq`` is in ``envelopes``."""
@@ -195,8 +217,8 @@ class _Run:
 
     def _revise_rejects(self, log: DataFrame, sessions: DataFrame) -> None:
         winners = sessions.where("change > 0").select("envelope_seq", "flushed_at", "is_flushed")
-        rejected = rejects(log, winners).where("is_flushed IS NOT FALSE")
-        self.tables.rejects.replace(self._among(log.select("seq")), rejected, self.number)
+        rejected, table = rejects(log, winners).where("is_flushed IS NOT FALSE"), self.tables.rejects
+        table.replace(self._among(table.layout, log.select("seq")), rejected, self.number)
 
     def _revise_matches(self, log: DataFrame, flushes: DataFrame, stale_ids: DataFrame | None) -> None:
         """Recompute the timelines of the touched ids, and with them the readings and the waiting photos."""
@@ -204,62 +226,70 @@ class _Run:
         ids = log.selectExpr("feed", "explode(IF(photo_seq IS NULL, readings.reading_id, array(photo_id))) reading_id")
         if not self.is_first:
             ids = stage((ids if stale_ids is None else ids.union(stale_ids)).distinct(), "ids")
-        photo_ids = among(ids.withColumnRenamed("reading_id", "photo_id"))
+        photo_ids = self._among(BY_PHOTO, ids.withColumnRenamed("reading_id", "photo_id"))
 
         withdrawn, flushed = (side.select("envelope_seq", "flushed_at") for side in _old_and_new(flushes))
-        old = tables.readings.read(among(ids), number)
+        old = tables.readings.read(self._among(BY_READING, ids), number)
         standing = old.join(withdrawn, "envelope_seq", "left_anti").select(*_DELIVERED)
-        photos = self.new.unionByName(photo_ids(tables.received.read(number)).drop("run"))
         timeline = matching.join_readings_photos(
             standing.union(delivered_readings(log, flushed).select(*_DELIVERED)),
-            photos.where("photo_seq IS NOT NULL").select("feed", "photo_id", *PHOTO_KEY, "ts", "size_bytes").distinct(),
+            tables.photos.history(only=photo_ids).drop("run"),
         )
         timeline = stage(timeline, "timeline")
 
         readings = matching.matched_readings(timeline)
-        files = tables.files_apart_from_uploads(readings.select(*_ID), number)
+        files = tables.files_apart_from_uploads(readings.select(*_ID))
         linked = matching.resolve_image_url(
             matching.join_stored_attachments(readings, files), self.settings.photo_base_url
         )
         new = matching.with_origin(linked).select("*", "photo.photo_source", "photo.photo_seq")
         run_together(
             tables.spark,
-            lambda: tables.readings.revise(old, new, number),
-            lambda: tables.waiting.replace(photo_ids, matching.unmatched_photos(timeline), number),
+            lambda: tables.readings.revise(old, new, number, self.n_rows),
+            lambda: tables.waiting.replace(photo_ids, matching.unmatched_photos(timeline), number, self.n_rows),
         )
 
     def _revise_outbox(self, flushes: DataFrame, readings: DataFrame) -> None:
-        columns = ("envelope_seq", "flushed_at", "change")
+        columns, outbox = ("envelope_seq", "flushed_at", "change"), self.tables.outbox
         changed = flushes.select(*columns)
         if not self.is_first:
             changed = changed.union(readings.select(*columns)).distinct()
-        touched = self._among(changed.select("envelope_seq"))
+        touched = self._among(outbox.layout, changed.select("envelope_seq"))
         winners = changed.where("change > 0").drop("change")
-        links = self.tables.readings.read(touched).withColumn("has_file", F.expr("in_store OR has_upload"))
-        envelopes = matching.renest_envelopes(delivered_envelopes(self._new_and(winners), winners), links)
-        self.tables.outbox.replace(touched, envelopes, self.number)
+        log = self._new_and(winners)
+        near = BY_READING.near(log.selectExpr("feed", "explode(readings.reading_id) AS reading_id"))
+        links = self.tables.readings.read(everything if self.is_first else lambda rows: touched(near(rows)))
+        links = links.withColumn("has_file", F.expr("in_store OR has_upload"))
+        outbox.replace(touched, matching.renest_envelopes(delivered_envelopes(log, winners), links), self.number)
 
     def _revise_audit(self, uploads: DataFrame) -> None:
         """A database table is insert-only, so it keeps the row of a photo whose use is withdrawn."""
-        base_url = self.settings.photo_base_url
+        audit, base_url = self.tables.audit, self.settings.photo_base_url
         new = audit_rows(uploads.where("change > 0"), base_url)
-        self.tables.audit.replace(among(audit_rows(uploads, base_url).select(*AUDIT_KEY)), new, self.number)
+        audit.replace(audit.layout.among(audit_rows(uploads, base_url).select(*AUDIT_KEY)), new, self.number)
         if self.settings.audit_database:
             DatabaseAudit(self.tables.spark, self.settings.audit_database).append(new)
 
+    def _revise_files(self, uploads: DataFrame, readings: DataFrame) -> None:
+        """The corrections follow the loose files, and so show that those are written."""
+        self.tables.store.uploads.revise(*_old_and_new(as_uploads(uploads)), self.number, self.n_rows)
+        if self.tables.photo_folder:
+            self._write_files(readings)
+        self._write_corrections(readings)
+
     def _write_files(self, readings: DataFrame) -> None:
-        """Write the files whose upload has changed, and those that a new link needs but someone has removed."""
-        store, folder = self.tables.store, self.settings.photo_folder
+        """Publish the files whose upload has changed or gone, and those that a link needs but someone has removed."""
+        store, folder = self.tables.store, self.tables.photo_folder
         linked = _with_file_name(readings.where("has_upload")).groupBy(*FILE_KEY)
         names = linked.agg(F.expr("bool_or(origin = 'fresh') AS is_replaced"))
-        intact = existing_files(names.where("NOT is_replaced"), folder)
-        wanted = names.join(intact, list(FILE_KEY), "left_anti").select(*FILE_KEY)
-        write_photo_folder(store.with_contents(stage(last_uploads(store.uploads.read(among(wanted))), "files")), folder)
+        intact = existing_files(names.where("NOT is_replaced"), folder.path)
+        wanted = stage(names.join(intact, list(FILE_KEY), "left_anti").select(*FILE_KEY), "names")
+        uploads = stage(last_uploads(store.uploads.read(BY_FILE.among(wanted))), "files")
+        folder.publish(wanted, store.with_contents(uploads))
 
     def _write_corrections(self, readings: DataFrame) -> None:
         """A new reading is a correction only if its feed had been flushed beyond its time."""
-        flushed = among(readings.select("feed"))(self.tables.sessions.history(self.number).where("is_flushed"))
-        reached = flushed.groupBy("feed").agg(F.max("ended_at").alias("flushed_until"))
+        reached = self.tables.sessions.flushed_until(readings, self.number)
         behind = lookup(readings, reached, ["feed"], "inner").where("ts <= flushed_until")
         self.tables.corrections.append(matching.reading_corrections(behind), self.number)
 

@@ -9,7 +9,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -67,6 +67,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's figure for the size of ``rows``, which for a scan is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions as concurrent Spark jobs. The first failure is raised once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from phreatic.sources.relational import Database
+from phreatic.storage.files import keep_first_text
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,9 @@ class Settings:
             A message that is later still is not lost, but leads to a correction.
         photo_base_url: What precedes a file name in a photo's URL, final slash included.
         webhook_url: Where rewritten envelopes are posted. Without one, sending is a dry run.
+        corrections_url: Where an acknowledged envelope is posted again if late input changes it, or reported as
+            withdrawn. It may be the ``webhook_url``. Without one, the receiver keeps what it first acknowledged.
+        concurrent_feeds: How many feeds one task sends at a time.
         photo_folder: The web server's folder, laid out as ``<feed>/<file name>``. With one, reconciliation looks
             there for stored files, and puts each consumed photo there before its URL can be sent.
         source_database: Where ``load`` finds the register and the inspections.
@@ -45,6 +52,8 @@ class Settings:
     lateness: timedelta = timedelta(minutes=1)
     photo_base_url: str = "http://photos.example:3001/ver-fotos/"
     webhook_url: str | None = None
+    corrections_url: str | None = None
+    concurrent_feeds: int = 8
     photo_folder: str | None = None
     source_database: Database | None = None
     audit_database: Database | None = None
@@ -56,6 +65,18 @@ class Settings:
             raise ValueError("lateness must not be negative")
         if not self.subscriptions:
             raise ValueError("at least one subscription is needed")
+        if self.concurrent_feeds < 1:
+            raise ValueError("concurrent_feeds must be positive")
+
+    def bind(self, spark: SparkSession, table: str, *names: str) -> None:
+        """Tie a table to the named settings at its first use, and refuse other values from then on.
+
+        A table that is only ever brought up to date would otherwise mix the results of both.
+        """
+        own = {name: str(getattr(self, name)) for name in names}
+        first = json.loads(keep_first_text(spark, f"{table}/_settings.json", json.dumps(own)))
+        if changed := [f"{name} was {first.get(name)}, not {value}" for name, value in own.items() - first.items()]:
+            raise ValueError(f"{table} was written with other settings ({'; '.join(changed)}); use a new folder")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from phreatic.functions.photos import url_of
 from phreatic.sources.relational import Database
+from phreatic.storage.layouts import Ranges
 from phreatic.storage.scratch import stage
 from phreatic.storage.tables import Revisable
 
@@ -28,7 +29,7 @@ class StoredAudit(Revisable):
     """The audit table in Parquet. Only reconciliation withdraws a row, if a late message undoes a photo's use."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, f"{folder}/audit", AUDIT_SCHEMA)
+        super().__init__(spark, f"{folder}/audit", AUDIT_SCHEMA, Ranges("source_id"))
 
     def append(self, rows: DataFrame) -> None:
         """Insert the rows that the table lacks."""

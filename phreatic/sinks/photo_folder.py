@@ -1,58 +1,50 @@
-"""Photos as loose files, for a web server to offer."""
+"""Photos as loose files, for a web server to offer. No file is ever seen half written."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.functions.photos import digest_of, has_safe_path
+from phreatic.operators.messages import PHOTO_KEY
 from phreatic.operators.skew import spread
 from phreatic.session import configure
+from phreatic.sinks.photo_store import BY_FILE, FILE_KEY
+from phreatic.sources.photo_folder import existing_files, scan_attachments
 from phreatic.sources.schemas import SCHEMAS
-from phreatic.storage.folders import shared_folder
+from phreatic.storage.folders import publish_file, read_file, shared_folder
+from phreatic.storage.layouts import Selection, among, everything
 from phreatic.storage.scratch import stage
-from phreatic.storage.tables import Ledger, among
+from phreatic.storage.tables import Ledger
 
-MAX_NAME_BYTES = 255
-
-
-def is_safe_name(name: Column) -> Column:
-    """Whether ``name`` can be one level of a path, and so cannot lead out of its folder."""
-    return ~name.isin("", ".", "..") & (F.octet_length(name) <= MAX_NAME_BYTES) & ~name.rlike(r"[/\x00]")
-
-
-def has_safe_path() -> Column:
-    """Whether a row's ``feed`` and ``file_name`` are both safe."""
-    return is_safe_name(F.col("feed")) & is_safe_name(F.col("file_name"))
+_NAME = list(FILE_KEY)
+_JOURNAL_SCHEMA = (
+    "feed string, file_name string, photo_source string, photo_seq bigint, sha256 string, found_sha256 string, "
+    "original_sha256 string, made_by string, is_left_over boolean, original binary"
+)
 
 
 def write_photo_folder(photos: DataFrame, folder: str, overwrite: bool = True) -> DataFrame:
     """Write distinct photos to ``<folder>/<feed>/<file_name>``, and return those with unsafe names.
 
     Tasks write the rows that they scan. A repeated task writes the same bytes again. Without ``overwrite`` an
-    existing file stays, unless it is only the beginning of the photo, as a lost task leaves it.
+    existing file stays.
     """
     shared = shared_folder(configure(photos.sparkSession), folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = shared.open()
-
-        def holds_another(path: str, content: bytes) -> bool:
-            if not files.get_file_info(path).is_file:
-                return False
-            with files.open_input_file(path) as file:
-                return not content.startswith(file.read())
-
         for batch in batches:
             for feed in batch["feed"].unique().to_pylist():
                 files.create_dir(f"{root}/{feed}")
             for feed, name, content in zip(*batch.to_pydict().values()):
                 path = f"{root}/{feed}/{name}"
-                if overwrite or not holds_another(path, content):
-                    with files.open_output_stream(path, compression=None) as file:
-                        file.write(content)
+                if overwrite or not files.get_file_info(path).is_file:
+                    publish_file(files, path, content, drafts=root)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     target, top = shared.open()
@@ -62,16 +54,113 @@ def write_photo_folder(photos: DataFrame, folder: str, overwrite: bool = True) -
     return photos.where(~has_safe_path())
 
 
-def export_stored_photos(stored: DataFrame, folder: str, tables: str) -> None:
-    """Add to a photo folder the ``stored`` files that no earlier call has dealt with.
+class PhotoFolder:
+    """A folder that others write to as well, and the records under ``tables`` by which our writes can be undone.
 
-    So what has since been replaced or removed in the folder stays that way. The names dealt with, and the
-    photos whose names are unsafe, are recorded under ``tables``.
+    A file's original is what it would be without our uploads: the bytes that someone else put there, or no file.
+    Before a file is changed, the ``journal`` gets an entry with the digests of what was found, of what is to be there
+    and of the original, and with the original's bytes if they are about to be overwritten. After a crash the file is
+    one of the first two, so the same call finishes the change.
+
+    A file is deleted only if this very Spark application made it, and it still holds what was written. One that an
+    earlier application made stays, counts as absent, and is listed by :meth:`leftovers`.
     """
-    spark, keys = stored.sparkSession, ["feed", "file_name"]
-    exported = Ledger(spark, f"{tables}/exported_photos", "feed string, file_name string")
-    names = stage(exported.unseen(stored.select(*keys), keys), "names")
-    if not names.isEmpty():
-        unsafe = write_photo_folder(among(names)(stored) if exported.last_run() else stored, folder, overwrite=False)
-        Ledger(spark, f"{tables}/unexported_photos", SCHEMAS["stored_photos"], keys).append(unsafe)
-        exported.append(names)
+
+    def __init__(self, spark: SparkSession, path: str, tables: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.journal = Ledger(spark, f"{tables}/photo_journal", _JOURNAL_SCHEMA, layout=BY_FILE)
+        self.quarantine = Ledger(spark, f"{tables}/unexported_photos", SCHEMAS["stored_photos"])
+        self._exported = Ledger(spark, f"{tables}/exported_photos", "feed string, file_name string")
+
+    def export(self, stored: DataFrame) -> None:
+        """Add the ``stored`` files that no earlier call has dealt with, and quarantine those with unsafe names.
+
+        So what has since been replaced or removed in the folder stays that way.
+        """
+        names = stage(stored.select(*_NAME).join(self._exported.read(), _NAME, "left_anti"), "names")
+        if not names.isEmpty():
+            new = among(names)(stored) if self._exported.last_run() else stored
+            unsafe = write_photo_folder(new, self.path, overwrite=False)
+            self.quarantine.append(unsafe.join(self.quarantine.read(), _NAME, "left_anti"))
+            self._exported.append(names)
+
+    def publish(self, names: DataFrame, uploads: DataFrame) -> None:
+        """Make each of some distinct, safe ``names`` hold its upload, or its original if it has none.
+
+        ``uploads`` has at most one row per name, with the photo's key and ``content``. A file that is already right
+        is not touched, and if all are, nothing is recorded.
+        """
+        uploads = stage(uploads.withColumn("upload_sha256", digest_of(F.col("content"))), "uploads")
+        changes = stage(self._changes(names, uploads), "changes")
+        if not (n_changes := changes.count()):
+            return
+        self.journal.append(changes, n_rows=n_changes)
+
+        outdated = changes.where("NOT sha256 <=> found_sha256")
+        restored = outdated.where("photo_seq IS NULL").select(*_NAME, "sha256")
+        originals = among(restored)(self.originals(BY_FILE.near(restored))).select(*_NAME, "content")
+        uploads = among(outdated.select(*_NAME))(uploads).select(*_NAME, "content")
+        write_photo_folder(uploads.union(originals), self.path)
+        self._remove_own(outdated.where("sha256 IS NULL AND NOT is_left_over"))
+
+    def entries(self, only: Selection = everything) -> DataFrame:
+        """The journal's last entry for each file of a selection, without the original's bytes."""
+        rows = self.journal.history(only=only).drop("original")
+        last = F.max_by(F.struct(*rows.drop(*_NAME, "run").columns), "run").alias("last")
+        return rows.groupBy(*_NAME).agg(last).select(*_NAME, "last.*")
+
+    def originals(self, only: Selection = everything) -> DataFrame:
+        """Every original that an upload has overwritten, with its ``sha256`` and ``content``."""
+        saved = self.journal.history(only=only).where("original IS NOT NULL")
+        versions = saved.selectExpr(*_NAME, "original_sha256 AS sha256", "original AS content")
+        return versions.dropDuplicates([*_NAME, "sha256"])
+
+    def foreign_files(self, names: DataFrame) -> DataFrame:
+        """Those of some distinct names whose files exist, and would without our uploads."""
+        ours = self.entries(BY_FILE.among(names)).where("made_by IS NOT NULL AND (sha256 IS NOT NULL OR is_left_over)")
+        return existing_files(names.where(has_safe_path()).join(ours, _NAME, "left_anti"), self.path)
+
+    def leftovers(self) -> DataFrame:
+        """The files that are no longer wanted but still there, for the folder's owner to delete."""
+        return existing_files(self.entries().where("is_left_over"), self.path)
+
+    def inventory(self) -> DataFrame:
+        """The name of every file that was exported or published, by which to read the folder without listing it."""
+        return self._exported.read().select(*_NAME).union(self.journal.read().select(*_NAME)).distinct()
+
+    def _changes(self, names: DataFrame, uploads: DataFrame) -> DataFrame:
+        """The journal's new entries. A file that is not as its last entry found or left it is someone else's."""
+        last = self.entries(BY_FILE.among(names)).select(*_NAME, F.struct("*").alias("last"))
+        found = scan_attachments(self.spark, self.path, names).withColumn("found_sha256", digest_of(F.col("content")))
+        application = F.lit(self.spark.sparkContext.applicationId)
+        made_by = F.when(F.isnull("content"), application).when(F.col("is_known"), F.col("last.made_by"))
+        return (
+            names.join(uploads.select(*_NAME, *PHOTO_KEY, "upload_sha256"), _NAME, "left")
+            .join(last, _NAME, "left")
+            .join(found.hint("merge"), _NAME, "left")
+            .withColumn("is_known", F.expr("(found_sha256 IN (last.sha256, last.found_sha256)) IS TRUE"))
+            .withColumn("original_sha256", F.expr("IF(is_known, last.original_sha256, found_sha256)"))
+            .withColumn("original", F.expr("IF(is_known, NULL, content)"))
+            .withColumn("sha256", F.coalesce("upload_sha256", "original_sha256"))
+            .withColumn("made_by", made_by)
+            .withColumn("is_left_over", F.isnull("sha256") & ~F.col("made_by").eqNullSafe(application))
+            .where("NOT (sha256 <=> found_sha256 AND sha256 <=> last.sha256 AND photo_seq <=> last.photo_seq)")
+            .where("NOT (is_left_over AND last.is_left_over)")
+            .drop("last", "content")
+        )
+
+    def _remove_own(self, entries: DataFrame) -> None:
+        shared = shared_folder(self.spark, self.path)
+
+        def remove_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = shared.open()
+            for batch in batches:
+                for feed, name, written in zip(*batch.to_pydict().values()):
+                    content = read_file(files, path := f"{root}/{feed}/{name}")
+                    if content is not None and hashlib.sha256(content).hexdigest() == written:
+                        files.delete_file(path)
+                yield pa.record_batch({"n_files": [batch.num_rows]})
+
+        own = entries.where(has_safe_path() & (F.col("made_by") == self.spark.sparkContext.applicationId))
+        own.select(*_NAME, "found_sha256").mapInArrow(remove_files, "n_files long").count()

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from phreatic.functions.photos import digest_of, size_of
 from phreatic.operators.messages import PHOTO_KEY, attach_contents
 from phreatic.sources.schemas import SCHEMAS
-from phreatic.storage.tables import Ledger, Revisable, among, empty_table
+from phreatic.storage.layouts import HashBuckets, among, is_small
+from phreatic.storage.scratch import scratch_folder
+from phreatic.storage.tables import Ledger, Revisable, empty_table
 
 FILE_KEY = ("feed", "file_name")
+BY_FILE = HashBuckets(*FILE_KEY)
 
 _CONTENT_SCHEMA = "photo_source string, photo_seq bigint, content binary"
 _UPLOAD_SCHEMA = "feed string, file_name string, modified_at timestamp_ntz, photo_source string, photo_seq bigint"
@@ -25,9 +28,24 @@ class PhotoStore:
 
     def __init__(self, spark: SparkSession, folder: str, base: DataFrame | None = None) -> None:
         self.base = empty_table(spark, SCHEMAS["stored_photos"]) if base is None else base
-        self.uploads = Revisable(spark, f"{folder}/photo_store", _UPLOAD_SCHEMA)
+        self.uploads = Revisable(spark, f"{folder}/photo_store", _UPLOAD_SCHEMA, BY_FILE)
         self._upserted = Ledger(spark, f"{folder}/photo_contents", _CONTENT_SCHEMA)
         self._received = Ledger(spark, f"{folder}/received", _CONTENT_SCHEMA)
+        self._base_index: Ledger | None = None
+
+    def index_base(self) -> None:
+        """Lay out the names of a large base in scratch space, ahead of many calls of :meth:`in_base`."""
+        if self._base_index is None and not is_small(self.base):
+            spark, names = self.base.sparkSession, self.base.select(*FILE_KEY)
+            index = Ledger(spark, scratch_folder(spark, "names"), "feed string, file_name string", layout=BY_FILE)
+            index.append(names, n_rows=names.count())
+            self._base_index = index
+
+    def in_base(self, names: DataFrame) -> DataFrame:
+        """Those of some ``feed`` and ``file_name`` pairs that the base has."""
+        if self._base_index is None:
+            return among(names)(self.base.select(*FILE_KEY))
+        return self._base_index.history(only=BY_FILE.among(names)).drop("run")
 
     def upsert(self, photos: DataFrame, contents: DataFrame) -> None:
         """Store photos under their ``file_name`` as of ``flushed_at``. No photo is stored twice."""

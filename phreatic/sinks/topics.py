@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.clock import from_instant
+from phreatic.functions.photos import digest_of
 from phreatic.operators.catalog import join_fragments
+from phreatic.storage.scratch import stage
 from phreatic.storage.tables import Snapshot
 
 
@@ -28,6 +30,20 @@ class RetainedTopics(Snapshot):
         kept = held.join(fragments.select("topic").distinct(), "topic", "left_anti")
         return self.replace(kept.unionByName(fragments.withColumn("published_at", from_instant(F.now()))))
 
+    def publish_changes(self, fragments: DataFrame) -> None:
+        """:meth:`publish` only the topics whose payload differs from the one held. If none does, nothing is written."""
+
+        def digests(rows: DataFrame, is_offered: bool) -> DataFrame:
+            digest = digest_of(F.col("text")).alias("sha256")
+            return rows.select("topic", "fragment", digest, F.lit(is_offered).alias("new"))
+
+        fragments = stage(fragments, "fragments")
+        versions = digests(fragments, True).union(digests(self.read(), False)).groupBy("topic", "fragment", "sha256")
+        topics = versions.agg(F.count("*").alias("n_sides"), F.max("new").alias("new")).groupBy("topic")
+        changed = topics.agg(F.expr("min(n_sides) = 1 AND max(new) AS is_changed")).where("is_changed")
+        if not (changed := stage(changed, "topics")).isEmpty():
+            self.publish(fragments.join(changed, "topic", "left_semi"))
+
     def payloads(self) -> DataFrame:
         """One row per topic, in the form of the ``retained_topics`` table."""
         return join_fragments(self.read(), "published_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from functools import cache
 from types import SimpleNamespace
 
@@ -51,6 +52,18 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(hadoop.wrap(hadoop.paths_of(found)).mkString("\0").split("\0"))
 
 
+def keep_first_text(spark: SparkSession, path: str, text: str) -> str:
+    """The text of a small file, which is made with ``text`` if there is none yet. It appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}")
+        with closing(file_system.create(draft)) as file:
+            file.write(bytearray(text.encode()))
+        file_system.rename(draft, location)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 class TransientFolder:
     """A new folder with a random name, which goes away on request or when the application ends."""
 

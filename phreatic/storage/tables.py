@@ -5,46 +5,40 @@ A write goes to a new folder ``run=<n>/attempt=<random>`` and counts once Spark
 the earlier runs, on object stores too. Writing a run that already counts does nothing, which makes a
 repeated micro-batch harmless. A table has one writer at a time.
 
-Rows are fitted to the table's schema by name: other columns are left out, and missing ones are null.
+Rows are fitted to the table's schema by name: other columns are left out, and missing ones are null. A writer that
+knows roughly how many they are says so in ``n_rows``, for the table's layout to choose its partitions.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phreatic.storage.files import escape_glob, glob
+from phreatic.storage.layouts import Layout, Ranges, Selection, everything
 
 PARTS_PER_MERGE = 16
 
 _RUN = re.compile(r".*/run=(\d+)")
-_MERGED = re.compile(r"(?P<folder>.*/level=(?P<level>\d+)/last=(?P<last>\d+)/attempt=[^/]+)/_SUCCESS")
+_MERGED = re.compile(r"(?P<folder>.*/level=(?P<level>\d+)/up_to=(?P<last>\d+)/attempt=[^/]+)/_SUCCESS")
 
-# Picks some rows of a table by their values.
-Selection = Callable[[DataFrame], DataFrame]
-
-
-def everything(rows: DataFrame) -> DataFrame:
-    """The selection of all rows."""
-    return rows
-
-
-def among(keys: DataFrame) -> Selection:
-    """The selection of the rows that agree with a row of ``keys``. If those are few, nothing is shuffled."""
-    return lambda rows: rows.join(keys, keys.columns, "left_semi")
+# Short pages let a filter on a sorted column skip most of a file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.page.row.count.limit": "1000"}
 
 
 class _RunTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout = Layout()) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.layout = layout
         self._complete: dict[int, str] = {}
 
     def has_run(self, run: int) -> bool:
@@ -62,7 +56,7 @@ class _RunTable:
 
     def read_run(self, run: int) -> DataFrame:
         """The rows that one run wrote."""
-        return self._scan(self._folders([run]).values()).drop("run")
+        return self._scan(self._folders([run]).values()).drop("run", *self.layout.columns)
 
     def _begun(self) -> list[int]:
         return sorted(int(match[1]) for match in map(_RUN.fullmatch, glob(self.spark, self.path, "run=*")) if match)
@@ -75,23 +69,25 @@ class _RunTable:
                 self._complete[run] = marker.removesuffix("/_SUCCESS")
         return {run: self._complete[run] for run in runs if run in self._complete}
 
-    def _write(self, rows: DataFrame, run: int | None) -> int:
+    def _write(self, rows: DataFrame, run: int | None, n_rows: int = 0) -> int:
         run = self.next_run() if run is None else run
         if not self.has_run(run):
-            self._write_attempt(rows.to(StructType.fromDDL(self.schema)), f"run={run}")
+            self._write_attempt(rows.to(_row_type(self.schema)), f"run={run}", n_rows)
         return run
 
-    def _write_attempt(self, rows: DataFrame, place: str) -> str:
+    def _write_attempt(self, rows: DataFrame, place: str, n_rows: int) -> str:
         folder = f"{self.path}/{place}/attempt={uuid.uuid4()}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer = self.layout.arrange(rows, n_rows).write.options(**_WRITE_OPTIONS)
+        writer.partitionBy(*self.layout.partitions).parquet(folder)
         return folder
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str], below: str = "") -> DataFrame:
+        schema = ", ".join([self.schema, "run bigint", *(f"{name} int" for name in self.layout.columns)])
         paths = [escape_glob(folder) for folder in folders]
         if not paths:
-            return empty_table(self.spark, f"{self.schema}, run bigint")
-        reader = self.spark.read.schema(f"{self.schema}, run bigint, attempt string")
-        return reader.option("basePath", self.path).parquet(*paths).drop("attempt")
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(f"{schema}, attempt string").option("basePath", self.path + below)
+        return reader.parquet(*paths).drop("attempt", "level", "up_to")
 
 
 class Snapshot(_RunTable):
@@ -123,22 +119,25 @@ class _Accumulating(_RunTable):
     one covers may be expired.
     """
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """The rows of all runs, or of those before a given one, each with the ``run`` that wrote it."""
+    def history(self, before: int | None = None, only: Selection = everything) -> DataFrame:
+        """A selection of the rows of all runs, or of those before a given one, each with the ``run`` that wrote it."""
         parts = [part for part in self._parts() if before is None or part.level or part.last < before]
-        rows = self._scan_parts(parts)
+        rows = only(self._scan_parts(parts)).drop(*self.layout.columns)
         return rows if before is None else rows.where(f"run < {before}")
 
-    def _add(self, rows: DataFrame, run: int | None) -> int:
-        parts = self._parts()
+    def _add(self, rows: DataFrame, run: int | None, n_rows: int) -> int:
+        parts = [] if run is not None and self.has_run(run) else self._parts()
         while len(same := [part for part in parts if part.level == parts[-1].level]) >= PARTS_PER_MERGE:
-            level, last = same[-1].level + 1, same[-1].last
-            folder = self._write_attempt(self._scan_parts(same), f"_merged/level={level}/last={last}")
+            level, last, piled = same[-1].level + 1, same[-1].last, self._scan_parts(same).drop(*self.layout.columns)
+            folder = self._write_attempt(self._compacted(piled), f"_merged/level={level}/up_to={last}", piled.count())
             parts[-len(same) :] = [_Part(level, last, folder)]
-        return self._write(rows, run)
+        return self._write(rows, run, n_rows)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _parts(self) -> list[_Part]:
-        markers = glob(self.spark, self.path, "_merged/level=*/last=*/attempt=*/_SUCCESS")
+        markers = glob(self.spark, self.path, "_merged/level=*/up_to=*/attempt=*/_SUCCESS")
         merged = [_Part(int(each["level"]), int(each["last"]), each["folder"]) for each in map(_MERGED.match, markers)]
         parts: list[_Part] = []
         for part in sorted(merged, key=lambda part: (-part.level, part.last)):
@@ -149,76 +148,87 @@ class _Accumulating(_RunTable):
 
     def _scan_parts(self, parts: Sequence[_Part]) -> DataFrame:
         rows = self._scan(part.folder for part in parts if not part.level)
-        merged = [escape_glob(part.folder) for part in parts if part.level]
-        return rows.union(self.spark.read.schema(rows.schema).parquet(*merged)) if merged else rows
+        merged = [part.folder for part in parts if part.level]
+        return rows.unionByName(self._scan(merged, "/_merged")) if merged else rows
 
 
 class Ledger(_Accumulating):
     """An insert-only table: its content is the rows of all runs."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), layout: Layout = Layout()
+    ) -> None:
+        super().__init__(spark, path, schema, layout)
         self.keys = list(keys)
 
-    def append(self, rows: DataFrame, run: int | None = None) -> int:
+    def append(self, rows: DataFrame, run: int | None = None, n_rows: int = 0) -> int:
         """Add ``rows``, less those whose ``keys`` the table holds, and return the number of their run."""
-        return self._add(self.unseen(rows, self.keys, run) if self.keys else rows, run)
+        return self._add(self.unseen(rows, self.keys, run) if self.keys else rows, run, n_rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those from before a given run, each with the ``run`` that wrote it."""
         return self.history(before)
 
     def around(self, rows: DataFrame, column: str, before: int | None = None) -> DataFrame:
-        """The part of the table within the range that ``rows`` have in a column.
-
-        For a column that grows with time, such as a seq, the files' statistics spare reading the rest.
-        """
-        if self.last_run(before) is None:
-            return self._scan([])
-        lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-        return self.read(before).where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+        """The part of the table that may hold the values of ``rows`` in a column that grows with time."""
+        return self.history(before, Ranges(column).near(rows))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """The ``rows`` whose keys the table does not hold. Only the range of the last key is searched."""
+        """The ``rows`` whose keys the table does not hold. It is searched only :meth:`around` the last key."""
         return rows.join(self.around(rows, keys[-1], before).select(*keys), list(keys), "left_anti")
 
 
 class Revisable(_Accumulating):
     """A set of rows that runs add to and withdraw from, so that a revision costs only what it changes.
 
-    The files hold each added row with ``change`` 1, and each withdrawn one again with -1.
+    The files hold each added row with ``change`` 1, and each withdrawn one again with -1. A merge leaves out the rows
+    that cancel, unless the table ``keeps_history`` for a reader that follows its changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, f"{schema}, change bigint")
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, layout: Layout = Layout(), keeps_history: bool = False
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, change bigint", layout)
         self._row_schema = schema
+        self._keeps_history = keeps_history
 
     def read(self, only: Selection = everything, before: int | None = None) -> DataFrame:
-        """A selection of the rows that stand now, or that stood when a given run began."""
-        rows = only(self.history(before)).drop("run")
+        """A selection of the rows that stand now, or that stood when the latest run began.
+
+        The selection may drop columns that tell no two standing rows apart. They are then null, and not shuffled.
+        """
+        rows = self.history(before, only).drop("run")
         if sum(before is None or run < before for run in self._begun()) > 1 or glob(self.spark, self.path, "_merged"):
             rows = _net(rows)
-        return rows.where("change > 0").to(StructType.fromDDL(self._row_schema))
+        return rows.where("change > 0").to(_row_type(self._row_schema))
 
-    def revise(self, old: DataFrame, new: DataFrame, run: int | None = None) -> int:
+    def revise(self, old: DataFrame, new: DataFrame, run: int | None = None, n_rows: int = 0) -> int:
         """Put the distinct rows ``new`` in place of ``old``, which stand, and return the run that does so.
 
         Rows that are in both are not written.
         """
-        row_type = StructType.fromDDL(self._row_schema)
+        row_type = _row_type(self._row_schema)
         changes = new.to(row_type).withColumn("change", F.lit(1))
         if self.last_run(run) is not None:
             changes = _net(changes.union(old.to(row_type).withColumn("change", F.lit(-1))))
-        return self._add(changes, run)
+        return self._add(changes, run, n_rows)
 
-    def replace(self, only: Selection, new: DataFrame, run: int | None = None) -> int:
+    def replace(self, only: Selection, new: DataFrame, run: int | None = None, n_rows: int = 0) -> int:
         """:meth:`revise` a selection of the table."""
-        return self.revise(self.read(only, run), new, run)
+        return self.revise(self.read(only, run), new, run, n_rows)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows if self._keeps_history else _net(rows, F.max("run").alias("run"))
+
+
+def _net(changes: DataFrame, *others: Column) -> DataFrame:
+    values = [name for name in changes.columns if name not in ("change", "run")]
+    return changes.groupBy(*values).agg(F.sum("change").alias("change"), *others).where("change != 0")
 
 
-def _net(changes: DataFrame) -> DataFrame:
-    values = [name for name in changes.columns if name != "change"]
-    return changes.groupBy(*values).agg(F.sum("change").alias("change")).where("change != 0")
+@cache
+def _row_type(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

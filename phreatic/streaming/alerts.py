@@ -16,9 +16,11 @@ from phreatic.operators.skew import lookup
 from phreatic.session import configure
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sources.tables import measurements
+from phreatic.storage.layouts import HashBuckets, Ranges
 from phreatic.storage.scratch import stage
-from phreatic.storage.tables import Ledger, Snapshot, among
-from phreatic.streaming.job import StreamJob, Watchlist, for_each_run, settled_time
+from phreatic.storage.tables import Ledger, Snapshot
+from phreatic.streaming.clocks import FeedClocks, common_clock
+from phreatic.streaming.job import StreamJob, Watchlist, for_each_run
 
 # Tukey's outer fences, in interquartile ranges, and by how much a value must pass them.
 _FENCE_REACH = 3
@@ -32,28 +34,31 @@ def missing_photos(
 
     Photos are reduced to the first and last time per id and period of that length. If any photo of a period is
     near enough to a reading then so is one of those two, so a reading meets at most three rows however often
-    its photo is resent.
+    its photo is resent. An alert falls due by its own feed's clock.
     """
     spark, reach, ids = messages.sparkSession, interval(patience), ["feed", "reading_id"]
     place = ("feed", "envelope_seq", "category", "reading_pos", "reading_id")
+    clocks, by_id = FeedClocks(spark, f"{folder}/photo_timers", settings, patience), HashBuckets(*ids)
     watched = Watchlist(
         spark,
         f"{folder}/missing_photos",
         "feed string, envelope_seq bigint, category string, reading_pos int, reading_id string",
+        by_id,
     )
     photo_times = Ledger(
         spark,
         f"{folder}/photo_times",
         "feed string, reading_id string, period bigint, first_ts timestamp_ntz, last_ts timestamp_ntz",
+        layout=by_id,
     )
 
     def per_period(times: DataFrame) -> DataFrame:
         return times.groupBy(*ids, "period").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
 
     def process(batch: DataFrame, run: int) -> None:
-        now = settled_time(batch, settings)
+        clock = clocks.advance(batch, run)
         routed = route_messages(batch, settings.topic_base).where("kind IN ('readings', 'photo')")
-        if routed.isEmpty() and not watched.has_due(now, run):
+        if routed.isEmpty() and not watched.has_due(clock, run):
             return
         parsed = stage(parse_payloads(routed, "readings", "photo_id", "size_bytes"), "parsed")
         photos = parsed.where("size_bytes IS NOT NULL").withColumn("period", time_cell(F.col("ts"), patience))
@@ -62,17 +67,17 @@ def missing_photos(
 
         announced = explode_readings(parsed).where("has_foto")
         new = announced.select(*place, (F.col("ts") + reach).alias("deadline"), F.lit(False).alias("is_raised"))
-        reviewed = watched.to_review(among(new.select(*ids).union(photos.select(*ids))), now, run)
+        reviewed = watched.to_review(new.select(*ids).union(photos.select(*ids)), clock, run)
         cases = reviewed.unionByName(new).groupBy(*place, "deadline").agg(F.max("is_raised").alias("is_raised"))
         cases = stage(cases.withColumn("period", time_cell(F.col("deadline") - reach, patience)), "cases")
         nearby = (
-            per_period(among(cases.select(*ids))(photo_times.read()))
+            per_period(photo_times.history(only=by_id.among(cases.select(*ids))))
             .withColumn("period", F.explode(F.expr("sequence(period - 1, period + 1)")))
             .groupBy(*ids, "period")
             .agg(F.collect_list(F.struct("first_ts", (F.col("last_ts") + reach + reach).alias("until"))).alias("spans"))
         )
         is_met = F.exists("spans", lambda span: F.col("deadline").between(span["first_ts"], span["until"]))
-        watched.update(reviewed, lookup(cases, nearby, [*ids, "period"]).where(~is_met.eqNullSafe(True)), now, run)
+        watched.update(reviewed, lookup(cases, nearby, [*ids, "period"]).where(~is_met.eqNullSafe(True)), clock, run)
 
     def alerts() -> DataFrame:
         return watched.alerts().withColumnRenamed("deadline", "alert_at")
@@ -93,19 +98,21 @@ def overdue_deliveries(
     either stream, a row without an ``envelope_seq`` is a heartbeat.
     """
     spark, reach = configure(outbox.sparkSession), interval(patience)
-    watched = Watchlist(spark, f"{folder}/overdue_deliveries", "envelope_seq bigint, feed string, n_failures bigint")
+    case = "envelope_seq bigint, feed string, n_failures bigint"
+    watched = Watchlist(spark, f"{folder}/overdue_deliveries", case, Ranges("envelope_seq"))
     calls = Ledger(spark, f"{folder}/calls", "attempt_id bigint, envelope_seq bigint, at timestamp_ntz, ok boolean")
 
     def process(batch: DataFrame, run: int) -> None:
         newest = F.expr("max(at) FILTER (WHERE attempt_id IS NOT NULL OR envelope_seq IS NULL)")
         now, n_events = batch.agg(newest - interval(settings.lateness), F.count("envelope_seq")).first()
-        if not n_events and not watched.has_due(now, run):
+        clock = common_clock(now)
+        if not n_events and not watched.has_due(clock, run):
             return
         events = stage(batch.where("envelope_seq IS NOT NULL"), "events")
         calls.append(events.where("attempt_id IS NOT NULL"), run)
 
         new = events.where("attempt_id IS NULL").select("envelope_seq", "feed", (F.col("at") + reach).alias("deadline"))
-        reviewed = watched.to_review(among(events.select("envelope_seq")), now, run)
+        reviewed = watched.to_review(events.select("envelope_seq"), clock, run)
         cases = reviewed.unionByName(new, allowMissingColumns=True).groupBy("envelope_seq", "feed")
         cases = stage(cases.agg(F.min("deadline").alias("deadline"), F.count_if("is_raised").alias("raised")), "cases")
         in_time = (
@@ -115,7 +122,7 @@ def overdue_deliveries(
             .agg(F.bool_or("ok").alias("ok"), F.count_distinct("attempt_id").alias("n_failures"))
         )
         unmet = cases.join(in_time, "envelope_seq", "left").where("ok IS NOT TRUE").fillna(0, "n_failures")
-        watched.update(reviewed, unmet.withColumn("is_raised", F.col("raised") > 0), now, run)
+        watched.update(reviewed, unmet.withColumn("is_raised", F.col("raised") > 0), clock, run)
 
     def alerts() -> DataFrame:
         return watched.alerts().select("envelope_seq", "feed", "deadline", "n_failures")

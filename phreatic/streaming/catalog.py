@@ -1,31 +1,89 @@
-"""Keeping the catalog current as inspections arrive."""
+"""Keeping the catalog current as inspections arrive and the register changes.
+
+The latest reading is kept for every code, registered or not, so an instrument that joins the catalog later brings its
+earlier readings along. It is a maximum, so neither the order of arrival nor repeats matter, and no inspection is ever
+too late. The catalog is refreshed at every start and after every batch.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from phreatic.operators.catalog import clean_register, filter_active, merge_latest, with_topic
+from phreatic.operators.catalog import (
+    CODE,
+    clean_register,
+    filter_active,
+    group_by_type,
+    latest_per_code,
+    ungroup_records,
+    with_topic,
+)
 from phreatic.settings import DEFAULTS, Settings
+from phreatic.sinks.topics import RetainedTopics
 from phreatic.sources.tables import measurements
-from phreatic.storage.tables import Snapshot
+from phreatic.storage.layouts import HashBuckets
+from phreatic.storage.scratch import scratch_scope, stage
+from phreatic.storage.tables import Revisable, Snapshot
 from phreatic.streaming.job import StreamJob, for_each_run
 
+# The register as a table, or a function that reads it as it is now.
+Register = DataFrame | Callable[[], DataFrame]
+
+_LATEST_SCHEMA = "cd_piezometro bigint, dt_inspecao date, qt_leitura double"
 _CATALOG_SCHEMA = "cd_piezometro bigint, topic string, dt_inspecao date, qt_leitura double"
 
 
 def live_catalog(
-    inspections: DataFrame, instruments: DataFrame, folder: str, settings: Settings = DEFAULTS
+    inspections: DataFrame, instruments: Register, folder: str, settings: Settings = DEFAULTS
 ) -> StreamJob:
-    """Upsert the stored catalog after each batch of inspections.
+    """Keep a table of the catalog's instruments with their topics and latest readings."""
+    catalog = Snapshot(inspections.sparkSession, f"{folder}/live_catalog", _CATALOG_SCHEMA)
+    return _following(inspections, instruments, folder, "live_catalog", settings, catalog.replace, catalog.read)
+
 
-    The instruments are those of the static register at the first start. The latest reading is a maximum,
-    so neither the order of arrival nor repeats matter, and no inspection is ever too late.
+def published_catalog(
+    inspections: DataFrame, instruments: Register, folder: str, settings: Settings = DEFAULTS
+) -> StreamJob:
+    """Keep the retained topics right: new instruments appear, retired ones leave and retyped ones move.
+
+    A topic is replaced whole, and only if its array differs, so devices download nothing twice. The topic of a type
+    that has vanished stays as it is, like on a broker. The result is the records that the topics hold.
     """
-    catalog = Snapshot(instruments.sparkSession, f"{folder}/live_catalog", _CATALOG_SCHEMA)
-    register = clean_register(filter_active(instruments, settings.active_status, settings.company))
-    catalog.replace(with_topic(register, settings.topic_base), run=0)
+    topics = RetainedTopics(inspections.sparkSession, f"{folder}/topics")
+
+    def publish(catalog: DataFrame) -> None:
+        topics.publish_changes(group_by_type(stage(catalog, "catalog")))
+
+    def records() -> DataFrame:
+        return ungroup_records(topics.read())
+
+    return _following(inspections, instruments, folder, "published_catalog", settings, publish, records)
+
+
+def _following(
+    inspections: DataFrame,
+    instruments: Register,
+    folder: str,
+    name: str,
+    settings: Settings,
+    write: Callable[[DataFrame], object],
+    result: Callable[[], DataFrame],
+) -> StreamJob:
+    spark = inspections.sparkSession
+    latest = Revisable(spark, f"{folder}/{name}_readings", _LATEST_SCHEMA, HashBuckets(CODE))
+
+    def refresh() -> None:
+        register = instruments() if callable(instruments) else instruments
+        listed = clean_register(filter_active(register, settings.active_status, settings.company))
+        with scratch_scope(spark):
+            write(with_topic(listed, settings.topic_base).join(latest.read(), CODE, "left"))
 
     def process(batch: DataFrame, run: int) -> None:
-        catalog.replace(merge_latest(catalog.read(before=run), batch, "left"), run)
+        offers = stage(latest_per_code(batch), "offers")
+        held = latest.read(latest.layout.among(offers.select(CODE)), run)
+        latest.revise(held, latest_per_code(held.unionByName(offers)), run, offers.count())
+        refresh()
 
-    return for_each_run(measurements(inspections).drop("loaded_at"), folder, "live_catalog", process, catalog.read)
+    return for_each_run(measurements(inspections).drop("loaded_at"), folder, name, process, result, refresh)

@@ -8,19 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from phreatic.functions.clock import duration_text, from_instant, interval, moment
-from phreatic.functions.topics import kind_of
-from phreatic.settings import Settings
+from phreatic.functions.clock import duration_text
+from phreatic.storage.layouts import Layout
 from phreatic.storage.scratch import scratch_scope
-from phreatic.storage.tables import Revisable, Selection
-
-HEARTBEAT_TOPIC = "$heartbeat"
+from phreatic.storage.tables import Revisable
+from phreatic.streaming.clocks import Clock
 
 
 @dataclass(frozen=True)
@@ -29,17 +27,21 @@ class StreamJob:
 
     Attributes:
         result: Reads back what the job has written so far.
+        prepare: What is done at every start, even if no input has landed.
     """
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    prepare: Callable[[], object]
 
     def start(self, every: timedelta = timedelta(0)) -> StreamingQuery:
         """Run in the background until stopped, looking for input at the given interval."""
+        self.prepare()
         return self.writer.trigger(processingTime=duration_text(every)).start()
 
     def catch_up(self) -> None:
         """Process the input that has landed so far, then stop."""
+        self.prepare()
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
 
@@ -49,29 +51,29 @@ class Watchlist(Revisable):
     An alert is written once, and withdrawn only if a late row shows that the thing did happen in time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, f"{schema}, deadline timestamp_ntz, is_raised boolean")
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout) -> None:
+        super().__init__(spark, path, f"{schema}, deadline timestamp_ntz, is_raised boolean", layout)
 
     def alerts(self) -> DataFrame:
         """The cases that are raised."""
         return self.read(lambda rows: rows.where("is_raised")).drop("is_raised")
 
-    def has_due(self, now: datetime | None, run: int) -> bool:
-        """Whether a run at the time ``now`` has any case to raise."""
-        return not self.read(lambda rows: rows.where(self._falls_due(now)), run).isEmpty()
+    def has_due(self, clock: Clock, run: int) -> bool:
+        """Whether a run has any case to raise."""
+        return not self._due(clock, run).isEmpty()
 
-    def to_review(self, touched: Selection, now: datetime | None, run: int) -> DataFrame:
-        """The cases that a run touches or has to raise."""
-        falls_due = self._falls_due(now)
-        return self.read(lambda rows: rows.where(falls_due).unionByName(touched(rows.where(~falls_due))), run)
+    def to_review(self, keys: DataFrame, clock: Clock, run: int) -> DataFrame:
+        """The cases that have one of ``keys``, or that a run has to raise."""
+        return self.read(self.layout.among(keys), run).unionByName(self._due(clock, run)).distinct()
 
-    def update(self, reviewed: DataFrame, unmet: DataFrame, now: datetime | None, run: int) -> None:
+    def update(self, reviewed: DataFrame, unmet: DataFrame, clock: Clock, run: int) -> None:
         """Put the cases that are still ``unmet`` in place of those ``reviewed``, and raise the overdue ones."""
-        self.revise(reviewed, unmet.withColumn("is_raised", F.col("is_raised") | self._falls_due(now)), run)
+        judged = clock(unmet, "deadline").withColumn("is_raised", F.expr("is_raised OR is_over IS TRUE"))
+        self.revise(reviewed, judged, run)
 
-    @staticmethod
-    def _falls_due(now: datetime | None) -> Column:
-        return F.lit(False) if now is None else ~F.col("is_raised") & (F.col("deadline") < moment(now))
+    def _due(self, clock: Clock, run: int) -> DataFrame:
+        waiting = self.read(lambda rows: rows.where("NOT is_raised"), run)
+        return clock(waiting, "deadline").where("is_over").drop("is_over")
 
 
 def for_each_run(
@@ -80,6 +82,7 @@ def for_each_run(
     name: str,
     process: Callable[[DataFrame, int], object],
     result: Callable[[], DataFrame],
+    prepare: Callable[[], object] = lambda: None,
 ) -> StreamJob:
     """A job that hands each micro-batch to ``process`` with a run number from 1, the same one if it is repeated."""
 
@@ -88,26 +91,4 @@ def for_each_run(
             process(batch, batch_id + 1)
 
     writer = rows.writeStream.option("checkpointLocation", f"{folder}/progress/{name}")
-    return StreamJob(writer.foreachBatch(process_batch), result)
-
-
-def settled_time(messages: DataFrame, settings: Settings) -> datetime | None:
-    """The time before which a batch of messages suggests that little more is to come.
-
-    It trails the batch's newest field message or heartbeat by the lateness. It only decides when a result is
-    first given out, and is not remembered, so a wrongly dated message has no hold on later batches.
-    """
-    topic = F.col("topic")
-    telling = kind_of(topic, settings.topic_base).isin("readings", "photo") | (topic == HEARTBEAT_TOPIC)
-    return messages.where(telling).agg(F.max("ts") - interval(settings.lateness)).first()[0]
-
-
-def with_heartbeats(stream: DataFrame, ts: str = "ts") -> DataFrame:
-    """Add a row per second that has only the current time and the heartbeat topic.
-
-    Time moves only when rows arrive, so a live stream needs these to flush when all feeds are idle. Leave them
-    out while catching up on old rows, or sessions that span two batches are flushed early and then corrected.
-    """
-    ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    beats = ticks.select(from_instant(F.col("timestamp")).alias(ts), F.lit(HEARTBEAT_TOPIC).alias("topic"))
-    return stream.unionByName(beats, allowMissingColumns=True)
+    return StreamJob(writer.foreachBatch(process_batch), result, prepare)

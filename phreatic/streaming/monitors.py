@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from phreatic.functions.text import utf8_length
 from phreatic.operators.messages import parse_payloads, route_messages
 from phreatic.operators.sessions import merge_spans
 from phreatic.settings import DEFAULTS, Settings
-from phreatic.sinks.sessions import SessionTable, flush_before
-from phreatic.storage.tables import Ledger, Revisable, Snapshot, among
-from phreatic.streaming.job import StreamJob, for_each_run, settled_time
+from phreatic.sinks.sessions import SessionTable
+from phreatic.storage.layouts import among
+from phreatic.storage.tables import Ledger, Revisable, Snapshot
+from phreatic.streaming.clocks import FeedClocks
+from phreatic.streaming.job import StreamJob, for_each_run
 
 _HEADER_SCHEMA = "seq bigint, feed string, ts timestamp_ntz, kind string, verdict string"
 
@@ -22,14 +25,16 @@ _HEADER_SCHEMA = "seq bigint, feed string, ts timestamp_ntz, kind string, verdic
 def session_log(messages: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Write each session once it has ended, with its counts and the envelope that wins it.
 
-    ``envelope_seq`` is null if the session has no envelope or its last one is falsy. A session is written again
-    only if a late message changes it.
+    ``envelope_seq`` is null if the session has no envelope or its last one is falsy. A session ends by its own
+    feed's clock, and is written again only if a late message changes it.
     """
     seen = Ledger(messages.sparkSession, f"{folder}/sessioned_messages", f"{_HEADER_SCHEMA}, defect string")
     sessions = SessionTable(messages.sparkSession, f"{folder}/sessions", settings.gap)
+    clocks = FeedClocks(messages.sparkSession, f"{folder}/session_timers", settings, settings.gap)
+    settings.bind(messages.sparkSession, sessions.path, "gap", "topic_base")
 
     def process(batch: DataFrame, run: int) -> None:
-        rule = flush_before(settled_time(batch, settings))
+        rule = partial(clocks.advance(batch, run), deadline="flushed_at")
         routed = route_messages(batch, settings.topic_base).where("kind IN ('readings', 'photo')")
         if not routed.isEmpty() or sessions.has_due(rule, run):
             sessions.take_in(_first_sightings(seen, routed, F.col("defect"), run), rule, run)

@@ -6,6 +6,8 @@ Spark's state store, which would put a whole feed in one task and refuse rows be
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,27 +16,38 @@ from phreatic.operators.delivery import is_success
 from phreatic.operators.messages import accepted, parse_payloads, route_messages
 from phreatic.operators.skew import lookup
 from phreatic.reconciler import Reconciler
-from phreatic.sinks.sessions import flush_before
+from phreatic.sinks.courier import Courier
 from phreatic.sinks.webhook import Webhook
 from phreatic.sources.schemas import SCHEMAS
 from phreatic.storage.tables import Snapshot
-from phreatic.streaming.job import HEARTBEAT_TOPIC, StreamJob, for_each_run, settled_time, with_heartbeats
+from phreatic.streaming.clocks import FeedClocks, with_heartbeats
+from phreatic.streaming.job import StreamJob, for_each_run
 
 
 def reconcile_stream(messages: DataFrame, reconciler: Reconciler, webhook: Webhook | None = None) -> StreamJob:
     """Reconcile by event time, with the same outcome as a batch run, whatever the order of arrival.
 
-    A session is flushed once a field message or heartbeat is newer than its end by more than the gap plus the
-    lateness. What comes later still leads to corrections. Without a ``webhook``, envelopes only go to the outbox.
-    The result is :meth:`Reconciler.envelope_summary`.
+    A session is flushed when its own feed's clock says so, and what comes later still leads to corrections. Each batch
+    ends by sending the ``webhook`` what is due, corrections and withdrawals too if it takes them. A failed call holds
+    back its feed, and the next batch or start resumes there. Without a webhook, envelopes only go to the outbox.
+    The result is :meth:`Reconciler.envelope_summary`; :meth:`Courier.acknowledged` says what the receiver has of it.
     """
+    settings, courier = reconciler.settings, Courier(reconciler.outbox, webhook) if webhook else None
+    clocks = FeedClocks(reconciler.spark, f"{reconciler.folder}/flush_timers", settings, settings.gap)
+
+    def send() -> None:
+        if courier and reconciler.is_complete():
+            courier.dispatch()
+
+    def process(batch: DataFrame, run: int) -> None:
+        reconciler.advance(batch, partial(clocks.advance(batch, run), deadline="flushed_at"))
+        send()
 
-    def process(batch: DataFrame, _run: int) -> None:
-        reconciler.advance(batch, flush_before(settled_time(batch, reconciler.settings)))
-        if webhook:
-            _send(reconciler, webhook)
+    def prepare() -> None:
+        reconciler.store.index_base()
+        send()
 
-    return for_each_run(messages, reconciler.folder, "reconcile", process, reconciler.envelope_summary)
+    return for_each_run(messages, reconciler.folder, "reconcile", process, reconciler.envelope_summary, prepare)
 
 
 def reconcile_on_the_clock(messages: DataFrame, reconciler: Reconciler, webhook: Webhook) -> StreamJob:
@@ -47,7 +60,7 @@ def reconcile_on_the_clock(messages: DataFrame, reconciler: Reconciler, webhook:
     heard = Snapshot(spark, f"{reconciler.folder}/active_feeds", "feed string, heard_at timestamp_ntz")
 
     def process(batch: DataFrame, run: int) -> None:
-        clock, n_arrived = batch.agg(F.max("now"), F.count_if(F.col("topic") != HEARTBEAT_TOPIC)).first()
+        clock, n_arrived = batch.agg(F.max("now"), F.count("seq")).first()
         is_silent = F.col("heard_at") + gap < moment(clock)
         if not n_arrived and heard.read(before=run).where(is_silent).isEmpty():
             return
@@ -71,7 +84,8 @@ def reconcile_on_the_clock(messages: DataFrame, reconciler: Reconciler, webhook:
 
     # A batch's timestamp is saved with its offsets, so a repeated batch sees the same clock.
     stamped = with_heartbeats(messages).withColumn("now", from_instant(F.current_timestamp()))
-    return for_each_run(stamped, reconciler.folder, "reconcile_on_the_clock", process, calls)
+    prepare = reconciler.store.index_base
+    return for_each_run(stamped, reconciler.folder, "reconcile_on_the_clock", process, calls, prepare)
 
 
 def _send(reconciler: Reconciler, webhook: Webhook) -> None:
@@ -91,8 +105,9 @@ def _send(reconciler: Reconciler, webhook: Webhook) -> None:
         F.expr("min_by(envelope_seq, started_at) IS NULL AS resends"),
         F.expr("max(flushed_at) FILTER (WHERE envelope_seq IS NOT NULL) AS newest_at"),
     )
-    new, kept = reconciler.outbox.read(unsent), failed.read()
-    run = webhook.deliver(new.unionByName(kept.join(feeds.where("resends"), "feed", "left_semi")))
+    kept = failed.read()
+    new = reconciler.outbox.read(unsent).select(*kept.columns)
+    run = webhook.deliver(new.unionByName(kept.join(feeds.where("resends"), "feed", "left_semi")), holds_back=False)
 
     answers = webhook.attempts.read_run(run).select("envelope_seq", is_success().alias("ok"))
     failing = new.join(answers.where("NOT ok"), "envelope_seq", "left_semi").unionByName(

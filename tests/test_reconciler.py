@@ -76,6 +76,17 @@ def test_gap_and_base_url_are_settings(spark, tmp_path):
     assert_rows(result.select("origin", "caminho_imagem"), [("fresh", "x/a b.jpg")])
 
 
+def test_a_used_folder_refuses_settings_that_would_change_its_results(spark, tmp_path, settings):
+    data_dir = write_tables(tmp_path / "data", messages=[envelope(1, 0, 7)], stored_photos=[("a", "7.jpg", b"", at(0))])
+    reconcile_batch(spark, data_dir, settings)
+    changes = {"gap": timedelta(seconds=9), "photo_base_url": "x/", "photo_folder": str(tmp_path / "photos")}
+    for name, value in changes.items():
+        with pytest.raises(ValueError, match=f"{name} was"):
+            reconcile_batch(spark, data_dir, replace(settings, **{name: value}))
+    assert not (tmp_path / "photos").exists()
+    assert reconcile_batch(spark, data_dir, replace(settings, lateness=timedelta(0), company=7)).count() == 1
+
+
 def test_a_batch_run_writes_every_table_and_a_rerun_adds_nothing(spark, data_dir, settings):
     for _ in range(2):
         reconcile_batch(spark, data_dir, settings)

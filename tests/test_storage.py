@@ -8,12 +8,14 @@ from pyspark.errors import PySparkException
 
 from phreatic.session import run_together
 from phreatic.storage.folders import shared_folder
+from phreatic.storage.layouts import among
 from phreatic.storage.scratch import scratch_scope, stage
-from phreatic.storage.tables import Ledger, Revisable, Snapshot, among
+from phreatic.storage.tables import Ledger, Revisable, Snapshot
 from tests.support.tables import assert_rows
 
 
-def test_a_numbered_run_is_written_once(spark, tmp_path):
+def test_a_numbered_run_is_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("phreatic.storage.layouts.SMALL_TABLE_BYTES", 0)
     ledger = Ledger(spark, str(tmp_path / "a [b]"), "id bigint")
     assert ledger.read().isEmpty()
     ledger.append(spark.range(2), run=9)

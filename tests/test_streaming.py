@@ -3,22 +3,26 @@
 import hashlib
 import json
 import time
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from phreatic.reconciler import Reconciler
+from phreatic.sinks.courier import Courier
+from phreatic.sinks.topics import RetainedTopics
 from phreatic.sinks.webhook import Webhook, dry_run
 from phreatic.sources.json_lines import stream_lines
 from phreatic.sources.tables import read_table, stream_table
 from phreatic.streaming import alerts, monitors
-from phreatic.streaming.catalog import live_catalog
+from phreatic.streaming.catalog import live_catalog, published_catalog
+from phreatic.streaming.clocks import HEARTBEAT_TOPIC, TICK_TOPIC, FeedClocks, with_ticks
 from phreatic.streaming.ingest import ingest_messages
-from phreatic.streaming.job import HEARTBEAT_TOPIC
 from phreatic.streaming.reconcile import reconcile_on_the_clock, reconcile_stream
 from tests.support import model
 from tests.support.outcomes import assert_outcome
+from tests.support.receiver import Receiver
 from tests.support.tables import (
     assert_rows,
     at,
@@ -62,8 +66,12 @@ def streams(spark, tmp_path):
     return Streams(spark, tmp_path)
 
 
-def heartbeat(seconds):
-    return None, None, at(seconds), HEARTBEAT_TOPIC, None
+def heartbeat(seconds, feed=None):
+    return None, feed, at(seconds), HEARTBEAT_TOPIC, None
+
+
+def tick(seconds):
+    return None, None, at(10**8 + seconds), TICK_TOPIC, None
 
 
 def test_reconciliation_streamed_in_log_order_equals_the_model(spark, streams, odd_dir):
@@ -98,6 +106,76 @@ def test_no_date_of_any_message_makes_another_late_and_an_idle_batch_writes_noth
     assert files_under(streams.output) == written
 
 
+def test_a_receiver_that_applies_every_call_ends_with_one_run_over_everything(spark, streams, odd_dir, tmp_path):
+    def restarted():
+        reconciler = Reconciler(spark, streams.output, stored=read_table(spark, odd_dir, "stored_photos"))
+        return reconcile_stream(streams.open("messages"), reconciler, webhook)
+
+    messages, receiver = read_rows(odd_dir, "messages"), Receiver(tmp_path)
+    webhook = Webhook(spark, streams.output, receiver.sender(), receiver.sender())
+    bodies = model.reconcile(messages, read_rows(odd_dir, "stored_photos")).bodies
+    streams.feed(restarted(), messages=[*messages[:600], heartbeat(10**8)])
+    receiver.refuse(*sorted(bodies)[50::40])
+    streams.feed(restarted(), messages=[*messages[600:], heartbeat(10**8)])
+    assert not Courier(Reconciler(spark, streams.output).outbox, webhook).cursors().isEmpty()
+    receiver.refuse()
+    streams.forget_last_commit()
+    restarted().catch_up()
+
+    assert model.comparable(receiver.envelopes()) == model.comparable(bodies)
+    assert set(receiver.accepted("action")) == {("new",), ("corrected",), ("withdrawn",)}
+    assert len(set(calls := receiver.accepted("seq", "body"))) == len(calls)
+
+
+def test_another_feeds_far_future_message_flushes_nothing_and_raises_no_alert(spark, streams, tmp_path):
+    receiver = Receiver(tmp_path)
+    webhook = Webhook(spark, streams.output, receiver.sender())
+    jobs = (
+        reconcile_stream(streams.open("messages"), Reconciler(spark, streams.output), webhook),
+        monitors.session_log(streams.open("messages"), streams.output),
+        alerts.missing_photos(streams.open("messages"), streams.output),
+    )
+    announced = {"id": 7, "foto": "x"}
+    first = [envelope(1, 0, announced), envelope(2, 0, announced, feed="b"), photo(3, 24 * HOUR, 9, feed="b")]
+    write_tables(streams.landing, messages=first)
+    for job in jobs:
+        assert_rows(streams.feed(job).select("feed"), [("b",)])
+    streams.feed(jobs[0], messages=[photo(4, 1, 7), heartbeat(HOUR, feed="a")])
+    assert receiver.envelopes()[1]["Campo"]["PP"][0]["caminho_imagem"].endswith("/7.jpg")
+
+
+def test_a_feeds_timer_runs_out_only_after_real_silence(spark, streams, settings):
+    clocks = FeedClocks(spark, streams.output, settings, patience=timedelta(seconds=40))
+    cases = frame(spark, "feed string, deadline timestamp_ntz", [(feed, at(40)) for feed in ("a", "b", "earlier")])
+    batches = [
+        ([photo(1, 0, 7, feed="earlier")], []),
+        ([tick(0)], []),
+        ([photo(2, 0, 7), photo(3, 0, 7, feed="b"), tick(50)], []),
+        ([tick(101)], ["earlier"]),
+        ([photo(4, 1, 7)], []),
+        ([tick(150)], ["earlier"]),
+        ([(5, "b", at(0), "ping", None), (6, "b", at(10**9), TICK_TOPIC, None), tick(151)], ["earlier", "b"]),
+        ([tick(251)], ["earlier", "b", "a"]),
+    ]
+    for run, (batch, over) in enumerate(batches, start=1):
+        for _ in ("first try", "after a crash"):
+            clock = clocks.advance(frame(spark, "messages", batch), run)
+            assert_rows(clock(cases, "deadline").where("is_over").select("feed"), zip(over))
+    assert clocks.timers.read().isEmpty()
+
+
+def test_ticks_flush_the_last_session_of_an_idle_feed_whatever_its_date(streams, settings):
+    impatient = replace(settings, lateness=timedelta(0))
+    job = monitors.session_log(with_ticks(streams.open("messages")), streams.output, impatient)
+    write_tables(streams.landing, messages=[envelope(1, 0, 7), envelope(2, 10**10, 7, feed="b")])
+    query, deadline = job.start(timedelta(seconds=1)), time.monotonic() + 120
+    try:
+        while job.result().count() < 2:
+            assert time.monotonic() < deadline and not query.awaitTermination(1)
+    finally:
+        query.stop()
+
+
 def test_the_clock_flushes_silent_feeds_and_failures_are_resent_at_the_next_flush(spark, streams, tmp_path):
     recovered = tmp_path / "recovered"
     webhook = Webhook(spark, streams.output, lambda _: 200 if recovered.exists() else 503)
@@ -217,6 +295,45 @@ def test_the_live_catalog_takes_the_latest_date_whenever_it_arrives(spark, strea
     assert_rows(streams.feed(job, inspections=late).where("topic = 'site/lista/PP'").drop("topic"), expected)
 
 
+def test_an_instrument_that_is_registered_later_joins_the_live_catalog_with_its_readings(spark, streams):
+    def started(*codes):
+        instruments = frame(spark, "instruments", [(code, None, None, b"PP", "A", 18) for code in codes])
+        return live_catalog(streams.open("inspections"), instruments, streams.output)
+
+    streams.feed(started(1), inspections=[(2, date(2025, 1, 1), 9.0, at(0))])
+    assert_rows(streams.feed(started(2)).select("cd_piezometro", "qt_leitura"), [(2, 9.0)])
+
+
+def test_the_topics_follow_the_register_and_only_changed_ones_are_published_again(spark, streams):
+    def read_register():
+        return frame(spark, "instruments", [(code, None, None, *row, 18) for code, row in register.items()])
+
+    def held(**tables):
+        records = streams.feed(job, **tables)
+        return records.selectExpr("substring_index(topic, '/', -1)", "cd_piezometro", "qt_leitura")
+
+    def publications():
+        topics = RetainedTopics(spark, f"{streams.output}/topics").payloads()
+        return dict(topics.select("topic", "published_at").collect())
+
+    register = {1: (b"PP", "A"), 9000: (b"PP", "A"), 3: (b"GONE", "A"), 4: (b"SAME", "A")}
+    job, day = published_catalog(streams.open("inspections"), read_register, streams.output), date(2025, 1, 1)
+    inspections = [(code, day, float(code), at(0)) for code in (1, 3, 5)]
+    expected = [("PP", 1, 1.0), ("PP", 9000, None), ("GONE", 3, 3.0), ("SAME", 4, None)]
+    assert_rows(held(inspections=inspections), expected)
+    before = publications()
+
+    register |= {9000: (b"PP", "I"), 3: (b"PR", "A"), 5: (b"PR", "A")}
+    expected = [("PP", 1, 1.0), ("GONE", 3, 3.0), ("SAME", 4, None), ("PR", 3, 7.0), ("PR", 5, 5.0)]
+    assert_rows(held(inspections=[(3, day, 7.0, at(1)), (5, day, 2.0, at(1))]), expected)
+    assert {topic for topic, _ in before.items() & publications().items()} == {"site/lista/GONE", "site/lista/SAME"}
+
+    written = files_under(streams.output)
+    streams.forget_last_commit()
+    assert_rows(held(), expected)
+    assert files_under(streams.output) == written
+
+
 def test_ingest_keeps_subscribed_messages_once_and_quarantines_bad_lines(spark, tmp_path):
     def line(seq, topic="site/campo/fotos", payload="é\n"):
         return json.dumps({"seq": seq, "feed": "a", "ts": at(0.000001).isoformat(), "topic": topic, "payload": payload})
