@@ -34,6 +34,7 @@ class Settings:
         webhook_url: Where rewritten envelopes are posted. Without one, sending is a dry run.
         corrections_url: Where an acknowledged envelope is posted again if late input changes it, or reported as
             withdrawn. It may be the ``webhook_url``. Without one, the receiver keeps what it first acknowledged.
+        retry_after: How long a running stream waits before it repeats a failed call. Each failure doubles that.
         concurrent_feeds: How many feeds one task sends at a time.
         photo_folder: The web server's folder, laid out as ``<feed>/<file name>``. With one, reconciliation looks
             there for stored files, and puts each consumed photo there before its URL can be sent.
@@ -53,6 +54,7 @@ class Settings:
     photo_base_url: str = "http://photos.example:3001/ver-fotos/"
     webhook_url: str | None = None
     corrections_url: str | None = None
+    retry_after: timedelta = timedelta(seconds=1)
     concurrent_feeds: int = 8
     photo_folder: str | None = None
     source_database: Database | None = None
@@ -61,8 +63,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.gap <= timedelta(0):
             raise ValueError("gap must be positive")
-        if self.lateness < timedelta(0):
-            raise ValueError("lateness must not be negative")
+        if min(self.lateness, self.retry_after) < timedelta(0):
+            raise ValueError("lateness and retry_after must not be negative")
         if not self.subscriptions:
             raise ValueError("at least one subscription is needed")
         if self.concurrent_feeds < 1:
@@ -82,7 +84,7 @@ class Settings:
     def from_toml(cls, path: str | Path) -> Settings:
         """Read settings from a TOML file. Durations are seconds; missing keys keep their defaults."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        for duration in values.keys() & {"gap", "lateness"}:
+        for duration in values.keys() & {"gap", "lateness", "retry_after"}:
             values[duration] = timedelta(seconds=values[duration])
         for database in values.keys() & {"source_database", "audit_database"}:
             values[database] = Database(**values[database])

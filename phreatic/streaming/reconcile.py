@@ -29,23 +29,21 @@ def reconcile_stream(messages: DataFrame, reconciler: Reconciler, webhook: Webho
 
     A session is flushed when its own feed's clock says so, and what comes later still leads to corrections. Each batch
     ends by sending the ``webhook`` what is due, corrections and withdrawals too if it takes them. A failed call holds
-    back its feed, and the next batch or start resumes there. Without a webhook, envelopes only go to the outbox.
+    back its feed, and a later batch or start resumes there. Without a webhook, envelopes only go to the outbox.
     The result is :meth:`Reconciler.envelope_summary`; :meth:`Courier.acknowledged` says what the receiver has of it.
     """
     settings, courier = reconciler.settings, Courier(reconciler.outbox, webhook) if webhook else None
     clocks = FeedClocks(reconciler.spark, f"{reconciler.folder}/flush_timers", settings, settings.gap)
 
-    def send() -> None:
-        if courier and reconciler.is_complete():
-            courier.dispatch()
-
     def process(batch: DataFrame, run: int) -> None:
         reconciler.advance(batch, partial(clocks.advance(batch, run), deadline="flushed_at"))
-        send()
+        if courier:
+            courier.dispatch(settings.retry_after)
 
     def prepare() -> None:
         reconciler.store.index_base()
-        send()
+        if courier and reconciler.is_complete():
+            courier.dispatch()
 
     return for_each_run(messages, reconciler.folder, "reconcile", process, reconciler.envelope_summary, prepare)
 
