@@ -36,6 +36,11 @@ def time_cell(ts: Column, width: timedelta | Column) -> Column:
     return F.call_function("div", ts - beginning_of_time(), interval(width))
 
 
+def day_number(ts: str) -> str:
+    """SQL for the day of a column. Parquet skips pages by such a number, but not by a timestamp without a zone."""
+    return f"unix_date(date({ts}))"
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.call_function("div", end - start, interval(_MICROSECOND))

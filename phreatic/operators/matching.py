@@ -40,8 +40,7 @@ def join_readings_photos(readings: DataFrame, photos: DataFrame, by: Sequence[st
             F.struct("*").alias(name),
         )
 
-    arrived_at = F.when(F.col("photo_source") == "messages", F.col("ts")).otherwise(beginning_of_time())
-    arrivals = events(photos, "photo", arrived_at, "photo_seq")
+    arrivals = events(photos, "photo", arrived_at(), "photo_seq")
     flushes = events(readings, "reading", F.col("flushed_at"), "reading_no")
     timeline = with_preceding(
         arrivals.unionByName(flushes, allowMissingColumns=True),
@@ -63,6 +62,18 @@ def join_readings_photos(readings: DataFrame, photos: DataFrame, by: Sequence[st
     )
 
 
+def arrived_at() -> Column:
+    """Where a message, or a photo that an earlier log left waiting, stands on the timeline."""
+    return F.when(F.col("photo_source") == "messages", F.col("ts")).otherwise(beginning_of_time())
+
+
+def photos_in_play(photos: DataFrame) -> DataFrame:
+    """The photos that matter to their id's timeline ``since`` some moment: all from then on, and the last before."""
+    apart = F.when(arrived_at() >= F.col("since"), F.struct("photo_source", "photo_seq"))
+    last = F.max_by(F.struct("*"), F.struct(arrived_at(), "photo_seq")).alias("last")
+    return photos.groupBy("feed", "photo_id", apart).agg(last).select("last.*")
+
+
 def photo_timeline(parsed: DataFrame, gap: timedelta) -> DataFrame:
     """:func:`join_readings_photos` for a whole parsed log, with no photo waiting at its start."""
     readings = delivered_readings(parsed, debounce_sessions(parsed, gap))

@@ -1,8 +1,8 @@
 """Reconciliation of a log that grows in any order of time. Batch, scheduled and streaming jobs all go through here.
 
 No message is too late. A run first records what it receives. It then recomputes the sessions near those messages,
-and the timeline of each ``(feed, id)`` that these sessions or new photos touch, and writes only the rows that
-differ. So the tables always equal those of a single run over everything received.
+and the timeline of each ``(feed, id)`` that these sessions or new photos touch, from the first touched moment on. It
+writes only the rows that differ. So the tables always equal those of a single run over everything received.
 
 The tables are laid out by the keys through which a run reaches them, so it also reads little more than it touches.
 """
@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.clock import moment
+from phreatic.functions.clock import beginning_of_time, day_number, moment
 from phreatic.functions.photos import file_name_of, is_safe_name
 from phreatic.operators import matching
 from phreatic.operators.messages import PHOTO_KEY, decode_pending, parse_payloads, route_messages
@@ -33,6 +33,7 @@ from phreatic.storage.scratch import output_folder, stage
 from phreatic.storage.tables import empty_table
 
 _ID = ("feed", "reading_id")
+_PHOTO = ("feed", "photo_id", *PHOTO_KEY, "ts", "size_bytes")
 _DELIVERED = (
     *_ID,
     *("envelope_seq", "category", "reading_pos", "reading_no", "ts", "flushed_at"),
@@ -180,11 +181,7 @@ class _Run:
     def complete(self, rule: FlushRule, stale_ids: DataFrame | None = None) -> None:
         """Write every table that lacks the run."""
         tables = self.tables
-        run_together(
-            tables.spark,
-            lambda: tables.sessions.take_in(self.new, rule, self.number, self.n_rows),
-            lambda: tables.photos.append(self._new_photos(), self.number, self.n_rows),
-        )
+        tables.sessions.take_in(self.new, rule, self.number, self.n_rows)
         sessions = tables.sessions.read_run(self.number)
         log = self._new_and(sessions)
         flushes = sessions.where("is_flushed")
@@ -206,10 +203,6 @@ class _Run:
         """A first run touches everything, and is spared the joins that pick what is touched."""
         return everything if self.is_first else layout.among(keys)
 
-    def _new_photos(self) -> DataFrame:
-        usable = self.new.where("photo_seq IS NOT NULL")
-        return usable.select("feed", "photo_id", *PHOTO_KEY, "ts", "size_bytes").distinct()
-
     def _new_and(self, envelopes: DataFrame) -> DataFrame:
         """The new messages, and the earlier ones whose ``envelope_seq`` is in ``envelopes``."""
         seqs = envelopes.selectExpr("envelope_seq AS seq")
@@ -220,33 +213,55 @@ class _Run:
         rejected, table = rejects(log, winners).where("is_flushed IS NOT FALSE"), self.tables.rejects
         table.replace(self._among(table.layout, log.select("seq")), rejected, self.number)
 
+    def _touched_ids(self, log: DataFrame, stale_ids: DataFrame | None) -> DataFrame:
+        """The ids whose timelines may differ, each with the moment ``since`` which they may."""
+        own_ids = F.expr("explode(IF(photo_seq IS NULL, readings.reading_id, array(photo_id))) AS reading_id")
+        touches = log.select("feed", own_ids, matching.arrived_at().alias("since"))
+        if stale_ids is not None:
+            touches = touches.union(stale_ids.withColumn("since", beginning_of_time()))
+        ids = touches.groupBy(*_ID).agg(F.min("since").alias("since")).withColumn("day", F.expr(day_number("since")))
+        return ids if self.is_first else stage(ids, "ids")
+
     def _revise_matches(self, log: DataFrame, flushes: DataFrame, stale_ids: DataFrame | None) -> None:
-        """Recompute the timelines of the touched ids, and with them the readings and the waiting photos."""
+        """Recompute the touched part of the timelines, and with it the readings and the fates of the photos."""
         tables, number = self.tables, self.number
-        ids = log.selectExpr("feed", "explode(IF(photo_seq IS NULL, readings.reading_id, array(photo_id))) reading_id")
-        if not self.is_first:
-            ids = stage((ids if stale_ids is None else ids.union(stale_ids)).distinct(), "ids")
-        photo_ids = self._among(BY_PHOTO, ids.withColumnRenamed("reading_id", "photo_id"))
-
+        ids = self._touched_ids(log, stale_ids)
+        photo_ids = ids.selectExpr("feed", "reading_id AS photo_id", "since")
+        near_readings, near_photos = BY_READING.near(ids), BY_PHOTO.near(photo_ids)
+
+        def since_touched(rows: DataFrame) -> DataFrame:
+            return near_readings(rows).join(ids.drop("day"), list(_ID)).where("flushed_at >= since")
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return among(photo_ids.drop("since"))(near_photos(rows))
+
+        old = tables.readings.read(since_touched, number)
+        known_photos = tables.photos.read(of_touched, number).join(photo_ids, ["feed", "photo_id"])
+        old_photos = matching.photos_in_play(known_photos)
+        # Of the earlier readings, all that matters is whether one consumed the last photo. A blank stands in for it.
+        blanks = old_photos.where("consumed_at < since")
+        blanks = blanks.selectExpr("feed", "photo_id AS reading_id", "consumed_at AS flushed_at", "0 AS reading_no")
         withdrawn, flushed = (side.select("envelope_seq", "flushed_at") for side in _old_and_new(flushes))
-        old = tables.readings.read(self._among(BY_READING, ids), number)
         standing = old.join(withdrawn, "envelope_seq", "left_anti").select(*_DELIVERED)
+        delivered = standing.union(delivered_readings(log, flushed).select(*_DELIVERED))
         timeline = matching.join_readings_photos(
-            standing.union(delivered_readings(log, flushed).select(*_DELIVERED)),
-            tables.photos.history(only=photo_ids).drop("run"),
+            delivered.unionByName(blanks, allowMissingColumns=True),
+            old_photos.select(*_PHOTO).union(self.new.where("photo_seq IS NOT NULL").select(*_PHOTO).distinct()),
         )
         timeline = stage(timeline, "timeline")
 
-        readings = matching.matched_readings(timeline)
+        readings = matching.matched_readings(timeline).where("envelope_seq IS NOT NULL")
         files = tables.files_apart_from_uploads(readings.select(*_ID))
         linked = matching.resolve_image_url(
             matching.join_stored_attachments(readings, files), self.settings.photo_base_url
         )
         new = matching.with_origin(linked).select("*", "photo.photo_source", "photo.photo_seq")
+        photos = matching.photo_fates(timeline).selectExpr("*", "IF(fate = 'consumed', settled_at, NULL) consumed_at")
         run_together(
             tables.spark,
             lambda: tables.readings.revise(old, new, number, self.n_rows),
-            lambda: tables.waiting.replace(photo_ids, matching.unmatched_photos(timeline), number, self.n_rows),
+            lambda: tables.photos.revise(old_photos, photos, number, self.n_rows),
+            lambda: tables.waiting.replace(of_touched, matching.unmatched_photos(timeline), number, self.n_rows),
         )
 
     def _revise_outbox(self, flushes: DataFrame, readings: DataFrame) -> None:
@@ -257,7 +272,8 @@ class _Run:
         touched = self._among(outbox.layout, changed.select("envelope_seq"))
         winners = changed.where("change > 0").drop("change")
         log = self._new_and(winners)
-        near = BY_READING.near(log.selectExpr("feed", "explode(readings.reading_id) AS reading_id"))
+        ids = log.selectExpr("feed", "explode(readings.reading_id) AS reading_id", f"{day_number('ts')} AS day")
+        near = BY_READING.near(ids)
         links = self.tables.readings.read(everything if self.is_first else lambda rows: touched(near(rows)))
         links = links.withColumn("has_file", F.expr("in_store OR has_upload"))
         outbox.replace(touched, matching.renest_envelopes(delivered_envelopes(log, winners), links), self.number)

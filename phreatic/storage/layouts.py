@@ -84,7 +84,8 @@ class HashBuckets(Layout):
 
     Args:
         key: SQL expressions.
-        then_by: Further integer columns to store and sort by, each with its SQL expression.
+        then_by: Further integer columns to store and sort by, each with its SQL expression. Keys that have such a
+            column ask only for the rows from its value on.
     """
 
     partitions = ("bucket",)
@@ -92,22 +93,25 @@ class HashBuckets(Layout):
     def __init__(self, *key: str, **then_by: str) -> None:
         self.columns = ("bucket", "slot", *then_by)
         self._slot = f"int(pmod(xxhash64({', '.join(key)}), {2**_SLOT_BITS})) + {2**_SLOT_BITS}"
-        self._then_by = [f"{expression} AS {name}" for name, expression in then_by.items()]
+        self._then_by = then_by
 
     def arrange(self, rows: DataFrame, n_rows: int) -> DataFrame:
         n_bits = 0 if n_rows < SMALL_WRITE_ROWS else min(n_rows.bit_length() // 3, _MOST_BUCKET_BITS)
         bucket = f"shiftright({self._slot}, {_SLOT_BITS - n_bits}) AS bucket"
-        rows = rows.selectExpr("*", bucket, f"{self._slot} AS slot", *self._then_by)
+        rows = rows.selectExpr("*", bucket, f"{self._slot} AS slot")
+        rows = rows.withColumns({name: F.expr(expression) for name, expression in self._then_by.items()})
         return (rows.hint("rebalance", "bucket") if n_bits else rows).sortWithinPartitions(*self.columns)
 
     def may_hold(self, keys: DataFrame) -> Column:
-        slots = [slot for (slot,) in keys.selectExpr(self._slot).distinct().take(_MOST_SLOTS + 1)]
+        bounded = [name for name in self._then_by if name in keys.columns]
+        per_slot = keys.groupBy(F.expr(f"{self._slot} AS slot"))
+        slots = per_slot.agg(F.count("*"), *(F.min(name).alias(name) for name in bounded)).take(_MOST_SLOTS + 1)
         if not 0 < len(slots) <= _MOST_SLOTS:
             return F.lit(bool(slots))
-        buckets = {slot >> (_SLOT_BITS - n_bits) for slot in slots for n_bits in range(_MOST_BUCKET_BITS + 1)}
+        buckets = {row.slot >> (_SLOT_BITS - n_bits) for row in slots for n_bits in range(_MOST_BUCKET_BITS + 1)}
         # Of a long IN list, Parquet would hold only the least and the greatest value against its pages.
-        in_slots = " OR ".join(f"slot = {slot}" for slot in slots)
-        return F.expr(f"bucket IN ({', '.join(map(str, buckets))}) AND ({in_slots})")
+        each = (" AND ".join([f"slot = {row.slot}", *(f"{name} >= {row[name]}" for name in bounded)]) for row in slots)
+        return F.expr(f"bucket IN ({', '.join(map(str, buckets))}) AND ({' OR '.join(each)})")
 
 
 class Ranges(Layout):

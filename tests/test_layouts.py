@@ -74,9 +74,12 @@ def test_pruned_runs_on_a_log_in_any_order_equal_the_model(spark, odd_dir, setti
 
 
 def test_ten_messages_read_a_small_share_of_millions_of_rows_of_state(spark, settings, always_pruned):
-    """A million photos wait, 300,000 are stored, and 100,000 sessions have each delivered a reading with its photo."""
+    """A million photos wait, 300,000 are stored, and 100,000 sessions have each delivered two readings.
+
+    One has its own photo. The other has no id, so in the feed with a third of the sessions its timeline is long.
+    """
     feed = "IF(id div 2 % 3 = 0, 'a', string(id div 2 % 1000)) AS feed"
-    payload = """IF(id % 2 = 0, '{"fotoBase64":""}', '{"Campo":{"PP":[{"id":"old ' || id div 2 || '"}]}}') AS payload"""
+    payload = """IF(id % 2 = 0, '{"fotoBase64":""}', '{"Campo":{"P":[{},{"id":"old ' || id div 2 || '"}]}}') payload"""
     topic = "IF(id % 2 = 0, 'fotos/old ' || id div 2, 'leituras') AS topic"
     log = spark.range(200_000).selectExpr("id AS seq", feed, topic, payload)
     log = log.withColumn("ts", moment(at(-(10**7))) + F.expr("make_dt_interval(0, 0, int(seq div 2))"))
@@ -94,10 +97,10 @@ def test_ten_messages_read_a_small_share_of_millions_of_rows_of_state(spark, set
     # A pass also reads the answers to the calls of the one before.
     take_in(log)
     take_in(frame(spark, "messages", [envelope(10**6, -9, "first")]))
-    batch = [envelope(10**7, 0, 6, "old 3", "file 0", "new"), *(photo(10**7 + n, 1, f"new {n}") for n in range(1, 10))]
+    batch = [envelope(10**7, 0, 6, "old 3", "file 0", {}), *(photo(10**7 + n, 1, f"new {n}") for n in range(1, 10))]
     n_read = rows_read_by(spark, lambda: take_in(frame(spark, "messages", batch)))
     origins = reconciler.readings.read().where("envelope_seq = 10000000").select("reading_id", "origin")
-    assert_rows(origins, [("6", "fresh"), ("old 3", "stored"), ("file 0", "stored"), ("new", "none")])
+    assert_rows(origins, [("6", "fresh"), ("old 3", "stored"), ("file 0", "stored"), ("undefined", "none")])
     n_held = sum(pq.read_metadata(file).num_rows for file in files_under(settings.output_dir))
     assert n_held > 4_000_000 and n_read < 0.02 * n_held
 
