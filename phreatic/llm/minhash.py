@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from phreatic.llm.columns import text_bytes
+from phreatic.llm.columns import document_key, free_name, text_bytes
 from phreatic.llm.signatures import MinHashScheme, ShingleSets, SignatureIndex
 from phreatic.llm.words import as_lists
 from phreatic.operators.components import connected_roots
@@ -45,6 +45,20 @@ def similarity_classes(docs: DataFrame, scheme: MinHashScheme = MinHashScheme())
     repeated id are judged each by its own text, and a class of only null ids has a null ``component_id``. A text of
     any length is read whole, other columns are ignored, and an empty table gives no rows.
     """
+    return _classify(docs, scheme).drop(*_ROW_KEY)
+
+
+def drop_similar(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that bear the id of their :func:`similarity_classes`.
+
+    If that row is repeated, so is the result. Only the keys of the rows that go are joined to the texts.
+    """
+    key, classes = free_name(docs, "key"), _classify(docs, scheme)
+    later = classes.where("NOT doc_id <=> component_id").select(F.struct("doc_id", "text_hash").alias(key))
+    return docs.withColumn(key, document_key()).join(later.distinct(), key, "left_anti").drop(key)
+
+
+def _classify(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
     with releasing_shuffles(configure(docs.sparkSession)):
         rows = _keyed_texts(docs)
         sketch = F.inline(F.array(_sketch(scheme)))
@@ -59,7 +73,7 @@ def similarity_classes(docs: DataFrame, scheme: MinHashScheme = MinHashScheme())
     leaders = rooted.groupBy("root").agg(F.min("first_id").alias("leader"))
     classes = lookup(rooted, leaders, ["root"]).select("digest", "leader")
     return lookup(sketches, classes, ["digest"]).selectExpr(
-        "doc_id", "n_shingles", "IF(n_shingles = 0, doc_id, leader) AS component_id"
+        "doc_id", "n_shingles", "IF(n_shingles = 0, doc_id, leader) AS component_id", *_ROW_KEY
     )
 
 

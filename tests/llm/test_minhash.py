@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from phreatic.llm import minhash
-from phreatic.llm.minhash import similarity_classes
+from phreatic.llm.minhash import drop_similar, similarity_classes
 from phreatic.llm.signatures import MinHashScheme, SignatureIndex
 from tests.llm.corpus import ODD_ROWS, ascii_lower, assert_same_rows, documents, prose, spaced_words
 
@@ -61,6 +61,10 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert {(21, 80, 20), (23, 80, 23), (24, 1, 4), (25, 1, -5), (27, 1, 27), (2, 0, 2)} <= set(expected)
     assert_same_rows(similarity_classes(documents(spark, rows), FOUR_WORDS), expected)
 
+    kept = drop_similar(docs := documents(spark, rows), FOUR_WORDS)
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "text"), [row for row, found in zip(rows, expected) if found[0] == found[2]])
+
 
 @pytest.mark.parametrize("scheme", [MinHashScheme(), MinHashScheme(2, Fraction(9, 10), 200)])
 def test_no_link_is_lost_between_small_blocks_of_texts_near_the_threshold(spark, monkeypatch, scheme):

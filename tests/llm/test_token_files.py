@@ -15,6 +15,7 @@ from phreatic.llm.jobs import END_ID, TOKENIZER, token_export
 from phreatic.llm.resources import tokenizer_file
 from phreatic.llm.token_files import OrcLayout, read_manifest, read_token_files, write_token_files
 from tests.llm.corpus import ODD_ROWS, assert_same_rows, documents, encode_whole, prose
+from tests.support.metrics import rows_read_by
 from tests.support.tables import read_rows
 
 
@@ -61,6 +62,7 @@ def test_files_have_stripes_and_indexes_that_a_lookup_uses(spark, tmp_path, caps
 
     lookup = read_token_files(spark, path).where("doc_id IN (7, 8)")
     assert_same_rows(lookup.select("doc_id", "ids"), [(8, *encode_whole([prose(4, 12)]))])
+    assert rows_read_by(spark, lookup.collect) < 1100, "one group of a thousand rows, and the manifest"
     lookup.explain("formatted")
     assert "In(doc_id, [7,8])" in capsys.readouterr().out
 
