@@ -17,7 +17,7 @@ from phreatic.sinks.photo_store import FILE_KEY
 from phreatic.sources.images import describe_images
 from phreatic.sources.tables import read_table
 from phreatic.storage.scratch import output_folder, stage
-from phreatic.storage.tables import Snapshot
+from phreatic.storage.tables import Ledger, Snapshot
 
 
 def duplicate_photos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +40,20 @@ def similar_photos(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     and the ``distance`` from it in bits, and counts the picture's files, its distinct contents and the
     instruments for which it was audited. A file without a fingerprint is grouped with its exact copies only,
     and listed with the reason in the table ``unrecognized_photos``.
+
+    Fingerprints are kept by digest in the output folder, so a rerun decodes only the contents that are new.
     """
+    folder = output_folder(spark, settings)
     stored = spread(read_table(spark, data_dir, "stored_photos"))
     content = F.col("content")
     stored = stored.withColumns({"sha256": digest_of(content), "obstacle": decoding_obstacle(content)})
     files = stage(stored.drop("content"), "digests")
-    decodable = stored.where("obstacle IS NULL").select("sha256", "content")
-    decoded = describe_images(decodable, files.count(), fingerprints(F.col("image")).alias("fingerprints"))
+    decoded = _fingerprinted(files.where("obstacle IS NULL"), stored.select("sha256", "content"), folder)
 
     likeliest = decoded.selectExpr("sha256", "get(fingerprints, 0) AS fingerprint", "true AS is_decoded")
     files = lookup(files, likeliest, ["sha256"])
     reason = F.expr("coalesce(obstacle, IF(is_decoded, 'featureless', 'undecodable'))")
-    unrecognized = f"{output_folder(spark, settings)}/unrecognized_photos"
-    Snapshot(spark, unrecognized, "feed string, file_name string, reason string").replace(
+    Snapshot(spark, f"{folder}/unrecognized_photos", "feed string, file_name string, reason string").replace(
         files.where("fingerprint IS NULL").withColumn("reason", reason)
     )
 
@@ -69,6 +70,18 @@ def similar_photos(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
+def _fingerprinted(files: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
+    """The ``sha256`` and ``fingerprints`` of each distinct content of ``files`` that can be decoded."""
+    known = Ledger(files.sparkSession, f"{folder}/photo_fingerprints", "sha256 string, fingerprints array<bigint>")
+    digests = files.select("sha256").distinct()
+    new = stage(digests.join(known.read(), "sha256", "left_anti"), "digests")
+    if n_new := new.count():
+        description = fingerprints(F.col("image")).alias("fingerprints")
+        decoded = describe_images(contents.join(new, "sha256", "left_semi"), n_new, description)
+        known.append(new.join(decoded, "sha256", "left"))
+    return known.read().where("fingerprints IS NOT NULL").join(digests, "sha256", "left_semi")
+
+
 def _in_groups(files: DataFrame, audit: DataFrame, group: str) -> DataFrame:
     """The files that are not alone in their group, with the group's figures and its ``original``."""
     by_age = ["modified_at", *FILE_KEY]

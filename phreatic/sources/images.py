@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.session import run_together
 from phreatic.sinks.photo_folder import write_photo_folder
 from phreatic.storage.files import TransientFolder, escape_glob
 from phreatic.storage.scratch import scratch_folder, stage
 from phreatic.storage.tables import empty_table
 
-# Spark lists the files of a read in one place, so no more than about this many are laid out at a time.
+# Spark lists the files of a read in one place, so no more than about this many are laid out for one.
 FILES_PER_WAVE = 200_000
 
+# While one wave is being listed, the executors write or decode another.
+WAVES_AT_ONCE = 3
+
 _IMAGE = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
 
 
@@ -35,12 +39,17 @@ def describe_images(contents: DataFrame, n_contents: int, description: Column) -
     dealt.write.partitionBy("wave").parquet(f"{home}/contents")
     dealt = spark.read.schema(dealt.schema).parquet(escape_glob(f"{home}/contents"))
 
-    described = [describe(empty_table(spark, _IMAGE))]
-    for (wave,) in dealt.select("wave").distinct().collect():
-        folder = TransientFolder(spark, home)
-        files = dealt.where(F.col("wave") == wave).selectExpr("'all' AS feed", "sha256 AS file_name", "content")
-        write_photo_folder(files, folder.uri)
-        images = spark.read.format("image").option("dropInvalid", True).load(escape_glob(f"{folder.path}/all"))
-        described.append(stage(describe(images), "described"))
-        folder.remove()
-    return reduce(DataFrame.union, described)
+    def describe_waves(waves: list[int]) -> DataFrame:
+        described = describe(empty_table(spark, _IMAGE))
+        for wave in waves:
+            folder = TransientFolder(spark, home)
+            files = dealt.where(F.col("wave") == wave).selectExpr("'all' AS feed", "sha256 AS file_name", "content")
+            write_photo_folder(files, folder.uri)
+            images = spark.read.format("image").option("dropInvalid", True).load(escape_glob(f"{folder.path}/all"))
+            described = described.union(stage(describe(images), "described"))
+            folder.remove()
+        return described
+
+    waves = [wave for (wave,) in dealt.select("wave").distinct().collect()]
+    lanes = (partial(describe_waves, waves[lane::WAVES_AT_ONCE]) for lane in range(WAVES_AT_ONCE))
+    return reduce(DataFrame.union, run_together(spark, *lanes))

@@ -93,6 +93,16 @@ def test_a_png_and_a_thumbnail_join_their_original_and_unreadable_files_are_list
     assert_rows(listed.select("file_name", "reason"), [(reason, reason) for reason in unrecognized])
 
 
+def test_waves_decode_every_picture_and_a_rerun_only_the_new_ones(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr("phreatic.sources.images.FILES_PER_WAVE", 2)
+    for age, size in enumerate(((320, 240), (200, 150))):
+        stored = [(str(seed), str(age), encode(picture(seed, *size)), at(age)) for seed in range(8)]
+        found = similar_photos(spark, write_tables(tmp_path / "data", stored_photos=stored, photo_audit=[]), settings)
+    assert_rows(found.select("feed", "original_feed", "n_files"), [(str(seed), str(seed), 2) for seed in range(8)] * 2)
+    decoded = spark.read.parquet(f"{settings.output_dir}/photo_fingerprints")
+    assert_rows(decoded.groupBy("run").count(), [(1, 8), (2, 8)])
+
+
 def test_exact_copies_are_among_the_similar_photos(spark, sample_dir):
     keys = ["feed", "file_name"]
     assert duplicate_photos(spark, sample_dir).join(similar_photos(spark, sample_dir), keys, "left_anti").isEmpty()
