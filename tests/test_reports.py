@@ -3,14 +3,18 @@
 import json
 from datetime import date, datetime, timedelta
 
-from phreatic.plans.catalog.history import catalog_history
+from phreatic.plans.catalog.history import catalog_history, latest_inspection_rows
 from phreatic.plans.catalog.publishing import catalog_diff
+from phreatic.plans.delivery.envelopes import outbox_relink
 from phreatic.plans.delivery.reports import delivery_report, webhook_outages
-from phreatic.plans.inspections.levels import month_start_levels
+from phreatic.plans.inspections.levels import month_start_levels, reading_outliers, stuck_readings
+from phreatic.plans.messages.readings import lost_readings, reading_validation
 from phreatic.plans.messages.traffic import resent_messages
+from phreatic.plans.messages.uploads import last_photo_per_id
+from phreatic.plans.photos.audit import store_audit_check
 from phreatic.plans.reconciliation.jobs import reconcile_single_buffer
-from phreatic.plans.reconciliation.reports import pending_backlog, photo_expiry_sweep
-from tests.support.tables import assert_rows, at, envelope, photo, write_tables
+from phreatic.plans.reconciliation.reports import pending_backlog, photo_expiry_sweep, photo_fates
+from tests.support.tables import URL, assert_rows, at, envelope, photo, raw_envelope, write_tables
 
 DAY = 86400
 MIDNIGHT = DAY // 2
@@ -140,3 +144,104 @@ def test_a_photo_expires_only_after_more_than_its_lifetime(spark, tmp_path):
         photo_expiry_sweep(spark, write_tables(tmp_path, messages=messages), lifetimes_s=(59, 60, 100)),
         [(59, 1, 2, 7), (60, 0, 1, 5), (100, 0, 0, 0)],
     )
+
+
+def test_all_ties_on_the_latest_date_are_listed(spark, tmp_path):
+    instruments = [(code, None, None, None, status, 18) for code, status in ((1, "A "), (1, "A "), (2, "A"), (3, " A"))]
+    tied = [(1, date(2060, 1, 1), value, at(0)) for value in (2.0, 2.0, None)]
+    inspections = [*tied, (1, _day(1), 9.0, at(9)), (2, None, 1.0, at(0)), (3, _day(1), 1.0, at(0))]
+    found = latest_inspection_rows(spark, write_tables(tmp_path, instruments=instruments, inspections=inspections))
+    assert_rows(found, [*tied, (2, None, None, None)])
+
+
+def test_the_last_photo_goes_by_time_and_spellings_of_one_content_count_once(spark, tmp_path):
+    def spelled(seq, seconds, body):
+        return seq, "a", at(seconds), "site/campo/fotos/7", json.dumps({"fotoBase64": body})
+
+    messages = [spelled(9, 0, "/+8="), spelled(1, 5, "_-8"), *[spelled(2, 5, "AQ==")] * 2, spelled(3, 6, "A")]
+    found = last_photo_per_id(spark, write_tables(tmp_path, messages=[*messages, photo(4, 0, "7 ", b"")]))
+    assert_rows(found, [("a", "7", 2, at(5), 1, 3, 2), ("a", "7 ", 4, at(0), 0, 1, 1)])
+
+
+def test_a_photo_waits_until_its_flush_or_its_replacement(spark, tmp_path):
+    messages = [photo(1, 0, 7), photo(2, 10.0009, 7), envelope(3, 20, 7), photo(4, 21.5, 8), photo(5, 30, 7)]
+    assert_rows(
+        photo_fates(spark, write_tables(tmp_path, messages=messages)).drop("feed"),
+        [
+            (1, "7", "replaced", None, at(10.0009), 10_000),
+            (2, "7", "consumed", 3, at(23.5), 13_499),
+            (4, "8", "pending", None, None, None),
+            (5, "7", "pending", None, None, None),
+        ],
+    )
+
+
+def test_a_reading_is_lost_only_if_its_feed_never_delivers_its_id(spark, tmp_path):
+    versions = ({"id": "lost", "CD_PIEZOMETRO": code, "valor": code / 2} for code in (1, 3))
+    messages = [envelope(1, -9, "earlier"), envelope(2, 0, "earlier", "later", "lost"), envelope(3, 1, *versions, {})]
+    messages += [raw_envelope(4, 2, "0"), envelope(5, 9, "later"), envelope(6, 9, "lost", feed="b")]
+    found = lost_readings(spark, write_tables(tmp_path, messages=messages))
+    assert_rows(found, [("a", "lost", 3, 3, 3, 1.5, 4), ("a", "undefined", 1, 3, None, None, 4)])
+
+
+def test_each_problem_of_a_reading_is_named(spark, tmp_path):
+    sound = {"CD_PIEZOMETRO": 1, "valor": 0}
+    faults = {
+        "missing_id": {"id": ""},
+        "unsafe_id": {"id": "a\\b"},
+        "misrouted_id": {"id": "leituras-1"},
+        "repeated_id": {"id": "sound"},
+        "no_value": {"valor": "1.5"},
+        "no_code": {"CD_PIEZOMETRO": 0},
+        "unknown_instrument": {"CD_PIEZOMETRO": 9},
+        "not_in_catalog": {"CD_PIEZOMETRO": 2},
+        "wrong_category": {"CD_PIEZOMETRO": 3},
+    }
+    readings = [sound | {"id": name} | fault for name, fault in ({"sound": {}} | faults).items()]
+    instruments = [(1, None, None, b"PP ", "A", 18), (2, None, None, b"PP", "A", 19), (3, None, None, b"pp", "A", 18)]
+    data_dir = write_tables(tmp_path, messages=[envelope(1, 0, *readings)], instruments=instruments * 2)
+    assert_rows(reading_validation(spark, data_dir).select("reading_pos", "problem"), enumerate(faults, start=1))
+
+
+def _series(code, values):
+    return [(code, _day(day), value, at(0)) for day, value in enumerate(values, start=1)]
+
+
+def test_an_outlier_lies_over_three_and_a_half_robust_deviations_out(spark, tmp_path):
+    # The median is 5.5 and the median distance 2.5, so the limit is 12.97 away.
+    values = [-7.4, *map(float, range(2, 10)), 18.5]
+    inspections = _series(1, values) + _series(2, [*values[:8], 999.0]) + _series(3, [1.0] * 9 + [999.0])
+    found = reading_outliers(spark, write_tables(tmp_path, inspections=inspections))
+    assert_rows(found, [(1, _day(10), 18.5, 5.5, 2.5, 13 / 1.4826 / 2.5)])
+
+
+def test_five_equal_daily_values_are_stuck_also_across_a_day_without_one(spark, tmp_path):
+    values = [1.0, 1.0, None, 1.0, 1.0, 1.0, *[2.0] * 4, *[1.0] * 6]
+    found = stuck_readings(spark, write_tables(tmp_path, inspections=_series(1, values) + _series(1, [0.0, 1.0])))
+    assert_rows(found, [(1, _day(1), _day(6), 5, 1.0, False), (1, _day(11), _day(16), 6, 1.0, True)])
+
+
+def test_each_state_of_a_file_against_its_audit_rows(spark, tmp_path):
+    stored = [("a", name, b"12", at(0)) for name in ("unaudited", "conflicting", "reuploaded", "ok")]
+    audited = [("OK", 1), ("conflicting", 1), ("conflicting", 2), ("reuploaded", 0), ("reuploaded", 1), ("ok", 0)]
+    audit = [(number, "a", code, name, None, at(-(number // 2))) for number, (name, code) in enumerate(audited)]
+    assert_rows(
+        store_audit_check(spark, write_tables(tmp_path, stored_photos=stored, photo_audit=audit)).drop("feed"),
+        [
+            ("unaudited", "unaudited", 0, 0, None, 2),
+            ("OK", "missing_file", 1, 1, 0, None),
+            ("conflicting", "conflicting", 2, 2, 1, 2),
+            ("reuploaded", "reuploaded", 2, 1, 3, 2),
+            ("ok", "ok", 1, 0, 5, 2),
+        ],
+    )
+
+
+def test_each_state_of_a_link_in_the_outbox(spark, tmp_path):
+    with_file = {"added": "", "ok": URL + "ok.jpg", "moved": "http://old.example/ver-fotos/moved.jpg"}
+    without_file = {"none": None, "dead": URL + "dead.jpg", "carried": "C:/carried.jpg"}
+    body = envelope(1, 0, *({"id": name, "caminho_imagem": path} for name, path in (with_file | without_file).items()))
+    stored = [("a", f"{name}.jpg", b"", at(0)) for name in with_file] + [("b", "dead.jpg", b"", at(0))]
+    found = outbox_relink(spark, write_tables(tmp_path, outbox=[(1, "a", at(0), body[4])], stored_photos=stored))
+    assert_rows(found.where("reading_id != link_state"), [])
+    assert_rows(found.select("new_path"), zip([*(f"{URL}{name}.jpg" for name in with_file), *without_file.values()]))
