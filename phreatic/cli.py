@@ -23,7 +23,7 @@ from phreatic.sources.tables import read_table, stream_table
 from phreatic.storage.files import glob
 from phreatic.streaming import alerts, monitors, reconcile
 from phreatic.streaming.catalog import live_catalog, published_catalog
-from phreatic.streaming.clocks import with_heartbeats, with_ticks
+from phreatic.streaming.clocks import HEARTBEAT_TOPIC, with_heartbeats, with_ticks
 from phreatic.streaming.ingest import ingest_messages
 from phreatic.streaming.job import StreamJob
 
@@ -103,7 +103,7 @@ def _stream_job(spark: SparkSession, settings: Settings, args: argparse.Namespac
             return job(stream_lines(spark, args.data), folder, settings)
         case "reconcile_stream" | "reconcile_on_the_clock":
             reconciler = Reconciler.for_site(spark, args.data, settings)
-            messages = subscribed_messages(growing("messages"), settings.subscriptions)
+            messages = subscribed_messages(growing("messages"), (*settings.subscriptions, HEARTBEAT_TOPIC))
             return job(timed(messages), reconciler, Webhook.configured(spark, folder, settings))
         case "live_catalog" | "published_catalog":
             return job(growing("inspections"), lambda: read_table(spark, args.data, "instruments"), folder, settings)

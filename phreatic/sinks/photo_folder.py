@@ -100,8 +100,10 @@ class PhotoFolder:
         outdated = changes.where("NOT sha256 <=> found_sha256")
         restored = outdated.where("photo_seq IS NULL").select(*_NAME, "sha256")
         originals = among(restored)(self.originals(BY_FILE.near(restored))).select(*_NAME, "content")
-        uploads = among(outdated.select(*_NAME))(uploads).select(*_NAME, "content")
-        write_photo_folder(uploads.union(originals), self.path)
+        # These are usually few, so leaving them out shuffles no bytes.
+        right = stage(names.join(outdated, _NAME, "left_anti"), "names")
+        newer = uploads.join(right, _NAME, "left_anti").select(*_NAME, "content")
+        write_photo_folder(newer.union(originals), self.path)
         self._remove_own(outdated.where("sha256 IS NULL AND NOT is_left_over"))
 
     def entries(self, only: Selection = everything) -> DataFrame:

@@ -109,9 +109,9 @@ class HashBuckets(Layout):
         if not 0 < len(slots) <= _MOST_SLOTS:
             return F.lit(bool(slots))
         buckets = {row.slot >> (_SLOT_BITS - n_bits) for row in slots for n_bits in range(_MOST_BUCKET_BITS + 1)}
-        # Of a long IN list, Parquet would hold only the least and the greatest value against its pages.
         each = (" AND ".join([f"slot = {row.slot}", *(f"{name} >= {row[name]}" for name in bounded)]) for row in slots)
-        return F.expr(f"bucket IN ({', '.join(map(str, buckets))}) AND ({' OR '.join(each)})")
+        in_slots = _search_tree(sorted(zip((row.slot for row in slots), each)))
+        return F.expr(f"bucket IN ({', '.join(map(str, buckets))}) AND ({in_slots})")
 
 
 class Ranges(Layout):
@@ -132,3 +132,14 @@ class Ranges(Layout):
         if len(ranges := [row[1:] for row in ranges.take(_MOST_RANGES + 1)]) > _MOST_RANGES:
             ranges = [keys.agg(F.min(number), F.max(number)).first()]
         return reduce(operator.or_, (number.between(F.lit(low), F.lit(high)) for low, high in ranges), F.lit(False))
+
+
+def _search_tree(conditions: list[tuple[int, str]]) -> str:
+    """Any of some conditions, each on one slot, as a binary search.
+
+    Of an IN list, Parquet would hold only the least and the greatest value against its pages.
+    """
+    if len(conditions) == 1:
+        return conditions[0][1]
+    lower, upper = conditions[: len(conditions) // 2], conditions[len(conditions) // 2 :]
+    return f"slot < {upper[0][0]} AND ({_search_tree(lower)}) OR slot >= {upper[0][0]} AND ({_search_tree(upper)})"
