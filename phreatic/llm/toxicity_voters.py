@@ -29,6 +29,12 @@ ABUSE = {
 # Those of the words above that also have a harmless everyday sense.
 AMBIGUOUS = "fool loser losers jerk clown clowns dumb scum trash filth vermin ordure depp"
 
+# Words after which such a word most likely has that sense.
+DETERMINERS = "the my our their its other some"
+
+# So many ambiguous words without a determiner are name-calling in themselves.
+_LEAST_BARE_WORDS = 3
+
 # Polite words in the same languages.
 COURTESY = "please thanks thank kindly regards sincerely grateful merci cordialement danke bitte gracias atentamente"
 
@@ -84,7 +90,8 @@ def normalize(texts: pa.Array) -> pa.Array:
 def count_signals(normalized: pa.Array, words: Words, mined: MinedLexicons) -> dict[str, np.ndarray]:
     """Each of the ``SIGNALS`` per text. Words are ``marked`` if any abusive lexicon has them.
 
-    An ``AMBIGUOUS`` word counts only in a text that attacks or names someone, or has a marked word that is not.
+    An ``AMBIGUOUS`` word counts only in a text that attacks or names someone, has a marked word that is not
+    ambiguous, or heaps up such words without determiners.
     """
 
     def among(terms: pa.Array, lexicon: list[str] | tuple[str, ...]) -> np.ndarray:
@@ -102,6 +109,9 @@ def count_signals(normalized: pa.Array, words: Words, mined: MinedLexicons) -> d
     is_ambiguous = among(words.terms, AMBIGUOUS.split())
     notable = words.only((listed["marked"] | listed["courtesy"])[words.codes])
     has_context = notable.total(listed["marked"] & ~is_ambiguous) + patterns["name_calling"] + patterns["attacks"] > 0
+    is_bare = is_ambiguous[words.codes]
+    is_bare[1:] &= ~among(words.terms, DETERMINERS.split())[words.codes[:-1]] | (words.rows[1:] != words.rows[:-1])
+    has_context |= words.only(is_bare).lengths() >= _LEAST_BARE_WORDS
     notable = notable.only(~is_ambiguous[notable.codes] | has_context[notable.rows])
 
     signals = patterns | {name: notable.total(is_listed) for name, is_listed in listed.items()}
