@@ -233,7 +233,7 @@ def _row_type(schema: str) -> StructType:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) WHERE false")
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) WHERE false")
 
 
 def one_row(spark: SparkSession) -> DataFrame:
