@@ -40,7 +40,7 @@ def service_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
         "envelopes": reconciler.outbox.read(lambda rows: rows.drop("payload")),
         "audit_rows": reconciler.audit.read(),
         "photo_files": reconciler.store.file_names(),
-        "pending_photos": reconciler.waiting.read(),
+        "pending_photos": reconciler.waiting_photos(),
         "rejects": reconciler.rejects.read(lambda rows: rows.drop("payload")),
     }
     counts = (

@@ -261,7 +261,6 @@ class _Run:
             tables.spark,
             lambda: tables.readings.revise(old, new, number, self.n_rows),
             lambda: tables.photos.revise(old_photos, photos, number, self.n_rows),
-            lambda: tables.waiting.replace(of_touched, matching.unmatched_photos(timeline), number, self.n_rows),
         )
 
     def _revise_outbox(self, flushes: DataFrame, readings: DataFrame) -> None:

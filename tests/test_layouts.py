@@ -102,7 +102,7 @@ def test_ten_messages_read_a_small_share_of_millions_of_rows_of_state(spark, set
     origins = reconciler.readings.read().where("envelope_seq = 10000000").select("reading_id", "origin")
     assert_rows(origins, [("6", "fresh"), ("old 3", "stored"), ("file 0", "stored"), ("undefined", "none")])
     n_held = sum(pq.read_metadata(file).num_rows for file in files_under(settings.output_dir))
-    assert n_held > 4_000_000 and n_read < 0.02 * n_held
+    assert n_held > 3_000_000 and n_read < 0.02 * n_held
 
 
 def test_a_summary_of_the_envelopes_reads_no_payload(spark, settings, capsys):

@@ -200,7 +200,7 @@ def test_a_small_batch_writes_only_what_it_touches_of_a_large_backlog(spark, set
     batch = [envelope(1, 0, 7, 8), *(photo(seq, 1, f"new {seq}") for seq in range(2, 11))]
     reconciler.advance(frame(spark, "messages", batch), flush_all)
     assert sum(pq.read_metadata(file).num_rows for file in files_under(settings.output_dir) - before) < 40
-    assert reconciler.waiting.read().count() == 1_000_000 - 2 + 9
+    assert reconciler.waiting_photos().count() == 1_000_000 - 2 + 9
 
 
 def test_service_counts_what_it_wrote_also_on_a_rerun(spark, odd_dir, settings):
