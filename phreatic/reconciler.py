@@ -251,7 +251,7 @@ class _Run:
         timeline = stage(timeline, "timeline")
 
         readings = matching.matched_readings(timeline).where("envelope_seq IS NOT NULL")
-        files = tables.files_apart_from_uploads(readings.select(*_ID))
+        files = tables.files_apart_from_uploads(readings if self.is_first else ids)
         linked = matching.resolve_image_url(
             matching.join_stored_attachments(readings, files), self.settings.photo_base_url
         )

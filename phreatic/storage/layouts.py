@@ -98,8 +98,8 @@ class HashBuckets(Layout):
     def arrange(self, rows: DataFrame, n_rows: int) -> DataFrame:
         n_bits = 0 if n_rows < SMALL_WRITE_ROWS else min(n_rows.bit_length() // 3, _MOST_BUCKET_BITS)
         bucket = f"shiftright({self._slot}, {_SLOT_BITS - n_bits}) AS bucket"
-        rows = rows.selectExpr("*", bucket, f"{self._slot} AS slot")
-        rows = rows.withColumns({name: F.expr(expression) for name, expression in self._then_by.items()})
+        then_by = (f"{expression} AS {name}" for name, expression in self._then_by.items())
+        rows = rows.selectExpr("*", bucket, f"{self._slot} AS slot", *then_by)
         return (rows.hint("rebalance", "bucket") if n_bits else rows).sortWithinPartitions(*self.columns)
 
     def may_hold(self, keys: DataFrame) -> Column:

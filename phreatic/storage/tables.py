@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +40,8 @@ class _RunTable:
         self.schema = schema
         self.layout = layout
         self._complete: dict[int, str] = {}
+        # Folders never change once they count, so the files of a recent read need not be listed again.
+        self._scan = lru_cache(maxsize=4)(self._open)
 
     def has_run(self, run: int) -> bool:
         """Whether a run is complete."""
@@ -56,7 +58,7 @@ class _RunTable:
 
     def read_run(self, run: int) -> DataFrame:
         """The rows that one run wrote."""
-        return self._scan(self._folders([run]).values()).drop("run", *self.layout.columns)
+        return self._scan(*self._folders([run]).values()).drop("run", *self.layout.columns)
 
     def _begun(self) -> list[int]:
         return sorted(int(match[1]) for match in map(_RUN.fullmatch, glob(self.spark, self.path, "run=*")) if match)
@@ -81,7 +83,7 @@ class _RunTable:
         writer.partitionBy(*self.layout.partitions).parquet(folder)
         return folder
 
-    def _scan(self, folders: Iterable[str], below: str = "") -> DataFrame:
+    def _open(self, *folders: str, below: str = "") -> DataFrame:
         schema = ", ".join([self.schema, "run bigint", *(f"{name} int" for name in self.layout.columns)])
         paths = [escape_glob(folder) for folder in folders]
         if not paths:
@@ -121,9 +123,11 @@ class _Accumulating(_RunTable):
 
     def history(self, before: int | None = None, only: Selection = everything) -> DataFrame:
         """A selection of the rows of all runs, or of those before a given one, each with the ``run`` that wrote it."""
-        parts = [part for part in self._parts() if before is None or part.level or part.last < before]
+        return self._select(self._parts(before), before, only)
+
+    def _select(self, parts: Sequence[_Part], before: int | None, only: Selection) -> DataFrame:
         rows = only(self._scan_parts(parts)).drop(*self.layout.columns)
-        return rows if before is None else rows.where(f"run < {before}")
+        return rows.where(f"run < {before}") if before is not None and parts and parts[-1].last >= before else rows
 
     def _add(self, rows: DataFrame, run: int | None, n_rows: int) -> int:
         parts = [] if run is not None and self.has_run(run) else self._parts()
@@ -136,7 +140,7 @@ class _Accumulating(_RunTable):
     def _compacted(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _parts(self) -> list[_Part]:
+    def _parts(self, before: int | None = None) -> list[_Part]:
         markers = glob(self.spark, self.path, "_merged/level=*/up_to=*/attempt=*/_SUCCESS")
         merged = [_Part(int(each["level"]), int(each["last"]), each["folder"]) for each in map(_MERGED.match, markers)]
         parts: list[_Part] = []
@@ -144,12 +148,12 @@ class _Accumulating(_RunTable):
             if not parts or part.last > parts[-1].last:
                 parts.append(part)
         later = self._folders(run for run in self._begun() if not parts or run > parts[-1].last)
-        return parts + [_Part(0, run, folder) for run, folder in later.items()]
+        return parts + [_Part(0, run, folder) for run, folder in later.items() if before is None or run < before]
 
     def _scan_parts(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._scan(part.folder for part in parts if not part.level)
+        rows = self._scan(*(part.folder for part in parts if not part.level))
         merged = [part.folder for part in parts if part.level]
-        return rows.unionByName(self._scan(merged, "/_merged")) if merged else rows
+        return rows.unionByName(self._scan(*merged, below="/_merged")) if merged else rows
 
 
 class Ledger(_Accumulating):
@@ -197,8 +201,9 @@ class Revisable(_Accumulating):
 
         The selection may drop columns that tell no two standing rows apart. They are then null, and not shuffled.
         """
-        rows = self.history(before, only).drop("run")
-        if sum(before is None or run < before for run in self._begun()) > 1 or glob(self.spark, self.path, "_merged"):
+        parts = self._parts(before)
+        rows = self._select(parts, before, only)
+        if len(parts) > 1 or any(part.level for part in parts):
             rows = _net(rows)
         return rows.where("change > 0").to(_row_type(self._row_schema))
 
@@ -222,7 +227,7 @@ class Revisable(_Accumulating):
 
 
 def _net(changes: DataFrame, *others: Column) -> DataFrame:
-    values = [name for name in changes.columns if name not in ("change", "run")]
+    values = (name for name in changes.columns if name not in ("change", "run"))
     return changes.groupBy(*values).agg(F.sum("change").alias("change"), *others).where("change != 0")
 
 

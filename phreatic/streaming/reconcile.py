@@ -52,7 +52,8 @@ def reconcile_on_the_clock(messages: DataFrame, reconciler: Reconciler, webhook:
     """Reconcile by the wall clock: flush a feed once nothing of it has arrived for the length of the gap.
 
     Sessions are still told apart by their broker time, lest a backlog after downtime count as one burst and lose
-    all envelopes but the last. The result has one row per call of the webhook, with the envelope's summary.
+    all envelopes but the last. A failed envelope holds nothing back: it is sent again at its feed's next flush, unless
+    that brings a newer one. No corrections are sent. The result has one row per call, with the envelope's summary.
     """
     spark, gap = reconciler.spark, interval(reconciler.settings.gap)
     heard = Snapshot(spark, f"{reconciler.folder}/active_feeds", "feed string, heard_at timestamp_ntz")
