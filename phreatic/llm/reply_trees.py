@@ -2,13 +2,14 @@
 
 A message has a ``conv_id`` that names its tree, a ``message_id`` and a ``parent_id`` within it, a ``role``, a
 ``text`` and a ``score``. Self-joins of the reply links follow every path from a leaf to its root. Each join
-doubles the distance covered, so a depth of a thousand takes ten. They keep one row per message, with the sum of the
-scores so far, however many paths share it. Only the best paths are spelled out, and only then are texts read.
+doubles the distance covered, so a depth of a thousand takes ten. They keep at most one row per message, with the sum
+of the scores so far, however many paths share it. Only the best paths are spelled out, and only then are texts read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def _best_paths(links: DataFrame, n_branches: int) -> DataFrame:
     with releasing_shuffles(configure(links.sparkSession)):
         nodes = stage(links, "replies")
         levels = _climb(nodes)
-        rooted = levels[-1].where("above IS NULL")
+        rooted = _arrived(levels)
         leaves = rooted.join(nodes.selectExpr("tree", "parent AS node").distinct(), ["tree", "node"], "left_anti")
         ranks = ("try_divide(total, n_scored) AS path_score", "depth AS length")
         paths = leaves.selectExpr("tree", "node AS leaf", *ranks)
@@ -95,27 +96,29 @@ def _best_paths(links: DataFrame, n_branches: int) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """For each stride 1, 2, 4 and so on, a row per ``node`` with the one that far ``above`` it, or null past the root.
+    """For each stride 1, 2, 4 and so on, the nodes that are still under way, each with the one that far ``above`` it.
 
-    ``total``, ``n_scored`` and ``depth`` sum up the messages on the way there, the node itself included. In the last
-    table, only a node that leads into a cycle still has one above it.
+    That is null for a ``node`` which has now passed its root; one that leads into a cycle never does. ``total``,
+    ``n_scored`` and ``depth`` sum up the messages on the way, the node itself included.
     """
     replies = nodes.join(nodes.selectExpr("tree", "node AS parent", "node AS above"), ["tree", "parent"], "left")
     sums = (f"CAST(zeroifnull(score) AS {_TOTAL}) AS total", "bigint(score IS NOT NULL) AS n_scored", "1L AS depth")
     levels = [stage(replies.selectExpr("tree", "node", "above", *sums), "climb")]
     largest_tree = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    while 2 ** (len(levels) - 1) < largest_tree and not levels[-1].where("above IS NOT NULL").isEmpty():
-        onward = levels[-1].selectExpr("tree", "node AS via", "struct(above, total, n_scored, depth) AS onward")
-        # A node that has arrived meets itself, since a null key would bring all of a tree's into one task.
-        met = levels[-1].withColumn("via", F.coalesce("above", "node")).join(onward, ["tree", "via"])
-        farther = met.withColumn("onward", F.expr("IF(above IS NULL, NULL, onward)")).selectExpr(
-            *("tree", "node", "onward.above", f"CAST(total + zeroifnull(onward.total) AS {_TOTAL}) AS total"),
-            *(f"{name} + zeroifnull(onward.{name}) AS {name}" for name in ("n_scored", "depth")),
+    while 2 ** (len(levels) - 1) < largest_tree and not (climbing := levels[-1].dropna(subset="above")).isEmpty():
+        onward = _arrived(levels).union(climbing).selectExpr("tree", "node AS above", "struct(*) AS onward")
+        farther = climbing.join(onward, ["tree", "above"]).selectExpr(
+            *("tree", "node", "onward.above", f"CAST(total + onward.total AS {_TOTAL}) AS total"),
+            *("n_scored + onward.n_scored AS n_scored", "depth + onward.depth AS depth"),
         )
         levels.append(stage(farther, "climb"))
     return levels
 
 
+def _arrived(levels: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, levels).where("above IS NULL")
+
+
 def _spell_out(paths: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """A row per ``node`` of each path, with its ``steps`` up from the leaf. Each halving of the stride doubles them."""
     reached = paths.selectExpr("*", "leaf AS node", "0L AS steps")
