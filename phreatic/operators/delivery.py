@@ -49,6 +49,11 @@ def undelivered_envelopes(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
     return undelivered.withColumn("superseded", F.expr("envelope_seq < newest_seq")).drop("newest_seq")
 
 
+def is_final() -> Column:
+    """Whether an attempt ends its call: it was acknowledged, or it records that the call was given up."""
+    return is_success() | F.col("action").eqNullSafe("abandoned")
+
+
 def call_order() -> list[Column]:
     """What orders a feed's calls: their flushes, with a withdrawal before the envelope that takes its place."""
     return [F.col("flushed_at"), F.col("action") != "withdrawn", F.col("envelope_seq")]
@@ -71,17 +76,18 @@ def due_calls(changes: DataFrame, queued: DataFrame, attempts: DataFrame) -> Dat
     """
     wanted = F.struct("outbox_run", "body_sha256", "feed", "flushed_at").alias("wanted")
     version = F.struct("version", "body_sha256")
+    held, settled = F.when(is_success(), version).alias("held"), F.when(is_final(), F.col("version")).alias("settled")
     facts = (
         changes.select("envelope_seq", wanted),
         queued.select("envelope_seq", wanted, version.alias("offered")),
-        attempts.select("envelope_seq", version.alias("offered"), F.when(is_success(), version).alias("held")),
+        attempts.select("envelope_seq", version.alias("offered"), held, settled),
     )
     per_envelope = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy("envelope_seq")
     is_another = F.expr("NOT offered.body_sha256 <=> wanted.body_sha256")
     return (
-        per_envelope.agg(*(F.max(name).alias(name) for name in ("wanted", "offered", "held")))
+        per_envelope.agg(*(F.max(name).alias(name) for name in ("wanted", "offered", "held", "settled")))
         .withColumn("version", F.zeroifnull("offered.version") + is_another.cast("int"))
-        .where("wanted IS NOT NULL AND version > zeroifnull(held.version)")
+        .where("wanted IS NOT NULL AND version > zeroifnull(settled)")
         .selectExpr(
             *("envelope_seq", "wanted.*", "version"),
             """CASE WHEN wanted.body_sha256 IS NULL THEN 'withdrawn'
