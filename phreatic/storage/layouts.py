@@ -6,11 +6,12 @@ to Parquet's statistics. It decides only what is opened, never what is found.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import cache
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from phreatic.session import estimated_bytes
@@ -24,8 +25,9 @@ SMALL_WRITE_ROWS = 100_000
 _SLOT_BITS = 20
 _MOST_BUCKET_BITS = 10
 _MOST_SLOTS = 1024
-_MOST_RANGES = 32
-_RANGE_BITS = 14
+_MOST_RANGES = 256
+_MOST_CELLS = 4096
+_CELL_BITS = range(14, 64, 7)
 
 # Picks some rows of a table by their values.
 Selection = Callable[[DataFrame], DataFrame]
@@ -85,7 +87,8 @@ class HashBuckets(Layout):
     Args:
         key: SQL expressions.
         then_by: Further integer columns to store and sort by, each with its SQL expression. Keys that have such a
-            column ask only for the rows from its value on.
+            column ask only for the rows from its value on. If they are too many to look up, those that reach furthest
+            back in the first such column still are, and the rest share one bound, which rules out all older files.
     """
 
     partitions = ("bucket",)
@@ -104,20 +107,25 @@ class HashBuckets(Layout):
 
     def may_hold(self, keys: DataFrame) -> Column:
         bounded = [name for name in self._then_by if name in keys.columns]
-        per_slot = keys.groupBy(F.expr(f"{self._slot} AS slot"))
-        slots = per_slot.agg(F.count("*"), *(F.min(name).alias(name) for name in bounded)).take(_MOST_SLOTS + 1)
-        if not 0 < len(slots) <= _MOST_SLOTS:
-            return F.lit(bool(slots))
-        buckets = {row.slot >> (_SLOT_BITS - n_bits) for row in slots for n_bits in range(_MOST_BUCKET_BITS + 1)}
-        each = (" AND ".join([f"slot = {row.slot}", *(f"{name} >= {row[name]}" for name in bounded)]) for row in slots)
-        in_slots = _search_tree(sorted(zip((row.slot for row in slots), each)))
-        return F.expr(f"bucket IN ({', '.join(map(str, buckets))}) AND ({in_slots})")
+        bounds = (F.min(name).alias(name) for name in bounded)
+        per_slot = keys.groupBy(F.expr(f"{self._slot} AS slot")).agg(F.count("*"), *bounds)
+        slots = per_slot.sort(*bounded, "slot").take(_MOST_SLOTS + 1)
+        if len(slots) <= _MOST_SLOTS:
+            buckets = {row.slot >> (_SLOT_BITS - n_bits) for row in slots for n_bits in range(_MOST_BUCKET_BITS + 1)}
+            in_buckets = f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+            return F.expr(f"{in_buckets} AND ({_in_slots(slots, bounded)})")
+        if not bounded:
+            return F.lit(True)
+        shared = slots[-1][bounded[0]]
+        earlier = [row for row in slots if row[bounded[0]] < shared]
+        return F.expr(f"{bounded[0]} >= {shared} OR ({_in_slots(earlier, bounded)})")
 
 
 class Ranges(Layout):
     """For a number that grows with time, such as a seq: sorted files, whose statistics rule out all but a few pages.
 
-    One old key among new ones gets a range of its own, so it does not bring in all that lies between.
+    A read leaves out the widest gaps between its keys, however many those are. So old keys among new ones do not bring
+    in all that lies between.
     """
 
     def __init__(self, column: str) -> None:
@@ -128,18 +136,34 @@ class Ranges(Layout):
 
     def may_hold(self, keys: DataFrame) -> Column:
         number = F.col(self._column)
-        ranges = keys.groupBy(F.shiftright(number, _RANGE_BITS)).agg(F.min(number), F.max(number))
-        if len(ranges := [row[1:] for row in ranges.take(_MOST_RANGES + 1)]) > _MOST_RANGES:
-            ranges = [keys.agg(F.min(number), F.max(number)).first()]
-        return reduce(operator.or_, (number.between(F.lit(low), F.lit(high)) for low, high in ranges), F.lit(False))
+        for n_bits in _CELL_BITS:
+            per_cell = keys.where(number.isNotNull()).groupBy(F.shiftright(number, n_bits))
+            if len(cells := per_cell.agg(F.min(number), F.max(number)).take(_MOST_CELLS + 1)) <= _MOST_CELLS:
+                break
+        ranges = _between_widest_gaps(sorted(cell[1:] for cell in cells))
+        each = [(low, f"{self._column} >= {low} AND {self._column} <= {high}") for low, high in ranges]
+        return F.expr(_search_tree(self._column, each))
 
 
-def _search_tree(conditions: list[tuple[int, str]]) -> str:
-    """Any of some conditions, each on one slot, as a binary search.
+def _between_widest_gaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most ``_MOST_RANGES`` ranges that cover some sorted, disjoint spans. A gap below a cell's width is no cut."""
+    gaps = {place: after[0] - before[1] for place, (before, after) in enumerate(pairwise(spans), 1)}
+    cuts = sorted(place for place in nlargest(_MOST_RANGES - 1, gaps, gaps.get) if gaps[place] >= 2 ** _CELL_BITS[0])
+    return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise([0, *cuts, len(spans)]) if start < end]
+
+
+def _in_slots(slots: list[Row], bounded: list[str]) -> str:
+    each = (" AND ".join([f"slot = {row.slot}", *(f"{name} >= {row[name]}" for name in bounded)]) for row in slots)
+    return _search_tree("slot", sorted(zip((row.slot for row in slots), each)))
+
+
+def _search_tree(column: str, conditions: list[tuple[int, str]]) -> str:
+    """Any of some conditions, each with the least value of ``column`` that it lets through, as a binary search.
 
     Of an IN list, Parquet would hold only the least and the greatest value against its pages.
     """
-    if len(conditions) == 1:
-        return conditions[0][1]
-    lower, upper = conditions[: len(conditions) // 2], conditions[len(conditions) // 2 :]
-    return f"slot < {upper[0][0]} AND ({_search_tree(lower)}) OR slot >= {upper[0][0]} AND ({_search_tree(upper)})"
+    if len(conditions) <= 1:
+        return conditions[0][1] if conditions else "false"
+    middle = len(conditions) // 2
+    lower, upper = _search_tree(column, conditions[:middle]), _search_tree(column, conditions[middle:])
+    return f"{column} < {conditions[middle][0]} AND ({lower}) OR {column} >= {conditions[middle][0]} AND ({upper})"

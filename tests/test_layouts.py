@@ -1,5 +1,7 @@
 """How little of a large state a few keys make Spark read."""
 
+from random import Random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +49,36 @@ def test_one_old_number_does_not_bring_in_all_that_lie_between(spark, tmp_path,
     assert table.history(only=table.layout.among(spark.range(0, 10**6, 1000))).count() == 1000
 
 
+def test_a_large_batch_with_scattered_late_numbers_reads_little_of_the_history(spark, tmp_path, always_pruned):
+    table = Ledger(spark, str(tmp_path), "id bigint", layout=Ranges("id"))
+    table.append(spark.range(0, 10**9, 1000, numPartitions=2))
+    new, late = spark.range(99 * 10**7, 10**9, 1000), spark.range(0, 9 * 10**8, 15 * 10**6)
+    found = table.history(only=table.layout.among(stage(new.union(late), "keys")))
+    assert found.count() == 10_060
+    assert rows_read_by(spark, found.collect) < 100_000
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 40, 3000])
+def test_ranges_cover_their_keys_at_any_spread(spark, monkeypatch, n_keys):
+    monkeypatch.setattr("phreatic.storage.layouts._MOST_CELLS", 100)
+    monkeypatch.setattr("phreatic.storage.layouts._MOST_RANGES", 10)
+    random = Random(n_keys)
+    numbers = [random.choice((-1, 1)) * random.getrandbits(random.randint(1, 63)) for _ in range(n_keys)]
+    numbers += [-(2**63), 2**63 - 1] if n_keys > 1 else []
+    keys = frame(spark, "id bigint", zip([*numbers, None]))
+    assert_rows(keys.where(Ranges("id").may_hold(keys)), list(zip(numbers)))
+
+
+def test_a_batch_of_many_recent_keys_and_a_few_late_ones_skips_the_older_files(spark, tmp_path, always_pruned):
+    table = Ledger(spark, str(tmp_path), "id bigint, written_on int", layout=HashBuckets("id", day="written_on"))
+    table.append(spark.range(10**6).selectExpr("id % 20000 AS id", "int(id div 20000) AS written_on"), n_rows=10**6)
+    table.append(spark.range(20_000).selectExpr("id", "50 AS written_on"))
+    keys = stage(spark.range(20_000).selectExpr("id", "IF(id < 5, 10, 50) AS day"), "keys")
+    found = table.history(only=table.layout.near(keys))
+    assert found.join(keys, "id").where("written_on >= day").count() == 20_000 + 5 * 40
+    assert rows_read_by(spark, found.collect) < 40_000
+
+
 @pytest.mark.parametrize(("keeps_history", "n_stored"), [(False, 3), (True, 7)])
 def test_a_merge_leaves_out_what_was_withdrawn(spark, tmp_path, monkeypatch, keeps_history, n_stored):
     monkeypatch.setattr("phreatic.storage.tables.PARTS_PER_MERGE", 3)
@@ -58,7 +90,10 @@ def test_a_merge_leaves_out_what_was_withdrawn(spark, tmp_path, monkeypatch, kee
     assert table.history().count() == n_stored
 
 
-def test_pruned_runs_on_a_log_in_any_order_equal_the_model(spark, odd_dir, settings, monkeypatch, always_pruned):
+@pytest.mark.usefixtures("always_pruned")
+@pytest.mark.parametrize("most_slots", [1024, 2])
+def test_pruned_runs_on_a_log_in_any_order_equal_the_model(spark, odd_dir, settings, monkeypatch, most_slots):
+    monkeypatch.setattr("phreatic.storage.layouts._MOST_SLOTS", most_slots)
     monkeypatch.setattr("phreatic.storage.layouts.SMALL_WRITE_ROWS", 50)
     monkeypatch.setattr("phreatic.storage.tables.PARTS_PER_MERGE", 2)
     messages, *state = (read_rows(odd_dir, name) for name in ("messages", "stored_photos", "pending_photos"))
