@@ -1,4 +1,4 @@
-"""The command line: ``phreatic list``, ``run``, ``stream`` and ``load``."""
+"""The command line: ``phreatic list``, ``run``, ``stream``, ``load`` and ``held``."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from phreatic.plans.inspections.extracts import load_relational
 from phreatic.reconciler import Reconciler
 from phreatic.session import build_session
 from phreatic.settings import DEFAULTS, Settings
+from phreatic.sinks.courier import Courier
+from phreatic.sinks.reconciled import ReconciledTables
 from phreatic.sinks.webhook import Webhook
 from phreatic.sources.json_lines import stream_lines
 from phreatic.sources.relational import ExtractFiles
@@ -58,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = replace(settings, output_dir=args.output or settings.output_dir)
     if args.command != "run" and not settings.output_dir:
         raise SystemExit(f"{args.command} needs --output, or output_dir in the settings")
-    if not args.data and not (args.command == "load" and settings.source_database):
+    if args.command != "held" and not args.data and not (args.command == "load" and settings.source_database):
         raise SystemExit(f"{args.command} needs --data")
     args.action(build_session(args.master), settings, args)
 
@@ -77,6 +79,17 @@ def _load(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     _report(load_relational(spark, source, settings.output_dir), args.result)
 
 
+def _held(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    folder = settings.output_dir
+    courier = Courier(ReconciledTables(spark, folder).outbox, Webhook.configured(spark, folder, settings))
+    if args.give_up is not None:
+        if courier.pending().where(f"envelope_seq = {args.give_up}").isEmpty():
+            raise SystemExit(f"no call is waiting for envelope {args.give_up}")
+        courier.give_up(args.give_up, args.reason)
+    columns = ("feed", "envelope_seq", "version", "action", "n_attempts", "attempted_at", "http_status", "error_text")
+    _report(courier.cursors().select(*columns, "n_held").sort("n_held", ascending=False), args.result)
+
+
 def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     job = _stream_job(spark, settings, args)
     if args.every is None:
@@ -145,4 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(action=_stream)
     load = commands.add_parser("load", parents=[common], help="load the source database or extracts of it")
     load.set_defaults(action=_load)
+    held = commands.add_parser("held", parents=[common], help="list the feeds whose calls of the webhook are held up")
+    held.add_argument("--give-up", type=int, metavar="SEQ", help="first drop this envelope's call, while no job runs")
+    held.add_argument("--reason", default="given up by hand", help="what to record for the call that is dropped")
+    held.set_defaults(action=_held)
     return parser

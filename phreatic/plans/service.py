@@ -12,7 +12,6 @@ from phreatic.operators.messages import subscribed_messages
 from phreatic.plans.catalog.publishing import catalog_snapshot
 from phreatic.reconciler import Reconciler
 from phreatic.settings import DEFAULTS, Settings
-from phreatic.sinks.courier import Courier
 from phreatic.sinks.webhook import Webhook
 from phreatic.sources.tables import read_table
 from phreatic.storage.scratch import output_folder
@@ -32,7 +31,7 @@ def service_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     reconciler = Reconciler.for_site(spark, data_dir, settings)
     reconciler.reconcile_log(subscribed_messages(inputs["messages"], settings.subscriptions))
     if settings.webhook_url:
-        Courier(reconciler.outbox, Webhook.configured(spark, reconciler.folder, settings)).dispatch()
+        reconciler.courier(Webhook.configured(spark, reconciler.folder, settings)).dispatch()
 
     outputs = {
         "catalog_records": records,

@@ -23,9 +23,11 @@ from phreatic.operators.skew import lookup
 from phreatic.session import run_together
 from phreatic.settings import DEFAULTS, Settings
 from phreatic.sinks.audit import AUDIT_KEY, DatabaseAudit, audit_rows
+from phreatic.sinks.courier import Courier
 from phreatic.sinks.photo_store import BY_FILE, FILE_KEY, as_uploads, last_uploads
 from phreatic.sinks.reconciled import BY_PHOTO, BY_READING, ReconciledTables
 from phreatic.sinks.sessions import FlushRule, flush_all, flush_before
+from phreatic.sinks.webhook import Webhook
 from phreatic.sources.photo_folder import existing_files
 from phreatic.sources.tables import read_base, read_table
 from phreatic.storage.layouts import Layout, Selection, among, everything, is_small
@@ -118,6 +120,28 @@ class Reconciler(ReconciledTables):
         names = _with_file_name(ids).select(*FILE_KEY).distinct()
         return self.photo_folder.foreign_files(names) if self.photo_folder else self.store.in_base(names)
 
+    def publish_files(self, names: DataFrame) -> None:
+        """Make some distinct files of the photo folder hold their last upload, or their original if they have none."""
+        if not (names := stage(names, "names")).isEmpty():
+            uploads = stage(last_uploads(self.store.uploads.read(BY_FILE.among(names))), "files")
+            self.photo_folder.publish(names, self.store.with_contents(uploads))
+
+    def courier(self, webhook: Webhook) -> Courier:
+        """What sends the outbox to a webhook.
+
+        An envelope may wait long behind a failed call. So just before it is sent, any upload that it links to and that
+        has gone from the photo folder is put back.
+        """
+        return Courier(self.outbox, webhook, self._restore_linked_files if self.photo_folder else None)
+
+    def _restore_linked_files(self, calls: DataFrame) -> None:
+        envelopes = stage(calls.select("envelope_seq"), "envelopes")
+        seqs = envelopes.toDF("seq")
+        near = _near_readings_of(among(seqs)(self.received.around(seqs, "seq")))
+        linked = self.readings.read(lambda rows: among(envelopes)(near(rows)).where("has_upload"))
+        names = stage(_with_file_name(linked).select(*FILE_KEY).distinct(), "names")
+        self.publish_files(names.join(existing_files(names, self.photo_folder.path), list(FILE_KEY), "left_anti"))
+
     def _bind_settings(self) -> None:
         self.settings.bind(self.spark, self.received.path, "gap", "photo_base_url", "topic_base", "photo_folder")
 
@@ -271,8 +295,7 @@ class _Run:
         touched = self._among(outbox.layout, changed.select("envelope_seq"))
         winners = changed.where("change > 0").drop("change")
         log = self._new_and(winners)
-        ids = log.selectExpr("feed", "explode(readings.reading_id) AS reading_id", f"{day_number('ts')} AS day")
-        near = BY_READING.near(ids)
+        near = _near_readings_of(log)
         links = self.tables.readings.read(everything if self.is_first else lambda rows: touched(near(rows)))
         links = links.withColumn("has_file", F.expr("in_store OR has_upload"))
         outbox.replace(touched, matching.renest_envelopes(delivered_envelopes(log, winners), links), self.number)
@@ -294,13 +317,10 @@ class _Run:
 
     def _write_files(self, readings: DataFrame) -> None:
         """Publish the files whose upload has changed or gone, and those that a link needs but someone has removed."""
-        store, folder = self.tables.store, self.tables.photo_folder
         linked = _with_file_name(readings.where("has_upload")).groupBy(*FILE_KEY)
         names = linked.agg(F.expr("bool_or(origin = 'fresh') AS is_replaced"))
-        intact = existing_files(names.where("NOT is_replaced"), folder.path)
-        wanted = stage(names.join(intact, list(FILE_KEY), "left_anti").select(*FILE_KEY), "names")
-        uploads = stage(last_uploads(store.uploads.read(BY_FILE.among(wanted))), "files")
-        folder.publish(wanted, store.with_contents(uploads))
+        intact = existing_files(names.where("NOT is_replaced"), self.tables.photo_folder.path)
+        self.tables.publish_files(names.join(intact, list(FILE_KEY), "left_anti").select(*FILE_KEY))
 
     def _write_corrections(self, readings: DataFrame) -> None:
         """A new reading is a correction only if its feed had been flushed beyond its time."""
@@ -313,5 +333,10 @@ def _old_and_new(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return changes.where("change < 0"), changes.where("change > 0")
 
 
+def _near_readings_of(log: DataFrame) -> Selection:
+    ids = log.selectExpr("feed", "explode(readings.reading_id) AS reading_id", f"{day_number('ts')} AS day")
+    return BY_READING.near(ids)
+
+
 def _with_file_name(readings: DataFrame) -> DataFrame:
     return readings.withColumn("file_name", file_name_of(F.col("reading_id")))

@@ -16,7 +16,6 @@ from phreatic.operators.delivery import is_success
 from phreatic.operators.messages import accepted, parse_payloads, route_messages
 from phreatic.operators.skew import lookup
 from phreatic.reconciler import Reconciler
-from phreatic.sinks.courier import Courier
 from phreatic.sinks.webhook import Webhook
 from phreatic.sources.schemas import SCHEMAS
 from phreatic.storage.tables import Snapshot
@@ -32,7 +31,7 @@ def reconcile_stream(messages: DataFrame, reconciler: Reconciler, webhook: Webho
     back its feed, and a later batch or start resumes there. Without a webhook, envelopes only go to the outbox.
     The result is :meth:`Reconciler.envelope_summary`; :meth:`Courier.acknowledged` says what the receiver has of it.
     """
-    settings, courier = reconciler.settings, Courier(reconciler.outbox, webhook) if webhook else None
+    settings, courier = reconciler.settings, reconciler.courier(webhook) if webhook else None
     clocks = FeedClocks(reconciler.spark, f"{reconciler.folder}/flush_timers", settings, settings.gap)
 
     def process(batch: DataFrame, run: int) -> None:
