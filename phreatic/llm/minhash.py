@@ -7,7 +7,8 @@ of each, their prefixes, so a pair that is everywhere joins nothing unless it ma
 The few sets that have a prefix are dealt into blocks of bounded size, neighbours together. A task counts collisions in
 one block's posting lists, confirms the matches on the full sets, and gives a spanning forest, never pairs. The first
 pass searches within blocks. The second sends a set only to those other blocks in which its prefix meets a group that
-it has not joined, so a group of near copies of any size costs linear work.
+it has not joined, so a group of near copies of any size costs linear work. Where many blocks meet without joining,
+as with the pages of one template, the sets that have too much of their own to link are first taken off the lists.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from phreatic.storage.scratch import releasing_shuffles, stage
 
 BLOCK_BYTES = 4 * 2**20
 
+# If more blocks than this would send out their sets for one posting list, counting their shingles is cheaper.
+CROWDED_BLOCKS = 8
+
 _ROW_KEY = ["row_id", "text_hash"]
 _SKETCH = "n_shingles long, digest binary, signature array<long>"
 _LINKS = "high long, low long"
@@ -99,12 +103,12 @@ def _sketch(scheme: MinHashScheme) -> Column:
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered ``node`` per set of shingles, with its smallest id and the key of one row that has it."""
-    sets = sketches.where("n_shingles > 0").groupBy("digest")
+    sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
     return sets.agg(
         F.min("doc_id").alias("first_id"),
         F.min(F.struct("n_bytes", *_ROW_KEY)).alias("sample"),
         F.any_value("signature").alias("signature"),
-    ).select("digest", "first_id", "sample.*", "signature", F.monotonically_increasing_id().alias("node"))
+    ).select("digest", "n_shingles", "first_id", "sample.*", "signature", F.monotonically_increasing_id().alias("node"))
 
 
 def _contenders(sets: DataFrame, rows: DataFrame, scheme: MinHashScheme) -> DataFrame:
@@ -124,7 +128,8 @@ def _contenders(sets: DataFrame, rows: DataFrame, scheme: MinHashScheme) -> Data
         .withColumn("lists", F.slice("lists", 1, n_spare + 1))
         .join(sets, "node")
         .withColumn("weight", F.col("n_bytes").cast("long") + 8 * scheme.n_coordinates)
-        .selectExpr("node", *_ROW_KEY, "weight", "lists.pair AS prefix", "array_min(lists.first) AS anchor")
+        .withColumn("anchor", F.array_min("lists.first"))
+        .selectExpr("node", *_ROW_KEY, "n_shingles", "weight", "lists.pair AS prefix", "anchor")
     )
     prefixes = stage(prefixes, "prefixes")
     cuts = prefixes.groupBy("anchor").agg(_n_shares().alias("n_parts"))
@@ -135,7 +140,7 @@ def _contenders(sets: DataFrame, rows: DataFrame, scheme: MinHashScheme) -> Data
         .withColumn("parent", F.expr("IF(part > 0, xxhash64(anchor, part div 2), NULL)"))
     )
     with_texts = rows.join(blocks, _ROW_KEY).dropDuplicates(_ROW_KEY)
-    return stage(with_texts.select("node", "block", "parent", "weight", "prefix", "text"), "contenders")
+    return stage(with_texts.select("node", "block", "parent", "n_shingles", "weight", "prefix", "text"), "contenders")
 
 
 def _n_shares() -> Column:
@@ -160,7 +165,14 @@ def _links_across_blocks(contenders: DataFrame, roots: DataFrame, scheme: MinHas
     groups = grouped.groupBy("root").agg(F.count("*").alias("size"), F.min("block").alias("home"))
     ranked = stage(lookup(grouped, groups, ["root"], "inner").withColumn("rank", F.struct(*_RANK)), "ranked")
 
-    visits = ranked.join(_meeting_blocks(ranked), "block").where("rank < reach")
+    spans = _spans(ranked)
+    contested = spans.where("lowest < top").groupBy("pair").count()
+    crowded = stage(contested.where(F.col("count") > CROWDED_BLOCKS).select("pair"), "crowded")
+    if not crowded.isEmpty():
+        ranked = stage(_thinned(ranked, crowded, contenders, scheme), "thinned")
+        spans = _spans(ranked)
+
+    visits = ranked.join(_meeting_blocks(spans), "block").where("rank < reach")
     visits = stage(visits.selectExpr("node", "target AS block", "weight", *_RANK), "visits")
     shares = visits.groupBy("block").agg(_n_shares().alias("n_shares"))
     probes = lookup(visits, shares, ["block"], "inner").selectExpr(
@@ -173,12 +185,50 @@ def _links_across_blocks(contenders: DataFrame, roots: DataFrame, scheme: MinHas
     return _search(rows.withColumn("is_probe", ~F.col("is_member")), scheme)
 
 
-def _meeting_blocks(ranked: DataFrame) -> DataFrame:
-    """Each ``block`` with each ``target`` in which its prefixes meet a higher group, and the highest: ``reach``."""
+def _spans(ranked: DataFrame) -> DataFrame:
+    """Per posting list and each of its several blocks, the ``lowest`` and ``highest`` rank, and the list's ``top``."""
     postings = ranked.select("block", "rank", F.explode("prefix").alias("pair"))
     spans = postings.groupBy("pair", "block").agg(F.min("rank").alias("lowest"), F.max("rank").alias("highest"))
     tops = spans.groupBy("pair").agg(F.max("highest").alias("top"), F.count("*").alias("n_blocks"))
-    spans = stage(lookup(spans, tops.where("n_blocks > 1"), ["pair"], "inner"), "spans")
+    return stage(lookup(spans, tops.where("n_blocks > 1"), ["pair"], "inner"), "spans")
+
+
+def _thinned(ranked: DataFrame, crowded: DataFrame, contenders: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Take each set off those ``crowded`` posting lists on which no other can be similar to it. No link is lost.
+
+    A shingle is a set's own if no other set of these lists has it. An intersection holds none of either side's own
+    shingles, and a union holds all of one side and the own ones of the other.
+    """
+    postings = ranked.select("node", "n_shingles", F.explode("prefix").alias("pair")).join(crowded, "pair", "left_semi")
+    listed = stage(postings.groupBy("node", "n_shingles").agg(F.collect_list("pair").alias("crowded")), "listed")
+    shingles = contenders.join(listed, "node", "left_semi").withColumn("shingle", F.explode(_shingles(scheme)))
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
+    own = stage(holders.where("n_holders = 1").groupBy("node").agg(F.count("*").alias("n_own")), "own")
+
+    most_shared = F.expr("n_shingles - n_own")
+    hopeful = listed.join(own, "node", "left").fillna(0, "n_own").withColumn("pair", F.explode("crowded"))
+    hopeful = hopeful.where(scheme.are_similar(most_shared, F.col("n_shingles")))
+    partners = hopeful.groupBy("pair").agg(F.min("n_own").alias("least_own"), F.min("n_shingles").alias("least_size"))
+    least_union = F.expr("greatest(n_shingles + least_own, least_size + n_own)")
+    staying = lookup(hopeful, partners, ["pair"], "inner").where(scheme.are_similar(most_shared, least_union))
+    return (
+        ranked.join(listed.select("node", "crowded"), "node", "left")
+        .join(staying.groupBy("node").agg(F.collect_list("pair").alias("staying")), "node", "left")
+        .withColumn("prefix", F.expr("array_except(prefix, nvl(crowded, array())) || nvl(staying, array())"))
+        .where("size(prefix) > 0")
+        .drop("crowded", "staying")
+    )
+
+
+def _shingles(scheme: MinHashScheme) -> Column:
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array([scheme.shingles(text).view(np.int64) for text in texts.to_pylist()], pa.list_(pa.int64()))
+
+    return F.arrow_udf(compute, "array<long>")("text")
+
+
+def _meeting_blocks(spans: DataFrame) -> DataFrame:
+    """Each ``block`` with each ``target`` in which its prefixes meet a higher group, and the highest: ``reach``."""
     targets = spans.selectExpr("pair", "block AS target", "highest AS reach")
     met = spans.where("lowest < top").join(targets, "pair").where("block != target AND lowest < reach")
     return met.groupBy("block", "target").agg(F.max("reach").alias("reach"))
@@ -193,23 +243,26 @@ def _search(rows: DataFrame, scheme: MinHashScheme) -> DataFrame:
 def _search_block(rows: pa.Table, scheme: MinHashScheme) -> pa.Table:
     """Links between roots that join each probe with every similar member of a higher rank."""
     rows = rows.sort_by([(name, "descending") for name in _RANK])
+    is_member, roots = rows["is_member"].to_numpy(), rows["root"].to_numpy()
+    # Sets are dealt by a hash, so a block that has visitors may have got no members.
+    if not len(members := np.flatnonzero(is_member)):
+        return pa.table({"high": roots[:0], "low": roots[:0]})
     sets = [scheme.shingles(text) for text in rows["text"].to_pylist()]
     signatures = np.array([scheme.signature(shingles) for shingles in sets])
-    members = np.flatnonzero(rows["is_member"].to_numpy())
     index, full_sets = SignatureIndex(signatures[members]), ShingleSets([sets[member] for member in members])
 
-    roots = rows["root"].to_numpy()
-    joined = roots.copy()
+    joined, sizes = roots.copy(), full_sets.sizes
     for probe in np.flatnonzero(rows["is_probe"].to_numpy()).tolist():
-        size, sizes = len(sets[probe]), full_sets.sizes
+        size, common = len(sets[probe]), full_sets.common(sets[probe], is_member[probe])
+        most_shared = np.minimum(sizes, len(common))
         is_wanted = (members < probe) & (joined[members] != joined[probe])
-        is_wanted &= scheme.are_similar(np.minimum(sizes, size), np.maximum(sizes, size))
+        is_wanted &= scheme.are_similar(most_shared, sizes + size - most_shared)
         if not is_wanted.any():
             continue
         # If the closest match is confirmed, the rest of its group need not be.
         for matches in np.split(index.matches(signatures[probe], scheme.least_collisions, is_wanted), [1]):
             if len(matches := matches[joined[members[matches]] != joined[probe]]):
-                n_shared = full_sets.n_shared(sets[probe], matches)
+                n_shared = full_sets.n_shared(common, matches)
                 linked = members[matches[scheme.are_similar(n_shared, sizes[matches] + size - n_shared)]]
                 if len(linked):
                     groups = np.append(joined[linked], joined[probe])

@@ -109,13 +109,19 @@ class ShingleSets:
 
     def __init__(self, sets: list[np.ndarray]) -> None:
         self.sizes = np.fromiter(map(len, sets), np.int64)
-        self._shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        every = np.concatenate(sets)
+        self._shingles, codes, self._n_holders = np.unique(every, return_inverse=True, return_counts=True)
         self._codes = np.split(codes, np.cumsum(self.sizes[:-1]))
 
-    def n_shared(self, shingles: np.ndarray, members: np.ndarray) -> np.ndarray:
-        """How many of ``shingles`` each of some members holds."""
+    def common(self, shingles: np.ndarray, is_member: bool) -> np.ndarray:
+        """The codes of those of a set's shingles that a member other than the set itself holds."""
         places = np.searchsorted(self._shingles, shingles)
+        codes = places[self._shingles.take(places, mode="clip") == shingles]
+        return codes[self._n_holders[codes] > is_member]
+
+    def n_shared(self, codes: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """How many of the shingles with some ``codes`` each of some members holds."""
         is_held = np.zeros(len(self._shingles), bool)
-        is_held[places[self._shingles.take(places, mode="clip") == shingles]] = True
+        is_held[codes] = True
         hits, sizes = is_held[np.concatenate([self._codes[member] for member in members.tolist()])], self.sizes[members]
         return np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)

@@ -5,6 +5,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from phreatic.llm import minhash
@@ -92,6 +93,25 @@ def test_large_groups_and_a_common_passage_cost_no_pairs(spark, monkeypatch, sta
     assert (staged_rows["sets"], staged_rows["contenders"], staged_rows["visits"]) == (2 * n + 1, n, 0)
 
 
+def test_pages_of_one_template_do_not_visit_each_others_blocks(spark, monkeypatch, staged_rows):
+    monkeypatch.setattr(minhash, "BLOCK_BYTES", 30_000)
+    random = Random(4)
+    lengths = [random.randint(25, 60) for _ in range(500)] + [17, 18, 19]
+    pages = [" ".join([prose(1, 150), *(f"p{page}w{word}" for word in range(n))]) for page, n in enumerate(lengths)]
+    rows = list(enumerate(pages))
+    expected = brute_force(rows, MinHashScheme())
+    assert [component for *_, component in expected[-4:]] == [499, 500, 500, 500]
+    assert_same_rows(similarity_classes(documents(spark, rows)), expected)
+    # Apart from the three that link, a few stay whose long prefixes reach lists that are not crowded.
+    assert staged_rows["contenders"] == len(rows) and staged_rows["thinned"] < 15 and staged_rows["visits"] < 60
+
+
+def test_a_block_that_has_visitors_but_no_members_gives_no_links():
+    visitor = {"is_member": False, "is_probe": True, "size": 0, "home": 0, "text": prose(1, 20).encode()}
+    rows = pa.Table.from_pylist([visitor | {"root": 1}, visitor | {"root": 2}])
+    assert minhash._search_block(rows, FOUR_WORDS).to_pydict() == {"high": [], "low": []}
+
+
 def test_prefix_and_skip_merging_count_like_a_full_comparison():
     random = np.random.default_rng(3)
     signatures = (random.random((300, 32)) < random.random((300, 1))) * random.integers(1, 3, (300, 32)) * 32
