@@ -27,7 +27,8 @@ def join_readings_photos(readings: DataFrame, photos: DataFrame, by: Sequence[st
 
     Photos stand at their arrival, and readings at their flush in document order. Photos that an earlier
     log left waiting precede everything. Each row has either a ``reading`` or a ``photo``, as a struct of its
-    input columns, and ``found``: the photo that was waiting at that moment.
+    input columns, and ``found``: the photo that was waiting at that moment. A photo also names the one that it
+    ``follows``, waiting or not.
     """
 
     def events(rows: DataFrame, name: str, at: Column, place: str) -> DataFrame:
@@ -57,6 +58,7 @@ def join_readings_photos(readings: DataFrame, photos: DataFrame, by: Sequence[st
         "reading",
         "photo",
         "IF(emptied_at >= arrival.at, NULL, arrival.photo) AS found",
+        "IF(is_reading, NULL, arrival.photo) AS follows",
         "arrival IS NOT NULL AS has_upload",
         "is_last",
     )
@@ -68,10 +70,8 @@ def arrived_at() -> Column:
 
 
 def photos_in_play(photos: DataFrame) -> DataFrame:
-    """The photos that matter to their id's timeline ``since`` some moment: all from then on, and the last before."""
-    apart = F.when(arrived_at() >= F.col("since"), F.struct("photo_source", "photo_seq"))
-    last = F.max_by(F.struct("*"), F.struct(arrived_at(), "photo_seq")).alias("last")
-    return photos.groupBy("feed", "photo_id", apart).agg(last).select("last.*")
+    """Those :func:`photo_histories` that matter ``since`` some moment: an id's last before, and all from then on."""
+    return photos.where("followed_at IS NULL OR followed_at >= since")
 
 
 def photo_timeline(parsed: DataFrame, gap: timedelta) -> DataFrame:
@@ -103,6 +103,17 @@ def photo_fates(timeline: DataFrame) -> DataFrame:
 
     The fate is ``consumed``, ``replaced`` or ``pending``.
     """
+    return _outcomes(timeline).select("photo.*", "fate", "settled_at", "envelope_seq")
+
+
+def photo_histories(timeline: DataFrame) -> DataFrame:
+    """Every photo with its ``fate``, when it was ``consumed_at``, and when its id's next one came: ``followed_at``."""
+    successions = timeline.where("follows IS NOT NULL").selectExpr("follows AS photo", "at AS followed_at")
+    photos = _outcomes(timeline).join(successions, "photo", "left")
+    return photos.selectExpr("photo.*", "fate", "IF(fate = 'consumed', settled_at, NULL) AS consumed_at", "followed_at")
+
+
+def _outcomes(timeline: DataFrame) -> DataFrame:
     outcomes = timeline.selectExpr(
         """inline(array(
             struct(found AS photo, IF(reading IS NULL, 'replaced', 'consumed') AS fate,
@@ -110,7 +121,7 @@ def photo_fates(timeline: DataFrame) -> DataFrame:
             struct(IF(is_last, photo, NULL) AS photo, 'pending' AS fate,
                    NULL AS settled_at, NULL AS envelope_seq)))"""
     )
-    return outcomes.where("photo IS NOT NULL").select("photo.*", "fate", "settled_at", "envelope_seq")
+    return outcomes.where("photo IS NOT NULL")
 
 
 def join_first_uploads(readings: DataFrame, photos: DataFrame) -> DataFrame:

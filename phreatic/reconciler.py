@@ -250,20 +250,19 @@ class _Run:
         """Recompute the touched part of the timelines, and with it the readings and the fates of the photos."""
         tables, number = self.tables, self.number
         ids = self._touched_ids(log, stale_ids)
-        photo_ids = ids.selectExpr("feed", "reading_id AS photo_id", "since")
+        photo_ids = ids.selectExpr("feed", "reading_id AS photo_id", "since", "day")
         near_readings, near_photos = BY_READING.near(ids), BY_PHOTO.near(photo_ids)
 
         def since_touched(rows: DataFrame) -> DataFrame:
             return near_readings(rows).join(ids.drop("day"), list(_ID)).where("flushed_at >= since")
 
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return among(photo_ids.drop("since"))(near_photos(rows))
+        def in_play(rows: DataFrame) -> DataFrame:
+            return matching.photos_in_play(near_photos(rows).join(photo_ids.drop("day"), ["feed", "photo_id"]))
 
         old = tables.readings.read(since_touched, number)
-        known_photos = tables.photos.read(of_touched, number).join(photo_ids, ["feed", "photo_id"])
-        old_photos = matching.photos_in_play(known_photos)
+        old_photos = tables.photos.read(in_play, number)
         # Of the earlier readings, all that matters is whether one consumed the last photo. A blank stands in for it.
-        blanks = old_photos.where("consumed_at < since")
+        blanks = old_photos.join(photo_ids, ["feed", "photo_id"]).where("consumed_at < since")
         blanks = blanks.selectExpr("feed", "photo_id AS reading_id", "consumed_at AS flushed_at", "0 AS reading_no")
         withdrawn, flushed = (side.select("envelope_seq", "flushed_at") for side in _old_and_new(flushes))
         standing = old.join(withdrawn, "envelope_seq", "left_anti").select(*_DELIVERED)
@@ -280,11 +279,10 @@ class _Run:
             matching.join_stored_attachments(readings, files), self.settings.photo_base_url
         )
         new = matching.with_origin(linked).select("*", "photo.photo_source", "photo.photo_seq")
-        photos = matching.photo_fates(timeline).selectExpr("*", "IF(fate = 'consumed', settled_at, NULL) consumed_at")
         run_together(
             tables.spark,
             lambda: tables.readings.revise(old, new, number, self.n_rows),
-            lambda: tables.photos.revise(old_photos, photos, number, self.n_rows),
+            lambda: tables.photos.revise(old_photos, matching.photo_histories(timeline), number, self.n_rows),
         )
 
     def _revise_outbox(self, flushes: DataFrame, readings: DataFrame) -> None:

@@ -140,6 +140,20 @@ def test_ten_messages_read_a_small_share_of_millions_of_rows_of_state(spark, set
     assert n_held > 3_000_000 and n_read < 0.02 * n_held
 
 
+def test_an_id_with_years_of_photos_costs_a_batch_only_those_in_play(spark, settings, always_pruned):
+    n_photos = 200_000
+    columns = ("id AS seq", "'a' AS feed", "'fotos/7' AS topic", """'{"fotoBase64":""}' AS payload""")
+    hourly = moment(at(-3600 * n_photos)) + F.expr("make_dt_interval(0, int(seq))")
+    reconciler = Reconciler(spark, settings.output_dir)
+    reconciler.advance(spark.range(n_photos).selectExpr(*columns).withColumn("ts", hourly), flush_all)
+
+    late_and_new = frame(spark, "messages", [envelope(10**6, -9000, 7), envelope(10**6 + 1, 0, 7)])
+    assert rows_read_by(spark, lambda: reconciler.advance(late_and_new, flush_all)) < 0.1 * n_photos
+    consumed = reconciler.readings.read().select("envelope_seq", "photo_seq")
+    assert_rows(consumed, [(10**6, n_photos - 3), (10**6 + 1, n_photos - 1)])
+    assert_rows(reconciler.photos.read().groupBy("fate").count(), [("consumed", 2), ("replaced", n_photos - 2)])
+
+
 def test_a_summary_of_the_envelopes_reads_no_payload(spark, settings, capsys):
     reconciler = Reconciler(spark, settings.output_dir)
     for seq in (1, 2):
