@@ -54,10 +54,12 @@ class Layout:
     Attributes:
         columns: The integer columns that the layout adds to the files.
         partitions: Those of them that name folders.
+        order: The columns by which a file is sorted.
     """
 
     columns: tuple[str, ...] = ()
     partitions: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     def arrange(self, rows: DataFrame, n_rows: int) -> DataFrame:
         """The rows of a write, of which there are roughly ``n_rows``, as they go to the files."""
@@ -94,7 +96,7 @@ class HashBuckets(Layout):
     partitions = ("bucket",)
 
     def __init__(self, *key: str, **then_by: str) -> None:
-        self.columns = ("bucket", "slot", *then_by)
+        self.columns = self.order = ("bucket", "slot", *then_by)
         self._slot = f"int(pmod(xxhash64({', '.join(key)}), {2**_SLOT_BITS})) + {2**_SLOT_BITS}"
         self._then_by = then_by
 
@@ -103,7 +105,7 @@ class HashBuckets(Layout):
         bucket = f"shiftright({self._slot}, {_SLOT_BITS - n_bits}) AS bucket"
         then_by = (f"{expression} AS {name}" for name, expression in self._then_by.items())
         rows = rows.selectExpr("*", bucket, f"{self._slot} AS slot", *then_by)
-        return (rows.hint("rebalance", "bucket") if n_bits else rows).sortWithinPartitions(*self.columns)
+        return (rows.hint("rebalance", "bucket") if n_bits else rows).sortWithinPartitions(*self.order)
 
     def may_hold(self, keys: DataFrame) -> Column:
         bounded = [name for name in self._then_by if name in keys.columns]
@@ -129,10 +131,11 @@ class Ranges(Layout):
     """
 
     def __init__(self, column: str) -> None:
+        self.order = (column,)
         self._column = column
 
     def arrange(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        return rows.sortWithinPartitions(self._column)
+        return rows.sortWithinPartitions(*self.order)
 
     def may_hold(self, keys: DataFrame) -> Column:
         number = F.col(self._column)
@@ -145,6 +148,29 @@ class Ranges(Layout):
         return F.expr(_search_tree(self._column, each))
 
 
+class SetApart(Layout):
+    """Another layout, with the rows that meet an SQL condition in folders of their own."""
+
+    def __init__(self, layout: Layout, condition: str) -> None:
+        self.columns = ("apart", *layout.columns)
+        self.partitions = ("apart", *layout.partitions)
+        self.order = ("apart", *layout.order)
+        self._layout = layout
+        self._condition = condition
+
+    def arrange(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        rows = self._layout.arrange(rows, n_rows).selectExpr("*", f"IF({self._condition}, 1, 0) AS apart")
+        return rows.sortWithinPartitions(*self.order)
+
+    def may_hold(self, keys: DataFrame) -> Column:
+        return self._layout.may_hold(keys)
+
+    @staticmethod
+    def apart(rows: DataFrame) -> DataFrame:
+        """The selection of the rows that meet the condition. It opens no file of the others."""
+        return rows.where("apart = 1")
+
+
 def _between_widest_gaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """At most ``_MOST_RANGES`` ranges that cover some sorted, disjoint spans. A gap below a cell's width is no cut."""
     gaps = {place: after[0] - before[1] for place, (before, after) in enumerate(pairwise(spans), 1)}

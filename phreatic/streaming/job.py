@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from phreatic.functions.clock import duration_text
-from phreatic.storage.layouts import Layout
+from phreatic.storage.layouts import Layout, SetApart
 from phreatic.storage.scratch import scratch_scope
 from phreatic.storage.tables import Revisable
 from phreatic.streaming.clocks import Clock
@@ -48,11 +48,13 @@ class StreamJob:
 class Watchlist(Revisable):
     """Cases that wait for something to happen by their ``deadline``. One that outlasts it ``is_raised`` as an alert.
 
-    An alert is written once, and withdrawn only if a late row shows that the thing did happen in time.
+    An alert is written once, and withdrawn only if a late row shows that the thing did happen in time. The cases that
+    still wait lie apart, so the search for due ones, which every batch makes, does not grow with the alerts.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout) -> None:
-        super().__init__(spark, path, f"{schema}, deadline timestamp_ntz, is_raised boolean", layout)
+        schema = f"{schema}, deadline timestamp_ntz, is_raised boolean"
+        super().__init__(spark, path, schema, SetApart(layout, "NOT is_raised"))
 
     def alerts(self) -> DataFrame:
         """The cases that are raised."""
@@ -72,8 +74,7 @@ class Watchlist(Revisable):
         self.revise(reviewed, judged, run)
 
     def _due(self, clock: Clock, run: int) -> DataFrame:
-        waiting = self.read(lambda rows: rows.where("NOT is_raised"), run)
-        return clock(waiting, "deadline").where("is_over").drop("is_over")
+        return clock(self.read(SetApart.apart, run), "deadline").where("is_over").drop("is_over")
 
 
 def for_each_run(

@@ -15,6 +15,8 @@ from phreatic.sources.tables import read_table
 from phreatic.storage.layouts import HashBuckets, Ranges, everything
 from phreatic.storage.scratch import stage
 from phreatic.storage.tables import Ledger, Revisable
+from phreatic.streaming.clocks import common_clock
+from phreatic.streaming.job import Watchlist
 from tests.support import model
 from tests.support.metrics import rows_read_by
 from tests.support.outcomes import assert_outcome
@@ -154,6 +156,15 @@ def test_an_id_with_years_of_photos_costs_a_batch_only_those_in_play(spark, sett
     assert_rows(reconciler.photos.read().groupBy("fate").count(), [("consumed", 2), ("replaced", n_photos - 2)])
 
 
+@pytest.mark.parametrize("layout", [HashBuckets("id"), Ranges("id")])
+def test_due_cases_are_found_without_reading_the_alerts(spark, tmp_path, always_pruned, layout):
+    watched = Watchlist(spark, str(tmp_path), "id bigint", layout)
+    cases = spark.range(300_000).withColumns({"deadline": moment(at(0)), "is_raised": F.expr("id % 500 != 0")})
+    watched.replace(everything, cases, n_rows=300_000)
+    due = watched.to_review(spark.range(7, 8), common_clock(at(1)), run=2).select("id")
+    assert rows_read_by(spark, lambda: assert_rows(due, [(7,), *zip(range(0, 300_000, 500))])) < 5_000
+
+
 def test_a_summary_of_the_envelopes_reads_no_payload(spark, settings, capsys):
     reconciler = Reconciler(spark, settings.output_dir)
     for seq in (1, 2):
