@@ -21,6 +21,9 @@ from phreatic.operators.messages import extract_photos
 from phreatic.operators.sessions import PER_FEED, debounce_sessions, delivered_readings
 from phreatic.operators.skew import lookup, with_preceding
 
+# One task orders fewer events than this sooner than their hot ids are found.
+LEAST_EVENTS_TO_CUT = 100_000
+
 
 def join_readings_photos(readings: DataFrame, photos: DataFrame, by: Sequence[str] = PER_FEED) -> DataFrame:
     """The timeline of delivered readings and usable photos, from which the functions below read.
@@ -51,6 +54,7 @@ def join_readings_photos(readings: DataFrame, photos: DataFrame, by: Sequence[st
             "arrival": F.expr("IF(is_reading, NULL, struct(at, place, photo))"),
             "emptied_at": F.expr("IF(is_reading, at, NULL)"),
         },
+        least_rows_to_cut=LEAST_EVENTS_TO_CUT,
     )
     return timeline.selectExpr(
         *by,

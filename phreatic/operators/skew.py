@@ -44,6 +44,7 @@ def with_preceding(
     *,
     maxima: Mapping[str, Column] | None = None,
     sums: Mapping[str, Column] | None = None,
+    least_rows_to_cut: int = 0,
 ) -> DataFrame:
     """Add to each row aggregates over the earlier rows of its key, and the flag ``is_last``.
 
@@ -57,12 +58,16 @@ def with_preceding(
         order: Columns that order a group's rows, without ties.
         maxima: New columns, each the maximum of an expression; null without an earlier value.
         sums: New columns, each the sum of an expression; 0 without an earlier value.
+        least_rows_to_cut: A table of fewer rows gets the plain window, which spares it the jobs that find the cuts.
     """
     aggregates = [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
     aggregates += [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
 
     rows = stage(rows, "ordered")
-    whole, cut = _slice(rows, rows.count(), keys, order)
+    if (n_rows := rows.count()) < least_rows_to_cut:
+        nothing_carried = dict.fromkeys(["next_slice", *(name for name, *_ in aggregates)], F.lit(None))
+        return _run_within(rows.withColumns(nothing_carried), keys, order, aggregates)
+    whole, cut = _slice(rows, n_rows, keys, order)
     across = Window.partitionBy(*keys).orderBy("slice")
     earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -75,12 +80,17 @@ def with_preceding(
             *(total(name).over(earlier_slices).alias(name) for name, _, total, _ in aggregates),
         )
     )
-    within = Window.partitionBy(*keys, "slice").orderBy(*order)
+    joined = whole.join(F.broadcast(carried), [*keys, "slice"], "left")
+    return _run_within(joined, [*keys, "slice"], order, aggregates).drop("slice")
+
+
+def _run_within(rows: DataFrame, slices: Sequence[str], order: Sequence[str], aggregates: list[tuple]) -> DataFrame:
+    """Merge the aggregates over a slice's earlier rows into the totals that each row carries from earlier slices."""
+    within = Window.partitionBy(*slices).orderBy(*order)
     earlier_rows = within.rowsBetween(Window.unboundedPreceding, -1)
     columns = {name: merge(F.col(name), total(value).over(earlier_rows)) for name, value, total, merge in aggregates}
     columns["is_last"] = F.lead(F.lit(0)).over(within).isNull() & F.isnull("next_slice")
-    joined = whole.join(F.broadcast(carried), [*keys, "slice"], "left")
-    return joined.withColumns(columns).drop("slice", "next_slice")
+    return rows.withColumns(columns).drop("next_slice")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -32,7 +32,8 @@ def _largest_share(rows):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_running_aggregates_equal_a_scan_in_order(spark, keys):
+@pytest.mark.parametrize("least_rows_to_cut", [0, 5000])
+def test_running_aggregates_equal_a_scan_in_order(spark, keys, least_rows_to_cut):
     random = Random(3)
     rows = [
         (random.choice((0, 0, 1, place)), place, random.choice((None, random.randint(-50, place))))
@@ -46,7 +47,8 @@ def test_running_aggregates_equal_a_scan_in_order(spark, keys):
         seen[group] += [] if value is None else [value]
 
     table = frame(spark, "key bigint, place bigint, value bigint", random.sample(rows, len(rows)))
-    result = with_preceding(table, keys, ["place"], maxima={"top": F.col("value")}, sums={"total": F.col("value")})
+    aggregates = {"maxima": {"top": F.col("value")}, "sums": {"total": F.col("value")}}
+    result = with_preceding(table, keys, ["place"], **aggregates, least_rows_to_cut=least_rows_to_cut)
     assert_rows(result.select("place", "top", "total", "is_last"), expected)
 
 

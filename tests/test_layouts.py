@@ -95,6 +95,7 @@ def test_a_merge_leaves_out_what_was_withdrawn(spark, tmp_path, monkeypatch, kee
 @pytest.mark.usefixtures("always_pruned")
 @pytest.mark.parametrize("most_slots", [1024, 2])
 def test_pruned_runs_on_a_log_in_any_order_equal_the_model(spark, odd_dir, settings, monkeypatch, most_slots):
+    monkeypatch.setattr("phreatic.operators.matching.LEAST_EVENTS_TO_CUT", 0)
     monkeypatch.setattr("phreatic.storage.layouts._MOST_SLOTS", most_slots)
     monkeypatch.setattr("phreatic.storage.layouts.SMALL_WRITE_ROWS", 50)
     monkeypatch.setattr("phreatic.storage.tables.PARTS_PER_MERGE", 2)
