@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 from phreatic.llm.columns import document_key, free_name, text_bytes
 from phreatic.llm.signatures import MinHashScheme, ShingleSets, SignatureIndex
 from phreatic.llm.words import as_lists
+from phreatic.operators.bloom import possibly_among
 from phreatic.operators.components import connected_roots
 from phreatic.operators.skew import lookup
 from phreatic.session import configure, parallelism
@@ -115,7 +116,8 @@ def _contenders(sets: DataFrame, rows: DataFrame, scheme: MinHashScheme) -> Data
     """The sets that share enough pairs to reach the threshold, each with its ``prefix``, ``text`` and ``block``.
 
     A set belongs to the neighbourhood of the smallest node on its prefix's lists. A large neighbourhood is cut into
-    blocks that form a binary tree, in which each names its ``parent``.
+    blocks that form a binary tree, in which each names its ``parent``. A Bloom filter of the ids keeps the other
+    texts out of the shuffle.
     """
     postings = sets.select("node", F.explode("signature").alias("pair"))
     lists = postings.groupBy("pair").agg(F.count("*").alias("length"), F.min("node").alias("first"))
@@ -139,7 +141,7 @@ def _contenders(sets: DataFrame, rows: DataFrame, scheme: MinHashScheme) -> Data
         .withColumn("block", F.expr("xxhash64(anchor, part)"))
         .withColumn("parent", F.expr("IF(part > 0, xxhash64(anchor, part div 2), NULL)"))
     )
-    with_texts = rows.join(blocks, _ROW_KEY).dropDuplicates(_ROW_KEY)
+    with_texts = possibly_among(rows, prefixes, "row_id").join(blocks, _ROW_KEY).dropDuplicates(_ROW_KEY)
     return stage(with_texts.select("node", "block", "parent", "n_shingles", "weight", "prefix", "text"), "contenders")
 
 
