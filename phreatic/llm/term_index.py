@@ -33,6 +33,9 @@ from phreatic.storage.scratch import stage
 BLOCK_BYTES = 32 * 2**20
 FAN_IN = 256
 
+# Spark decodes 4,096 rows at once unless their row group ends sooner, and a run can be megabytes long.
+ROW_GROUP_BYTES = 2 * 2**20
+
 # What a Python dictionary spends on an entry, apart from the letters of its key.
 _ENTRY_BYTES = 130
 
@@ -159,7 +162,13 @@ class _Block:
 
 
 def _spill(runs: DataFrame) -> DataFrame:
-    return stage(runs.withColumn("run", F.monotonically_increasing_id()), "runs")
+    """Parquet is told to weigh a row group after every run, which it would otherwise first do after a hundred."""
+    options = {
+        "parquet.block.size": str(ROW_GROUP_BYTES),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "1",
+    }
+    return stage(runs.withColumn("run", F.monotonically_increasing_id()), "runs", **options)
 
 
 def _merge_in_lanes(runs: DataFrame, n_lanes: int, n_shards: int) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,18 @@ def test_frequencies_are_whole_however_often_blocks_spill(spark, memory, monkeyp
     assert levels[-1].groupBy("shard").count().where(F.col("count") > term_index.FAN_IN).isEmpty()
 
 
+def test_long_runs_are_read_back_one_at_a_time(spark, monkeypatch):
+    levels, spill = [], term_index._spill
+    monkeypatch.setattr(term_index, "_spill", lambda runs: levels.append(spill(runs)) or levels[-1])
+    monkeypatch.setattr(term_index, "FAN_IN", 3)
+    term = "translate(sha2(string(1000 * id + n), 512), '0123456789', 'ghijklmnop')"
+    text = f"array_join(transform(sequence(0, 999), n -> {term}), ' ') AS text"
+    docs = spark.range(60, numPartitions=1).selectExpr(text, "'en' AS lang", "'a' AS source")
+    assert term_frequencies(docs).count() == 60_000
+    (file,) = map(pq.read_metadata, levels[0].inputFiles())
+    assert [file.row_group(index).num_rows for index in range(file.num_row_groups)] == [1, 1, 1]
+
+
 def test_the_report_equals_dense_arithmetic(spark, tmp_path, memory):
     rows = odd_corpus()
     counts, holders = count_terms(rows)
