@@ -50,12 +50,13 @@ def predict_held_out(rows: DataFrame, key: str, features: Sequence[str], label:
                 grids.append(f"array({len(grids)}, {', '.join(axes)})")
     placed = rows.selectExpr(key, f"{label} AS own", f"explode(array({', '.join(grids)})) AS cell")
 
-    # Without its own label, a row's cell is led by one of the cell's two commonest labels.
+    # Without its own label, a row's cell is led by one of the cell's two commonest labels. Both joins are merges,
+    # since the planner takes the placed rows for as few as the input's and would broadcast them.
     counts = placed.where("own IS NOT NULL").groupBy("cell", F.col("own").alias("label")).count()
     standing = F.struct("count", "label")
     leaders = counts.groupBy("cell").agg(F.sum("count").alias("size"), F.max(standing).alias("first"))
     cells = (
-        lookup(counts, leaders, ["cell"], "inner")
+        lookup(counts.hint("merge"), leaders, ["cell"], "inner")
         .groupBy("cell", "size", "first")
         .agg(F.max(F.when(standing != F.col("first"), standing)).alias("second"))
     )
@@ -65,7 +66,7 @@ def predict_held_out(rows: DataFrame, key: str, features: Sequence[str], label:
     )
     purity = F.expr("vote.count / (size - int(own IS NOT NULL) + 1)")
     return (
-        lookup(placed, cells, ["cell"], "inner")
+        lookup(placed.hint("merge"), cells, ["cell"], "inner")
         .withColumn("vote", F.greatest(*map(F.expr, contenders)))
         .where("vote.count > 0")
         .groupBy(key, "vote.label")

@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 
 from phreatic.functions import fits
+from phreatic.operators.learning import predict_held_out
 from phreatic.plans.inspections import models
+from phreatic.storage.scratch import stage
 from tests.support.tables import assert_rows, at, read_rows, write_tables
 
 EPOCH = date(1970, 1, 1)
@@ -200,3 +202,11 @@ def test_equal_profiles_make_one_cluster(spark, tmp_path):
     rows = [(code, day, float(day.month == code // 2), at(0)) for code in range(1, 6) for day in days]
     clusters = models.seasonal_profile_clusters(spark, write_tables(tmp_path, inspections=rows))
     assert_rows(clusters.where("distance < 1e-12").groupBy("cluster_id").count(), [(0, 2), (1, 2)])
+
+
+def test_the_cells_of_a_prediction_are_never_broadcast(spark, capsys):
+    examples = stage(spark.range(200).selectExpr("id", "double(id % 2) AS level", "string(id % 2) AS kind"), "examples")
+    predicted = predict_held_out(examples, "id", ["level"], "kind").select("id", "prediction")
+    assert_rows(predicted, [(number, str(number % 2)) for number in range(200)])
+    predicted.explain()
+    assert "Broadcast" not in capsys.readouterr().out
