@@ -12,7 +12,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.session import runs_locally
-from phreatic.storage.files import TransientFolder
+from phreatic.storage.files import TransientFolder, qualify
 
 if TYPE_CHECKING:
     from phreatic.settings import Settings
@@ -72,8 +72,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def output_folder(spark: SparkSession, settings: Settings) -> str:
-    """Where a job writes its tables: the configured folder, or else a new scratch folder."""
-    return settings.output_dir or scratch_folder(spark, "output")
+    """Where a job writes its tables: the configured folder, or else a new scratch folder.
+
+    All executors share scratch space, so it is named with its scheme, which lets tasks keep loose files there.
+    """
+    return settings.output_dir or qualify(spark, scratch_folder(spark, "output"))
 
 
 def stage(rows: DataFrame, purpose: str, **options: str) -> DataFrame:

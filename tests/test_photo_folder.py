@@ -10,6 +10,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from phreatic.cli import main
+from phreatic.plans.photos.store import photo_folder_scan
 from phreatic.plans.photos.versions import photo_file_versions, photo_folder_rollback
 from phreatic.reconciler import Reconciler
 from phreatic.sinks.photo_folder import PhotoFolder, write_photo_folder
@@ -169,3 +170,16 @@ def test_an_inventory_spares_the_listing(spark, folder, monkeypatch):
     files = scan_attachments(spark, folder.path, inventory_of(frame(spark, "key string", zip(keys)), "site/"))
     assert_rows(files, [("a", str(number), bytes([number % 256])) for number in range(2000)])
     assert files.groupBy(F.spark_partition_id()).count().where("count > 400").isEmpty()
+
+
+@pytest.fixture
+def site_on_a_cluster(tmp_path, monkeypatch):
+    """A data folder, for a session that passes for a cluster's. Its checkpoint folder is named without a scheme."""
+    monkeypatch.setattr("phreatic.storage.folders.runs_locally", lambda _: False)
+    messages = [photo(1, 0, 7, b"new"), envelope(2, 1, 7)]
+    return write_tables(tmp_path, messages=messages, stored_photos=[("a", "7.jpg", b"old", at(-9))])
+
+
+def test_versions_are_listed_in_the_scratch_space_of_a_cluster(spark, site_on_a_cluster):
+    versions = photo_file_versions(spark, site_on_a_cluster).select("photo_seq", "sha256")
+    assert_rows(versions, [(None, digest(b"old")), (1, digest(b"new"))])
