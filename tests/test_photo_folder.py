@@ -183,3 +183,7 @@ def site_on_a_cluster(tmp_path, monkeypatch):
 def test_versions_are_listed_in_the_scratch_space_of_a_cluster(spark, site_on_a_cluster):
     versions = photo_file_versions(spark, site_on_a_cluster).select("photo_seq", "sha256")
     assert_rows(versions, [(None, digest(b"old")), (1, digest(b"new"))])
+
+
+def test_a_folder_is_scanned_in_the_scratch_space_of_a_cluster(spark, site_on_a_cluster):
+    assert_rows(photo_folder_scan(spark, site_on_a_cluster), [("a", "7.jpg", "7", 3, digest(b"old"))])
