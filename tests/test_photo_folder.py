@@ -187,3 +187,8 @@ def test_versions_are_listed_in_the_scratch_space_of_a_cluster(spark, site_on_a_
 
 def test_a_folder_is_scanned_in_the_scratch_space_of_a_cluster(spark, site_on_a_cluster):
     assert_rows(photo_folder_scan(spark, site_on_a_cluster), [("a", "7.jpg", "7", 3, digest(b"old"))])
+
+
+def test_a_folder_is_rolled_back_in_the_scratch_space_of_a_cluster(spark, site_on_a_cluster):
+    report = photo_folder_rollback(spark, site_on_a_cluster, instant=at(0))
+    assert_rows(report, [("a", "7.jpg", "restored", 1, None, digest(b"old"))])
