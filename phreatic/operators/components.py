@@ -20,10 +20,11 @@ def groups_by_shared_keys(rows: DataFrame, node: str, keys: Sequence[str]) -> Da
     """For each ``node`` that a chain of shared keys links to a smaller one, the smallest such: its ``root``.
 
     Roots and unlinked nodes have no row. The holders of a key are each linked to the smallest of them, so
-    a common key costs one edge per holder, not one per pair.
+    a common key costs one edge per holder, not one per pair. The rows are never broadcast: they are often exploded,
+    and then far more than the planner takes them for.
     """
     smallest = rows.groupBy(*keys).agg(F.min(node).alias("low"), F.max(node).alias("top")).where("low < top")
-    links = lookup(rows, smallest, keys, "inner").select(F.col(node).alias("high"), "low")
+    links = lookup(rows.hint("merge"), smallest, keys, "inner").select(F.col(node).alias("high"), "low")
     return connected_roots(links.where("high != low"), node)
 
 

@@ -49,18 +49,21 @@ def similar_photos(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     stored = stored.withColumns({"sha256": digest_of(content), "obstacle": decoding_obstacle(content)})
     files = stage(stored.drop("content"), "digests")
     decoded = _fingerprinted(files.where("obstacle IS NULL"), stored.select("sha256", "content"), folder)
+    # Every fingerprint is shuffled with the name of its content, and a number is an eighth as long as a digest.
+    decoded = stage(decoded.withColumn("content_no", F.monotonically_increasing_id()), "numbered")
 
-    likeliest = decoded.selectExpr("sha256", "get(fingerprints, 0) AS fingerprint", "true AS is_decoded")
+    likeliest = decoded.selectExpr("sha256", "content_no", "get(fingerprints, 0) AS fingerprint")
     files = lookup(files, likeliest, ["sha256"])
-    reason = F.expr("coalesce(obstacle, IF(is_decoded, 'featureless', 'undecodable'))")
+    reason = F.expr("coalesce(obstacle, IF(content_no IS NULL, 'undecodable', 'featureless'))")
     Snapshot(spark, f"{folder}/unrecognized_photos", "feed string, file_name string, reason string").replace(
         files.where("fingerprint IS NULL").withColumn("reason", reason)
     )
 
-    candidates = decoded.select("sha256", F.explode("fingerprints").alias("fingerprint"))
-    roots = groups_by_shared_keys(candidates, "sha256", ["fingerprint"])
-    linked = lookup(files.where("NOT obstacle <=> 'empty'").drop("obstacle", "is_decoded"), roots, ["sha256"])
-    pictures = stage(linked.withColumn("picture", F.coalesce("root", "sha256")), "pictures")
+    candidates = decoded.select("content_no", F.explode("fingerprints").alias("fingerprint"))
+    roots = groups_by_shared_keys(candidates, "content_no", ["fingerprint"])
+    linked = lookup(files.where("NOT obstacle <=> 'empty'").drop("obstacle"), roots, ["content_no"])
+    picture = F.coalesce(F.coalesce("root", "content_no").cast("string"), "sha256")
+    pictures = stage(linked.withColumn("picture", picture).drop("root", "content_no"), "pictures")
     return _in_groups(pictures, read_audited_files(spark, data_dir), "picture").selectExpr(
         *FILE_KEY,
         "original.feed AS original_feed",

@@ -62,6 +62,14 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return configure(builder.config(map=dict(options or {})).getOrCreate())
 
 
+def with_options(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some options changed, which leaves the jobs that run beside it alone."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in options.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a wide step should be spread."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.session import run_together
+from phreatic.session import parallelism, run_together, with_options
 from phreatic.sinks.photo_folder import write_photo_folder
 from phreatic.storage.files import TransientFolder, escape_glob
 from phreatic.storage.scratch import scratch_folder, stage
@@ -19,6 +19,9 @@ FILES_PER_WAVE = 200_000
 # While one wave is being listed, the executors write or decode another.
 WAVES_AT_ONCE = 3
 
+# The image source would generate code anew for every file, which costs as much as decoding a small picture.
+_INTERPRETED = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 _IMAGE = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
 
 
@@ -27,7 +30,8 @@ def describe_images(contents: DataFrame, n_contents: int, description: Column) -
 
     The description is an expression on the decoded ``image``, so that pixels are never stored or shuffled.
     Spark's decoder reads only files, and the contents are laid out as such in scratch space, in as many waves as
-    their approximate number ``n_contents`` calls for.
+    their approximate number ``n_contents`` calls for. Spark reckons each file as megabytes, however small it is, so the
+    splits of a wave are joined, lest every few pictures cost a task and an output file.
     """
     spark = contents.sparkSession
 
@@ -41,12 +45,13 @@ def describe_images(contents: DataFrame, n_contents: int, description: Column) -
 
     def describe_waves(waves: list[int]) -> DataFrame:
         described = describe(empty_table(spark, _IMAGE))
+        decoder = with_options(spark, _INTERPRETED)
         for wave in waves:
             folder = TransientFolder(spark, home)
             files = dealt.where(F.col("wave") == wave).selectExpr("'all' AS feed", "sha256 AS file_name", "content")
             write_photo_folder(files, folder.uri)
-            images = spark.read.format("image").option("dropInvalid", True).load(escape_glob(f"{folder.path}/all"))
-            described = described.union(stage(describe(images), "described"))
+            images = decoder.read.format("image").option("dropInvalid", True).load(escape_glob(f"{folder.path}/all"))
+            described = described.union(stage(describe(images.coalesce(parallelism(spark))), "described"))
             folder.remove()
         return described
 

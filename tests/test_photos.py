@@ -5,13 +5,16 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from phreatic.plans.photos.audit import audit_backfill, audit_url_migration
 from phreatic.plans.photos.reuse import duplicate_photos, similar_photos
 from phreatic.plans.photos.store import late_photo_repair, photo_folder_scan, photo_format_check
+from phreatic.session import parallelism
 from phreatic.sinks.photo_store import PhotoStore
+from phreatic.sources.images import describe_images
 from tests.support.jpeg import encode, encode_png, picture, segment
-from tests.support.tables import URL, assert_rows, at, envelope, photo, read_rows, write_tables
+from tests.support.tables import URL, assert_rows, at, envelope, frame, photo, read_rows, write_tables
 
 
 def test_formats_and_dimensions(spark, tmp_path):
@@ -103,6 +106,14 @@ def test_waves_decode_every_picture_and_a_rerun_only_the_new_ones(spark, tmp_pat
     assert_rows(decoded.groupBy("run").count(), [(1, 8), (2, 8)])
 
 
+def test_small_pictures_share_their_tasks_and_output_files(spark):
+    widths = range(1, 40 * parallelism(spark))
+    rows = [(str(width), encode_png(np.full((1, width), 200))) for width in widths]
+    described = describe_images(frame(spark, "sha256 string, content binary", rows), len(rows), F.col("image.width"))
+    assert_rows(described, [(str(width), width) for width in widths])
+    assert len(described.inputFiles()) <= parallelism(spark)
+
+
 def test_exact_copies_are_among_the_similar_photos(spark, sample_dir):
     keys = ["feed", "file_name"]
     assert duplicate_photos(spark, sample_dir).join(similar_photos(spark, sample_dir), keys, "left_anti").isEmpty()
