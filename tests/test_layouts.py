@@ -173,3 +173,25 @@ def test_a_summary_of_the_envelopes_reads_no_payload(spark, settings, capsys):
     assert_rows(reconciler.envelope_summary().select("envelope_seq"), [(2,)])
     reconciler.envelope_summary().explain("formatted")
     assert "payload#" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("layout", [HashBuckets("id", day="written_on"), Ranges("id")])
+def test_the_keys_of_a_large_batch_give_a_short_filter(spark, tmp_path, always_pruned, layout):
+    table = Ledger(spark, str(tmp_path), "id bigint, written_on int", layout=layout)
+    rows = spark.range(20_000).selectExpr("id * 1000000 AS id", "int(id div 200) AS written_on")
+    table.append(rows)
+    keys = rows.where("written_on >= 50").withColumnRenamed("written_on", "day")
+    assert len(str(layout.may_hold(keys))) < 100
+    assert_rows(table.history(only=layout.near(keys)).selectExpr("count(*)", "min(written_on)"), [(10_000, 50)])
+
+
+@pytest.mark.parametrize("layout", [HashBuckets("id"), Ranges("id")])
+def test_a_modest_table_is_not_given_a_term_for_every_key(spark, tmp_path, monkeypatch, capsys, layout):
+    monkeypatch.setattr("phreatic.storage.layouts.SMALL_TABLE_BYTES", 50_000)
+    table = Ledger(spark, str(tmp_path), "id bigint", layout=layout)
+    table.append(spark.range(0, 2 * 10**10, 10**6))
+    keys = spark.range(0, 2 * 10**10, 10**8)
+    table.history(only=layout.near(keys)).explain("formatted")
+    conditions = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Condition")]
+    assert "".join(conditions).count(" OR ") < 50
+    assert table.history(only=layout.among(keys)).count() == 200
