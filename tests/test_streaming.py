@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from phreatic.operators.skew import spread
 from phreatic.reconciler import Reconciler
 from phreatic.sinks.courier import Courier
 from phreatic.sinks.topics import RetainedTopics
@@ -198,6 +199,17 @@ def test_the_clock_flushes_silent_feeds_and_failures_are_resent_at_the_next_flus
     assert_rows(job.result().select("envelope_seq", "attempt_no", "http_status"), calls)
 
 
+def test_the_clock_parses_a_batch_once_and_hears_only_accepted_messages(spark, streams, monkeypatch):
+    parsed = []
+    monkeypatch.setattr("phreatic.operators.messages.spread", lambda rows: parsed.append(rows) or spread(rows))
+    reconciler = Reconciler(spark, streams.output)
+    job = reconcile_on_the_clock(streams.open("messages"), reconciler, Webhook(spark, streams.output, dry_run))
+    # The broken payload is made up for the test.
+    streams.feed(job, messages=[envelope(1, 0, 7), raw_envelope(2, 0, "{broken", feed="b")])
+    assert len(parsed) == 1
+    assert_rows(spark.read.parquet(f"{streams.output}/active_feeds/run=1").select("feed"), [("a",)])
+
+
 def test_a_session_is_written_once_it_has_ended(streams):
     job = monitors.session_log(streams.open("messages"), streams.output)
     assert streams.feed(job, messages=[envelope(5, 0, 7), photo(4, 0, 7), envelope(6, 0, 7, feed="b")]).isEmpty()
