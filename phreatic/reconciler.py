@@ -41,6 +41,7 @@ _DELIVERED = (
     *("envelope_seq", "category", "reading_pos", "reading_no", "ts", "flushed_at"),
     *("cd_piezometro", "valor", "own_path"),
 )
+_LINK = ("envelope_seq", "reading_no", "category", "reading_pos", "in_store", "has_upload", "caminho_imagem")
 
 
 class Reconciler(ReconciledTables):
@@ -298,14 +299,24 @@ class _Run:
         columns, outbox = ("envelope_seq", "flushed_at", "change"), self.tables.outbox
         changed = flushes.select(*columns)
         if not self.is_first:
-            changed = changed.union(readings.select(*columns)).distinct()
+            changed = self._once(changed.union(readings.select(*columns)).distinct(), "changed")
         touched = self._among(outbox.layout, changed.select("envelope_seq"))
         winners = changed.where("change > 0").drop("change")
-        log = self.new.unionByName(self._earlier(winners))
-        near = _near_readings_of(log)
-        links = self.tables.readings.read(everything if self.is_first else lambda rows: touched(near(rows)))
-        links = links.withColumn("has_file", F.expr("in_store OR has_upload"))
-        outbox.replace(touched, matching.renest_envelopes(delivered_envelopes(log, winners), links), self.number)
+        earlier = self._earlier(winners)
+        envelopes = delivered_envelopes(self.new.unionByName(earlier), winners)
+        outbox.replace(touched, matching.renest_envelopes(envelopes, self._links(earlier)), self.number)
+
+    def _links(self, earlier: DataFrame) -> DataFrame:
+        """The links of the new envelopes and of some ``earlier`` ones. Only the latter have readings in lower runs."""
+        near, of_earlier = _near_readings_of(earlier), among(earlier.selectExpr("seq AS envelope_seq"))
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if not self.is_first:
+                is_own = F.col("run") == self.number
+                rows = rows.where(is_own).unionByName(of_earlier(near(rows.where(~is_own))))
+            return rows.select(*_LINK, "change")
+
+        return self.tables.readings.read(wanted).withColumn("has_file", F.expr("in_store OR has_upload"))
 
     def _revise_audit(self, uploads: DataFrame) -> None:
         """A database table is insert-only, so it keeps the row of a photo whose use is withdrawn."""
