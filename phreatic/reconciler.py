@@ -157,15 +157,19 @@ class Reconciler(ReconciledTables):
             return None
         in_range = F.col("seq").between(lowest, highest) & F.col("ts").between(moment(earliest), moment(latest))
         is_usable = F.isnotnull("content") & self._may_store()
-        parsed = parse_payloads(
-            self._field_traffic(messages).where(in_range),
+        fresh, known = self._field_traffic(messages).where(in_range), self.received.read().where(in_range)
+        if not known.isEmpty():
+            # Copies are usually few, so leaving them out shuffles no payload.
+            copies = stage(among(fresh.select("seq"))(known.select("seq")), "copies")
+            fresh = fresh.join(copies, "seq", "left_anti")
+        return parse_payloads(
+            fresh,
             *("topic", "readings", "photo_id", "size_bytes", "content"),
             F.lit("messages").alias("photo_source"),
             F.when(is_usable, F.col("seq")).alias("photo_seq"),
             F.when(~is_usable, F.col("payload")).alias("payload"),
             F.when(F.isnull("content") | is_usable, F.col("defect")).otherwise("unsafe_name").alias("defect"),
         )
-        return parsed.join(self.received.read().where(in_range).select("seq"), "seq", "left_anti")
 
     def _new_pending(self) -> DataFrame | None:
         """The unseen photos of ``pending``, if any, as rows of ``received``. They have no seq."""
@@ -183,8 +187,9 @@ class Reconciler(ReconciledTables):
 
     def _stale_ids(self) -> DataFrame | None:
         """The reading ids, if any, whose link rests on a file that has since come or gone."""
-        resting = self.readings.read(lambda rows: rows.where("NOT has_upload"))
-        assumed = resting.selectExpr(*_ID, "has_upload", "in_store AS assumed").distinct()
+        resting = self.readings.history().where("NOT has_upload").withColumnRenamed("in_store", "assumed")
+        counted = resting.groupBy(*_ID, "has_upload", "assumed").agg(F.sum("change").alias("n_standing"))
+        assumed = counted.where("n_standing > 0")
         checked = matching.join_stored_attachments(assumed, self.files_apart_from_uploads(assumed.select(*_ID)))
         stale = stage(checked.where("in_store != assumed").select(*_ID), "stale")
         return None if stale.isEmpty() else stale
